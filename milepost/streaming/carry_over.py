@@ -1,0 +1,102 @@
+"""Live jobs that keep their state as tables, handed from each micro-batch to the next."""
+
+import logging
+from abc import abstractmethod
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from milepost.sources.files import child
+from milepost.sources.keyed_table import no_rows
+from milepost.streaming.job import END_OF_TIME, LiveJob
+
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch of reports.
+
+    Reports with a time before ``until`` are *settled*: no more of them are awaited. ``since`` is
+    what ``until`` was in the previous batch.
+    """
+
+    number: int
+    reports: DataFrame
+    since: int
+    until: int
+
+
+class CarryOverJob(LiveJob):
+    """Runs batch operators on each micro-batch together with the rows carried over from the last.
+
+    Batches write their state to two folders in turn. Spark begins a batch only after the previous
+    one is committed, so a batch that is run again after a failure finds the same state, and it
+    overwrites its own earlier output. The cost of a batch grows with its reports and the rows that
+    are carried over, so these jobs suit triggers of some seconds or more.
+    """
+
+    # Whether the job works in event time and so cannot use reports for times it has settled.
+    drops_late = True
+
+    @abstractmethod
+    def _step(self, batch: Batch) -> None:
+        """Process one batch, using ``_recall``, ``_remember`` and ``_emit``."""
+
+    def _recall(self, batch: Batch, name: str, schema: str) -> DataFrame:
+        """The rows that the previous batch remembered under this name."""
+        if batch.number == 0:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self._state(batch.number - 1, name))
+
+    def _remember(self, batch: Batch, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows for the next batch and return them as read back."""
+        path = self._state(batch.number, name)
+        rows.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def _emit(self, batch: Batch, rows: DataFrame) -> None:
+        """Append the batch's output."""
+        rows.write.format(self._format).mode("overwrite").save(self._output(batch.number))
+
+    def _writer(self) -> DataStreamWriter:
+        arrivals = self._reports().unionByName(self._end_marks(), allowMissingColumns=True)
+        return arrivals.writeStream.foreachBatch(self._process)
+
+    def _reports(self) -> DataFrame:
+        """The stream of the reports that matter to this job."""
+        return self.feed.stream()
+
+    def _process(self, arrivals: DataFrame, number: int) -> None:
+        arrivals.persist()
+        try:
+            batch = self._open(arrivals, number)
+            self._step(batch)
+            self._files.write_text(self._state(number, "until"), str(batch.until))
+        finally:
+            arrivals.unpersist()
+
+    def _open(self, arrivals: DataFrame, number: int) -> Batch:
+        """Move the clock on by what has arrived."""
+        since = -END_OF_TIME
+        if number > 0:
+            since = int(self._files.read_text(self._state(number - 1, "until")))
+        is_late = F.col("time") < since
+        awaited_from = F.coalesce("ends_at", F.col("time").cast("long") - self.wait_seconds)
+        until, n_late = arrivals.agg(
+            F.greatest(F.max(awaited_from), F.lit(since)), F.count_if(is_late)
+        ).first()
+
+        reports = arrivals.where(F.isnull("ends_at")).drop("ends_at")
+        if n_late and self.drops_late:
+            log.warning("%s ignores %d reports that came too late", self.name, n_late)
+            reports = reports.where(~is_late)
+        return Batch(number, reports, since, until)
+
+    def _state(self, number: int, name: str) -> str:
+        return child(self._checkpoint, f"state-{number % 2}", name)
+
+    def _output(self, number: int) -> str:
+        return child(self.path, f"batch={number}")

@@ -1,0 +1,16 @@
+"""The whole job as a stream: three queries that watch one folder of raw feed files."""
+
+from milepost.plans.offences import ALERT, AVG_SPEED, SPEED
+from milepost.streaming.accidents import Accidents
+from milepost.streaming.feed import Feed
+from milepost.streaming.fines import AvgSpeedFines, SpeedFines
+from milepost.streaming.job import DEFAULT_WAIT_SECONDS, LiveJob
+
+REPORT_JOBS = {SPEED: SpeedFines, AVG_SPEED: AvgSpeedFines, ALERT: Accidents}
+
+
+def live_reports(
+    feed: Feed, output_dir: str, wait_seconds: int = DEFAULT_WAIT_SECONDS
+) -> list[LiveJob]:
+    """The jobs that append to ``speedfines.csv``, ``avgspeedfines.csv`` and ``accidents.csv``."""
+    return [kind(feed, output_dir, wait_seconds) for kind in REPORT_JOBS.values()]
