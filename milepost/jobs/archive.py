@@ -7,6 +7,7 @@ from milepost.plans.quality import field_violations, is_faulty
 from milepost.schema import REPORT_FIELDS
 from milepost.sources.files import child
 from milepost.sources.sinks import in_even_files, write_csv, write_table
+from milepost.sources.text import partition_value
 
 EXPORT, SCREENED = "export", "screened"
 
@@ -18,8 +19,9 @@ def export_feed(reports: DataFrame, output_dir: str) -> DataFrame:
     """
     rows = reports.select(*REPORT_FIELDS, F.col("xway").alias("highway"))
     write_csv(in_even_files(rows, "highway"), output_dir, EXPORT, ["highway"])
-    reader = reports.sparkSession.read.schema("line STRING, highway INT")
-    return reader.text(child(output_dir, EXPORT)).select(F.col("highway").alias("xway"), "line")
+    xway = partition_value("highway").cast("int")
+    lines = reports.sparkSession.read.text(child(output_dir, EXPORT))
+    return lines.select(xway.alias("xway"), F.col("value").alias("line"))
 
 
 def screen_reports(reports: DataFrame, output_dir: str) -> DataFrame:

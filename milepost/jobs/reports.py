@@ -6,15 +6,16 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.plans.arrival import avg_speed_fines_by_arrival
 from milepost.plans.offences import ALERT, AVG_SPEED, SPEED
 from milepost.plans.radar import speed_fines
-from milepost.plans.stops import accidents
+from milepost.plans.stops import accidents, accidents_by_arrival
 from milepost.plans.zones import avg_speed_fines
-from milepost.sources.scratch import materialize
 from milepost.sources.sinks import write_csv, write_csv_file
-from milepost.sources.text import parse_lines, scan_lines
+from milepost.sources.text import read_numbered_reports
 
-RULES = {SPEED: speed_fines, AVG_SPEED: avg_speed_fines, ALERT: accidents}
+IN_EVENT_TIME = {SPEED: speed_fines, AVG_SPEED: avg_speed_fines, ALERT: accidents}
+IN_LINE_ORDER = {**IN_EVENT_TIME, AVG_SPEED: avg_speed_fines_by_arrival, ALERT: accidents_by_arrival}
 
 
 def write_reports(
@@ -23,18 +24,20 @@ def write_reports(
     output_dir: str,
     skip_malformed: bool = False,
     single_files: bool = True,
+    line_order: bool = False,
 ) -> dict[str, DataFrame]:
     """Write ``speedfines.csv``, ``avgspeedfines.csv`` and ``accidents.csv`` and read them back.
 
     The text is read and validated once, before any output is touched. For very large results, turn
     ``single_files`` off to get each report as a folder of parts.
+
+    The order of the lines does not matter, unless ``line_order`` asks for the results of a live
+    system that reads the files by name and waits for no stragglers.
     """
-    lines = scan_lines(spark.read, input_path).select("line")
-    # A number per report lets a flood of identical lines be shared out among tasks.
-    numbered = parse_lines(lines, skip_malformed).withColumn("no", F.monotonically_increasing_id())
-    reports = materialize(numbered)
+    reports = read_numbered_reports(spark, input_path, skip_malformed, in_order=line_order)
+    rules = IN_LINE_ORDER if line_order else IN_EVENT_TIME
     write = write_csv_file if single_files else write_csv
-    return {name: write(rule(reports), output_dir, f"{name}.csv") for name, rule in RULES.items()}
+    return {name: write(rule(reports), output_dir, f"{name}.csv") for name, rule in rules.items()}
 
 
 def in_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:

@@ -8,7 +8,7 @@ calibrated speeds carry the vehicle across the positions that nothing bears out.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import HOUR, difference
+from milepost.functions.numbers import HOUR, difference, wide
 from milepost.functions.road import heading
 from milepost.operators.slicing import slice_groups
 from milepost.plans.quality import deduplicate, in_range
@@ -36,8 +36,8 @@ def smooth_tracks(reports: DataFrame, reach: int = 24) -> DataFrame:
     """Add ``est_pos``, ``est_spd`` and ``quality`` to every distinct report.
 
     ``quality`` is ``good`` for a position that a neighbour bears out. A ``frozen`` or ``stray`` one
-    is reckoned from the nearest good positions, if there are any within ``reach`` reports. A report
-    is left as it is if it is ``shared`` among several devices or is ``unverified`` for lack of them.
+    is reckoned from the nearest good positions, if there are any within ``reach`` reports. One is left
+    as it is if its id is ``shared`` by several devices, or ``unverified`` if no good one is near.
     """
     distinct = materialize(deduplicate(reports))
     margin = reach + CALIBRATION_STEPS + 2
@@ -45,9 +45,9 @@ def smooth_tracks(reports: DataFrame, reach: int = 24) -> DataFrame:
     rows = _with_steps(sliced.rows, sliced.window)
     rows = _with_odometer(rows, sliced.window)
     return (
-        _with_position(rows, sliced.window, reach)
+        _with_anchors(rows, sliced.window, reach)
         .where(sliced.is_own)
-        .select("arrival_no", *TRACK, "time", "pos", "spd", "est_pos", "est_spd", "quality")
+        .select("arrival_no", *TRACK, "time", "pos", "spd", *_estimates())
     )
 
 
@@ -76,60 +76,67 @@ def _with_steps(rows: DataFrame, track: WindowSpec) -> DataFrame:
         {
             "frozen": frozen.eqNullSafe(True),
             "plausible": (fits & ~frozen).eqNullSafe(True),
-            "metered_feet": F.col("mph") * per_mph,
+            "metered_feet": wide(F.col("mph") * per_mph + 0.5),
         }
     )
 
 
 def _with_odometer(rows: DataFrame, track: WindowSpec) -> DataFrame:
-    """Calibrate the speeds and add them up to an ``odometer`` that holds within each ``leg``.
+    """Add the reported speeds up to an ``odometer`` that holds within each unbroken ``leg``.
 
-    The direction comes from the positions, so a vehicle going the wrong way is followed too.
+    ``scale`` is the change of position per foot on the odometer, as measured around the report.
+    Like ``course``, which stands in where the distance is too short to calibrate on, it takes its
+    sign from the positions, so a vehicle that goes the wrong way is followed too.
     """
     nearby = track.rowsBetween(-CALIBRATION_STEPS, CALIBRATION_STEPS)
     covered, metered = (
         F.sum(F.when(F.col("plausible"), F.col(name))).over(nearby)
         for name in ("feet", "metered_feet")
     )
-    scale = F.when(metered >= MIN_CALIBRATION_FEET, covered / metered).otherwise(heading())
     so_far = track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    advance = F.round(F.col("metered_feet") * F.col("scale")).cast("long")
-    correction = F.when(~F.col("shared"), F.abs("scale"))
-    return rows.withColumn("scale", scale).withColumns(
+    borne_out = F.col("plausible") | F.lead("plausible", 1, False).over(track)
+    return rows.withColumns(
         {
-            "est_spd": F.col("mph") * F.coalesce(correction, F.lit(1)),
-            "odometer": F.sum(F.coalesce(advance, F.lit(0))).over(so_far),
-            "leg": F.count_if(F.isnull(advance)).over(so_far),
+            "scale": F.when(metered >= MIN_CALIBRATION_FEET, covered / metered),
+            "course": F.when(covered != 0, F.signum(covered)).otherwise(heading()),
+            "odometer": F.coalesce(F.sum("metered_feet").over(so_far), F.lit(0)),
+            "leg": F.count_if(F.isnull("metered_feet")).over(so_far),
             "no": F.count("*").over(so_far),
-            "good": ~(F.col("frozen") | F.col("shared"))
-            & (F.col("plausible") | F.lead("plausible", 1, False).over(track)),
+            "good": borne_out & ~F.col("frozen") & ~F.col("shared"),
         }
     )
 
 
-def _with_position(rows: DataFrame, track: WindowSpec, reach: int) -> DataFrame:
-    """Reckon each position from the nearest good one on either side, the nearer weighing more.
+def _with_anchors(rows: DataFrame, track: WindowSpec, reach: int) -> DataFrame:
+    """Reckon the position from the nearest good one on either side, ``earlier`` and ``later``."""
+    anchor = F.when(F.col("good"), F.struct("leg", "no", "pos", "odometer", "scale", "course"))
+    nearest = {
+        "earlier": F.expr("lag(anchor) IGNORE NULLS").over(track),
+        "later": F.expr("lead(anchor) IGNORE NULLS").over(track),
+    }
 
-    A good position between two others is the median of its own value and both reckonings.
-    """
-    offset = (F.col("pos") - F.col("odometer")).alias("offset")
-    anchor = F.when(F.col("good"), F.struct("leg", "no", offset))
-    anchored = rows.withColumn("anchor", anchor).withColumns(
-        {side: F.expr(f"{side}(anchor) IGNORE NULLS").over(track) for side in ("lag", "lead")}
-    )
+    def reckoned_from(good: Column) -> Column:
+        steps = F.abs(good.no - F.col("no"))
+        pos = good.pos + (F.col("odometer") - good.odometer) * F.coalesce(good.scale, good.course)
+        usable = (good.leg == F.col("leg")) & (steps <= reach) & ~F.col("shared")
+        reckoning = F.struct(pos.alias("pos"), steps.alias("steps"), good.scale.alias("scale"))
+        return F.when(usable, reckoning)
 
-    def steps_to(side: str) -> Column:
-        return F.abs(F.col(f"{side}.no") - F.col("no"))
+    return (
+        rows.withColumn("anchor", anchor)
+        .withColumns(nearest)
+        .withColumns({side: reckoned_from(F.col(side)) for side in nearest})
+    )
 
-    def reckoned(side: str) -> Column:
-        usable = (F.col(f"{side}.leg") == F.col("leg")) & (steps_to(side) <= reach)
-        return F.when(usable & ~F.col("shared"), F.col(f"{side}.offset") + F.col("odometer"))
 
-    pos, forward, backward = F.col("pos"), F.col("forward"), F.col("backward")
-    blended = forward + (backward - forward) * steps_to("lag") / (steps_to("lag") + steps_to("lead"))
-    repaired = F.coalesce(blended, forward, backward)
-    median = pos + forward + backward - F.least(pos, forward, backward)
-    median -= F.greatest(pos, forward, backward)
+def _estimates() -> list[Column]:
+    """A good position is checked by a median with both reckonings; any other is their blend."""
+    pos, earlier, later = F.col("pos"), F.col("earlier"), F.col("later")
+    blend = earlier.pos + (later.pos - earlier.pos) * earlier.steps / (earlier.steps + later.steps)
+    repaired = F.coalesce(blend, earlier.pos, later.pos)
+    low, high = F.least(earlier.pos, later.pos), F.greatest(earlier.pos, later.pos)
+    median = F.when(blend.isNotNull(), F.greatest(low, F.least(high, pos)))
+    scale = F.when(~F.col("shared"), F.coalesce("scale", earlier.scale, later.scale))
     quality = (
         F.when(F.col("good"), "good")
         .when(F.col("shared"), "shared")
@@ -137,9 +144,8 @@ def _with_position(rows: DataFrame, track: WindowSpec, reach: int) -> DataFrame:
         .when(repaired.isNotNull(), "stray")
         .otherwise("unverified")
     )
-    return anchored.withColumns({"forward": reckoned("lag"), "backward": reckoned("lead")}).withColumns(
-        {
-            "est_pos": F.coalesce(F.when(F.col("good"), median).otherwise(repaired), pos),
-            "quality": quality,
-        }
-    )
+    return [
+        F.coalesce(F.when(F.col("good"), median).otherwise(repaired), pos).alias("est_pos"),
+        (F.coalesce("mph", "spd") * F.coalesce(F.abs(scale), F.lit(1))).alias("est_spd"),
+        quality.alias("quality"),
+    ]

@@ -1,5 +1,6 @@
 """What the way a vehicle is driven says about it."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.sql import Column, DataFrame
@@ -35,12 +36,13 @@ def driving_styles(reports: DataFrame, n_styles: int = 4, min_reports: int = 10)
         .where(F.col("n") >= min_reports)
         .drop("n")
     )
-    if profiles.isEmpty():
+    if len(profiles.select(*STYLE_FEATURES).distinct().take(2)) < 2:
         return profiles.withColumn("style_no", F.lit(0))
 
     points = profiles.select("*", feature_vector({name: F.col(name) for name in STYLE_FEATURES}))
-    scaled = StandardScaler(inputCol="features", outputCol="scaled").fit(points).transform(points)
-    grouped = KMeans(k=n_styles, featuresCol="scaled", tol=0.01, seed=0).fit(scaled).transform(scaled)
+    scaler = StandardScaler(inputCol="features", outputCol="scaled")
+    clusterer = KMeans(k=n_styles, featuresCol="scaled", tol=0.01, seed=0)
+    grouped = Pipeline(stages=[scaler, clusterer]).fit(points).transform(points)
     speeds = grouped.groupBy("prediction").agg(F.avg("mean_spd").alias("spd")).collect()
     by_speed = F.lit([group.prediction for group in sorted(speeds, key=lambda group: group.spd)])
     style_no = (F.array_position(by_speed, F.col("prediction")) - 1).cast("int")
@@ -50,20 +52,20 @@ def driving_styles(reports: DataFrame, n_styles: int = 4, min_reports: int = 10)
 def predict_vehicle_classes(reports: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Infer every reporting vehicle's class from its reports, learning from the registry."""
 
-    def cruising(prefix: str = "") -> Column:
-        return on_travel_lane(f"{prefix}lane") & F.col(f"{prefix}spd").between(FREE_FLOW_MPH, MAX_MPH)
+    def cruising(lane: str = "lane", spd: str = "spd") -> Column:
+        return on_travel_lane(lane) & F.col(spd).between(FREE_FLOW_MPH, MAX_MPH)
 
     def share(condition: Column, among: Column) -> Column:
         return F.avg(F.when(among, condition.cast("int")))
 
     lane, free_spd = F.col("lane"), F.when(cruising(), F.col("spd"))
-    steady_step = follows_on() & cruising() & cruising("prev_")
+    steady_step = follows_on() & cruising() & cruising("prev_lane", "prev_spd")
     features = {
         "reports": F.count("*"),
         "mean speed": F.avg(free_spd),
         "top speed": F.max(free_spd),
         "spread of speed": F.stddev_pop(free_spd),
-        "change of speed per step": F.avg(F.when(steady_step, F.abs(difference("spd", "prev_spd")))),
+        "speed change per step": F.avg(F.when(steady_step, F.abs(difference("spd", "prev_spd")))),
         "lane changes per step": share(lane != F.col("prev_lane"), steady_step),
         "share on lane 1": share(lane == 1, on_travel_lane()),
         "share on lane 3": share(lane == 3, on_travel_lane()),

@@ -6,6 +6,8 @@ that tie in ``order`` must be interchangeable for the result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,11 +73,12 @@ def fold_runs(
     measures: Measures,
     min_rows: int = 1,
     neighbours: Mapping[str, Neighbour] | None = None,
+    having: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows in which ``linked(row, next_row)`` holds.
 
-    Gives the key, ``n_rows`` and the measures of every run of at least ``min_rows`` rows. The
-    measures may use the ``neighbours`` columns.
+    Gives the key, ``n_rows`` and the measures of every run that has at least ``min_rows`` rows and
+    whose measures satisfy ``having``. The measures may use the ``neighbours`` columns.
     """
     sliced = _slice_with_neighbours(rows, key, order, neighbours or {}, reach=1)
     window = sliced.window
@@ -89,16 +92,18 @@ def fold_runs(
         marked = marked.where(~is_whole)
 
     measures = {"n_rows": count(), **measures}
-    long_enough = F.col("n_rows") >= min_rows
+    wanted = F.col("n_rows") >= min_rows
+    if having is not None:
+        wanted &= having
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = (
         marked.withColumn(_PIECE, F.count_if(_STARTS).over(so_far))
         .groupBy(*key, SLICE, _PIECE)
         .agg(F.max(_STARTS).alias(_STARTS), F.max(_ENDS).alias(_ENDS), *aggregated(measures))
     )
-    if sliced.is_hot is not None:
-        runs = _rejoin(runs.where(long_enough | ~is_whole), key, measures)
-    return runs.where(long_enough).select(*key, *measures)
+    if sliced.cuts:
+        runs = _rejoin(runs.where(wanted | ~is_whole), key, measures)
+    return runs.where(wanted).select(*key, *measures)
 
 
 def with_running(
@@ -111,10 +116,12 @@ def with_running(
     """
     sliced = slice_groups(rows, key, order)
     valued = sliced.rows.select("*", *contributions(measures), F.lit(False).alias(_SEED))
-    if sliced.is_hot is not None:
+    if sliced.cuts:
         earlier = Window.partitionBy(*key).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        contributes = reduce(or_, map(F.isnotnull, measures))
         seeds = (
-            valued.where(sliced.is_hot)
+            valued.where(sliced.is_hot() & contributes)
+            .unionByName(sliced.later_slices(), allowMissingColumns=True)
             .groupBy(*key, SLICE)
             .agg(*combined(measures))
             .withColumns({name: m.combine(name).over(earlier) for name, m in measures.items()})

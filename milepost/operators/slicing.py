@@ -14,11 +14,14 @@ is costly to compute should be materialized first.
 import json
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 from itertools import groupby
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegralType
 
 from milepost.functions.numbers import wide
 
@@ -46,8 +49,21 @@ class Sliced(NamedTuple):
     window: WindowSpec
     # False for the copies of rows that lie in a slice's margins.
     is_own: Column
-    # True for at least the rows of every key that was cut; None if none was.
-    is_hot: Column | None
+    key: Sequence[str]
+    # Slice n begins at the n-th of these points. Without any, every key is whole.
+    cuts: Sequence[Point]
+
+    def is_hot(self) -> Column:
+        """True for the rows of every key that was cut, and for few others."""
+        return _has_key_of(self.cuts, self.key)
+
+    def later_slices(self) -> DataFrame:
+        """The key and ``SLICE`` of every slice that is not the first of its key."""
+        names = [*self.key, SLICE]
+        found = [(*cut[: len(self.key)], no) for no, cut in enumerate(self.cuts, 1)]
+        layout = ArrayType(self.rows.select(*names).schema)
+        listed = _literal([dict(zip(names, values, strict=True)) for values in found], layout)
+        return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def slice_groups(
@@ -65,21 +81,21 @@ def slice_groups(
     """
     point = F.array(*map(wide, (*key, *order)), F.xxhash64(*rows.columns))
     bounds = _slice_bounds(_sample(rows, point), len(key), before, after)
-    window = Window.partitionBy(*key, SLICE)
-    if not bounds:
-        return Sliced(rows.withColumn(SLICE, F.lit(0)), window.orderBy(*order), F.lit(True), None)
+    cuts = bounds[1::3]
+    window = Window.partitionBy(*key, SLICE).orderBy(*order)
+    if not cuts:
+        return Sliced(rows.withColumn(SLICE, F.lit(0)), window, F.lit(True), key, cuts)
 
-    is_hot = F.col(key[0]).isin({bound[0] for bound in bounds}) if key else F.lit(True)
-    located = rows.withColumn(_POINT, F.when(is_hot, point))
+    located = rows.withColumn(_POINT, F.when(_has_key_of(cuts, key), point))
     if not (before or after):
-        sliced = _with_rank(located, bounds[1::3]).withColumnRenamed(_RANK, SLICE)
-        return Sliced(sliced, window.orderBy(*order), F.lit(True), is_hot)
+        sliced = _with_rank(located, cuts).withColumnRenamed(_RANK, SLICE)
+        return Sliced(sliced, window, F.lit(True), key, cuts)
 
     # Each cut has three bounds, so a rank that is not a multiple of three lies in a margin.
-    lower, own, upper = (((F.col(_RANK) + shift) / 3).cast("int") for shift in range(3))
+    lower, own, upper = (F.expr(f"int(({_RANK} + {shift}) div 3)") for shift in range(3))
     slices = F.when(lower == upper, F.array(own)).otherwise(F.array(lower, upper))
     sliced = _with_rank(located, bounds).withColumn(SLICE, F.explode(slices))
-    return Sliced(sliced, window.orderBy(*order, _RANK), F.col(SLICE) == own, is_hot)
+    return Sliced(sliced, window.orderBy(*order, _RANK), F.col(SLICE) == own, key, cuts)
 
 
 def salt_hot_keys(
@@ -88,11 +104,11 @@ def salt_hot_keys(
     """Scatter the hot keys of ``rows`` over slices and copy their ``lookup`` rows to each slice.
 
     Joining or grouping the two results on ``key`` and ``SLICE`` lets every row meet every lookup
-    row of its key exactly once. Key columns may be strings too.
+    row of its key exactly once. Here the key columns may be of any type.
     """
     # Equal integers must hash alike on both sides, whatever their width.
-    types = dict(rows.dtypes)
-    key_hash = F.xxhash64(*(name if types[name] == "string" else wide(name) for name in key))
+    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    key_hash = F.xxhash64(*(wide(name) if name in integers else name for name in key))
     sampled = Counter(point[0] for point in _sample(rows, F.array(key_hash)))
     hot = {k: n // POINTS_PER_SLICE + 1 for k, n in sampled.items() if n > POINTS_PER_SLICE}
     if not hot:
@@ -110,7 +126,11 @@ def salt_hot_keys(
 
 def _sample(rows: DataFrame, point: Column) -> list[Point]:
     """A sorted, uniform sample of the rows' points, from about one pass over them."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    partitions = int(
+        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        or settings.get("spark.sql.shuffle.partitions")
+    )
     wanted = min(partitions * SLICES_PER_PARTITION * POINTS_PER_SLICE, MAX_POINTS)
     limit = wanted + SPARE_POINTS
     thinned = rows.sample(MAX_SAMPLED_SHARE, seed=1).select(point)
@@ -137,7 +157,13 @@ def _slice_bounds(sample: list[Point], key_size: int, before: int, after: int) -
     return bounds
 
 
-def _with_rank(rows: DataFrame, bounds: list[Point]) -> DataFrame:
+def _has_key_of(points: Sequence[Point], key: Sequence[str]) -> Column:
+    """Whether each key column has a value that it has in one of the points."""
+    tests = (F.col(name).isin({point[i] for point in points}) for i, name in enumerate(key))
+    return reduce(and_, tests, F.lit(True))
+
+
+def _with_rank(rows: DataFrame, bounds: Sequence[Point]) -> DataFrame:
     """Replace each row's point by the number of bounds at or below it.
 
     This is a binary search with one projection per level, which keeps it in generated code.
@@ -151,6 +177,6 @@ def _with_rank(rows: DataFrame, bounds: list[Point]) -> DataFrame:
     return rows.drop(_POINT)
 
 
-def _literal(values: list, data_type: str) -> Column:
+def _literal(values: Sequence, data_type: ArrayType | str) -> Column:
     """A constant array, passed to Spark in one call rather than one per element."""
     return F.from_json(F.lit(json.dumps(values)), data_type)

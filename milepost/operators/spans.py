@@ -10,29 +10,21 @@ from milepost.operators.measures import Measures, aggregated, combined
 from milepost.operators.slicing import SLICE, slice_groups
 
 
-def sessions(
-    rows: DataFrame,
-    key: Sequence[str],
-    max_gap: int,
-    measures: Measures,
-    for_each: tuple[str, Column] | None = None,
-) -> DataFrame:
+def sessions(rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measures) -> DataFrame:
     """One row per maximal run of a key's rows whose ``time`` is at most ``max_gap`` apart.
 
     Gives the key, ``start_time``, ``end_time`` and the measures. Unlike ``session_window``, this
     sessionizes the slices of a hot key in parallel and brings only their sessions together.
-
-    ``for_each`` is a name and an array column. Every row then takes part once per element, with the
-    element as a further key column. Rows are multiplied after the shuffle, not before it.
     """
-    sliced = slice_groups(rows, key, ["time"])
-    rows = sliced.rows
-    if for_each:
-        name, elements = for_each
-        rows = rows.repartition(*key, SLICE).withColumn(name, F.explode(elements))
-        key = (*key, name)
-    pieces = _merge(rows, (*key, SLICE), "time", "time", max_gap, aggregated(measures)).drop(SLICE)
-    return pieces if sliced.is_hot is None else merge_spans(pieces, key, max_gap, measures)
+    return merge_spans(session_pieces(rows, key, max_gap, measures), key, max_gap, measures)
+
+
+def session_pieces(
+    rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measures
+) -> DataFrame:
+    """As ``sessions``, but those of a hot key may come in pieces, for callers that merge anyway."""
+    sliced = slice_groups(rows, key, ["time"]).rows
+    return _merge(sliced, (*key, SLICE), "time", "time", max_gap, aggregated(measures)).drop(SLICE)
 
 
 def merge_spans(

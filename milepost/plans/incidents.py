@@ -70,7 +70,7 @@ def traffic_impact(reports: DataFrame, around_seconds: int = 600) -> DataFrame:
     moments = stops.select("*", F.posexplode(bounds).alias("moment", "time"))
 
     visit = (*SEGMENT, "vid")
-    own_reports = lookup_join(reports, stops.select(*visit).distinct(), visit, "left_semi")
+    own_reports = materialize(lookup_join(reports, stops.select(*visit).distinct(), visit, "semi"))
     totals = {"n": count(), "spd_sum": total("spd")}
     everyone = with_totals_so_far(moments, reports, SEGMENT, totals).withColumn("sign", F.lit(1))
     itself = with_totals_so_far(moments, own_reports, visit, totals).withColumn("sign", F.lit(-1))

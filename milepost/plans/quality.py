@@ -1,13 +1,10 @@
-"""The health of the feed: faulty fields, repeats, shared ids, gaps, jumps and lateness."""
-
-from collections.abc import Sequence
+"""The health of the feed: faulty fields, repeats, shared ids, gaps and jumps."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import HOUR, bucket, difference, minute_no, wide
-from milepost.operators.measures import greatest
-from milepost.operators.sequences import previous, with_neighbours, with_running
+from milepost.operators.sequences import previous, with_neighbours
 from milepost.plans.tracks import with_predecessor
 from milepost.rules import EXIT_LANE, FEET_PER_MILE, MAX_GAP_SECONDS, REPORT_SECONDS
 from milepost.schema import REPORT_FIELDS, TRACK
@@ -99,30 +96,6 @@ def position_jumps(reports: DataFrame, max_mph: int = 120) -> DataFrame:
     )
 
 
-def with_newest_time(reports: DataFrame) -> DataFrame:
-    """Add ``newest_time``: the greatest time of any report that has arrived, this one included."""
-    return with_running(reports, (), ["arrival_no"], {"newest_time": greatest("time")})
-
-
-def lateness_profile(
-    reports: DataFrame, waits: Sequence[int] = (0, 1, 30, 60, 300, 900)
-) -> DataFrame:
-    """Per highway, how many reports a live job would lose if it waited so many seconds."""
-    lateness = difference("newest_time", "time")
-    outcomes = (
-        F.struct(F.lit(wait).alias("wait_seconds"), F.count_if(lateness > wait).alias("n_late"))
-        for wait in waits
-    )
-    return (
-        with_newest_time(reports)
-        .groupBy("xway")
-        .agg(F.count("*").alias("n_reports"), F.array(*outcomes).alias("outcomes"))
-        .select("xway", "n_reports", F.inline("outcomes"))
-        .withColumn("late_share", F.col("n_late") / F.col("n_reports"))
-        .select("xway", "wait_seconds", "n_reports", "n_late", "late_share")
-    )
-
-
 def _problem(name: str) -> Column:
     problem = F.when(F.isnull(name), "missing")
     if name in FIELD_RANGES:

@@ -116,12 +116,10 @@ def wrong_way_runs(reports: DataFrame, min_steps: int = 3) -> DataFrame:
         "end_pos": at_end("pos"),
         "n_steps": count(steps_back(lambda name: F.col(f"prev_{name}"), F.col)),
     }
-    headed = reports.where(has_heading())
-    return (
-        fold_runs(headed, TRACK, ("time", "pos"), linked, measures, min_steps + 1, before)
-        .where(F.col("n_steps") >= min_steps)
-        .select(*TRACK, *measures)
-    )
+    headed, long_enough = reports.where(has_heading()), F.col("n_steps") >= min_steps
+    return fold_runs(
+        headed, TRACK, ("time", "pos"), linked, measures, min_steps + 1, before, long_enough
+    ).drop("n_rows")
 
 
 def missed_report_estimates(reports: DataFrame, max_gap_seconds: int = 150) -> DataFrame:

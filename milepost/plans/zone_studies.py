@@ -7,9 +7,9 @@ from milepost.functions.numbers import HOUR, difference, wide
 from milepost.functions.road import in_zone, is_speeding
 from milepost.operators.joins import with_totals_in_period
 from milepost.operators.measures import bits, contributions, count, greatest, least, total
-from milepost.operators.spans import merge_spans, sessions
-from milepost.plans.zones import judge_passes, pass_measures, passes
-from milepost.rules import CONTROL_ZONE, FEET_PER_MILE, SEGMENTS, Zone
+from milepost.operators.spans import merge_spans
+from milepost.plans.zones import judge_passes, pass_measures, passes, segment_visits, speed_measures
+from milepost.rules import CONTROL_ZONE, FEET_PER_MILE, MAX_GAP_SECONDS, SEGMENTS, Zone
 from milepost.schema import TRACK
 from milepost.sources.scratch import materialize
 
@@ -94,21 +94,24 @@ def braking_effect(
     )
 
 
-def placement_ranking(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
-    """Rank every stretch of the zone's length by the fines that its rule would issue there."""
-    seg, last_start = F.col("seg"), SEGMENTS - zone.length
-    stretches = F.sequence(
-        F.greatest(seg - (zone.length - 1), F.lit(0)), F.least(seg, F.lit(last_start))
+def placement_ranking(reports: DataFrame, limit_mph: float = CONTROL_ZONE.limit_mph) -> DataFrame:
+    """Rank every stretch as long as the controlled one by the fines a control there would issue."""
+    seg, length = F.col("seg"), CONTROL_ZONE.length
+    last_start = SEGMENTS - length
+    stretches = F.sequence(F.greatest(seg - length + 1, F.lit(0)), F.least(seg, F.lit(last_start)))
+    seen = {"segs": bits(seg - F.col("first_seg"))}
+    visits = (
+        segment_visits(reports.where(seg.between(0, SEGMENTS - 1)))
+        .withColumn("first_seg", F.explode(stretches))
+        .select("*", *contributions(seen))
     )
-    measures = {"n": count(), "spd_sum": total("spd"), "segs": bits(seg - F.col("first_seg"))}
-    on_road = reports.where(seg.between(0, SEGMENTS - 1))
     counted = (
-        sessions(on_road, TRACK, zone.max_gap_seconds, measures, for_each=("first_seg", stretches))
-        .where(F.bit_count("segs") == zone.length)
+        merge_spans(visits, (*TRACK, "first_seg"), MAX_GAP_SECONDS, {**speed_measures(), **seen})
+        .where(F.bit_count("segs") == length)
         .groupBy("first_seg")
         .agg(
             F.count("*").alias("n_complete"),
-            F.count_if(F.col("spd_sum") / F.col("n") >= zone.limit_mph).alias("n_fines"),
+            F.count_if(F.col("spd_sum") / F.col("n_reports") >= limit_mph).alias("n_fines"),
         )
     )
     candidates = reports.sparkSession.range(last_start + 1, numPartitions=1)

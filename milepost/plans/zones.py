@@ -16,6 +16,7 @@ from milepost.operators.measures import (
     Measure,
     Measures,
     bits,
+    contributions,
     count,
     distinct_values,
     greatest,
@@ -23,7 +24,7 @@ from milepost.operators.measures import (
     total,
 )
 from milepost.operators.sequences import with_running
-from milepost.operators.spans import sessions
+from milepost.operators.spans import merge_spans, session_pieces, sessions
 from milepost.rules import CONTROL_ZONE, EASTBOUND, MAX_GAP_SECONDS, SEGMENTS, WESTBOUND, Zone
 from milepost.schema import TRACK
 from milepost.sources.scratch import materialize
@@ -34,9 +35,15 @@ FINE_COLUMNS = ("time1", "time2", *TRACK, "avg_spd")
 _MAX_MASK_LENGTH = 64
 
 
+def speed_measures() -> Measures:
+    """The two parts of a mean speed."""
+    return {"n_reports": count(), "spd_sum": total("spd")}
+
+
 def pass_measures(zone: Zone = CONTROL_ZONE) -> Measures:
     """What must be aggregated over the reports of a pass to judge it."""
-    return _measures(F.lit(zone.first_seg), F.lit(zone.last_seg), zone.length)
+    ends = F.lit(zone.first_seg), F.lit(zone.last_seg)
+    return {**speed_measures(), **_coverage(*ends, zone.length, "time", "time")}
 
 
 def judge_passes(measured: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
@@ -82,6 +89,16 @@ def zone_passes(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
     )
 
 
+def segment_visits(reports: DataFrame) -> DataFrame:
+    """Unbroken runs of a track's reports from one segment, partitioned by track.
+
+    A pass through any zone is a merger of whole visits. Where many zones overlap, it is therefore
+    the visits that are copied for each zone, after the shuffle, rather than the reports before it.
+    """
+    visits = session_pieces(reports, (*TRACK, "seg"), MAX_GAP_SECONDS, speed_measures())
+    return visits.repartition(*TRACK)
+
+
 def multi_zone_fines(reports: DataFrame, zones: DataFrame) -> DataFrame:
     """Average-speed fines for every row ``zone_id, first_seg, last_seg, limit_mph`` at once.
 
@@ -96,15 +113,23 @@ def multi_zone_fines(reports: DataFrame, zones: DataFrame) -> DataFrame:
         zones = zones.where(length <= longest)
 
     covered = zones.withColumn("seg", F.explode(F.sequence("first_seg", "last_seg")))
-    measures = {
-        **_measures(F.col("first_seg"), F.col("last_seg"), longest),
-        "length": greatest(length),
-        "limit_mph": greatest("limit_mph"),
+    per_zone = {
+        **_coverage(F.col("first_seg"), F.col("last_seg"), longest, "start_time", "end_time"),
+        "zone_length": greatest(length),
+        "zone_limit": greatest("limit_mph"),
     }
-    inside = lookup_join(reports, covered, ["seg"])
+    inside = lookup_join(reports, covered.select("seg"), ["seg"], "semi")
+    visits = lookup_join(segment_visits(inside), covered, ["seg"])
+    measured = merge_spans(
+        visits.select("*", *contributions(per_zone)),
+        (*TRACK, "zone_id"),
+        MAX_GAP_SECONDS,
+        {**speed_measures(), **per_zone},
+    )
     return (
-        _with_figures(sessions(inside, (*TRACK, "zone_id"), MAX_GAP_SECONDS, measures))
-        .where((F.col("n_segs") == length) & (F.col("avg_spd") >= F.col("limit_mph")))
+        _with_figures(measured)
+        .where(F.col("n_segs") == F.col("zone_length"))
+        .where(F.col("avg_spd") >= F.col("zone_limit"))
         .select("zone_id", *FINE_COLUMNS)
     )
 
@@ -148,17 +173,15 @@ def fine_evidence(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
     )
 
 
-def _measures(first_seg: Column, last_seg: Column, max_length: int) -> Measures:
+def _coverage(first_seg: Column, last_seg: Column, longest: int, start: str, end: str) -> Measures:
+    """The segments that a pass was seen in, and its first and last time at either end."""
     seg = F.col("seg")
-    at_west, at_east = (F.when(seg == end, F.col("time")) for end in (first_seg, last_seg))
     return {
-        "n_reports": count(),
-        "spd_sum": total("spd"),
-        "segs": bits(seg - first_seg) if max_length <= _MAX_MASK_LENGTH else distinct_values(seg),
-        "west_first": least(at_west),
-        "west_last": greatest(at_west),
-        "east_first": least(at_east),
-        "east_last": greatest(at_east),
+        "segs": bits(seg - first_seg) if longest <= _MAX_MASK_LENGTH else distinct_values(seg),
+        "west_first": least(F.when(seg == first_seg, F.col(start))),
+        "west_last": greatest(F.when(seg == first_seg, F.col(end))),
+        "east_first": least(F.when(seg == last_seg, F.col(start))),
+        "east_last": greatest(F.when(seg == last_seg, F.col(end))),
     }
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs.archive import screen_reports
-from milepost.plans import offences, quality
+from milepost.plans import arrival, offences, quality
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import load_reports, load_table
 
@@ -43,4 +43,4 @@ def position_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reports each choice of waiting time would treat as late."""
-    return quality.lateness_profile(load_reports(spark, data_dir))
+    return arrival.lateness_profile(load_reports(spark, data_dir))

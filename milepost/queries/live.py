@@ -10,9 +10,6 @@ from milepost.streaming.job import LiveJob
 from milepost.streaming.replay import record_files, record_reports, replay
 from milepost.streaming.reports import REPORT_JOBS
 
-# Reports are only late from one delivery to the next, so a job that does not wait gets more.
-IMPATIENT_DELIVERIES = 6
-
 
 def stream_all_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -41,9 +38,14 @@ def stream_avg_speed_fines_drop_late(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Average-speed fines without waiting: passes close at once and late reports are dropped."""
-    recording = record_reports(load_table(spark, data_dir, "position_reports"), IMPATIENT_DELIVERIES)
-    output_dir = output_dir or scratch_folder(spark)
-    return replay(recording, [fines.AvgSpeedFines], output_dir, wait_seconds=0)[0]
+    return _replayed(fines.AvgSpeedFinesOnArrival, spark, data_dir, output_dir)
+
+
+def stream_watermark(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Average-speed fines under a watermark that trails the newest zone report by one second."""
+    return _replayed(fines.AvgSpeedFines, spark, data_dir, output_dir, wait_seconds=0)
 
 
 def stream_repeat_speeders(
@@ -117,7 +119,11 @@ def stream_out_of_order_reports(
 
 
 def _replayed(
-    kind: type[LiveJob], spark: SparkSession, data_dir: str, output_dir: str | None
+    kind: type[LiveJob],
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    wait_seconds: int | None = None,
 ) -> DataFrame:
     recording = record_reports(load_table(spark, data_dir, "position_reports"))
-    return replay(recording, [kind], output_dir or scratch_folder(spark))[0]
+    return replay(recording, [kind], output_dir or scratch_folder(spark), wait_seconds)[0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.jobs.reports import in_one_table, write_reports
-from milepost.plans import radar, stops, zones
+from milepost.plans import arrival, radar, stops, zones
 from milepost.sources.files import child
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.sinks import write_csv
@@ -40,3 +40,8 @@ def accidents(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 def accidents_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accident alerts as the live reporter raised them, in order of arrival."""
     return stops.accidents_by_arrival(load_reports(spark, data_dir))
+
+
+def avg_speed_fines_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The average-speed fines as a live control issued them that waited for no stragglers."""
+    return arrival.avg_speed_fines_by_arrival(load_reports(spark, data_dir))

@@ -32,6 +32,10 @@ class FileSystem:
         entries = self._fs.listStatus(self._path(folder)) if self.exists(folder) else []
         return {entry.getPath().getName(): entry.getLen() for entry in entries}
 
+    def find(self, pattern: str) -> list[str]:
+        """The names of the files whose paths match the glob pattern."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus(self._path(pattern))]
+
     def make_folder(self, folder: str) -> None:
         """Create the folder and its parents unless they exist."""
         self._fs.mkdirs(self._path(folder))

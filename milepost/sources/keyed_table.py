@@ -1,28 +1,33 @@
 """A stored table whose rows can be inserted, updated and deleted by key, on plain Parquet."""
 
 from collections.abc import Sequence
+from itertools import dropwhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.ranking import first_per_group
 from milepost.sources.files import FileSystem, child
+from milepost.sources.tables import no_rows
 
 _WHOLE, _CHANGES = "whole", "changes"
 
 
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.sql(f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))").limit(0)
+class _Commit(NamedTuple):
+    version: int
+    slot: int
+    kind: str
 
 
 class KeyedTable:
-    """Numbered versions under ``rows/``, each valid once its marker appears under ``commits/``.
+    """Numbered versions, each in a folder of its own and valid once that holds its commit marker.
 
     A merge writes only the rows that changed, so its cost does not grow with the table. After
     ``max_changes`` such versions the next one holds the whole table again, which keeps reads short.
-    An interrupted write leaves no marker and is overwritten by the next attempt. Old versions stay
-    readable. There must be one writer at a time, and keys must not be null.
+    The folders are reused in turn, so storage stays bounded while the last ``max_changes`` versions
+    stay readable. An interrupted write leaves no marker and is overwritten by the next attempt.
+    There must be one writer at a time, and keys must not be null.
     """
 
     def __init__(
@@ -35,25 +40,27 @@ class KeyedTable:
     ):
         self._spark = spark
         self._files = FileSystem(spark, folder)
-        self._rows = child(folder, "rows")
-        self._commits = child(folder, "commits")
+        self._folder = folder
         self._schema = schema
         self._key = list(key)
         self._max_changes = max_changes
 
     def versions(self) -> list[int]:
-        """The committed version numbers, oldest first."""
-        return [version for version, _ in self._log()]
+        """The numbers of the versions that can be read, oldest first."""
+        return [commit.version for commit in self._log()]
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table's rows now, or as they were at that version."""
         empty = no_rows(self._spark, self._schema)
         parts = self._parts(version)
+        if version is not None and not parts:
+            raise LookupError(f"{self._folder} does not hold version {version}")
         if not parts:
             return empty
         rows = self._load(parts[:1])
         if parts[1:]:
-            newest = first_per_group(self._load(parts[1:]), self._key, [F.desc("version")], 1, "_n")
+            changes = self._load(parts[1:])
+            newest = first_per_group(changes, self._key, [F.desc("_version")], 1, "_place")
             rows = self._apply(rows, newest)
         return rows.select(empty.columns)
 
@@ -100,28 +107,32 @@ class KeyedTable:
         return rows.join(changes, self._key, "left_anti").unionByName(added)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> int:
-        rows.write.mode("overwrite").parquet(self._path(version))
-        self._files.write_text(child(self._commits, f"{version}.{kind}"), "")
+        log = self._log()
+        slot = (log[-1].slot + 1) % (2 * self._max_changes + 2) if log else 0
+        rows = rows.withColumn("_version", F.lit(version).cast("long"))
+        rows.write.mode("overwrite").parquet(self._path(slot))
+        self._files.write_text(child(self._path(slot), f"_commit-{version}-{slot}-{kind}"), "")
         return version
 
-    def _log(self) -> list[tuple[int, str]]:
-        markers = (name.split(".") for name in self._files.sizes(self._commits))
-        return sorted((int(version), kind) for version, kind in markers)
+    def _log(self) -> list[_Commit]:
+        markers = (name.split("-") for name in self._files.find(child(self._path("*"), "_commit-*")))
+        commits = sorted(_Commit(int(number), int(slot), kind) for _, number, slot, kind in markers)
+        return list(dropwhile(lambda commit: commit.kind != _WHOLE, commits))
 
     def _next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
-    def _parts(self, up_to: int | None = None) -> list[int]:
+    def _parts(self, up_to: int | None = None) -> list[_Commit]:
         """The last whole version and the changes since."""
         parts = []
-        for version, kind in self._log():
-            if up_to is None or version <= up_to:
-                parts = [version] if kind == _WHOLE else [*parts, version]
+        for commit in self._log():
+            if up_to is None or commit.version <= up_to:
+                parts = [commit] if commit.kind == _WHOLE else [*parts, commit]
         return parts
 
-    def _load(self, versions: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _deleted BOOLEAN, version BIGINT")
-        return reader.option("basePath", self._rows).parquet(*map(self._path, versions))
+    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _deleted BOOLEAN, _version BIGINT")
+        return reader.parquet(*(self._path(commit.slot) for commit in commits))
 
-    def _path(self, version: int) -> str:
-        return child(self._rows, f"version={version}")
+    def _path(self, slot: int | str) -> str:
+        return child(self._folder, f"slot-{slot}")

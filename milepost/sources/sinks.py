@@ -24,8 +24,8 @@ def write_csv(
 def write_csv_file(rows: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Write the rows as one headerless CSV file, even if empty, and return them as read back.
 
-    The rows are computed and formatted in parallel, and the finished parts are joined. Readers see
-    the earlier file until the new one is whole.
+    The rows are computed and formatted in parallel, and the finished parts are joined in no
+    particular order. Readers see the earlier file until the new one is whole.
     """
     spark, target = rows.sparkSession, child(output_dir, name)
     files = FileSystem(spark, output_dir)

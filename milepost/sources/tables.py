@@ -5,6 +5,7 @@ from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.schema import REPORT_FIELDS
 from milepost.sources.files import child
@@ -15,6 +16,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(child(data_dir, f"{name}.parquet"))
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def complete(reports: DataFrame) -> DataFrame:
     """The reports that have all eight fields. No rule can be applied to the others."""
     return reports.where(reduce(and_, map(F.isnotnull, REPORT_FIELDS)))

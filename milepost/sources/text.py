@@ -3,12 +3,14 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from milepost.functions.lines import OK, line_fault, line_fields
+from milepost.operators.joins import lookup_join
 from milepost.schema import REPORT_FIELDS
+from milepost.sources.scratch import materialize
 
 # Look into subfolders, and never pass over a file for being old, as streams do after a week.
 ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
@@ -20,9 +22,16 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     A feed file may also come in parts, as a folder ``file_name=<name>``; see ``write_feed_files``.
     """
     files = reader.options(**ALL_FILES).text(str(path))
-    folder = F.regexp_extract("_metadata.file_path", "/file_name=([^/]+)/[^/]+$", 1)
-    name = F.when(folder != "", _unescape(folder)).otherwise(F.col("_metadata.file_name"))
-    return files.select(_unescape(name).alias("file_name"), F.col("value").alias("line"))
+    name = F.coalesce(partition_value("file_name"), _unescape(F.col("_metadata.file_name")))
+    return files.select(name.alias("file_name"), F.col("value").alias("line"))
+
+
+def partition_value(name: str) -> Column:
+    """The value in the name of a row's folder, if that is called ``<name>=<value>``."""
+    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # The value is escaped once in the folder's name, and that again in its URI.
+    value = _unescape(_unescape(F.substring_index(folder, "=", -1)))
+    return F.when(folder.startswith(f"{name}="), value)
 
 
 def write_feed_files(lines: DataFrame, folder: str, *groups: str) -> None:
@@ -42,6 +51,29 @@ def parse_lines(lines: DataFrame, skip_malformed: bool = False) -> DataFrame:
     return _with_fields(lines, F.raise_error(message)).drop("line")
 
 
+def read_numbered_reports(
+    spark: SparkSession, path: str, skip_malformed: bool = False, in_order: bool = True
+) -> DataFrame:
+    """Parse the files once, into a scratch table, and give each report a unique ``arrival_no``.
+
+    With ``in_order`` the numbers follow the lines through the files in the order of their paths.
+    Each task numbers the blocks that it reads, and these are then put into sequence.
+    """
+    block = ["file_path", "file_block_start"]
+    lines = scan_lines(spark.read, path).select("line", *(f"_metadata.{name}" for name in block))
+    reports = parse_lines(lines, skip_malformed)
+    reports = reports.withColumn("arrival_no", F.monotonically_increasing_id())
+    if not in_order:
+        return materialize(reports.drop(*block))
+
+    reports = materialize(reports)
+    n_before = F.sum(F.count("*")).over(Window.orderBy(*block)) - F.count("*")
+    shifts = materialize(reports.groupBy(*block).agg((n_before - F.min("arrival_no")).alias("shift")))
+    return lookup_join(reports, shifts, block).select(
+        (F.col("arrival_no") + F.col("shift")).alias("arrival_no"), *REPORT_FIELDS
+    )
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and its eight fields, which are null unless that is ``ok``."""
     status = F.when(F.isnotnull("time"), OK).otherwise(line_fault(F.col("line")))
@@ -73,4 +105,5 @@ def _with_fields(lines: DataFrame, if_malformed: Column | None) -> DataFrame:
 
 def _unescape(name: Column) -> Column:
     """Undo percent-encoding, leaving plus signs alone."""
-    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    decoded = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+    return F.when(name.contains("%"), decoded).otherwise(name)

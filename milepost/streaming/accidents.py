@@ -41,7 +41,7 @@ class AccidentsOnArrival(_FrameJob):
 
     name = "accidents_on_arrival.csv"
     schema = ACCIDENTS
-    drops_late = False
+    in_event_time = False
 
     def _step(self, batch: Batch) -> None:
         frames = with_arrival_frames(self._with_kept(batch), last_use=following("time", _TAIL))
@@ -157,11 +157,10 @@ def _runs(rows: DataFrame, until: int) -> DataFrame:
     after = {"next_time": following("time")}
     cleared = F.isnotnull("cleared_time")
     is_final = cleared & (F.col("cleared_time") < until)
-    return (
-        fold_runs(rows, TRACK, ("time", "pos"), same_position, measures, neighbours=after)
-        .where((F.col("n_reports") >= ALERT_REPORTS) | ((F.col("n_settled") > 0) & ~is_final))
-        .withColumns({"status": F.when(cleared, "cleared").otherwise("open"), "is_final": is_final})
-    )
+    useful = (F.col("n_reports") >= ALERT_REPORTS) | ((F.col("n_settled") > 0) & ~is_final)
+    return fold_runs(
+        rows, TRACK, ("time", "pos"), same_position, measures, neighbours=after, having=useful
+    ).withColumns({"status": F.when(cleared, "cleared").otherwise("open"), "is_final": is_final})
 
 
 def _entries(runs: DataFrame) -> DataFrame:

@@ -7,9 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from milepost.functions.numbers import wide
 from milepost.sources.files import child
-from milepost.sources.keyed_table import no_rows
+from milepost.sources.tables import no_rows
 from milepost.streaming.job import END_OF_TIME, LiveJob
 
 log = logging.getLogger(__name__)
@@ -20,7 +22,8 @@ class Batch:
     """One micro-batch of reports.
 
     Reports with a time before ``until`` are *settled*: no more of them are awaited. ``since`` is
-    what ``until`` was in the previous batch.
+    what ``until`` was in the previous batch. For a job that takes reports as they arrive, the two
+    are the newest time before and after the batch.
     """
 
     number: int
@@ -38,14 +41,14 @@ class CarryOverJob(LiveJob):
     are carried over, so these jobs suit triggers of some seconds or more.
     """
 
-    # Whether the job works in event time and so cannot use reports for times it has settled.
-    drops_late = True
+    # A job in event time waits for late reports, and cannot use those for times it has settled.
+    in_event_time = True
 
     @abstractmethod
     def _step(self, batch: Batch) -> None:
         """Process one batch, using ``_recall``, ``_remember`` and ``_emit``."""
 
-    def _recall(self, batch: Batch, name: str, schema: str) -> DataFrame:
+    def _recall(self, batch: Batch, name: str, schema: StructType | str) -> DataFrame:
         """The rows that the previous batch remembered under this name."""
         if batch.number == 0:
             return no_rows(self.spark, schema)
@@ -84,13 +87,14 @@ class CarryOverJob(LiveJob):
         if number > 0:
             since = int(self._files.read_text(self._state(number - 1, "until")))
         is_late = F.col("time") < since
-        awaited_from = F.coalesce("ends_at", F.col("time").cast("long") - self.wait_seconds)
+        wait = self.wait_seconds if self.in_event_time else 0
+        awaited_from = F.coalesce("ends_at", wide("time") - wait)
         until, n_late = arrivals.agg(
             F.greatest(F.max(awaited_from), F.lit(since)), F.count_if(is_late)
         ).first()
 
         reports = arrivals.where(F.isnull("ends_at")).drop("ends_at")
-        if n_late and self.drops_late:
+        if n_late and self.in_event_time:
             log.warning("%s ignores %d reports that came too late", self.name, n_late)
             reports = reports.where(~is_late)
         return Batch(number, reports, since, until)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.numbers import difference
 from milepost.functions.road import in_zone, is_speeding
-from milepost.plans.quality import with_newest_time
+from milepost.plans.arrival import with_newest_time
 from milepost.rules import CONTROL_ZONE, EXIT_LANE
 from milepost.schema import REPORT_FIELDS, REPORTS, SEGMENT, TRACK
 from milepost.sources.keyed_table import KeyedTable
@@ -21,7 +21,8 @@ class CleanReports(LiveJob):
     schema = REPORTS
 
     def _writer(self) -> DataStreamWriter:
-        return self._append(self._watermarked(self.feed.stream().select(*REPORT_FIELDS)).distinct().drop("ts"))
+        reports = self._watermarked(self.feed.stream().select(*REPORT_FIELDS))
+        return self._append(reports.dropDuplicates().drop("ts"))
 
 
 class LatestPositions(LiveJob):
@@ -125,19 +126,14 @@ class OutOfOrderReports(CarryOverJob):
         "arrival_no BIGINT, vid BIGINT, xway INT, dir INT, time INT, newest_time INT, "
         "expired BOOLEAN"
     )
-    drops_late = False
+    in_event_time = False
     zone = CONTROL_ZONE
 
     def _reports(self) -> DataFrame:
         return self.feed.stream().where(in_zone(self.zone)).select("arrival_no", *TRACK, "time")
 
     def _step(self, batch: Batch) -> None:
-        # The newest report so far stands in for all earlier batches; it cannot itself be late.
-        newest = self._recall(batch, "newest", "arrival_no BIGINT, time INT")
-        reports = newest.unionByName(batch.reports, allowMissingColumns=True)
-        self._remember(batch, "newest", reports.orderBy(F.desc("time"), "arrival_no").limit(1))
-
         behind = difference("newest_time", "time")
         expired = (behind >= self.zone.max_gap_seconds).alias("expired")
-        late = with_newest_time(reports).where(behind > 0)
+        late = with_newest_time(batch.reports, batch.since).where(behind > 0)
         self._emit(batch, late.select("arrival_no", *TRACK, "time", "newest_time", expired))
