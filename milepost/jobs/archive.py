@@ -7,7 +7,7 @@ from milepost.plans.quality import field_violations, is_faulty
 from milepost.schema import REPORT_FIELDS
 from milepost.sources.files import child
 from milepost.sources.sinks import in_even_files, write_csv, write_table
-from milepost.sources.text import partition_value
+from milepost.sources.text import with_partition_value
 
 EXPORT, SCREENED = "export", "screened"
 
@@ -19,9 +19,10 @@ def export_feed(reports: DataFrame, output_dir: str) -> DataFrame:
     """
     rows = reports.select(*REPORT_FIELDS, F.col("xway").alias("highway"))
     write_csv(in_even_files(rows, "highway"), output_dir, EXPORT, ["highway"])
-    xway = partition_value("highway").cast("int")
     lines = reports.sparkSession.read.text(child(output_dir, EXPORT))
-    return lines.select(xway.alias("xway"), F.col("value").alias("line"))
+    return with_partition_value(lines, "highway").select(
+        F.col("highway").cast("int").alias("xway"), F.col("value").alias("line")
+    )
 
 
 def screen_reports(reports: DataFrame, output_dir: str) -> DataFrame:
@@ -29,6 +30,6 @@ def screen_reports(reports: DataFrame, output_dir: str) -> DataFrame:
 
     Returns the violations of the faulty reports as read back.
     """
-    verdict = F.when(is_faulty(), "faulty").otherwise("clean")
-    screened = write_table(reports.withColumn("verdict", verdict), output_dir, SCREENED, ["verdict"])
+    checked = reports.withColumn("verdict", F.when(is_faulty(), "faulty").otherwise("clean"))
+    screened = write_table(checked, output_dir, SCREENED, ["verdict"])
     return field_violations(screened.where(F.col("verdict") == "faulty"))

@@ -29,9 +29,9 @@ ALERT_COLUMNS = ("time1", "time2", "vid", "xway", "seg", "dir", "pos")
 
 def store_live_reports(reports: DataFrame, output_dir: str) -> DataFrame:
     """Start the merged table, partitioned by hour, from the distinct reports of the live feed."""
-    rows = reports.select(*REPORT_FIELDS).distinct()
     no_upload = F.lit(None).cast("long").alias("upload_id")
-    return write_table(rows.select("*", no_upload, hour_no()), output_dir, MERGED, ["hour_no"])
+    rows = reports.select(*REPORT_FIELDS).distinct().select("*", no_upload, hour_no())
+    return write_table(in_even_files(rows, "hour_no"), output_dir, MERGED, ["hour_no"])
 
 
 def merge_uploads(uploads: DataFrame, output_dir: str) -> DataFrame:

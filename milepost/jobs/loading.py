@@ -49,7 +49,8 @@ def load_clean_files(lines: DataFrame, output_dir: str) -> DataFrame:
         )
         .withColumn("accepted", F.col("n_bad") == 0)
     )
-    accepted = lookup_join(lines, audit.where("accepted").select("file_name"), ["file_name"], "semi")
+    clean_files = audit.where("accepted").select("file_name")
+    accepted = lookup_join(lines, clean_files, ["file_name"], "semi")
     loaded = (
         write_table(parse_lines(accepted, skip_malformed=True), output_dir, REPORTS)
         .groupBy("file_name")
@@ -68,12 +69,9 @@ def load_new_files(spark: SparkSession, inbox: str, output_dir: str) -> None:
     table, quarantine = child(output_dir, REPORTS), child(output_dir, QUARANTINE)
 
     def load(lines: DataFrame, load_no: int) -> None:
-        checked = check_lines(lines).withColumn("load_no", F.lit(load_no)).persist()
-        try:
-            _replace_partitions(well_formed(checked).select("*", hour_no()), table, "hour_no")
-            _replace_partitions(malformed(checked), quarantine)
-        finally:
-            checked.unpersist()
+        checked = check_lines(lines).withColumn("load_no", F.lit(load_no))
+        _replace_partitions(well_formed(checked).select("*", hour_no()), table, "hour_no")
+        _replace_partitions(malformed(checked), quarantine)
 
     FileSystem(spark, table).make_folder(table)
     (

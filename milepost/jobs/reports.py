@@ -15,7 +15,11 @@ from milepost.sources.sinks import write_csv, write_csv_file
 from milepost.sources.text import read_numbered_reports
 
 IN_EVENT_TIME = {SPEED: speed_fines, AVG_SPEED: avg_speed_fines, ALERT: accidents}
-IN_LINE_ORDER = {**IN_EVENT_TIME, AVG_SPEED: avg_speed_fines_by_arrival, ALERT: accidents_by_arrival}
+IN_LINE_ORDER = {
+    SPEED: speed_fines,
+    AVG_SPEED: avg_speed_fines_by_arrival,
+    ALERT: accidents_by_arrival,
+}
 
 
 def write_reports(

@@ -13,7 +13,7 @@ MISSING = -1.0
 
 
 def is_held_out() -> Column:
-    """Whole vehicles are held out, so that none is judged by a model that has seen it."""
+    """Whole vehicles are held out, so that none is assessed by a model that has seen it."""
     return (F.col("vid") % 4 == 0).alias("held_out")
 
 
@@ -54,4 +54,7 @@ def _training_rows(examples: DataFrame, label: str) -> DataFrame:
 
 
 def _forest() -> RandomForestClassifier:
-    return RandomForestClassifier(numTrees=30, maxDepth=6, minInstancesPerNode=2, seed=0)
+    """Trees that differ in the features they may split on. Bagging would tie them to row order."""
+    return RandomForestClassifier(
+        numTrees=30, maxDepth=6, minInstancesPerNode=2, bootstrap=False, seed=0
+    )

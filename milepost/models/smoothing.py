@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import HOUR, difference, wide
-from milepost.functions.road import heading
+from milepost.functions.road import heading, on_travel_lane
 from milepost.operators.slicing import slice_groups
 from milepost.plans.quality import deduplicate, in_range
 from milepost.rules import FEET_PER_MILE
@@ -27,17 +27,20 @@ MOVING_MPH = 10
 # A step is plausible if its length is this close to what the speeds at its two ends allow.
 STEP_TOLERANCE_SHARE = 0.5
 STEP_TOLERANCE_FEET = 300
-# The speedometer is calibrated over this many steps either way, if they cover this distance.
+# The speedometer is calibrated on the steady ones among this many steps either way, if they cover
+# this distance. In a steady step the lower speed is at least this share of the higher.
 CALIBRATION_STEPS = 4
 MIN_CALIBRATION_FEET = FEET_PER_MILE
+STEADY_SHARE = 0.8
 
 
 def smooth_tracks(reports: DataFrame, reach: int = 24) -> DataFrame:
     """Add ``est_pos``, ``est_spd`` and ``quality`` to every distinct report.
 
     ``quality`` is ``good`` for a position that a neighbour bears out. A ``frozen`` or ``stray`` one
-    is reckoned from the nearest good positions, if there are any within ``reach`` reports. One is left
-    as it is if its id is ``shared`` by several devices, or ``unverified`` if no good one is near.
+    is reckoned from the nearest good positions, if there are any within ``reach`` reports. A
+    position is left as it is if its id is ``shared`` by several devices, and is ``unverified`` if
+    no good one is near.
     """
     distinct = materialize(deduplicate(reports))
     margin = reach + CALIBRATION_STEPS + 2
@@ -68,15 +71,19 @@ def _with_steps(rows: DataFrame, track: WindowSpec) -> DataFrame:
         }
     )
     per_mph = F.col("seconds") * FEET_PER_SECOND_AT_1_MPH
-    shortest = F.least("mph", "earlier_mph") * per_mph * (1 - STEP_TOLERANCE_SHARE)
-    longest = F.greatest("mph", "earlier_mph") * per_mph * (1 + STEP_TOLERANCE_SHARE)
+    slower, faster = F.least("mph", "earlier_mph"), F.greatest("mph", "earlier_mph")
+    # A ramp leads away from the highway, so a step onto it may be any amount shorter.
+    shortest = F.when(on_travel_lane(), slower * per_mph * (1 - STEP_TOLERANCE_SHARE)).otherwise(0)
+    longest = faster * per_mph * (1 + STEP_TOLERANCE_SHARE)
     fits = F.abs("feet").between(shortest - STEP_TOLERANCE_FEET, longest + STEP_TOLERANCE_FEET)
     frozen = F.isnotnull("seconds") & (F.col("feet") == 0) & (F.col("mph") >= MOVING_MPH)
+    steady = on_travel_lane() & (slower >= MOVING_MPH) & (slower >= faster * STEADY_SHARE)
     return stepped.withColumns(
         {
             "frozen": frozen.eqNullSafe(True),
             "plausible": (fits & ~frozen).eqNullSafe(True),
-            "metered_feet": wide(F.col("mph") * per_mph + 0.5),
+            "steady": steady,
+            "metered_feet": wide(F.rint(F.col("mph") * per_mph)),
         }
     )
 
@@ -84,21 +91,21 @@ def _with_steps(rows: DataFrame, track: WindowSpec) -> DataFrame:
 def _with_odometer(rows: DataFrame, track: WindowSpec) -> DataFrame:
     """Add the reported speeds up to an ``odometer`` that holds within each unbroken ``leg``.
 
-    ``scale`` is the change of position per foot on the odometer, as measured around the report.
-    Like ``course``, which stands in where the distance is too short to calibrate on, it takes its
-    sign from the positions, so a vehicle that goes the wrong way is followed too.
+    ``scale`` is the distance covered per foot on the odometer, as measured around the report.
+    ``course`` is the sign of its latest movement, so a vehicle going the wrong way is followed too.
     """
     nearby = track.rowsBetween(-CALIBRATION_STEPS, CALIBRATION_STEPS)
     covered, metered = (
-        F.sum(F.when(F.col("plausible"), F.col(name))).over(nearby)
+        F.sum(F.when(F.col("plausible") & F.col("steady"), F.abs(name))).over(nearby)
         for name in ("feet", "metered_feet")
     )
+    moved = F.when(F.col("plausible") & (F.abs("feet") > STEP_TOLERANCE_FEET), F.signum("feet"))
     so_far = track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     borne_out = F.col("plausible") | F.lead("plausible", 1, False).over(track)
     return rows.withColumns(
         {
             "scale": F.when(metered >= MIN_CALIBRATION_FEET, covered / metered),
-            "course": F.when(covered != 0, F.signum(covered)).otherwise(heading()),
+            "course": F.coalesce(moved, F.lead(moved).over(track), heading()),
             "odometer": F.coalesce(F.sum("metered_feet").over(so_far), F.lit(0)),
             "leg": F.count_if(F.isnull("metered_feet")).over(so_far),
             "no": F.count("*").over(so_far),
@@ -117,7 +124,8 @@ def _with_anchors(rows: DataFrame, track: WindowSpec, reach: int) -> DataFrame:
 
     def reckoned_from(good: Column) -> Column:
         steps = F.abs(good.no - F.col("no"))
-        pos = good.pos + (F.col("odometer") - good.odometer) * F.coalesce(good.scale, good.course)
+        driven = (F.col("odometer") - good.odometer) * F.coalesce(good.scale, F.lit(1))
+        pos = good.pos + driven * good.course
         usable = (good.leg == F.col("leg")) & (steps <= reach) & ~F.col("shared")
         reckoning = F.struct(pos.alias("pos"), steps.alias("steps"), good.scale.alias("scale"))
         return F.when(usable, reckoning)
@@ -136,16 +144,17 @@ def _estimates() -> list[Column]:
     repaired = F.coalesce(blend, earlier.pos, later.pos)
     low, high = F.least(earlier.pos, later.pos), F.greatest(earlier.pos, later.pos)
     median = F.when(blend.isNotNull(), F.greatest(low, F.least(high, pos)))
-    scale = F.when(~F.col("shared"), F.coalesce("scale", earlier.scale, later.scale))
+    calibrated = F.col("mph") * F.abs(F.coalesce("scale", earlier.scale, later.scale, F.lit(1)))
     quality = (
         F.when(F.col("good"), "good")
         .when(F.col("shared"), "shared")
         .when(F.col("frozen"), "frozen")
-        .when(repaired.isNotNull(), "stray")
+        .when(F.abs(repaired - pos) > STEP_TOLERANCE_FEET, "stray")
+        .when(repaired.isNotNull(), "good")
         .otherwise("unverified")
     )
     return [
         F.coalesce(F.when(F.col("good"), median).otherwise(repaired), pos).alias("est_pos"),
-        (F.coalesce("mph", "spd") * F.coalesce(F.abs(scale), F.lit(1))).alias("est_spd"),
+        F.coalesce(F.when(~F.col("shared"), calibrated), "spd").alias("est_spd"),
         quality.alias("quality"),
     ]

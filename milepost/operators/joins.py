@@ -21,7 +21,7 @@ def lookup_join(
     """Join many rows, some with hot keys, to a narrow table that has few rows per key.
 
     The lookup table is counted, so it should be cheap to compute. A small one is broadcast.
-    Otherwise both sides are shuffled, with the hot keys salted. ``how`` is ``inner`` or a left join.
+    Otherwise both sides are shuffled, with the hot keys salted. ``how`` is an inner or left join.
     """
     if lookup.count() <= MAX_BROADCAST_ROWS:
         return rows.join(F.broadcast(lookup), list(key), how)

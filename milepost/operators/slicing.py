@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
 from milepost.functions.numbers import wide
+from milepost.session import shuffle_partitions
 
 SLICE = "_slice"
 _POINT = "_point"
@@ -126,12 +127,8 @@ def salt_hot_keys(
 
 def _sample(rows: DataFrame, point: Column) -> list[Point]:
     """A sorted, uniform sample of the rows' points, from about one pass over them."""
-    settings = rows.sparkSession.conf
-    partitions = int(
-        settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-        or settings.get("spark.sql.shuffle.partitions")
-    )
-    wanted = min(partitions * SLICES_PER_PARTITION * POINTS_PER_SLICE, MAX_POINTS)
+    n_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
+    wanted = min(n_slices * POINTS_PER_SLICE, MAX_POINTS)
     limit = wanted + SPARE_POINTS
     thinned = rows.sample(MAX_SAMPLED_SHARE, seed=1).select(point)
     drawn = thinned.take(limit)
@@ -143,7 +140,7 @@ def _sample(rows: DataFrame, point: Column) -> list[Point]:
         finally:
             thinned.unpersist()
     points = sorted(tuple(row[0]) for row in drawn if None not in row[0])
-    return points[:: max(1, round(len(points) / wanted))]
+    return points[:: max(1, len(points) // wanted)]
 
 
 def _slice_bounds(sample: list[Point], key_size: int, before: int, after: int) -> list[Point]:

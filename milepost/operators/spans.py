@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import difference
 from milepost.operators.measures import Measures, aggregated, combined
-from milepost.operators.slicing import SLICE, slice_groups
+from milepost.operators.slicing import SLICE, Sliced, slice_groups
 
 
 def sessions(rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measures) -> DataFrame:
@@ -16,15 +16,16 @@ def sessions(rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measur
     Gives the key, ``start_time``, ``end_time`` and the measures. Unlike ``session_window``, this
     sessionizes the slices of a hot key in parallel and brings only their sessions together.
     """
-    return merge_spans(session_pieces(rows, key, max_gap, measures), key, max_gap, measures)
+    sliced = slice_groups(rows, key, ["time"])
+    pieces = _pieces(sliced, max_gap, measures)
+    return merge_spans(pieces, key, max_gap, measures) if sliced.cuts else pieces
 
 
 def session_pieces(
     rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measures
 ) -> DataFrame:
     """As ``sessions``, but those of a hot key may come in pieces, for callers that merge anyway."""
-    sliced = slice_groups(rows, key, ["time"]).rows
-    return _merge(sliced, (*key, SLICE), "time", "time", max_gap, aggregated(measures)).drop(SLICE)
+    return _pieces(slice_groups(rows, key, ["time"]), max_gap, measures)
 
 
 def merge_spans(
@@ -38,6 +39,11 @@ def merge_spans(
     return _merge(spans, key, "start_time", "end_time", max_gap, combined(measures))
 
 
+def _pieces(sliced: Sliced, max_gap: int, measures: Measures) -> DataFrame:
+    key = (*sliced.key, SLICE)
+    return _merge(sliced.rows, key, "time", "time", max_gap, aggregated(measures)).drop(SLICE)
+
+
 def _merge(
     rows: DataFrame, key: Sequence[str], start: str, end: str, max_gap: int, figures: list[Column]
 ) -> DataFrame:

@@ -15,7 +15,7 @@ from milepost.functions.numbers import difference
 from milepost.functions.road import in_zone
 from milepost.operators.measures import aggregated, combined, greatest, least
 from milepost.operators.sequences import with_running
-from milepost.plans.zones import fines_for, judge_passes, pass_measures
+from milepost.plans.zones import assess_passes, fines_for, pass_measures
 from milepost.rules import CONTROL_ZONE, Zone
 from milepost.schema import TRACK
 
@@ -56,7 +56,7 @@ def lateness_profile(
 def passes_by_arrival(
     clocked: DataFrame, zone: Zone = CONTROL_ZONE, open_passes: DataFrame | None = None
 ) -> DataFrame:
-    """The passes that form from zone reports with their ``newest_time``, not yet judged.
+    """The passes that form from zone reports with their ``newest_time``, not yet assessed.
 
     A pass has the ``time``, ``newest_time`` and ``arrival_no`` of the report that opened it, so an
     earlier result can be continued by handing it in as ``open_passes``. Reports are first combined
@@ -89,4 +89,4 @@ def passes_by_arrival(
 def avg_speed_fines_by_arrival(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
     """The fines of a control that waits for no stragglers. Only zone reports move its clock."""
     clocked = with_newest_time(reports.where(in_zone(zone)))
-    return fines_for(judge_passes(passes_by_arrival(clocked, zone), zone))
+    return fines_for(assess_passes(passes_by_arrival(clocked, zone), zone))

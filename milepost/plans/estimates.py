@@ -14,8 +14,8 @@ from milepost.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14
-# A frequent-items sketch that tracks this many ids is off by less than 1/35,000 of the total.
-TRACKED_VEHICLES = 90_000
+# A frequent-items sketch that tracks this many ids is off by less than 1/70,000 of the total.
+TRACKED_VEHICLES = 150_000
 # Tasks that merge the frequent-items sketches of the scan before one task merges theirs.
 SKETCH_MERGERS = 256
 
@@ -88,6 +88,7 @@ def frequent_speeders(
     if n_named < places:
         others = fined.join(listed, "vid", "left_anti").distinct().orderBy("vid")
         listed = listed.union(others.limit(places - n_named).withColumn("est_fines", F.lit(1)))
+    # The list has no more than ``places`` rows, so one task may number it.
     return listed.select(
         F.row_number().over(Window.orderBy(F.desc("est_fines"), "vid")).alias("place"),
         "vid",

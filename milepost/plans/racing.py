@@ -58,7 +58,8 @@ def racing_groups(reports: DataFrame, min_minutes: int = 5) -> DataFrame:
 
 def _presence(reports: DataFrame) -> DataFrame:
     """Who was in each scene that held a ``crowd`` of two or more."""
-    present = materialize(reports.where(is_speeding()).select("vid", *SEGMENT, minute_no()).distinct())
+    speeding = reports.where(is_speeding())
+    present = materialize(speeding.select("vid", *SEGMENT, minute_no()).distinct())
     crowds = present.groupBy(*SCENE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
     return materialize(lookup_join(present, crowds, SCENE))
 

@@ -45,8 +45,8 @@ def posted_limit_fines(
 ) -> DataFrame:
     """Fine reports above the limit that the segment's sign showed at the time.
 
-    Of changes in one second, the last logged holds. The default applies under a blank sign and where
-    no change is logged yet. Reports below every limit ever posted are left out before the shuffle.
+    Of changes in one second, the last logged holds. The default applies under a blank sign and
+    before the first change. Reports below every limit ever posted are left out before the shuffle.
     """
     lowest = limit_changes.agg(F.least(F.min("limit_mph"), F.lit(default_mph))).first()[0]
     sign = {"sign": greatest(F.struct("time", "change_id", "limit_mph"))}

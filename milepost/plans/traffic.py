@@ -38,7 +38,7 @@ def segment_minutes(reports: DataFrame, trailing_minutes: int = 5) -> DataFrame:
 def speed_percentiles(reports: DataFrame, percents: Sequence[int] = (50, 85, 95)) -> DataFrame:
     """Exact nearest-rank percentiles of the speed on each segment's travel lanes.
 
-    They are read from a histogram, so a segment takes one row per distinct speed however busy it is.
+    They are read from a histogram, so even the busiest segment takes one row per speed.
     """
     segment = Window.partitionBy(*SEGMENT)
     percentiles = (

@@ -8,7 +8,7 @@ from milepost.functions.road import in_zone, is_speeding
 from milepost.operators.joins import with_totals_in_period
 from milepost.operators.measures import bits, contributions, count, greatest, least, total
 from milepost.operators.spans import merge_spans
-from milepost.plans.zones import judge_passes, pass_measures, passes, segment_visits, speed_measures
+from milepost.plans.zones import assess_passes, pass_measures, passes, segment_visits, speed_measures
 from milepost.rules import CONTROL_ZONE, FEET_PER_MILE, MAX_GAP_SECONDS, SEGMENTS, Zone
 from milepost.schema import TRACK
 from milepost.sources.scratch import materialize
@@ -49,7 +49,7 @@ def gap_escapes(
     crossings = merge_spans(pieces, TRACK, max_gap_seconds, {**pass_measures(zone), **per_pass})
     end_to_end = F.isnotnull("west_time") & F.isnotnull("east_time")
     return (
-        judge_passes(crossings, zone)
+        assess_passes(crossings, zone)
         .where(end_to_end & F.col("fast") & (F.col("n_fined") == 0))
         .select(*TRACK, "start_time", "end_time", "n_passes", "n_segs", "avg_spd")
     )

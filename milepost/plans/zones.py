@@ -41,12 +41,12 @@ def speed_measures() -> Measures:
 
 
 def pass_measures(zone: Zone = CONTROL_ZONE) -> Measures:
-    """What must be aggregated over the reports of a pass to judge it."""
+    """What must be aggregated over the reports of a pass to assess it."""
     ends = F.lit(zone.first_seg), F.lit(zone.last_seg)
     return {**speed_measures(), **_coverage(*ends, zone.length, "time", "time")}
 
 
-def judge_passes(measured: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+def assess_passes(measured: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
     """From ``pass_measures``, add each pass's figures and ``complete``, ``fast`` and ``fined``."""
     avg_spd = F.col("avg_spd")
     complete = F.col("n_segs") == zone.length
@@ -57,15 +57,15 @@ def judge_passes(measured: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
 
 
 def passes(reports: DataFrame, zone: Zone = CONTROL_ZONE, **extra: Measure) -> DataFrame:
-    """Every pass, judged, with its ``start_time``, ``end_time`` and any extra measures."""
+    """Every pass, assessed, with its ``start_time``, ``end_time`` and any extra measures."""
     measures = {**pass_measures(zone), **extra}
     measured = sessions(reports.where(in_zone(zone)), TRACK, zone.max_gap_seconds, measures)
-    return judge_passes(measured, zone)
+    return assess_passes(measured, zone)
 
 
-def fines_for(judged: DataFrame) -> DataFrame:
-    """The fines for judged passes."""
-    return judged.where("fined").select(*FINE_COLUMNS)
+def fines_for(assessed: DataFrame) -> DataFrame:
+    """The fines for assessed passes."""
+    return assessed.where("fined").select(*FINE_COLUMNS)
 
 
 def avg_speed_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:

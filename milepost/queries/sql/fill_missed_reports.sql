@@ -1,6 +1,7 @@
 -- uses: reports
 WITH gaps AS (
-  SELECT vid, xway, dir, struct_pack(time := time::BIGINT, pos := pos::BIGINT, spd := spd::BIGINT) AS a,
+  SELECT vid, xway, dir,
+         struct_pack(time := time::BIGINT, pos := pos::BIGINT, spd := spd::BIGINT) AS a,
          lead(a) OVER (PARTITION BY vid, xway, dir ORDER BY time, pos, spd) AS b
   FROM reports
 ), missed AS (

@@ -115,7 +115,8 @@ class KeyedTable:
         return version
 
     def _log(self) -> list[_Commit]:
-        markers = (name.split("-") for name in self._files.find(child(self._path("*"), "_commit-*")))
+        names = self._files.find(child(self._path("*"), "_commit-*"))
+        markers = (name.split("-") for name in names)
         commits = sorted(_Commit(int(number), int(slot), kind) for _, number, slot, kind in markers)
         return list(dropwhile(lambda commit: commit.kind != _WHOLE, commits))
 

@@ -4,8 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.session import is_local
 from milepost.sources.files import FileSystem, child
 
+# Small row groups let the next step spread over many tasks, however few of them wrote the table.
+SPLITTABLE = {"parquet.block.size": str(8 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -13,7 +17,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
     return context.getCheckpointDir()
@@ -32,5 +36,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     from the table's real size.
     """
     path = child(scratch_folder(rows.sparkSession), "rows")
-    rows.write.parquet(path)
+    rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

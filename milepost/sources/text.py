@@ -21,17 +21,22 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
 
     A feed file may also come in parts, as a folder ``file_name=<name>``; see ``write_feed_files``.
     """
-    files = reader.options(**ALL_FILES).text(str(path))
-    name = F.coalesce(partition_value("file_name"), _unescape(F.col("_metadata.file_name")))
+    files = with_partition_value(reader.options(**ALL_FILES).text(str(path)), "file_name")
+    name = F.coalesce("file_name", _unescape(F.col("_metadata.file_name")))
     return files.select(name.alias("file_name"), F.col("value").alias("line"))
 
 
-def partition_value(name: str) -> Column:
-    """The value in the name of a row's folder, if that is called ``<name>=<value>``."""
+def with_partition_value(files: DataFrame, name: str) -> DataFrame:
+    """Add the column ``name`` from each row's folder; null unless that is ``<name>=<value>``."""
     folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # The value is escaped once in the folder's name, and that again in its URI.
-    value = _unescape(_unescape(F.substring_index(folder, "=", -1)))
-    return F.when(folder.startswith(f"{name}="), value)
+    value = F.substring("_folder", len(name) + 2, F.length("_folder"))
+    plain = F.when(F.col("_folder").contains("%"), _unescape(_unescape(value))).otherwise(value)
+    return (
+        files.withColumn("_folder", folder)
+        .withColumn(name, F.when(F.col("_folder").startswith(f"{name}="), plain))
+        .drop("_folder")
+    )
 
 
 def write_feed_files(lines: DataFrame, folder: str, *groups: str) -> None:
@@ -68,8 +73,8 @@ def read_numbered_reports(
 
     reports = materialize(reports)
     n_before = F.sum(F.count("*")).over(Window.orderBy(*block)) - F.count("*")
-    shifts = materialize(reports.groupBy(*block).agg((n_before - F.min("arrival_no")).alias("shift")))
-    return lookup_join(reports, shifts, block).select(
+    shifts = reports.groupBy(*block).agg((n_before - F.min("arrival_no")).alias("shift"))
+    return lookup_join(reports, materialize(shifts), block).select(
         (F.col("arrival_no") + F.col("shift")).alias("arrival_no"), *REPORT_FIELDS
     )
 

@@ -73,13 +73,10 @@ class CarryOverJob(LiveJob):
         return self.feed.stream()
 
     def _process(self, arrivals: DataFrame, number: int) -> None:
-        arrivals.persist()
-        try:
-            batch = self._open(arrivals, number)
-            self._step(batch)
-            self._files.write_text(self._state(number, "until"), str(batch.until))
-        finally:
-            arrivals.unpersist()
+        # The batch is scanned more than once, which costs less than caching it.
+        batch = self._open(arrivals, number)
+        self._step(batch)
+        self._files.write_text(self._state(number, "until"), str(batch.until))
 
     def _open(self, arrivals: DataFrame, number: int) -> Batch:
         """Move the clock on by what has arrived."""

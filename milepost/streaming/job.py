@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.functions.numbers import wide
+from milepost.session import stream_defaults
 from milepost.sources.files import FileSystem, child
 from milepost.streaming.feed import Feed
 
@@ -57,7 +58,8 @@ class LiveJob(ABC):
             self._files.make_folder(folder)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", child(self._checkpoint, "query"))
-        return writer.trigger(**trigger).start()
+        with stream_defaults(self.spark):
+            return writer.trigger(**trigger).start()
 
     def mark_end(self) -> None:
         """Declare the input complete, for good. The next micro-batch emits what is still open."""

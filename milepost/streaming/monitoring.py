@@ -118,7 +118,7 @@ class OutOfOrderReports(CarryOverJob):
     """Logs zone reports that arrive behind a newer one. Needs a ``TableFeed``.
 
     ``expired`` marks those too late to start a pass for a control that waits for no stragglers.
-    Each report is judged by all that arrived before it, not by the batch it happens to be in.
+    Each report is assessed by all that arrived before it, not by the batch it happens to be in.
     """
 
     name = "out_of_order_reports"

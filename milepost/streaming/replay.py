@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup_join
 from milepost.sources.files import FileSystem, child
-from milepost.sources.scratch import materialize, scratch_folder
+from milepost.sources.scratch import SPLITTABLE, materialize, scratch_folder
 from milepost.sources.tables import complete
 from milepost.sources.text import parse_lines, write_feed_files
 from milepost.streaming.feed import Feed, TableFeed, TextFeed
@@ -55,7 +55,7 @@ def record_reports(reports: DataFrame, deliveries: int = DELIVERIES) -> Recordin
     """Stage typed reports, nulls and all, in deliveries of about equal size."""
     staged, inbox = _folders(reports.sparkSession)
     numbered = reports.withColumn("delivery", _delivery(reports, "arrival_no", deliveries))
-    numbered.write.partitionBy("delivery").parquet(staged)
+    numbered.write.options(**SPLITTABLE).partitionBy("delivery").parquet(staged)
     return Recording(TableFeed(reports.sparkSession, inbox), staged, complete(numbered))
 
 

@@ -37,7 +37,7 @@ CORRUPTED_LINES = [
     "1,2,99,4,5,6,7",
     "1,2,99,4,5,6,7,8,9",
     "1,2,99,4,5,6,7,8 ",
-    "1,2,99,4,5,6,7,8 ",
+    "1,2,99,4,5,6,7,8\u2028",
     "1,2,99,4,5,6,7,2147483648",
     '"1",2,99,4,5,6,7,8',
     "1,２,99,4,5,6,7,8",
@@ -115,7 +115,8 @@ def _trip(rng: random.Random, vid: int, time: int) -> list[tuple]:
     pos, standing, reports = 5280 * (54 - 5 * sign), 0, []
     while len(reports) < 24 and time <= INT_MAX:
         spd = 0 if standing and rng.random() < 0.8 else rng.choice([20, 59, 60, 61, 90, 91, 100])
-        lane = {0: 0, 23: rng.choice([4, 4, 1])}.get(len(reports), rng.choice([1, 2, 3] * 6 + [4, 9]))
+        ramps = {0: 0, 23: rng.choice([4, 4, 1])}
+        lane = ramps.get(len(reports), rng.choice([1, 2, 3] * 6 + [4, 9]))
         seg = pos // 5280 + rng.choice([0] * 30 + [1, -1])
         reports.append((time, vid, spd, xway, lane, direction, seg, pos))
         standing = max(standing - 1, 0) or rng.choice([0] * 14 + [2, 3, 6])

@@ -55,7 +55,8 @@ def test_which_stragglers_count(spark, arrivals, expected):
     "query", [report_queries.avg_speed_fines_arrival_order, live.stream_avg_speed_fines_drop_late]
 )
 @pytest.mark.parametrize("data", ["awkward", "sample"])
-def test_batch_and_stream_match_one_by_one(spark, awkward_dir, sample_data, as_if_large, query, data):
+@pytest.mark.usefixtures("as_if_large")
+def test_batch_and_stream_match_one_by_one(spark, awkward_dir, sample_data, query, data):
     data_dir = awkward_dir if data == "awkward" else str(sample_data / "sf0.01")
     expected = one_by_one([Report(*row[1:]) for row in rows(load_reports(spark, data_dir))])
     assert expected

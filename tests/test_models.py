@@ -22,11 +22,11 @@ def data_dir(sample_data):
 
 
 def held_out_auc(scored: pd.DataFrame, label: str) -> float:
-    judged = scored[scored.held_out & scored[label].notna()]
-    positive = judged[label].astype(bool)
+    assessed = scored[scored.held_out & scored[label].notna()]
+    positive = assessed[label].astype(bool)
     n_true, n_false = positive.sum(), (~positive).sum()
     assert min(n_true, n_false) >= 50
-    return (judged.score.rank()[positive].sum() - n_true * (n_true + 1) / 2) / (n_true * n_false)
+    return (assessed.score.rank()[positive].sum() - n_true * (n_true + 1) / 2) / (n_true * n_false)
 
 
 def rmse(estimate, truth) -> float:
@@ -122,7 +122,8 @@ class TestVehicles:
     def test_style_features(self, spark, awkward_dir):
         found = predictions.driver_style_clusters(spark, awkward_dir).toPandas().set_index("vid")
         reports = load_reports(spark, awkward_dir).toPandas()
-        speeds = reports[reports.lane.between(1, 3) & reports.spd.between(1, 100)].groupby("vid").spd
+        moving = reports[reports.lane.between(1, 3) & reports.spd.between(1, 100)]
+        speeds = moving.groupby("vid").spd
         expected = speeds.agg(["mean", lambda s: s.std(ddof=0), lambda s: (s > 90).mean()])
         actual = found.sort_index()[list(vehicles.STYLE_FEATURES)]
         np.testing.assert_allclose(actual, expected[speeds.size() >= 10], atol=1e-9)
@@ -133,9 +134,9 @@ class TestVehicles:
 
     def test_class_accuracy(self, spark, data_dir):
         found = predictions.vehicle_class_prediction(spark, data_dir).toPandas()
-        judged = found[found.held_out & found.known_class.notna()]
-        commonest = judged.known_class.value_counts(normalize=True).max()
-        assert (judged.predicted_class == judged.known_class).mean() > commonest + 0.1
+        assessed = found[found.held_out & found.known_class.notna()]
+        commonest = assessed.known_class.value_counts(normalize=True).max()
+        assert (assessed.predicted_class == assessed.known_class).mean() > commonest + 0.1
 
     @pytest.mark.parametrize("taught", [[], [" Car"], ["car ", "VAN"]])
     def test_only_classes_of_vehicles_not_held_out_are_predicted(self, spark, taught):
@@ -204,6 +205,11 @@ class TestSmoothing:
         assert set(found.quality[found.vid == 1]) == {"good"}
         assert set(found.quality[found.vid == 3]) == {"unverified"}
 
+    def test_return_trip_under_the_same_direction_keeps_its_speed(self, spark):
+        out = [Report(30 * step, spd=60, pos=2640 * step) for step in range(8)]
+        back = [Report(900 + 30 * step, spd=60, pos=2640 * (7 - step)) for step in range(8)]
+        assert set(self.smooth(spark, out + back).est_spd) == {60}
+
     def test_slices_do_not_change_the_estimates(self, spark, awkward_dir, request):
         whole = rows(predictions.smooth_tracks(spark, awkward_dir))
         request.getfixturevalue("as_if_large")

@@ -117,7 +117,7 @@ def test_totals_so_far(spark, records):
 
 @for_any_series
 def test_totals_in_period(spark, records):
-    periods = [(k, t, t + length) for k in (0, 1, 9) for t in (-600, -300, -1) for length in (0, 700)]
+    periods = [(k, t, t + span) for k in (0, 1, 9) for t in (-600, -300, -1) for span in (0, 700)]
     result = with_totals_in_period(
         table_of(spark, periods * 2, "key INT, from_time INT, to_time INT"),
         table_of(spark, records, SCHEMA),
