@@ -119,4 +119,4 @@ def _missing_from(known: DataFrame, offered: DataFrame) -> DataFrame:
     ``known`` is first cut down to the offered reports, which spares it a shuffle if they are few.
     """
     found = lookup_join(known, offered.select(*REPORT_FIELDS), REPORT_FIELDS, "semi")
-    return offered.join(found.select(*REPORT_FIELDS).distinct(), list(REPORT_FIELDS), "left_anti")
+    return offered.join(found.select(*REPORT_FIELDS).distinct(), list(REPORT_FIELDS), "anti")

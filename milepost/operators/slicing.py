@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegralType
 
 from milepost.functions.numbers import wide
+from milepost.operators.ranking import first_per_group
 from milepost.session import shuffle_partitions
 
 SLICE = "_slice"
@@ -36,9 +37,8 @@ POINTS_PER_SLICE = 32
 MAX_SAMPLED_SHARE = 0.01
 # Slices are hashed to shuffle partitions, so they must be smaller than those to spread evenly.
 SLICES_PER_PARTITION = 8
-# The sample never exceeds the sum of these two, whatever the size of the input.
-MAX_POINTS = 1_000_000
-SPARE_POINTS = 20_000
+# Bounds the sample at about a million rows, whatever the size of the input and of the cluster.
+MAX_URNS = 4096
 
 Point = tuple[int, ...]
 
@@ -126,21 +126,17 @@ def salt_hot_keys(
 
 
 def _sample(rows: DataFrame, point: Column) -> list[Point]:
-    """A sorted, uniform sample of the rows' points, from about one pass over them."""
-    n_slices = shuffle_partitions(rows.sparkSession) * SLICES_PER_PARTITION
-    wanted = min(n_slices * POINTS_PER_SLICE, MAX_POINTS)
-    limit = wanted + SPARE_POINTS
-    thinned = rows.sample(MAX_SAMPLED_SHARE, seed=1).select(point)
-    drawn = thinned.take(limit)
-    if len(drawn) == limit:
-        # The scan stopped early, so the input is large and must be thinned further.
-        thinned.persist()
-        try:
-            drawn = thinned.sample(wanted / thinned.count(), seed=2).take(limit)
-        finally:
-            thinned.unpersist()
-    points = sorted(tuple(row[0]) for row in drawn if None not in row[0])
-    return points[:: max(1, len(points) // wanted)]
+    """A sorted, uniform sample of the rows' points, drawn in one pass without knowing their number.
+
+    Rows are dealt at random into urns, and a fixed number is drawn from each.
+    """
+    n_urns = min(shuffle_partitions(rows.sparkSession), MAX_URNS)
+    dealt = rows.sample(MAX_SAMPLED_SHARE, seed=1).select(
+        point.alias(_POINT), F.floor(F.rand(2) * n_urns).alias("urn"), F.rand(3).alias("ticket")
+    )
+    per_urn = SLICES_PER_PARTITION * POINTS_PER_SLICE
+    drawn = first_per_group(dealt, ["urn"], ["ticket"], per_urn, "draw").select(_POINT).collect()
+    return sorted(tuple(row[_POINT]) for row in drawn if None not in row[_POINT])
 
 
 def _slice_bounds(sample: list[Point], key_size: int, before: int, after: int) -> list[Point]:

@@ -1,17 +1,21 @@
 """Pile-ups and queues: which stop led to which."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import bucket
+from milepost.functions.numbers import bucket, wide
 from milepost.functions.road import has_heading, progress
 from milepost.operators.graphs import forest_roots
-from milepost.operators.joins import PERIOD_BUCKET_SECONDS
 from milepost.plans.stops import stop_episodes
 from milepost.rules import FEET_PER_MILE
 from milepost.schema import ROAD, STOP
 from milepost.sources.scratch import materialize
 
+# Each width divides the next.
+BLOCK_SECONDS = (1, 8, 64, 512)
+
 
 def accident_chains(reports: DataFrame, reach_feet: int = 2 * FEET_PER_MILE) -> DataFrame:
     """Trace each stop back through the stops ahead of it to the one that began the chain.
@@ -34,33 +38,30 @@ def accident_chains(reports: DataFrame, reach_feet: int = 2 * FEET_PER_MILE) ->
 def _parents(stops: DataFrame, reach: int) -> DataFrame:
     """Find each ``node``'s ``parent`` without pairing the stops of a queue with one another.
 
-    The road is cut into stretches as long as the reach, so the range ahead of a stop is the rest of
-    its own stretch and the beginning of the next. For every second in which some stop begins, the
-    stops that last through it are swept from either end of their stretch, and the newcomers read
-    the best one so far. A stop is thus copied at most twice for each second it lasts.
+    The seconds that a stop lasts are covered by a few aligned blocks of time, and a newcomer looks
+    into the one block of each width that holds its start. The road is cut into stretches as long as
+    the reach, so the range ahead of it is the rest of its own stretch and the start of the next.
+    Each block and stretch is swept from both ends, and the newcomer reads the best stop so far.
     """
-    stops = stops.withColumn("x", progress()).withColumn("stretch", bucket("x", reach))
     x, is_next = F.col("x"), F.col("side") == 1
-    sweep = (*ROAD, "stretch", "side", "second")
-
-    searches = stops.withColumn("side", F.explode(F.lit([0, 1]))).select(
+    stops = stops.withColumns({"x": progress(), "side": F.explode(F.lit([0, 1]))})
+    sweep = (*ROAD, "stretch", "side", "width", "block")
+    searches = stops.select(
         *ROAD,
-        (F.col("stretch") + F.col("side")).alias("stretch"),
+        (bucket(x, reach) + F.col("side")).alias("stretch"),
         "side",
-        F.col("start_time").alias("second"),
+        F.inline(F.array(*(_block(width, bucket("start_time", width)) for width in BLOCK_SECONDS))),
         F.when(is_next, x + reach).otherwise(-x).alias("swept"),
         F.col("node").alias("searcher"),
     )
-    first, last, own = (
-        bucket(time, PERIOD_BUCKET_SECONDS) for time in ("start_time", "end_time", "second")
-    )
-    sweeps = searches.select(*sweep, own.alias("period")).distinct()
     merit = F.struct("start_time", (-x).alias("near"), F.bitwise_not("vid").alias("low"), "node")
-    standing = (
-        stops.withColumn("period", F.explode(F.sequence(first, last)))
-        .join(sweeps, [*ROAD, "stretch", "period"])
-        .where((F.col("start_time") < F.col("second")) & (F.col("second") <= F.col("end_time")))
-        .select(*sweep, F.when(is_next, x).otherwise(-x).alias("swept"), merit.alias("merit"))
+    standing = stops.select(
+        *ROAD,
+        bucket(x, reach).alias("stretch"),
+        "side",
+        F.inline(_covering_blocks(wide("start_time") + 1, wide("end_time") + 1)),
+        F.when(is_next, x).otherwise(-x).alias("swept"),
+        merit.alias("merit"),
     )
 
     # A vehicle has one lasting stop at most, so if the best is its own, the runner-up is not.
@@ -79,3 +80,26 @@ def _parents(stops: DataFrame, reach: int) -> DataFrame:
         .groupBy(F.col("searcher").alias("node"))
         .agg(F.max("choice").node.alias("parent"))
     )
+
+
+def _covering_blocks(start: Column, end: Column) -> Column:
+    """The fewest aligned blocks that make up the seconds from ``start`` to just before ``end``."""
+
+    def inside(width: int) -> tuple[Column, Column]:
+        return bucket(start + (width - 1), width), bucket(end, width)
+
+    def blocks(width: int, first: Column, stop: Column) -> Column:
+        numbers = F.when(first < stop, F.sequence(first, stop - 1)).otherwise(F.array())
+        return F.transform(numbers, lambda number: _block(width, number))
+
+    parts = [blocks(BLOCK_SECONDS[-1], *inside(BLOCK_SECONDS[-1]))]
+    for width, wider in pairwise(BLOCK_SECONDS):
+        first, stop = inside(width)
+        taken_from, taken_to = (number * (wider // width) for number in inside(wider))
+        parts.append(blocks(width, first, F.least(stop, taken_from)))
+        parts.append(blocks(width, F.greatest(taken_from, taken_to), stop))
+    return F.concat(*parts)
+
+
+def _block(width: int, number: Column) -> Column:
+    return F.struct(F.lit(width).alias("width"), number.alias("block"))

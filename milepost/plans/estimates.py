@@ -86,7 +86,7 @@ def frequent_speeders(
     n_named, total_fines = summary.select(F.size("top"), "total_fines").first() or (0, 0)
     listed = summary.select(F.inline("top")).toDF("vid", "est_fines")
     if n_named < places:
-        others = fined.join(listed, "vid", "left_anti").distinct().orderBy("vid")
+        others = fined.join(listed, "vid", "anti").distinct().orderBy("vid")
         listed = listed.union(others.limit(places - n_named).withColumn("est_fines", F.lit(1)))
     # The list has no more than ``places`` rows, so one task may number it.
     return listed.select(

@@ -101,16 +101,16 @@ def speeding_before_stops(reports: DataFrame, lead_up_seconds: int = 600) -> Dat
             *STOP, (start - lead_up_seconds).alias("from_time"), (start - 1).alias("to_time")
         )
     )
-    by_radar = reports.where(is_speeding()).select(*TRACK, "time", F.lit(True).alias("by_radar"))
-    by_zone = passes(reports).where("fined").select(*TRACK, "end_time", F.lit(False))
-    radar = F.col("by_radar")
+    by_radar = reports.where(is_speeding()).groupBy(*TRACK, "time").agg(F.count("*").alias("n"))
+    by_zone = passes(reports).where("fined").select(*TRACK, F.col("end_time").alias("time"))
+    fines = materialize(by_radar.unionByName(by_zone, allowMissingColumns=True))
     measures = {
-        "n_speed_fines": count(radar),
-        "last_fine_time": greatest(F.when(radar, F.col("time"))),
-        "n_avg_speed_fines": count(~radar),
+        "n_speed_fines": total("n"),
+        "last_fine_time": greatest(F.when(F.isnotnull("n"), F.col("time"))),
+        "n_avg_speed_fines": count(F.isnull("n")),
     }
     return (
-        with_totals_in_period(lead_ups, by_radar.union(materialize(by_zone)), TRACK, measures)
+        with_totals_in_period(lead_ups, fines, TRACK, measures)
         .select(*STOP, *measures)
         .fillna(0, ["n_speed_fines", "n_avg_speed_fines"])
     )

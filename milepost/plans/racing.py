@@ -19,6 +19,7 @@ from milepost.operators.graphs import connected_components
 from milepost.operators.joins import lookup_join
 from milepost.operators.ranking import first_per_group
 from milepost.schema import SEGMENT
+from milepost.session import shuffle_partitions
 from milepost.sources.scratch import materialize
 
 SCENE = (*SEGMENT, "minute_no")
@@ -87,36 +88,37 @@ def _convoy_members(presence: DataFrame, min_minutes: int) -> DataFrame:
 def _partners(presence: DataFrame, min_minutes: int) -> DataFrame:
     """The pairs of convoys ``a < b`` that meet in enough minutes."""
     crowded_first = [F.desc("crowd"), *SCENE]
-    crowded = materialize(
-        first_per_group(presence, ["convoy"], crowded_first, min_minutes - 1, "place").select(
-            "convoy", *SCENE
-        )
-    )
-    rare = presence.join(crowded, ["convoy", *SCENE], "left_anti")
-
-    n_blocks = F.ceil(F.col("crowd") / BLOCK_SIZE)
-    left = rare.select(*SCENE, F.pmod(F.xxhash64("convoy"), n_blocks), "convoy")
-    right = rare.select(*SCENE, F.explode(F.sequence(F.lit(0), n_blocks - 1)), "convoy")
-    met = materialize(
-        left.toDF(*SCENE, "block", "a")
-        .join(right.toDF(*SCENE, "block", "b"), [*SCENE, "block"])
-        .where(F.col("a") < F.col("b"))
-        .select("a", "b", "minute_no")
+    crowded = first_per_group(presence, ["convoy"], crowded_first, min_minutes - 1, "place")
+    crowded = materialize(crowded.select("convoy", *SCENE))
+    candidates = materialize(
+        _meetings(presence.join(crowded, ["convoy", *SCENE], "anti"))
+        .groupBy("a", "b")
+        .agg(F.collect_set("minute_no").alias("minutes"))
     )
 
+    proven = F.size("minutes") >= min_minutes
     either_way = F.stack(F.lit(2), "a", "b", "b", "a").alias("convoy", "other")
-    met_in_crowds = (
-        met.select("a", "b")
-        .distinct()
-        .select("a", "b", either_way)
+    completed = (
+        candidates.where(~proven)
+        .select("*", either_way)
         .join(crowded, "convoy")
-        .join(presence.withColumnRenamed("convoy", "other"), ["other", *SCENE], "left_semi")
-        .select("a", "b", "minute_no")
+        .join(presence.withColumnRenamed("convoy", "other"), ["other", *SCENE], "semi")
+        .groupBy("a", "b")
+        .agg(F.array_union(F.first("minutes"), F.collect_set("minute_no")).alias("minutes"))
     )
+    return candidates.union(completed).where(proven).select("a", "b")
+
+
+def _meetings(presence: DataFrame) -> DataFrame:
+    """Each ``minute_no`` in which two convoys ``a < b`` share one of the given scenes."""
+    block = [*SCENE, "block"]
+    n_blocks = F.ceil(F.col("crowd") / BLOCK_SIZE)
+    left = presence.select(*SCENE, F.pmod(F.xxhash64("convoy"), n_blocks), "convoy")
+    right = presence.select(*SCENE, F.explode(F.sequence(F.lit(0), n_blocks - 1)), "convoy")
+    # The join yields far more than it reads, so its tasks must not be merged by their input size.
     return (
-        met.union(met_in_crowds)
-        .groupBy("a", "b")
-        .agg(F.count_distinct("minute_no").alias("n_minutes"))
-        .where(F.col("n_minutes") >= min_minutes)
-        .select("a", "b")
+        left.toDF(*block, "a")
+        .repartition(shuffle_partitions(presence.sparkSession), *block)
+        .join(right.toDF(*block, "b"), block)
+        .where(F.col("a") < F.col("b"))
     )

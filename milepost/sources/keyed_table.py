@@ -104,7 +104,7 @@ class KeyedTable:
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         added = changes.where(~F.col("_deleted")).select(rows.columns)
-        return rows.join(changes, self._key, "left_anti").unionByName(added)
+        return rows.join(changes, self._key, "anti").unionByName(added)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> int:
         log = self._log()

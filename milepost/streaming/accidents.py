@@ -90,7 +90,7 @@ class AccidentWarnings(_FrameJob):
 
         written = self.spark.read.schema(f"{self.schema}, batch BIGINT").parquet(self.path)
         earlier = written.where(F.col("batch") < batch.number)
-        fresh = warnings.join(earlier, [*TRACK, "accident_pos"], "left_anti")
+        fresh = warnings.join(earlier, [*TRACK, "accident_pos"], "anti")
         self._emit(batch, fresh)
 
 

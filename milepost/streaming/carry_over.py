@@ -41,9 +41,6 @@ class CarryOverJob(LiveJob):
     are carried over, so these jobs suit triggers of some seconds or more.
     """
 
-    # A job in event time waits for late reports, and cannot use those for times it has settled.
-    in_event_time = True
-
     @abstractmethod
     def _step(self, batch: Batch) -> None:
         """Process one batch, using ``_recall``, ``_remember`` and ``_emit``."""

@@ -41,6 +41,8 @@ class LiveJob(ABC):
 
     name: ClassVar[str]
     schema: ClassVar[str]
+    # False for a job that takes reports as they arrive, and so never waits.
+    in_event_time: ClassVar[bool] = True
 
     def __init__(self, feed: Feed, output_dir: str, wait_seconds: int = DEFAULT_WAIT_SECONDS):
         self.spark = feed.spark

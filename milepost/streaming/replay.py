@@ -4,7 +4,7 @@ The recording is cut into deliveries in order of arrival. They are moved into an
 and the jobs are resumed from their checkpoints for each, as a scheduler would do.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,7 +72,7 @@ def record_files(lines: DataFrame, deliveries: int = DELIVERIES) -> Recording:
 
 def replay(
     recording: Recording,
-    kinds: Sequence[type[LiveJob]],
+    kinds: Collection[type[LiveJob]],
     output_dir: str,
     wait_seconds: int | None = None,
 ) -> list[DataFrame]:
@@ -80,8 +80,9 @@ def replay(
 
     Unless a wait is given, the jobs wait just long enough to lose no report.
     """
-    wait = recording.lossless_wait() if wait_seconds is None else wait_seconds
-    jobs = [kind(recording.feed, output_dir, wait) for kind in kinds]
+    if wait_seconds is None:
+        wait_seconds = recording.lossless_wait() if any(k.in_event_time for k in kinds) else 0
+    jobs = [kind(recording.feed, output_dir, wait_seconds) for kind in kinds]
     for is_last in recording.deliver():
         (finish if is_last else catch_up)(*jobs)
     return [job.result() for job in jobs]

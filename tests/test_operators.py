@@ -5,11 +5,9 @@ from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
-from hypothesis import HealthCheck, given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from milepost.operators import joins, slicing
+from milepost.operators import joins
 from milepost.operators.graphs import connected_components, forest_roots
 from milepost.operators.joins import lookup_join, with_totals_in_period, with_totals_so_far
 from milepost.operators.measures import count, total
@@ -29,13 +27,13 @@ from tests.support import rows, table_of
 SCHEMA = "key INT, time INT, value INT"
 
 
-@st.composite
-def series(draw) -> list[tuple[int, int, int]]:
-    """Rows of one long and a few short keys, with rising times and long stretches of one value."""
-    rng = random.Random(draw(st.integers()))
-    stickiness = draw(st.sampled_from([0.2, 0.8, 0.99]))
+@pytest.fixture(params=[(30, 0.2), (120, 0.8), (200, 0.95), (200, 1.0)], ids=str)
+def records(request, as_if_large) -> list[tuple[int, int, int]]:
+    """Rows of one long and a few short keys, with rising times and stretches of one value."""
+    longest, stickiness = request.param
+    rng = random.Random(longest)
     records = []
-    for key, length in enumerate([draw(st.integers(30, 200)), 9, 2, 1]):
+    for key, length in enumerate([longest, 9, 2, 1]):
         time, value = rng.randrange(-500, 0), 0
         for _ in range(length):
             time += rng.choice([1, 1, 1, 5, 6])
@@ -48,13 +46,6 @@ def by_key(records):
     return [list(group) for _, group in groupby(records, lambda record: record[0])]
 
 
-def for_any_series(test):
-    reuse_fixtures = [HealthCheck.function_scoped_fixture]
-    limits = settings(max_examples=6, deadline=None, suppress_health_check=reuse_fixtures)
-    return pytest.mark.usefixtures("as_if_large")(limits(given(records=series())(test)))
-
-
-@for_any_series
 def test_neighbours(spark, records):
     wanted = {"back": previous("value", 3), "on": following("value", 2)}
     result = with_neighbours(table_of(spark, records, SCHEMA), ["key"], ["time"], **wanted)
@@ -66,7 +57,6 @@ def test_neighbours(spark, records):
 
 
 @pytest.mark.parametrize("min_rows", [1, 3])
-@for_any_series
 def test_runs(spark, min_rows, records):
     result = fold_runs(
         table_of(spark, records, SCHEMA),
@@ -81,7 +71,6 @@ def test_runs(spark, min_rows, records):
     assert rows(result) == sorted(expected)
 
 
-@for_any_series
 def test_running_totals(spark, records):
     table = table_of(spark, records, SCHEMA)
     sums = [n for group in by_key(records) for n in accumulate(value for *_, value in group)]
@@ -89,7 +78,6 @@ def test_running_totals(spark, records):
     assert rows(result) == [(*record, n) for record, n in zip(records, sums, strict=True)]
 
 
-@for_any_series
 def test_sessions(spark, records):
     expected = []
     for key, time, _ in records:
@@ -100,7 +88,6 @@ def test_sessions(spark, records):
     assert rows(sessions(table_of(spark, records, SCHEMA), ["key"], 5, {"n": count()})) == expected
 
 
-@for_any_series
 def test_totals_so_far(spark, records):
     moments = [(key, time) for key in (0, 1, 9) for time in range(-520, 400, 23)]
     result = with_totals_so_far(
@@ -115,7 +102,6 @@ def test_totals_so_far(spark, records):
     ]
 
 
-@for_any_series
 def test_totals_in_period(spark, records):
     periods = [(k, t, t + span) for k in (0, 1, 9) for t in (-600, -300, -1) for span in (0, 700)]
     result = with_totals_in_period(
@@ -130,14 +116,12 @@ def test_totals_in_period(spark, records):
     ]
 
 
-@pytest.mark.parametrize("spare_points", [slicing.SPARE_POINTS, 100])
 @pytest.mark.parametrize("time", ["id % 1000", "7"], ids=["busy key", "flood of copies"])
-def test_no_slice_holds_much_of_a_hot_key(spark, monkeypatch, time, spare_points):
-    monkeypatch.setattr(slicing, "SPARE_POINTS", spare_points)
+def test_no_slice_holds_much_of_a_hot_key(spark, time):
     n = 300_000
     table = spark.range(n).selectExpr("id", "if(id % 3 = 0, 0, id % 999) AS key", f"{time} AS time")
     sliced = slice_groups(table, ["key"], ["time"], before=3)
-    sizes = [size for size, in rows(sliced.rows.groupBy("key", SLICE).count(), "count")]
+    sizes = [size for (size,) in rows(sliced.rows.groupBy("key", SLICE).count(), "count")]
     assert max(sizes) < n / 15
     assert sum(sizes) < n * 1.1
     assert sliced.rows.where(sliced.is_own).count() == n
