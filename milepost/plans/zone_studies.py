@@ -6,9 +6,15 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import HOUR, difference, wide
 from milepost.functions.road import in_zone, is_speeding
 from milepost.operators.joins import with_totals_in_period
-from milepost.operators.measures import bits, contributions, count, greatest, least, total
+from milepost.operators.measures import bits, contributions, count, greatest, least
 from milepost.operators.spans import merge_spans
-from milepost.plans.zones import assess_passes, pass_measures, passes, segment_visits, speed_measures
+from milepost.plans.zones import (
+    assess_passes,
+    pass_measures,
+    passes,
+    segment_visits,
+    speed_measures,
+)
 from milepost.rules import CONTROL_ZONE, FEET_PER_MILE, MAX_GAP_SECONDS, SEGMENTS, Zone
 from milepost.schema import TRACK
 from milepost.sources.scratch import materialize
@@ -84,12 +90,11 @@ def braking_effect(
         .where("complete")
         .select(*described, "avg_spd", sides.alias("side", "from_time", "to_time"))
     )
-    speeds = {"n": count(), "spd_sum": total("spd")}
     return (
-        with_totals_in_period(periods, reports.where(~in_zone(zone)), TRACK, speeds)
+        with_totals_in_period(periods, reports.where(~in_zone(zone)), TRACK, speed_measures())
         .groupBy(*described, "avg_spd")
         .pivot("side", ["before_spd", "after_spd"])
-        .agg(F.max(F.col("spd_sum") / F.col("n")))
+        .agg(F.max(F.col("spd_sum") / F.col("n_reports")))
         .select(*described, "before_spd", F.col("avg_spd").alias("zone_spd"), "after_spd")
     )
 

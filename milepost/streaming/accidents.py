@@ -1,5 +1,8 @@
 """Live accident reporting: alerts, the incident board and warnings to approaching traffic."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,9 @@ from milepost.schema import ACCIDENTS, NUMBERED_REPORTS, STOP, TRACK
 from milepost.sources.keyed_table import KeyedTable
 from milepost.streaming.carry_over import Batch, CarryOverJob
 
-# How many earlier reports of its track a report needs to fill its frame.
-_TAIL = ALERT_REPORTS - 1
+# The later reports of its track with which a report can share a frame.
+_LATER_POSITIONS = {f"later_pos_{n}": following("pos", n) for n in range(1, ALERT_REPORTS)}
+_LATER_TIMES = {f"later_time_{n}": following("time", n) for n in range(1, ALERT_REPORTS)}
 
 
 class _FrameJob(CarryOverJob):
@@ -25,18 +29,18 @@ class _FrameJob(CarryOverJob):
         if "arrival_no" not in reports.columns:
             # Any number that tells identical lines apart lets them be shared out among tasks.
             reports = reports.withColumn("arrival_no", F.monotonically_increasing_id())
-        kept = self._recall(batch, "frames", f"{NUMBERED_REPORTS}, kept BOOLEAN").where("kept")
+        kept = self._recall(batch, f"{NUMBERED_REPORTS}, kept BOOLEAN").where("kept")
         return kept.withColumn("new", F.lit(False)).drop("kept").unionByName(reports)
 
     def _keep(self, batch: Batch, frames: DataFrame, kept: Column) -> DataFrame:
         useful = frames.withColumn("kept", kept).where(F.col("kept") | F.col("stationary"))
-        return self._remember(batch, "frames", useful)
+        return self._remember(batch, useful.drop(*_LATER_POSITIONS, *_LATER_TIMES))
 
 
 class AccidentsOnArrival(_FrameJob):
     """Alerts as soon as a track's fourth report from one position arrives. Needs a ``TableFeed``.
 
-    No report is too late and no track is forgotten: the last three reports of each are kept.
+    No report is too late and no track is forgotten; each costs one to three carried rows.
     """
 
     name = "accidents_on_arrival.csv"
@@ -44,9 +48,8 @@ class AccidentsOnArrival(_FrameJob):
     in_event_time = False
 
     def _step(self, batch: Batch) -> None:
-        frames = with_arrival_frames(self._with_kept(batch), last_use=following("time", _TAIL))
-        frames = self._keep(batch, frames, F.isnull("last_use"))
-        self._emit(batch, alerts_for(frames.where("new")))
+        frames = with_arrival_frames(self._with_kept(batch), **_LATER_POSITIONS)
+        self._emit(batch, alerts_for(self._keep(batch, frames, _may_yet_alert()).where("new")))
 
 
 class Accidents(_FrameJob):
@@ -57,13 +60,12 @@ class Accidents(_FrameJob):
     idle_seconds: int | None = None
 
     def _step(self, batch: Batch) -> None:
-        uses = {f"use_{places}": following("time", places) for places in range(1, _TAIL + 1)}
-        frames = with_frames(self._with_kept(batch), max_gap_seconds=self.idle_seconds, **uses)
-        kept = _is_needed(f"use_{_TAIL}", batch.until)
+        later = {**_LATER_POSITIONS, **_LATER_TIMES}
+        frames = with_frames(self._with_kept(batch), max_gap_seconds=self.idle_seconds, **later)
+        kept = _may_yet_alert()
         if self.idle_seconds is not None:
-            kept &= F.greatest("time", *uses) >= batch.until - self.idle_seconds
-        frames = self._keep(batch, frames, kept)
-        self._emit(batch, alerts_for(frames.where(_settles_in(batch))))
+            kept &= _is_framed_from(batch.until - self.idle_seconds)
+        self._emit(batch, alerts_for(self._keep(batch, frames, kept).where("new")))
 
 
 class ExpiringAccidents(Accidents):
@@ -76,30 +78,28 @@ class ExpiringAccidents(Accidents):
 class AccidentWarnings(_FrameJob):
     """Warns each approaching track once per accident spot.
 
-    The reports of the last settled minute are kept too, since their alerts still warn.
+    The frames of the last settled minute are kept too, since their alerts still warn.
     """
 
     name = "accident_warnings"
     schema = "vid BIGINT, xway INT, dir INT, accident_pos INT, warn_time INT"
 
     def _step(self, batch: Batch) -> None:
-        reports = self._with_kept(batch)
-        frames = with_frames(reports, last_use=following("time", _TAIL))
-        frames = self._keep(batch, frames, _is_needed("last_use", batch.until - WARNING_SECONDS))
-        warnings = first_warnings(reports.where(_settles_in(batch)), alerts_for(frames))
+        frames = with_frames(self._with_kept(batch), **_LATER_POSITIONS, **_LATER_TIMES)
+        kept = _may_yet_alert() | _is_framed_from(batch.until - WARNING_SECONDS)
+        warnings = first_warnings(batch.reports, alerts_for(self._keep(batch, frames, kept)))
 
         written = self.spark.read.schema(f"{self.schema}, batch BIGINT").parquet(self.path)
         earlier = written.where(F.col("batch") < batch.number)
-        fresh = warnings.join(earlier, [*TRACK, "accident_pos"], "anti")
-        self._emit(batch, fresh)
+        self._emit(batch, warnings.join(earlier, [*TRACK, "accident_pos"], "anti"))
 
 
 class IncidentBoard(CarryOverJob):
     """Keeps one entry per stop: opened at its fourth report, cleared by the track's next move.
 
     Entries reflect every report so far, without waiting, and are corrected or withdrawn when late
-    reports overturn them. To allow that, the unsettled reports are carried over. Of the settled
-    ones, each track needs only its last run, which is carried as a single weighted row.
+    reports overturn them. To allow that, every batch looks at the waiting reports again. Of the
+    settled ones, each track needs only its last run, which is carried as a single weighted row.
     """
 
     name = "incident_board"
@@ -114,32 +114,32 @@ class IncidentBoard(CarryOverJob):
         return self._table().read()
 
     def _step(self, batch: Batch) -> None:
-        reports = self._recall(batch, "unsettled", NUMBERED_REPORTS).unionByName(
-            batch.reports, allowMissingColumns=True
-        )
-        self._remember(batch, "unsettled", reports.where(F.col("time") >= batch.until))
-
-        earlier = self._recall(batch, "runs", self._RUNS).where(~F.col("is_final"))
+        earlier = self._recall(batch, self._RUNS).where(~F.col("is_final"))
         last_settled = earlier.where(F.col("n_settled") > 0).select(
             *STOP, F.col("settled_time").alias("time"), F.col("n_settled").alias("weight")
         )
-        rows = reports.withColumns({"start_time": F.col("time"), "weight": F.lit(1)}).unionByName(
-            last_settled, allowMissingColumns=True
+        rows = (
+            batch.reports.union(batch.waiting)
+            .withColumns({"start_time": F.col("time"), "weight": F.lit(1)})
+            .unionByName(last_settled, allowMissingColumns=True)
         )
-        runs = self._remember(batch, "runs", _runs(rows, batch.until))
+        runs = self._remember(batch, _runs(rows, batch.until))
         self._table().merge(_entries(runs), _entries(earlier), batch.number)
 
     def _table(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, self.schema, STOP)
 
 
-def _settles_in(batch: Batch) -> Column:
-    return (F.col("time") >= batch.since) & (F.col("time") < batch.until)
+def _may_yet_alert() -> Column:
+    """Whether a report is among its track's last three, and the track has not moved since."""
+    *nearer, furthest = _LATER_POSITIONS
+    stayed = (F.coalesce(name, "pos") == F.col("pos") for name in nearer)
+    return reduce(and_, stayed, F.isnull(furthest))
 
 
-def _is_needed(last_use: str, from_time: int) -> Column:
-    """Whether a report can be in a frame from that time on, given the last frame that holds it."""
-    return F.isnull(last_use) | (F.col(last_use) >= from_time)
+def _is_framed_from(time: int) -> Column:
+    """Whether a report is part of a frame that ends at that time or later."""
+    return F.greatest("time", *_LATER_TIMES) >= time
 
 
 def _runs(rows: DataFrame, until: int) -> DataFrame:

@@ -1,16 +1,18 @@
 """Live jobs that keep their state as tables, handed from each micro-batch to the next."""
 
+import json
 import logging
 from abc import abstractmethod
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from milepost.functions.numbers import wide
 from milepost.sources.files import child
+from milepost.sources.scratch import SPLITTABLE
 from milepost.sources.tables import no_rows
 from milepost.streaming.job import END_OF_TIME, LiveJob
 
@@ -19,82 +21,116 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch of reports.
+    """The reports that a job should act on now. Each report comes in exactly one batch.
 
-    Reports with a time before ``until`` are *settled*: no more of them are awaited. ``since`` is
-    what ``until`` was in the previous batch. For a job that takes reports as they arrive, the two
-    are the newest time before and after the batch.
+    In event time these are the reports that have just *settled*: those from ``since`` to just
+    before ``until``, for which no more are awaited. Later ones are ``waiting``. Otherwise they are
+    the reports that have just arrived, and the two times are the newest before and after they did.
     """
 
     number: int
     reports: DataFrame
+    waiting: DataFrame
     since: int
     until: int
 
 
+@dataclass(frozen=True)
+class _Clock:
+    until: int = -END_OF_TIME
+    # The folders that hold waiting reports, each with the newest time in it.
+    buffers: dict[str, int] = field(default_factory=dict)
+
+
 class CarryOverJob(LiveJob):
     """Runs batch operators on each micro-batch together with the rows carried over from the last.
 
-    Batches write their state to two folders in turn. Spark begins a batch only after the previous
-    one is committed, so a batch that is run again after a failure finds the same state, and it
-    overwrites its own earlier output. The cost of a batch grows with its reports and the rows that
-    are carried over, so these jobs suit triggers of some seconds or more.
+    A batch never writes to a folder that the previous batch left in use, and Spark begins a batch
+    only after the previous one is committed. So a batch that is run again after a failure finds the
+    same state, and overwrites its own earlier output. Folders are reused, which bounds the storage.
+    A batch takes a few Spark jobs, so these jobs suit triggers of some seconds or more.
     """
 
     @abstractmethod
     def _step(self, batch: Batch) -> None:
         """Process one batch, using ``_recall``, ``_remember`` and ``_emit``."""
 
-    def _recall(self, batch: Batch, name: str, schema: StructType | str) -> DataFrame:
-        """The rows that the previous batch remembered under this name."""
+    def _arrivals(self) -> DataFrame:
+        """The stream of the reports that matter to this job."""
+        return self.feed.stream()
+
+    def _recall(self, batch: Batch, schema: StructType | str) -> DataFrame:
+        """The rows that the previous batch remembered."""
         if batch.number == 0:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._state(batch.number - 1, name))
+        return self._read(schema, f"rows-{(batch.number - 1) % 2}")
 
-    def _remember(self, batch: Batch, name: str, rows: DataFrame) -> DataFrame:
+    def _remember(self, batch: Batch, rows: DataFrame) -> DataFrame:
         """Store rows for the next batch and return them as read back."""
-        path = self._state(batch.number, name)
-        rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self._write(rows, f"rows-{batch.number % 2}")
+        return self._read(rows.schema, f"rows-{batch.number % 2}")
 
     def _emit(self, batch: Batch, rows: DataFrame) -> None:
         """Append the batch's output."""
-        rows.write.format(self._format).mode("overwrite").save(self._output(batch.number))
+        path = child(self.path, f"batch={batch.number}")
+        rows.write.format(self._format).mode("overwrite").save(path)
 
     def _writer(self) -> DataStreamWriter:
-        arrivals = self._reports().unionByName(self._end_marks(), allowMissingColumns=True)
-        return arrivals.writeStream.foreachBatch(self._process)
+        marked = self._arrivals().unionByName(self._end_marks(), allowMissingColumns=True)
+        return marked.writeStream.foreachBatch(self._process)
 
-    def _reports(self) -> DataFrame:
-        """The stream of the reports that matter to this job."""
-        return self.feed.stream()
-
-    def _process(self, arrivals: DataFrame, number: int) -> None:
+    def _process(self, marked: DataFrame, number: int) -> None:
         # The batch is scanned more than once, which costs less than caching it.
-        batch = self._open(arrivals, number)
-        self._step(batch)
-        self._files.write_text(self._state(number, "until"), str(batch.until))
-
-    def _open(self, arrivals: DataFrame, number: int) -> Batch:
-        """Move the clock on by what has arrived."""
-        since = -END_OF_TIME
+        before = _Clock()
         if number > 0:
-            since = int(self._files.read_text(self._state(number - 1, "until")))
-        is_late = F.col("time") < since
-        wait = self.wait_seconds if self.in_event_time else 0
-        awaited_from = F.coalesce("ends_at", wide("time") - wait)
-        until, n_late = arrivals.agg(
-            F.greatest(F.max(awaited_from), F.lit(since)), F.count_if(is_late)
+            before = _Clock(**json.loads(self._files.read_text(self._clock_file(number - 1))))
+        newest, ends_at, n_late = marked.agg(
+            F.coalesce(F.max("time"), F.lit(-END_OF_TIME)),
+            F.coalesce(F.max("ends_at"), F.lit(-END_OF_TIME)),
+            F.count_if(F.col("time") < before.until),
         ).first()
-
-        reports = arrivals.where(F.isnull("ends_at")).drop("ends_at")
-        if n_late and self.in_event_time:
-            log.warning("%s ignores %d reports that came too late", self.name, n_late)
-            reports = reports.where(~is_late)
-        return Batch(number, reports, since, until)
-
-    def _state(self, number: int, name: str) -> str:
-        return child(self._checkpoint, f"state-{number % 2}", name)
-
-    def _output(self, number: int) -> str:
-        return child(self.path, f"batch={number}")
+        arrivals = marked.where(F.isnull("ends_at")).drop("ends_at")
+
+        if self.in_event_time:
+            if n_late:
+                log.warning("%s ignores %d reports that came too late", self.name, n_late)
+            until = max(before.until, ends_at, newest - self.wait_seconds)
+            reports, waiting, after = self._settle(arrivals, newest, before, until)
+        else:
+            reports, waiting = arrivals, arrivals.limit(0)
+            after = _Clock(max(before.until, ends_at, newest))
+
+        self._step(Batch(number, reports, waiting, before.until, after.until))
+        self._files.write_text(self._clock_file(number), json.dumps(asdict(after)))
+
+    def _settle(
+        self, arrivals: DataFrame, newest: int, before: _Clock, until: int
+    ) -> tuple[DataFrame, DataFrame, _Clock]:
+        """The reports that settle as the clock moves on, those that still wait, and the new clock.
+
+        A report that has to wait is written once, however many batches it waits for.
+        """
+        time = F.col("time")
+        buffers = {name: latest for name, latest in before.buffers.items() if latest >= until}
+        if newest >= until:
+            free = next(name for n in count() if (name := f"waiting-{n}") not in before.buffers)
+            self._write(arrivals.where(time >= until), free)
+            buffers[free] = newest
+
+        known = arrivals
+        if before.buffers:
+            known = arrivals.union(self._read(arrivals.schema, *before.buffers))
+        settled = known.where((time >= before.until) & (time < until))
+        return settled, known.where(time >= until), _Clock(until, buffers)
+
+    def _read(self, schema: StructType | str, *names: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*(self._state(name) for name in names))
+
+    def _write(self, rows: DataFrame, name: str) -> None:
+        rows.write.options(**SPLITTABLE).mode("overwrite").parquet(self._state(name))
+
+    def _clock_file(self, number: int) -> str:
+        return self._state(f"clock-{number % 2}.json")
+
+    def _state(self, name: str) -> str:
+        return child(self._checkpoint, "carried", name)

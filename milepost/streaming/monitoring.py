@@ -130,7 +130,7 @@ class OutOfOrderReports(CarryOverJob):
     in_event_time = False
     zone = CONTROL_ZONE
 
-    def _reports(self) -> DataFrame:
+    def _arrivals(self) -> DataFrame:
         return self.feed.stream().where(in_zone(self.zone)).select("arrival_no", *TRACK, "time")
 
     def _step(self, batch: Batch) -> None:

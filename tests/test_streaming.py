@@ -105,7 +105,7 @@ def test_alert_comes_with_the_fourth_arrival_however_late(live):
 
 def test_silent_track_is_forgotten_only_once_that_is_certain(live, spark, tmp_path):
     def remembered(batch: int) -> list[tuple]:
-        (state,) = tmp_path.glob(f"out/_checkpoints/*/state-{batch % 2}/frames")
+        (state,) = tmp_path.glob(f"out/_checkpoints/*/carried/rows-{batch % 2}")
         return rows(spark.read.parquet(str(state)).where("kept AND vid = 1"), "time")
 
     reporter = live(accidents.ExpiringAccidents)
@@ -115,6 +115,24 @@ def test_silent_track_is_forgotten_only_once_that_is_certain(live, spark, tmp_pa
     assert remembered(1) == []
 
 
+def test_reports_wait_through_many_batches_in_bounded_storage(live, tmp_path):
+    reporter = live(accidents.Accidents, 70)
+    for time in (30, 0, 90, 60, 120, 150, 180, 210):
+        alerts = reporter.send([Report(time)], "time1", "time2")
+    assert alerts == [(0, 90), (30, 120)]
+    assert len(list(tmp_path.glob("out/_checkpoints/*/carried/waiting-*"))) == 4
+    finish(reporter.job)
+    assert rows(reporter.job.result(), "time1") == [(time,) for time in range(0, 121, 30)]
+
+
+def test_alert_keeps_warning_across_batches(live):
+    warner = live(accidents.AccidentWarnings)
+    warner.send(track("0 30 60 90") + track("100", pos=0) + tick(101, xway=1))
+    warner.send(track("120 140", vid=2, pos=139_000) + tick(141, xway=1))
+    behind = [Report(time, vid, pos=139_000) for vid, time in ((2, 145), (3, 150), (4, 151))]
+    assert warner.send(behind + tick(999, xway=1), "vid", "warn_time") == [(2, 120), (3, 150)]
+
+
 def test_reports_beyond_the_wait_are_ignored_with_a_warning(live, caplog):
     reporter = live(accidents.Accidents, 100)
     reporter.send(tick(1000))
