@@ -11,9 +11,9 @@ from milepost.jobs.reports import write_reports
 from milepost.queries.catalog import all_queries
 from milepost.session import build_session
 from milepost.sources.sinks import write_table
-from milepost.streaming.feed import TextFeed
+from milepost.streaming.catalog import LIVE_JOBS, REPORT_JOBS
+from milepost.streaming.feed import TableFeed, TextFeed
 from milepost.streaming.job import DEFAULT_WAIT_SECONDS, catch_up, finish
-from milepost.streaming.reports import live_reports
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -45,6 +45,8 @@ def _parser() -> argparse.ArgumentParser:
     reports.set_defaults(run=_reports)
 
     watch = commands.add_parser("watch", parents=[paths, lenient], help=_watch.__doc__)
+    watch.add_argument("--jobs", nargs="+", choices=LIVE_JOBS, default=list(REPORT_JOBS))
+    watch.add_argument("--parquet", action="store_true", help="the files hold numbered reports")
     watch.add_argument(
         "--wait", type=int, default=DEFAULT_WAIT_SECONDS, help="seconds to wait for late reports"
     )
@@ -74,9 +76,12 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep appending to the three reports as files arrive in a folder."""
-    feed = TextFeed(spark, args.input, args.max_files, args.skip_malformed)
-    jobs = live_reports(feed, args.output, args.wait)
+    """Keep the three reports, or other live jobs, up to date as files arrive in a folder."""
+    if args.parquet:
+        feed = TableFeed(spark, args.input, args.max_files)
+    else:
+        feed = TextFeed(spark, args.input, args.max_files, args.skip_malformed)
+    jobs = [LIVE_JOBS[name](feed, args.output, args.wait) for name in args.jobs]
     if args.final:
         finish(*jobs)
     elif args.once:

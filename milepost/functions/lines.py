@@ -11,20 +11,19 @@ from milepost.schema import REPORT_FIELDS
 
 OK, WRONG_ARITY, BAD_INTEGER = "ok", "wrong_arity", "bad_integer"
 
-# An optional sign and ASCII digits. Possessive quantifiers keep long damaged lines linear.
-_INTEGER = "[+-]?+[0-9]++"
-_LINE = r"\A" + ",".join([_INTEGER] * len(REPORT_FIELDS)) + r",*+\z"
+# Trailing commas do not count as fields. Possessive quantifiers keep long damaged lines linear.
+_EIGHT_INTEGERS = r"\A(?:[+-]?+[0-9]++,){7}[+-]?+[0-9]++,*+\z"
+_EIGHT_FIELDS = r"\A(?:[^,]*+,){7}[^,]++,*+\z"
 
 
 def line_fields(line: Column) -> Column:
     """A struct of the line's eight integers, at least one of them null if it is malformed."""
-    parts = F.split(F.when(line.rlike(_LINE), line), ",", len(REPORT_FIELDS) + 1)
+    parts = F.split(F.when(line.rlike(_EIGHT_INTEGERS), line), ",", len(REPORT_FIELDS) + 1)
     return F.struct(
         *(F.get(parts, i).try_cast("int").alias(name) for i, name in enumerate(REPORT_FIELDS))
     )
 
 
 def line_fault(line: Column) -> Column:
-    """What is wrong with a malformed line. Trailing commas do not count as fields."""
-    n_fields = F.size(F.split(F.rtrim(line, F.lit(",")), ","))
-    return F.when(n_fields == len(REPORT_FIELDS), BAD_INTEGER).otherwise(WRONG_ARITY)
+    """What is wrong with a malformed line."""
+    return F.when(line.rlike(_EIGHT_FIELDS), BAD_INTEGER).otherwise(WRONG_ARITY)

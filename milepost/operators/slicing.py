@@ -80,7 +80,9 @@ def slice_groups(
     Rows that tie in ``order`` are told apart by a hash of all their columns, so even a flood of
     copies of one report, which differ only in their arrival numbers, is divided.
     """
-    point = F.array(*map(wide, (*key, *order)), F.xxhash64(*rows.columns))
+    if others := {*key, *order} - _integer_columns(rows):
+        raise TypeError(f"key and order must be integer columns, unlike {sorted(others)}")
+    point = F.array(*key, *order, F.xxhash64(*rows.columns))
     bounds = _slice_bounds(_sample(rows, point), len(key), before, after)
     cuts = bounds[1::3]
     window = Window.partitionBy(*key, SLICE).orderBy(*order)
@@ -108,7 +110,7 @@ def salt_hot_keys(
     row of its key exactly once. Here the key columns may be of any type.
     """
     # Equal integers must hash alike on both sides, whatever their width.
-    integers = {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+    integers = _integer_columns(rows)
     key_hash = F.xxhash64(*(wide(name) if name in integers else name for name in key))
     sampled = Counter(point[0] for point in _sample(rows, F.array(key_hash)))
     hot = {k: n // POINTS_PER_SLICE + 1 for k, n in sampled.items() if n > POINTS_PER_SLICE}
@@ -125,6 +127,10 @@ def salt_hot_keys(
     )
 
 
+def _integer_columns(rows: DataFrame) -> set[str]:
+    return {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
+
+
 def _sample(rows: DataFrame, point: Column) -> list[Point]:
     """A sorted, uniform sample of the rows' points, drawn in one pass without knowing their number.
 
@@ -161,12 +167,12 @@ def _with_rank(rows: DataFrame, bounds: Sequence[Point]) -> DataFrame:
 
     This is a binary search with one projection per level, which keeps it in generated code.
     """
-    rank = F.lit(0)
+    rank = "0"
     for level in reversed(range(len(bounds).bit_length())):
-        pivots = _literal(bounds[2**level - 1 :: 2 ** (level + 1)], "array<array<bigint>>")
-        passed = F.when(F.get(pivots, rank) <= F.col(_POINT), 1).otherwise(0)
-        rows = rows.withColumn(_RANK, 2 * rank + passed)
-        rank = F.col(_RANK)
+        pivots = json.dumps(bounds[2**level - 1 :: 2 ** (level + 1)])
+        pivot = f"get(from_json('{pivots}', 'array<array<bigint>>'), {rank})"
+        rows = rows.withColumn(_RANK, F.expr(f"2 * {rank} + if({pivot} <= {_POINT}, 1, 0)"))
+        rank = _RANK
     return rows.drop(_POINT)
 
 

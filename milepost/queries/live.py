@@ -6,9 +6,9 @@ from milepost.jobs.reports import in_one_table
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import load_table
 from milepost.streaming import accidents, fines, monitoring
+from milepost.streaming.catalog import REPORT_JOBS
 from milepost.streaming.job import LiveJob
 from milepost.streaming.replay import record_files, record_reports, replay
-from milepost.streaming.reports import REPORT_JOBS
 
 
 def stream_all_reports(

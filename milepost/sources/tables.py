@@ -1,10 +1,6 @@
 """The stored input tables: one Parquet file or folder per table, side by side in one folder."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.schema import REPORT_FIELDS
@@ -23,7 +19,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def complete(reports: DataFrame) -> DataFrame:
     """The reports that have all eight fields. No rule can be applied to the others."""
-    return reports.where(reduce(and_, map(F.isnotnull, REPORT_FIELDS)))
+    return reports.where(" AND ".join(f"{name} IS NOT NULL" for name in REPORT_FIELDS))
 
 
 def load_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from milepost.rules import ALERT_REPORTS
 from milepost.schema import ACCIDENTS, NUMBERED_REPORTS, STOP, TRACK
 from milepost.sources.keyed_table import KeyedTable
 from milepost.streaming.carry_over import Batch, CarryOverJob
+from milepost.streaming.feed import TableFeed
 
 # The later reports of its track with which a report can share a frame.
 _LATER_POSITIONS = {f"later_pos_{n}": following("pos", n) for n in range(1, ALERT_REPORTS)}
@@ -38,7 +39,7 @@ class _FrameJob(CarryOverJob):
 
 
 class AccidentsOnArrival(_FrameJob):
-    """Alerts as soon as a track's fourth report from one position arrives. Needs a ``TableFeed``.
+    """Alerts as soon as a track's fourth report from one position arrives.
 
     No report is too late and no track is forgotten; each costs one to three carried rows.
     """
@@ -46,6 +47,7 @@ class AccidentsOnArrival(_FrameJob):
     name = "accidents_on_arrival.csv"
     schema = ACCIDENTS
     in_event_time = False
+    reads = TableFeed
 
     def _step(self, batch: Batch) -> None:
         frames = with_arrival_frames(self._with_kept(batch), **_LATER_POSITIONS)

@@ -43,8 +43,12 @@ class LiveJob(ABC):
     schema: ClassVar[str]
     # False for a job that takes reports as they arrive, and so never waits.
     in_event_time: ClassVar[bool] = True
+    # A job that goes by ``arrival_no`` narrows this to ``TableFeed``.
+    reads: ClassVar[type[Feed]] = Feed
 
     def __init__(self, feed: Feed, output_dir: str, wait_seconds: int = DEFAULT_WAIT_SECONDS):
+        if not isinstance(feed, self.reads):
+            raise TypeError(f"{self.name} needs a {self.reads.__name__}")
         self.spark = feed.spark
         self.feed = feed
         self.wait_seconds = wait_seconds

@@ -11,6 +11,7 @@ from milepost.rules import CONTROL_ZONE, EXIT_LANE
 from milepost.schema import REPORT_FIELDS, REPORTS, SEGMENT, TRACK
 from milepost.sources.keyed_table import KeyedTable
 from milepost.streaming.carry_over import Batch, CarryOverJob
+from milepost.streaming.feed import TableFeed
 from milepost.streaming.job import LiveJob, feed_time
 
 
@@ -28,7 +29,7 @@ class CleanReports(LiveJob):
 class LatestPositions(LiveJob):
     """Keeps a table of each vehicle's newest report and its number of reports.
 
-    Each batch upserts only the vehicles that it heard from. Needs a ``TableFeed``.
+    Each batch upserts only the vehicles that it heard from.
     """
 
     name = "latest_positions"
@@ -37,6 +38,7 @@ class LatestPositions(LiveJob):
         "n_reports BIGINT"
     )
     in_event_time = False
+    reads = TableFeed
 
     def result(self) -> DataFrame:
         """The table as it stands."""
@@ -116,7 +118,7 @@ class SilentTracks(LiveJob):
 
 
 class OutOfOrderReports(CarryOverJob):
-    """Logs zone reports that arrive behind a newer one. Needs a ``TableFeed``.
+    """Logs zone reports that arrive behind a newer one.
 
     ``expired`` marks those too late to start a pass for a control that waits for no stragglers.
     Each report is assessed by all that arrived before it, not by the batch it happens to be in.
@@ -128,6 +130,7 @@ class OutOfOrderReports(CarryOverJob):
         "expired BOOLEAN"
     )
     in_event_time = False
+    reads = TableFeed
     zone = CONTROL_ZONE
 
     def _arrivals(self) -> DataFrame:

@@ -12,6 +12,8 @@ from milepost.queries import reports as report_queries
 from milepost.schema import REPORT_FIELDS
 from milepost.sources.tables import load_reports, load_table, load_uploads
 from milepost.sources.text import parse_lines, read_numbered_reports, scan_lines
+from milepost.streaming.accidents import IncidentBoard
+from milepost.streaming.feed import TextFeed
 from tests.support import Report, reports_of, rows, table_of, track
 
 STOP = track("870 900 930 960 990", vid=3, spd=0)
@@ -74,6 +76,15 @@ class TestCommandLine:
             main(["watch", str(inbox), str(out), "--final", "--max-files", "1"])
             assert written_lines(out) == EXPECTED
 
+    def test_watch_runs_the_jobs_that_are_named(self, spark, tmp_path):
+        inbox, out = tmp_path / "inbox", tmp_path / "out"
+        write_feed(inbox / "1.csv", STOP * 2)
+        jobs = ["clean_reports", "incident_board"]
+        main(["watch", str(inbox), str(out), "--final", "--jobs", *jobs])
+        assert rows(spark.read.parquet(str(out / "clean_reports"))) == STOP
+        board = IncidentBoard(TextFeed(spark, str(inbox)), str(out)).result()
+        assert rows(board, "n_reports", "status") == [(10, "open")]
+
     def test_query_stores_its_result(self, spark, awkward_dir, tmp_path):
         main(["query", "speed_limit_sweep", awkward_dir, "--output", str(tmp_path)])
         assert spark.read.parquet(str(tmp_path / "speed_limit_sweep.parquet")).count() == 14

@@ -132,6 +132,11 @@ def test_even_keys_are_left_whole(spark):
     assert slice_groups(table, ["key"], ["time"], before=3).cuts == []
 
 
+def test_order_that_cannot_be_cut_is_refused(spark):
+    with pytest.raises(TypeError, match="time"):
+        slice_groups(spark.range(1).selectExpr("id", "0.5 AS time"), ["id"], ["time"])
+
+
 def test_only_hot_keys_are_salted(spark):
     table = spark.range(300_000).selectExpr("id", "if(id % 3 = 0, 'hot', string(id % 999)) AS key")
     salted, copies = salt_hot_keys(table, table.select("key").distinct(), ["key"])

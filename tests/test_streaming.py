@@ -9,7 +9,7 @@ import pytest
 from milepost.queries.catalog import sql_definitions
 from milepost.sources.tables import load_table
 from milepost.streaming import accidents, fines, monitoring
-from milepost.streaming.feed import TableFeed
+from milepost.streaming.feed import TableFeed, TextFeed
 from milepost.streaming.job import LiveJob, catch_up, finish
 from milepost.streaming.replay import record_reports
 from tests.awkward_data import TABLES
@@ -66,6 +66,11 @@ def test_running_job_picks_up_new_files(live):
         query.stop()
 
 
+def test_job_that_goes_by_arrival_refuses_a_feed_without_numbers(spark, tmp_path):
+    with pytest.raises(TypeError, match="TableFeed"):
+        accidents.AccidentsOnArrival(TextFeed(spark, str(tmp_path)), str(tmp_path))
+
+
 def test_pass_closes_on_a_later_zone_report_and_is_forgotten(live):
     control = live(fines.AvgSpeedFines)
     assert control.send(PASS[:2]) == []
