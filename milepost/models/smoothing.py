@@ -144,7 +144,7 @@ def _estimates() -> list[Column]:
     repaired = F.coalesce(blend, earlier.pos, later.pos)
     low, high = F.least(earlier.pos, later.pos), F.greatest(earlier.pos, later.pos)
     median = F.when(blend.isNotNull(), F.greatest(low, F.least(high, pos)))
-    calibrated = F.col("mph") * F.abs(F.coalesce("scale", earlier.scale, later.scale, F.lit(1)))
+    calibrated = F.col("mph") * F.coalesce("scale", earlier.scale, later.scale, F.lit(1))
     quality = (
         F.when(F.col("good"), "good")
         .when(F.col("shared"), "shared")

@@ -119,6 +119,7 @@ def placement_ranking(reports: DataFrame, limit_mph: float = CONTROL_ZONE.limit_
             F.count_if(F.col("spd_sum") / F.col("n_reports") >= limit_mph).alias("n_fines"),
         )
     )
+    # There are fewer stretches than segments, so one task may rank them.
     candidates = reports.sparkSession.range(last_start + 1, numPartitions=1)
     return (
         candidates.select(F.col("id").cast("int").alias("first_seg"))

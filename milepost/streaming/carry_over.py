@@ -90,10 +90,11 @@ class CarryOverJob(LiveJob):
             F.count_if(F.col("time") < before.until),
         ).first()
         arrivals = marked.where(F.isnull("ends_at")).drop("ends_at")
+        if n_late and (self.in_event_time or before.until == END_OF_TIME):
+            log.warning("%s ignores %d reports that came too late", self.name, n_late)
+            arrivals = arrivals.where(F.col("time") >= before.until)
 
         if self.in_event_time:
-            if n_late:
-                log.warning("%s ignores %d reports that came too late", self.name, n_late)
             until = max(before.until, ends_at, newest - self.wait_seconds)
             reports, waiting, after = self._settle(arrivals, newest, before, until)
         else:

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milepost.functions.numbers import difference
 from milepost.functions.road import in_zone, is_speeding
-from milepost.plans.arrival import with_newest_time
+from milepost.operators.copies import thin_copies
+from milepost.plans.arrival import is_expired, with_newest_time
 from milepost.rules import CONTROL_ZONE, EXIT_LANE
 from milepost.schema import REPORT_FIELDS, REPORTS, SEGMENT, TRACK
 from milepost.sources.keyed_table import KeyedTable
@@ -22,7 +22,7 @@ class CleanReports(LiveJob):
     schema = REPORTS
 
     def _writer(self) -> DataStreamWriter:
-        reports = self._watermarked(self.feed.stream().select(*REPORT_FIELDS))
+        reports = self._watermarked(thin_copies(self.feed.stream().select(*REPORT_FIELDS)))
         return self._append(reports.dropDuplicates().drop("ts"))
 
 
@@ -121,7 +121,7 @@ class OutOfOrderReports(CarryOverJob):
     """Logs zone reports that arrive behind a newer one.
 
     ``expired`` marks those too late to start a pass for a control that waits for no stragglers.
-    Each report is assessed by all that arrived before it, not by the batch it happens to be in.
+    Each report is compared with all that arrived before it, wherever the batches are cut.
     """
 
     name = "out_of_order_reports"
@@ -137,7 +137,7 @@ class OutOfOrderReports(CarryOverJob):
         return self.feed.stream().where(in_zone(self.zone)).select("arrival_no", *TRACK, "time")
 
     def _step(self, batch: Batch) -> None:
-        behind = difference("newest_time", "time")
-        expired = (behind >= self.zone.max_gap_seconds).alias("expired")
-        late = with_newest_time(batch.reports, batch.since).where(behind > 0)
+        clocked = with_newest_time(batch.reports, batch.since)
+        late = clocked.where(F.col("time") < F.col("newest_time"))
+        expired = is_expired(self.zone).alias("expired")
         self._emit(batch, late.select("arrival_no", *TRACK, "time", "newest_time", expired))

@@ -26,6 +26,7 @@ EXPECTED = {
 
 
 def write_feed(path: Path, reports: list[Report], *more_lines: str) -> str:
+    """Write a feed file. Any further lines are corrupted ones, made up for the test."""
     path.parent.mkdir(exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in [*map(Report.line, reports), *more_lines]))
     return str(path)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.operators import joins
+from milepost.operators.copies import thin_copies
 from milepost.operators.graphs import connected_components, forest_roots
 from milepost.operators.joins import lookup_join, with_totals_in_period, with_totals_so_far
 from milepost.operators.measures import count, total
@@ -154,6 +155,13 @@ def test_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch, capsys, b
     assert joined.count() == 10
 
 
+def test_thinning_keeps_every_distinct_row_but_few_copies(spark):
+    table = spark.range(90_000).selectExpr("if(id % 3 = 0, 0, id) AS a", "nullif(id % 3, 0) AS b")
+    thinned = thin_copies(table)
+    assert thinned.count() < 60_100
+    assert rows(thinned.distinct()) == rows(table.distinct())
+
+
 def test_connected_components(spark):
     rng = random.Random(1)
     path = rng.sample(range(1000, 1300), 300)

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from milepost.queries.catalog import sql_definitions
-from milepost.sources.tables import load_table
+from milepost.queries.live import stream_watermark
+from milepost.sources.tables import load_reports, load_table
 from milepost.streaming import accidents, fines, monitoring
 from milepost.streaming.feed import TableFeed, TextFeed
 from milepost.streaming.job import LiveJob, catch_up, finish
 from milepost.streaming.replay import record_reports
-from tests.awkward_data import TABLES
+from tests.awkward_data import TABLES, write_tables
 from tests.support import Report, assert_matches_sql, rows, track
 
 PASS = track("0:52 30:53 60:54 90:55 120:56")
@@ -100,6 +101,13 @@ def test_expired_pass_is_not_fined_again(live):
     assert control.send(PASS + tick(999)) == [FINE]
 
 
+def test_watermark_without_a_wait_loses_nothing_from_a_feed_in_order(spark, awkward_dir, tmp_path):
+    in_order = rows(load_reports(spark, awkward_dir).drop("arrival_no"))
+    data_dir = write_tables(tmp_path, position_reports=[(no, *r) for no, r in enumerate(in_order)])
+    fined = stream_watermark(spark, data_dir)
+    assert assert_matches_sql(fined, sql_definitions()["avg_speed_fines"], data_dir) > 0
+
+
 def test_alert_comes_with_the_fourth_arrival_however_late(live):
     reporter = live(accidents.AccidentsOnArrival)
     assert reporter.send(track("30 60")) == []
@@ -145,6 +153,14 @@ def test_reports_beyond_the_wait_are_ignored_with_a_warning(live, caplog):
     assert "ignores 4 reports" in caplog.text
 
 
+def test_reports_after_the_end_are_ignored_with_a_warning(live, caplog):
+    control = live(fines.AvgSpeedFinesOnArrival)
+    control.deliver(PASS)
+    finish(control.job)
+    assert control.send([report._replace(vid=2) for report in PASS]) == [FINE]
+    assert "ignores 5 reports" in caplog.text
+
+
 def test_board_entry_opens_grows_is_overturned_and_clears(live):
     board = live(accidents.IncidentBoard, 100)
     columns = ("start_time", "n_reports", "cleared_time", "status")
@@ -178,6 +194,7 @@ def test_patrol_is_called_when_the_tenth_fine_is_settled(live):
         (accidents.ExpiringAccidents, "stream_accidents_idle_expiry"),
         (accidents.IncidentBoard, "stream_stop_episodes"),
         (accidents.AccidentWarnings, "stream_accident_warnings"),
+        (monitoring.CleanReports, "stream_deduplicate_reports"),
         (monitoring.LatestPositions, "stream_latest_positions"),
         (monitoring.OutOfOrderReports, "stream_out_of_order_reports"),
     ],
