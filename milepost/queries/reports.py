@@ -8,13 +8,12 @@ from milepost.sources.files import child
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.sinks import write_csv
 from milepost.sources.tables import load_reports, load_table
-from milepost.sources.text import write_feed_files
 
 
 def all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The whole job on the recorded feed files: the rows of its three CSV files."""
+    """The whole job on the recorded lines, as text files: the rows of its three CSV files."""
     inbox = child(scratch_folder(spark), "inbox")
-    write_feed_files(load_table(spark, data_dir, "report_lines"), inbox)
+    load_table(spark, data_dir, "report_lines").select("line").write.text(inbox)
     output_dir = output_dir or scratch_folder(spark)
     return in_one_table(write_reports(spark, inbox, output_dir, skip_malformed=True))
 
