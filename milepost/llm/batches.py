@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Splitting and scoring a text takes some tens of times its size.
@@ -24,9 +25,13 @@ def text_or_empty(column: str = "text") -> Column:
 
 def portions(texts: pa.Array, max_bytes: int = PORTION_BYTES) -> list[slice]:
     """Consecutive ranges of the texts, each within ``max_bytes`` apart from its first text."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // max_bytes)) + 1
-    return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(texts)])]
+    return runs(np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // max_bytes)
+
+
+def runs(*columns: np.ndarray) -> list[slice]:
+    """The ranges of consecutive rows that are equal in all the columns."""
+    cuts = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
+    return [slice(*bounds) for bounds in pairwise([0, *cuts.tolist(), len(columns[0])])]
 
 
 def text_function(
@@ -54,12 +59,13 @@ def visit_blocks(
     schema: StructType | str,
     n_partitions: int,
 ) -> DataFrame:
-    """Call ``host(residents, visitors)`` for every ``block`` that both inputs have rows of.
+    """Call ``host(residents, visitors)`` for every ``block`` that has visitors.
 
     Unlike a cogroup, this holds only a block's residents in memory. The visitors pass through in
     batches, so there may be any number of them.
     """
     resident_columns, visitor_columns = residents.columns, visitors.columns
+    nobody = pa.RecordBatch.from_pylist([], to_arrow_schema(residents.schema))
 
     def serve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         home, at_home = None, None
@@ -67,8 +73,9 @@ def visit_blocks(
             if not is_visitor:
                 home = block
                 at_home = pa.concat_batches([rows.select(resident_columns) for _, rows in run])
-            elif block == home:
-                yield from host(at_home, (rows.select(visitor_columns) for _, rows in run))
+            else:
+                arriving = (rows.select(visitor_columns) for _, rows in run)
+                yield from host(at_home if block == home else nobody, arriving)
 
     return (
         residents.withColumn("is_visitor", F.lit(0))
@@ -84,6 +91,5 @@ def _by_block_and_side(
 ) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:
     for batch in filter(len, batches):
         blocks, sides = batch["block"].to_numpy(), batch["is_visitor"].to_numpy()
-        cuts = np.flatnonzero((blocks[1:] != blocks[:-1]) | (sides[1:] != sides[:-1])) + 1
-        for start, end in pairwise([0, *cuts.tolist(), len(batch)]):
-            yield (blocks[start], sides[start]), batch[start:end]
+        for run in runs(blocks, sides):
+            yield (blocks[run.start], sides[run.start]), batch[run]

@@ -37,7 +37,7 @@ class Island:
         self.lengths, self.capacity, self.random = lengths, capacity, random
 
     def found(self) -> list[Packing]:
-        """A first population. Plain best-fit decreasing is in it, so no result is worse than that."""
+        """A first population. It holds best-fit decreasing, so no result is worse than that."""
         loose = np.full(len(self.lengths), LOOSE)
         starts = [loose, *(self._with_full_bins(loose) for _ in range(POPULATION // 2))]
         return [self.best_fit(start) for start in starts]

@@ -1,8 +1,8 @@
 """Packing pieces of documents into training sequences with little padding.
 
 The pieces are dealt into shards of bounded size that all have the same mix of lengths. Several
-islands breed packings of each shard, in separate tasks. Between epochs a shuffle takes each island's
-best packing to the next island of its ring. Only lengths and bin numbers travel with them.
+islands breed packings of each shard, in separate tasks. Between epochs a shuffle takes the best
+packing of each island to the next one of its ring. Only lengths and bin numbers travel with them.
 """
 
 import math
@@ -60,6 +60,7 @@ def pack(
 def sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence of packed token pieces: ``sequence_id, doc_ids, offsets, ids``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    ids = F.aggregate("parts.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
@@ -67,13 +68,13 @@ def sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            ids.alias("ids"),
         )
     )
 
 
 def _dealt(items: DataFrame) -> DataFrame:
-    """Add a ``shard``, and a ``slot`` in it, by dealing each pool's items out in order of length."""
+    """Add a ``shard``, and a ``slot`` in it, by dealing out each pool in order of length."""
     n_shards = max(1, math.ceil(items.count() / SHARD_PIECES))
     n_pools = math.ceil(n_shards / SHARDS_PER_POOL)
     hands = math.ceil(n_shards / n_pools)

@@ -2,7 +2,7 @@
 
 A document's features are statistics of its structure, its hashed words and its hashed metadata.
 Every feature has a weight and a short vector of factors, and every pair of features adds the inner
-product of their factors. That lets the model learn, say, that repetition is bad only in short texts.
+product of their factors. So the model can learn, say, that repetition is bad only in short texts.
 The sum over all pairs equals half the square of the sum minus half the sum of the squares, so
 scoring takes time in proportion to the number of features.
 """

@@ -10,9 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.exact_dedup import duplicate_groups
+from milepost.llm.extraction import declared_articles, fit_extraction, main_text
 from milepost.llm.language import fit_languages, identify_language
+from milepost.llm.neighbours import nearest_neighbours
 from milepost.llm.packing import pack
+from milepost.llm.piece_table import PieceModel
 from milepost.llm.quality import QualityModel, fit_quality, quality_score
+from milepost.llm.sentence_piece import decode, encode
 from milepost.llm.simhash import near_duplicate_groups
 from milepost.llm.tokens import token_pieces
 from milepost.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
@@ -20,6 +24,8 @@ from milepost.llm.training import is_held_out
 from milepost.sources.tables import load_table
 
 MIN_QUALITY = 0.7
+TOXIC_GRADES = 3
+QUERY_EVERY, N_NEIGHBOURS = 20, 20
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 3, 2
 SEQUENCE_TOKENS, END_OF_DOCUMENT = 1024, 2
 
@@ -34,6 +40,18 @@ WINDOW same AS (PARTITION BY content)
 """
 
 
+def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them restores its text."""
+    model = PieceModel(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return encode(docs, model).select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_ids"),
+        (decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
+    )
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document scored by how likely it is to be labelled good."""
     score = quality_score(quality_model(spark, data_dir))
@@ -54,11 +72,28 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Every piece of every document, with its place in a training sequence."""
     return packing_plan(load_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, with weights learned from pages that name their article."""
+    pages = load_table(spark, data_dir, "pages")
+    text = main_text(fit_extraction(declared_articles(pages)))
+    extracted = pages.select("page_id", "url", text.alias("text"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(vectors, queries, N_NEIGHBOURS)
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's main language, and the spans of all languages in it."""
     docs = load_table(spark, data_dir, "documents")
@@ -90,7 +125,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The toxicity model of the stored labels."""
     docs = load_table(spark, data_dir, "documents")
-    return fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"))
+    return fit_toxicity(docs, _training_labels(spark, data_dir, "toxic"), TOXIC_GRADES)
 
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

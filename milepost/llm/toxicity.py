@@ -1,9 +1,9 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's features are the distinct words that it contains. Their weights add up to one margin, and
-the chance of reaching grade g or more is ``sigmoid(margin - thresholds[g - 1])``. All grades share
-the weights and the thresholds ascend, so the chances never contradict each other. No weight is
-negative, which means that harmless text around an insult cannot hide it.
+A text's features are its distinct terms: its words and their stems. Their weights add up to one
+margin, and the chance of reaching grade g or more is ``sigmoid(margin - thresholds[g - 1])``. All
+grades share the weights and the thresholds ascend, so the chances never contradict each other. No
+weight is negative, which means that harmless text around an insult cannot hide it.
 """
 
 from typing import NamedTuple
@@ -19,16 +19,19 @@ from milepost.llm.training import Adam, labelled_sample, sigmoid
 from milepost.llm.words import letter_words
 from milepost.sources.scratch import materialize
 
+# The first letters of a word stand for all its inflected forms.
+STEM_LENGTHS = (5, 7)
 TRAINING_STEPS = 400
-# A word becomes a feature if the grades of its texts lie this many standard errors above the mean.
-MIN_EVIDENCE = 3.0
-# The L1 penalty on a weight, for each square root of the number of examples with its word. Chance
+# A term becomes a feature if its texts are toxic this many standard errors more often than others.
+# That is about the most that chance achieves among some hundred thousand terms.
+MIN_EVIDENCE = 5.0
+# The L1 penalty on a weight, for each square root of the number of examples with its term. Chance
 # alone moves the gradient in proportion to that root.
 PENALTY = 0.02
 
 
 class ToxicityModel(NamedTuple):
-    """The telling words with their weights, and one threshold for each grade above 0."""
+    """The telling terms with their weights, and one threshold for each grade above 0."""
 
     terms: list[str]
     weights: np.ndarray
@@ -37,26 +40,37 @@ class ToxicityModel(NamedTuple):
     def chances(self, texts: pa.Array) -> np.ndarray:
         """For each text, the chance that it reaches each grade above 0."""
         words, _ = letter_words(texts)
-        term_of = pc.index_in(words.vocabulary, pa.array(self.terms, pa.string()))
-        terms = term_of.fill_null(-1).to_numpy()[words.codes]
-        present = np.unique(words.owners()[terms >= 0] << 32 | terms[terms >= 0])
+        term_of = pc.index_in(_terms(words.vocabulary), pa.array(self.terms, pa.string()))
+        term_of = term_of.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+        telling = (term_of >= 0).any(axis=0)[words.codes]
+        terms = term_of[:, words.codes[telling]]
+        present = np.unique((words.owners()[telling] << 32 | terms)[terms >= 0])
         margins = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts))
         return sigmoid(margins[:, None] - self.thresholds)
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, max_terms: int = 4096
+    docs: DataFrame,
+    labels: DataFrame,
+    grades_of_flags: int = 1,
+    max_rows: int = 20_000,
+    max_terms: int = 4096,
 ) -> ToxicityModel:
     """Learn from ``labels``: ``doc_id``, and as ``label`` a grade from 0 for harmless upwards.
 
-    Yes-or-no labels are the case of two grades. The fit uses at most ``max_rows`` labelled
-    documents and collects only which of the ``max_terms`` most telling words they contain. Null and
-    negative labels are ignored. Without a label above 0 the model finds everything harmless.
+    Labels that only flag a text, as 0 or 1, say nothing of severity. The flagged texts are then
+    spread evenly over ``grades_of_flags`` grades, by how much a first fit holds against them.
+
+    The fit uses at most ``max_rows`` labelled documents and collects only which of the
+    ``max_terms`` most telling terms they contain. Copies count once. Null and negative labels are
+    ignored. Without a label above 0 the model finds everything harmless.
     """
     terms_of = text_function(_distinct_terms, "array<string>")
     sample = labelled_sample(docs.select("doc_id", "text"), labels.where("label >= 0"), max_rows)
     examples = materialize(
-        sample.select("doc_id", "label", terms_of(text_or_empty()).alias("terms"))
+        sample.groupBy(text_or_empty().alias("text"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
+        .select("doc_id", "label", terms_of("text").alias("terms"))
     )
     graded = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
     grades = graded["label"].to_numpy()
@@ -64,11 +78,12 @@ def fit_toxicity(
         return ToxicityModel([], np.zeros(0), np.array([np.inf]))
 
     uses = examples.select("doc_id", "label", F.explode("terms").alias("term"))
-    excess = F.sum(F.col("label") - float(grades.mean())) / F.sqrt(F.count("*"))
+    is_toxic = grades > 0
+    excess = F.sum(F.signum("label") - float(is_toxic.mean())) / F.sqrt(F.count("*"))
     telling = (
         uses.groupBy("term")
         .agg(F.round(excess, 6).alias("excess"))
-        .where(F.col("excess") > MIN_EVIDENCE * float(grades.std()))
+        .where(F.col("excess") > MIN_EVIDENCE * float(is_toxic.std()))
         .orderBy(F.desc("excess"), "term")
         .limit(max_terms)
     )
@@ -76,7 +91,13 @@ def fit_toxicity(
     found = found.sort_by([("term", "ascending"), ("doc_id", "ascending")])
     terms = found["term"].combine_chunks().dictionary_encode()
     owners = np.searchsorted(graded["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    weights, thresholds = fit_ordinal(owners, terms.indices.to_numpy(), grades)
+    features = terms.indices.to_numpy()
+    weights, thresholds = fit_ordinal(owners, features, grades)
+    if grades.max() == 1 < grades_of_flags:
+        margins = np.bincount(owners, weights[features], len(grades))
+        steps = np.quantile(margins[is_toxic], np.arange(1, grades_of_flags) / grades_of_flags)
+        grades = grades * (1 + np.searchsorted(steps, margins))
+        weights, thresholds = fit_ordinal(owners, features, grades)
     used = weights > 0
     return ToxicityModel(terms.dictionary.filter(used).to_pylist(), weights[used], thresholds)
 
@@ -86,7 +107,7 @@ def toxicity(model: ToxicityModel) -> Column:
 
     The severity is the expected grade, ``grade`` is the median one, and the score is the chance of
     any grade above 0. Texts of any length are read in full. One that is null or empty is rated like
-    any text without a telling word. No other column is read, so equal texts are rated alike.
+    any text without a telling term. No other column is read, so equal texts are rated alike.
     """
 
     def rate(texts: pa.Array) -> pa.Array:
@@ -125,7 +146,16 @@ def fit_ordinal(
     return weights, np.cumsum(gaps)
 
 
+def _terms(vocabulary: pa.Array) -> pa.Array:
+    """All the words, followed by all their stems of each length."""
+    ended = pc.binary_join_element_wise(vocabulary, " ", "")
+    return pa.concat_arrays([ended, *(pc.utf8_slice_codeunits(ended, 0, n) for n in STEM_LENGTHS)])
+
+
 def _distinct_terms(texts: pa.Array) -> pa.ListArray:
     words, _ = letter_words(texts)
-    tally = words.tally()
-    return list_array(words.vocabulary.take(tally.codes), tally.owners, len(texts))
+    terms, tally = _terms(words.vocabulary).dictionary_encode(), words.tally()
+    term_of = terms.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
+    uses = np.sort(tally.owners << 32 | term_of[:, tally.codes], axis=None)
+    present = uses[np.diff(uses, prepend=-1) > 0]
+    return list_array(terms.dictionary.take(present & 0xFFFFFFFF), present >> 32, len(texts))
