@@ -1,3 +1,10 @@
 """Speed enforcement, accident detection and traffic analysis over highway position reports."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Code that runs in tasks travels inside the Spark jobs, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -1,11 +1,18 @@
 """Iterative graph operators. Every step is materialized, so a lost executor repeats only one."""
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numbers import wide
 from milepost.operators.joins import lookup_join
 from milepost.sources.scratch import materialize
 
+EDGES_PER_CONTRACTION = 1_000_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with its ``component``'s least node.
@@ -26,6 +33,38 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return links.select("high", "low").union(centres).toDF("node", "component")
 
 
+def contract(edges: DataFrame) -> DataFrame:
+    """Shrink edges ``a, b``, in the task that makes them, to rows ``node, least, degree``.
+
+    Each run of edges gives one row per node. The rows link a node to the least that the run
+    connects it with, so they keep the components of the graph. A node's degrees add up to the
+    weight of its neighbours, which is 1 unless the edges have ``a_weight, b_weight``.
+    """
+
+    def shrink(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in _gathered(batches, EDGES_PER_CONTRACTION):
+            a, b, a_weight, b_weight = (column.to_numpy() for column in run.columns)
+            nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+            least = nodes[least_connected(ends.reshape(2, -1), len(nodes))]
+            degree = np.bincount(ends, np.concatenate([b_weight, a_weight])).astype(np.int64)
+            yield pa.record_batch({"node": nodes, "least": least, "degree": degree})
+
+    weights = (name if name in edges.columns else F.lit(1) for name in ("a_weight", "b_weight"))
+    columns = edges.select(*map(wide, ["a", "b", *weights])).toDF("a", "b", "a_weight", "b_weight")
+    return columns.mapInArrow(shrink, "node long, least long, degree long")
+
+
+def least_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For edges that are in memory, as two rows of node numbers: the least node that each reaches."""
+    root = np.arange(n_nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(higher := root[root], root):
+            root = higher
+        ends = root[ends]
+    return root
+
+
 def forest_roots(parents: DataFrame) -> DataFrame:
     """Follow the acyclic links ``(node, parent)`` to the end, giving ``node, root, depth``.
 
@@ -47,6 +86,17 @@ def forest_roots(parents: DataFrame) -> DataFrame:
     return reached
 
 
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    run = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= n_rows:
+            yield pa.Table.from_batches(run)
+            run = []
+    if run:
+        yield pa.Table.from_batches(run)
+
+
 def _least_neighbours(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("least"))
 

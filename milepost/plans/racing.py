@@ -6,43 +6,48 @@ quadratic in a crowd, so the search is an exact set-similarity join:
 
 * Vehicles with the very same scenes are one *convoy* and are compared once.
 * Each convoy's most crowded scenes find no candidates, since partners must also share a rarer one
-  (prefix filtering; Chaudhuri et al., 2006). They are only looked up to finish the count.
-* A scene that is still crowded is compared in blocks, by many tasks.
+  (prefix filtering; Chaudhuri et al., 2006).
+* A convoy takes the list of its scenes along, so a pair is decided in the first scene it shares.
+  Only ids with too long a list, which many devices use, have their meetings counted by a shuffle.
+* A crowded scene is compared in blocks, by many tasks. These pass on no pairs, but only each
+  convoy's number of partners and one link that keeps its group connected.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import minute_no
 from milepost.functions.road import is_speeding
-from milepost.operators.graphs import connected_components
+from milepost.operators.graphs import connected_components, contract
 from milepost.operators.joins import lookup_join
-from milepost.operators.ranking import first_per_group
 from milepost.schema import SEGMENT
 from milepost.session import shuffle_partitions
 from milepost.sources.scratch import materialize
 
 SCENE = (*SEGMENT, "minute_no")
 BLOCK_SIZE = 256
+MAX_LISTED_SCENES = 256
+
+_PAIR = ("a.convoy", "b.convoy", "a.convoy_size", "b.convoy_size")
 
 
 def racing_groups(reports: DataFrame, min_minutes: int = 5) -> DataFrame:
     """Each vehicle that has partners, with their number and the group that partnerships connect."""
     presence = _presence(reports)
     members = _convoy_members(presence, min_minutes)
-    convoys = members.where(F.col("vid") == F.col("convoy")).select("convoy", "convoy_size")
-    leaders = lookup_join(presence.withColumnRenamed("vid", "convoy"), convoys, ["convoy"], "semi")
-    partners = materialize(_partners(leaders, min_minutes))
-
-    both_ways = partners.union(partners.select("b", "a"))
-    outside = (
-        both_ways.join(convoys.withColumnRenamed("convoy", "b"), "b")
-        .groupBy(F.col("a").alias("convoy"))
-        .agg(F.sum("convoy_size").alias("n_outside"))
+    convoys = members.where(F.col("vid") == F.col("convoy")).drop("vid")
+    leaders = lookup_join(presence.withColumnRenamed("vid", "convoy"), convoys, ["convoy"])
+    pairs = _listed_partners(leaders, min_minutes).union(_counted_partners(leaders, min_minutes))
+    links = materialize(
+        contract(pairs.toDF("a", "b", "a_weight", "b_weight"))
+        .groupBy(F.col("node").alias("a"), F.col("least").alias("b"))
+        .agg(F.sum("degree").alias("degree"))
     )
+
+    outside = links.groupBy(F.col("a").alias("convoy")).agg(F.sum("degree").alias("n_outside"))
     grouped = (
         convoys.join(outside, "convoy", "left")
-        .join(connected_components(partners).withColumnRenamed("node", "convoy"), "convoy", "left")
+        .join(connected_components(links).withColumnRenamed("node", "convoy"), "convoy", "left")
         .select(
             "convoy",
             "convoy_size",
@@ -58,10 +63,11 @@ def racing_groups(reports: DataFrame, min_minutes: int = 5) -> DataFrame:
 
 
 def _presence(reports: DataFrame) -> DataFrame:
-    """Who was in each scene that held a ``crowd`` of two or more."""
+    """Who was in each scene that held a ``crowd`` of two or more. The scenes are numbered."""
     speeding = reports.where(is_speeding())
     present = materialize(speeding.select("vid", *SEGMENT, minute_no()).distinct())
     crowds = present.groupBy(*SCENE).agg(F.count("*").alias("crowd")).where(F.col("crowd") > 1)
+    crowds = materialize(crowds.withColumn("scene", F.monotonically_increasing_id()))
     return materialize(lookup_join(present, crowds, SCENE))
 
 
@@ -75,6 +81,7 @@ def _convoy_members(presence: DataFrame, min_minutes: int) -> DataFrame:
         presence.groupBy("vid")
         .agg(
             F.count_distinct("minute_no").alias("n_minutes"),
+            (F.count("*") <= MAX_LISTED_SCENES).alias("is_listed"),
             *(F.bit_xor(hashed).alias(name) for name, hashed in digest.items()),
         )
         .where(F.col("n_minutes") >= min_minutes)
@@ -82,43 +89,56 @@ def _convoy_members(presence: DataFrame, min_minutes: int) -> DataFrame:
     convoys = signed.groupBy(*digest).agg(
         F.min("vid").alias("convoy"), F.count("*").alias("convoy_size")
     )
-    return materialize(signed.join(convoys, list(digest)).select("vid", "convoy", "convoy_size"))
-
-
-def _partners(presence: DataFrame, min_minutes: int) -> DataFrame:
-    """The pairs of convoys ``a < b`` that meet in enough minutes."""
-    crowded_first = [F.desc("crowd"), *SCENE]
-    crowded = first_per_group(presence, ["convoy"], crowded_first, min_minutes - 1, "place")
-    crowded = materialize(crowded.select("convoy", *SCENE))
-    candidates = materialize(
-        _meetings(presence.join(crowded, ["convoy", *SCENE], "anti"))
-        .groupBy("a", "b")
-        .agg(F.collect_set("minute_no").alias("minutes"))
+    members = signed.join(convoys, list(digest))
+    return materialize(members.select("vid", "convoy", "convoy_size", "is_listed"))
+
+
+def _listed_partners(presence: DataFrame, min_minutes: int) -> DataFrame:
+    """The partners among the convoys that take their scenes along, rarest first."""
+    scenes = F.sort_array(F.collect_list(F.struct("crowd", "scene", "minute_no")))
+    lists = (F.col(f"own.{name}").alias(name) for name in ("scene", "minute_no"))
+    prefixes = (
+        presence.where("is_listed")
+        .groupBy("convoy", "convoy_size")
+        .agg(scenes.alias("own"))
+        .select(
+            F.inline(F.slice("own", 1, F.size("own") - (min_minutes - 1))),
+            F.struct("convoy", "convoy_size", *lists).alias("who"),
+        )
     )
 
-    proven = F.size("minutes") >= min_minutes
-    either_way = F.stack(F.lit(2), "a", "b", "b", "a").alias("convoy", "other")
-    completed = (
-        candidates.where(~proven)
-        .select("*", either_way)
-        .join(crowded, "convoy")
-        .join(presence.withColumnRenamed("convoy", "other"), ["other", *SCENE], "semi")
-        .groupBy("a", "b")
-        .agg(F.array_union(F.first("minutes"), F.collect_set("minute_no")).alias("minutes"))
+    def are_partners(shared: Column) -> Column:
+        places = F.transform(shared, lambda scene: F.array_position("a.scene", scene).cast("int"))
+        minutes = F.transform(places, lambda place: F.element_at("a.minute_no", place))
+        return (shared[0] == F.col("scene")) & (F.size(F.array_distinct(minutes)) >= min_minutes)
+
+    is_decided_here = F.exists(F.array(F.array_intersect("a.scene", "b.scene")), are_partners)
+    met = _meetings(prefixes, prefixes)
+    return met.where((F.col("a.convoy") < F.col("b.convoy")) & is_decided_here).select(*_PAIR)
+
+
+def _counted_partners(presence: DataFrame, min_minutes: int) -> DataFrame:
+    """The partners of the other convoys."""
+    who = F.struct("convoy", "convoy_size", "is_listed", "minute_no")
+    present = presence.select("crowd", "scene", who.alias("who"))
+    return (
+        _meetings(present, present.where("NOT who.is_listed"))
+        .where("a.is_listed OR a.convoy < b.convoy")
+        .groupBy(F.array(*_PAIR).alias("pair"))
+        .agg(F.count_distinct("a.minute_no").alias("n_minutes"))
+        .where(F.col("n_minutes") >= min_minutes)
+        .select(*(F.col("pair")[i] for i in range(len(_PAIR))))
     )
-    return candidates.union(completed).where(proven).select("a", "b")
 
 
-def _meetings(presence: DataFrame) -> DataFrame:
-    """Each ``minute_no`` in which two convoys ``a < b`` share one of the given scenes."""
-    block = [*SCENE, "block"]
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``who`` of both inputs, as ``a`` and ``b``, for every two of their rows in one scene."""
     n_blocks = F.ceil(F.col("crowd") / BLOCK_SIZE)
-    left = presence.select(*SCENE, F.pmod(F.xxhash64("convoy"), n_blocks), "convoy")
-    right = presence.select(*SCENE, F.explode(F.sequence(F.lit(0), n_blocks - 1)), "convoy")
+    left = left.select("scene", F.pmod(F.xxhash64("who.convoy"), n_blocks), "who")
+    right = right.select("scene", F.explode(F.sequence(F.lit(0), n_blocks - 1)), "who")
     # The join yields far more than it reads, so its tasks must not be merged by their input size.
     return (
-        left.toDF(*block, "a")
-        .repartition(shuffle_partitions(presence.sparkSession), *block)
-        .join(right.toDF(*block, "b"), block)
-        .where(F.col("a") < F.col("b"))
+        left.toDF("scene", "block", "a")
+        .repartition(shuffle_partitions(left.sparkSession), "scene", "block")
+        .join(right.toDF("scene", "block", "b"), ["scene", "block"])
     )

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from milepost.operators import joins, slicing
+from milepost.operators import graphs, joins, slicing
 from milepost.plans import racing
 from milepost.session import build_session
 from tests.awkward_data import write_awkward_tables, write_tables
@@ -26,6 +26,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,3 +49,5 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(slicing, "SLICES_PER_PARTITION", 64)
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     monkeypatch.setattr(racing, "BLOCK_SIZE", 3)
+    monkeypatch.setattr(racing, "MAX_LISTED_SCENES", 7)
+    monkeypatch.setattr(graphs, "EDGES_PER_CONTRACTION", 20)

@@ -4,9 +4,12 @@ import random
 
 import pytest
 
+from milepost.operators import graphs
+from milepost.plans import racing
 from milepost.queries.catalog import all_queries, sql_definitions
+from milepost.sources.scratch import materialize
 from tests.awkward_data import write_tables
-from tests.support import Report, assert_matches_sql
+from tests.support import Report, assert_matches_sql, reports_of
 
 QUERIES, SQL = all_queries(), sql_definitions()
 
@@ -34,6 +37,25 @@ def test_racing_groups(check, seed):
     assert check("racing_groups", reports) > 20
 
 
+def test_racing_groups_store_no_pairs(spark, monkeypatch):
+    def rows_stored(n_vehicles: int) -> int:
+        rng, stored = random.Random(0), []
+        minutes = ((vid, m) for vid in range(n_vehicles) for m in rng.sample(range(16), 8))
+        reports = reports_of(spark, [Report(60 * minute, vid, 95) for vid, minute in minutes])
+
+        def counting(table):
+            stored.append((table := materialize(table)).count())
+            return table
+
+        for module in (racing, graphs):
+            monkeypatch.setattr(module, "materialize", counting)
+        assert racing.racing_groups(reports).where("n_partners > 100").count() == n_vehicles
+        return sum(stored)
+
+    monkeypatch.undo()
+    assert rows_stored(2000) < 2.3 * rows_stored(1000)
+
+
 @pytest.mark.parametrize(
     "name",
     [
