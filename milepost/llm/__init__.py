@@ -1,11 +1,4 @@
 """Preparing text corpora for language-model training: filters, deduplication, tokens and search.
 
-Nothing else in the library depends on this package. Its task code travels inside the Spark jobs,
-so executors need only the third-party packages that it uses.
+Nothing else in the library depends on this package.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

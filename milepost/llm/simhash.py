@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import text_function, text_or_empty, visit_blocks
 from milepost.llm.gray_index import GrayIndex, Nodes, Probes
-from milepost.operators.graphs import connected_components
+from milepost.operators.graphs import connected_components, contract, least_connected
 from milepost.operators.joins import lookup_join
 from milepost.sources.scratch import materialize
 
@@ -70,7 +70,7 @@ def near_duplicate_groups(
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
     )
-    components = connected_components(_contracted(hamming_links(distinct, max_distance)))
+    components = connected_components(_merged(hamming_links(distinct, max_distance)))
     grouped = materialize(
         distinct.join(components, "node", "left")
         .where((F.col("n") > 1) | F.col("component").isNotNull())
@@ -164,17 +164,11 @@ def _upper_indexes(entries: DataFrame) -> dict[int, tuple[GrayIndex, np.ndarray]
     return indexes
 
 
-def _contracted(links: DataFrame) -> DataFrame:
+def _merged(links: DataFrame) -> DataFrame:
     """Merge the forests of many blocks, which saves steps of the global search for components."""
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if ends:
-            yield _spanning_forest([np.hstack(ends)])
-
     links = materialize(links)
-    n_tasks = links.count() // LINKS_PER_TASK + 1
-    return links.repartition(n_tasks).mapInArrow(contract, _LINK)
+    gathered = links.repartition(links.count() // LINKS_PER_TASK + 1)
+    return contract(gathered).select("node", "least").toDF("a", "b")
 
 
 def _spanning_forest(batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
@@ -182,11 +176,6 @@ def _spanning_forest(batches: Iterable[tuple[np.ndarray, np.ndarray]]) -> pa.Rec
     forest = np.empty((2, 0), np.int64)
     for pairs in batches:
         nodes, ends = np.unique(np.hstack([forest, pairs]), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(higher := root[root], root):
-                root = higher
-            ends = root[ends]
-        forest = np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
+        least = nodes[least_connected(ends.reshape(2, -1), len(nodes))]
+        forest = np.stack([nodes, least])[:, nodes != least]
     return pa.record_batch({"a": forest[0], "b": forest[1]})
