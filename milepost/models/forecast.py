@@ -11,8 +11,8 @@ from milepost.plans.congestion import CELL, CELL_SECONDS, cells
 from milepost.schema import ROAD, SEGMENT
 from milepost.sources.scratch import materialize
 
-# With fewer cells to learn from, the last speed is a better forecast than a model.
-MIN_TRAINING_CELLS = 50
+# The ridge penalty has a fixed part, and a part that fades as there are more cells to learn from.
+RIDGE, FADING_RIDGE = 0.05, 50.0
 # A mean of this many reports is believed by half.
 HALF_TRUST_REPORTS = 8
 
@@ -21,6 +21,7 @@ def forecast_speeds(reports: DataFrame, evaluated_windows: int = 18) -> DataFram
     """Forecast the cells of the last windows by a linear model learned from the earlier ones.
 
     A cell is forecast only if its segment had traffic in the window before, as ``last_spd``.
+    That speed is the forecast if there is no earlier cell at all to learn from.
     """
     grid = materialize(cells(reports))
     newest = grid.agg(F.max("window_start")).first()[0] or 0
@@ -28,13 +29,14 @@ def forecast_speeds(reports: DataFrame, evaluated_windows: int = 18) -> DataFram
     examples = materialize(_examples(grid))
     training, evaluated = examples.where(is_past), examples.where(~is_past)
 
-    if training.count() < MIN_TRAINING_CELLS:
-        predicted = evaluated.withColumn("predicted_spd", F.col("last_spd"))
-    else:
+    if n_cells := training.count():
+        ridge = RIDGE + FADING_RIDGE / n_cells
         learner = LinearRegression(
-            labelCol="actual_spd", predictionCol="predicted_spd", solver="normal", regParam=0.05
+            labelCol="actual_spd", predictionCol="predicted_spd", solver="normal", regParam=ridge
         )
         predicted = learner.fit(training).transform(evaluated)
+    else:
+        predicted = evaluated.withColumn("predicted_spd", F.col("last_spd"))
     return predicted.select(*CELL, "actual_spd", "last_spd", "predicted_spd")
 
 

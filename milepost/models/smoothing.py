@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import HOUR, difference, wide
 from milepost.functions.road import heading, on_travel_lane
-from milepost.operators.slicing import slice_groups
+from milepost.operators.joins import lookup_join
+from milepost.operators.slicing import SLICE, slice_groups
 from milepost.plans.quality import deduplicate, in_range
 from milepost.rules import FEET_PER_MILE
 from milepost.schema import TRACK
@@ -33,25 +34,27 @@ CALIBRATION_STEPS = 4
 MIN_CALIBRATION_FEET = FEET_PER_MILE
 STEADY_SHARE = 0.8
 
+_READINGS = ("no", "leg", "odometer")
+_SIDES = ("earlier", "later")
 
-def smooth_tracks(reports: DataFrame, reach: int = 24) -> DataFrame:
+
+def smooth_tracks(reports: DataFrame) -> DataFrame:
     """Add ``est_pos``, ``est_spd`` and ``quality`` to every distinct report.
 
     ``quality`` is ``good`` for a position that a neighbour bears out. A ``frozen`` or ``stray`` one
-    is reckoned from the nearest good positions, if there are any within ``reach`` reports. A
-    position is left as it is if its id is ``shared`` by several devices, and is ``unverified`` if
-    no good one is near.
+    is reckoned from the nearest good positions, however far off. A position is left as it is if its
+    id is ``shared`` by several devices, and is ``unverified`` if no unbroken chain of reports leads
+    to a good one.
     """
     distinct = materialize(deduplicate(reports))
-    margin = reach + CALIBRATION_STEPS + 2
+    margin = CALIBRATION_STEPS + 2
     sliced = slice_groups(distinct, TRACK, ("time", "pos", "arrival_no"), margin, margin)
-    rows = _with_steps(sliced.rows, sliced.window)
-    rows = _with_odometer(rows, sliced.window)
-    return (
-        _with_anchors(rows, sliced.window, reach)
-        .where(sliced.is_own)
-        .select("arrival_no", *TRACK, "time", "pos", "spd", *_estimates())
-    )
+    rows = _with_calibration(_with_steps(sliced.rows, sliced.window), sliced.window)
+    rows = _with_anchors(rows.where(sliced.is_own), sliced.window)
+    if sliced.cuts:
+        rows = _with_anchors_of_other_slices(materialize(rows), sliced.is_hot())
+    reckoned = rows.withColumns({side: _reckoned_from(F.col(side)) for side in _SIDES})
+    return reckoned.select("arrival_no", *TRACK, "time", "pos", "spd", *_estimates())
 
 
 def _with_steps(rows: DataFrame, track: WindowSpec) -> DataFrame:
@@ -88,8 +91,8 @@ def _with_steps(rows: DataFrame, track: WindowSpec) -> DataFrame:
     )
 
 
-def _with_odometer(rows: DataFrame, track: WindowSpec) -> DataFrame:
-    """Add the reported speeds up to an ``odometer`` that holds within each unbroken ``leg``.
+def _with_calibration(rows: DataFrame, track: WindowSpec) -> DataFrame:
+    """Mark the ``good`` positions, and compare the speedometer with the positions around them.
 
     ``scale`` is the distance covered per foot on the odometer, as measured around the report.
     ``course`` is the sign of its latest movement, so a vehicle going the wrong way is followed too.
@@ -100,41 +103,73 @@ def _with_odometer(rows: DataFrame, track: WindowSpec) -> DataFrame:
         for name in ("feet", "metered_feet")
     )
     moved = F.when(F.col("plausible") & (F.abs("feet") > STEP_TOLERANCE_FEET), F.signum("feet"))
-    so_far = track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     borne_out = F.col("plausible") | F.lead("plausible", 1, False).over(track)
     return rows.withColumns(
         {
             "scale": F.when(metered >= MIN_CALIBRATION_FEET, covered / metered),
             "course": F.coalesce(moved, F.lead(moved).over(track), heading()),
-            "odometer": F.coalesce(F.sum("metered_feet").over(so_far), F.lit(0)),
-            "leg": F.count_if(F.isnull("metered_feet")).over(so_far),
-            "no": F.count("*").over(so_far),
             "good": borne_out & ~F.col("frozen") & ~F.col("shared"),
         }
     )
 
 
-def _with_anchors(rows: DataFrame, track: WindowSpec, reach: int) -> DataFrame:
-    """Reckon the position from the nearest good one on either side, ``earlier`` and ``later``."""
-    anchor = F.when(F.col("good"), F.struct("leg", "no", "pos", "odometer", "scale", "course"))
-    nearest = {
-        "earlier": F.expr("lag(anchor) IGNORE NULLS").over(track),
-        "later": F.expr("lead(anchor) IGNORE NULLS").over(track),
+def _with_anchors(rows: DataFrame, track: WindowSpec) -> DataFrame:
+    """Add the nearest good reports of the slice, ``earlier`` and ``later``, and the ``_READINGS``.
+
+    The reported speeds add up to an ``odometer``, which holds within each unbroken ``leg``.
+    """
+    so_far = track.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    readings = {
+        "no": F.count("*").over(so_far),
+        "leg": F.count_if(F.isnull("metered_feet")).over(so_far),
+        "odometer": F.coalesce(F.sum("metered_feet").over(so_far), F.lit(0)),
     }
+    return (
+        rows.withColumns(readings)
+        .withColumn("anchor", F.when(F.col("good"), F.struct(*_READINGS, "pos", "scale", "course")))
+        .withColumn("earlier", F.expr("lag(anchor) IGNORE NULLS").over(track))
+        .withColumn("later", F.expr("lead(anchor) IGNORE NULLS").over(track))
+    )
 
-    def reckoned_from(good: Column) -> Column:
-        steps = F.abs(good.no - F.col("no"))
-        driven = (F.col("odometer") - good.odometer) * F.coalesce(good.scale, F.lit(1))
-        pos = good.pos + driven * good.course
-        usable = (good.leg == F.col("leg")) & (steps <= reach) & ~F.col("shared")
-        reckoning = F.struct(pos.alias("pos"), steps.alias("steps"), good.scale.alias("scale"))
-        return F.when(usable, reckoning)
 
-    return (
-        rows.withColumn("anchor", anchor)
-        .withColumns(nearest)
-        .withColumns({side: reckoned_from(F.col(side)) for side in nearest})
+def _with_anchors_of_other_slices(rows: DataFrame, is_hot: Column) -> DataFrame:
+    """Fill in the anchors that lie beyond a slice, from one summary row per slice."""
+    along = Window.partitionBy(*TRACK).orderBy(SLICE)
+    before = along.rowsBetween(Window.unboundedPreceding, -1)
+    after = along.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+
+    def shifted(anchor: Column, sign: int) -> Column:
+        """Convert between readings that start with the slice and those that start with the track."""
+        moved = ((anchor[name] + sign * F.col(name)).alias(name) for name in _READINGS)
+        others = (anchor[name].alias(name) for name in ("pos", "scale", "course"))
+        return F.when(anchor.isNotNull(), F.struct(*moved, *others))
+
+    part = F.col(SLICE).alias("part")
+    totals = (F.max_by(name, "no").alias(name) for name in _READINGS)
+    beyond = (
+        rows.where(is_hot)
+        .groupBy(*TRACK, SLICE)
+        .agg(F.min("anchor").alias("first"), F.max("anchor").alias("last"), *totals)
+        .withColumns({name: F.coalesce(F.sum(name).over(before), F.lit(0)) for name in _READINGS})
+        .withColumn("last", F.max(shifted(F.col("last"), 1)).over(before))
+        .withColumn("first", F.min(shifted(F.col("first"), 1)).over(after))
+        .select(*TRACK, part, *(shifted(F.col(end), -1).alias(end) for end in ("last", "first")))
+    )
+    joined = lookup_join(rows.select("*", part), materialize(beyond), [*TRACK, "part"], "left")
+    return joined.withColumns(
+        {"earlier": F.coalesce("earlier", "last"), "later": F.coalesce("later", "first")}
+    )
+
+
+def _reckoned_from(good: Column) -> Column:
+    """The position to which the calibrated odometer leads from a good report of the same leg."""
+    driven = (F.col("odometer") - good.odometer) * F.coalesce(good.scale, F.lit(1))
+    reckoning = F.struct(
+        (good.pos + driven * good.course).alias("pos"),
+        F.abs(good.no - F.col("no")).alias("steps"),
+        good.scale.alias("scale"),
     )
+    return F.when((good.leg == F.col("leg")) & ~F.col("shared"), reckoning)
 
 
 def _estimates() -> list[Column]:

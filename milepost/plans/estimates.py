@@ -1,4 +1,4 @@
-"""Estimates from sketches of fixed size, for questions whose exact answer needs a large shuffle."""
+"""Figures for the whole network in bounded memory, mostly from sketches of fixed size."""
 
 from collections.abc import Sequence
 
@@ -10,14 +10,9 @@ from milepost.functions.road import is_speeding
 from milepost.plans.zones import passes
 from milepost.rules import CONTROL_ZONE, Zone
 from milepost.schema import ROAD
-from milepost.sources.scratch import materialize
 
 # 2^14 registers: at most 16 KB per sketch and a standard error of 0.8%.
 HLL_PRECISION = 14
-# A frequent-items sketch that tracks this many ids is off by less than 1/70,000 of the total.
-TRACKED_VEHICLES = 150_000
-# Tasks that merge the frequent-items sketches of the scan before one task merges theirs.
-SKETCH_MERGERS = 256
 
 
 def vehicle_sketches(reports: DataFrame) -> DataFrame:
@@ -61,37 +56,19 @@ def zone_travel_times(
     )
 
 
-def frequent_speeders(
-    reports: DataFrame, places: int = 100, tracked: int = TRACKED_VEHICLES
-) -> DataFrame:
-    """The most-fined vehicles of the network, from a sketch that tracks only so many ids.
+def frequent_speeders(reports: DataFrame, places: int = 100) -> DataFrame:
+    """The most-fined vehicles of the network.
 
-    The sketch names only vehicles whose fines stand out from its error. If too few do, all others
-    are equal as far as it can tell, and the lowest fined ids fill the list with the one fine that
-    each is sure to have.
+    A frequent-items sketch cannot tell them apart once its error outgrows their fines, so they are
+    counted exactly. Memory stays bounded: counts spill, and each task passes on only its leaders.
     """
-    fined = reports.where(is_speeding()).select("vid")
-    sketch = F.call_function("approx_top_k_accumulate", F.col("vid"), F.lit(tracked))
-    merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked))
-    summary = materialize(
-        fined.withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
-        .groupBy("merger")
-        .agg(sketch.alias("sketch"), F.count("*").alias("n"))
-        .groupBy(F.lit(True).alias("whole"))
-        .agg(
-            F.call_function("approx_top_k_estimate", merged, F.lit(places)).alias("top"),
-            F.sum("n").alias("total_fines"),
-        )
-    )
-    n_named, total_fines = summary.select(F.size("top"), "total_fines").first() or (0, 0)
-    listed = summary.select(F.inline("top")).toDF("vid", "est_fines")
-    if n_named < places:
-        others = fined.join(listed, "vid", "anti").distinct().orderBy("vid")
-        listed = listed.union(others.limit(places - n_named).withColumn("est_fines", F.lit(1)))
+    counts = reports.where(is_speeding()).groupBy("vid").agg(F.count("*").alias("est_fines"))
+    most_first = [F.desc("est_fines"), "vid"]
+    leaders = counts.orderBy(*most_first).limit(places)
     # The list has no more than ``places`` rows, so one task may number it.
-    return listed.select(
-        F.row_number().over(Window.orderBy(F.desc("est_fines"), "vid")).alias("place"),
+    return leaders.select(
+        F.row_number().over(Window.orderBy(*most_first)).alias("place"),
         "vid",
         "est_fines",
-        F.lit(total_fines).cast("long").alias("total_fines"),
+        counts.agg(F.sum("est_fines")).scalar().alias("total_fines"),
     )

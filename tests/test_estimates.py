@@ -7,7 +7,7 @@ from milepost.plans.radar import audit_sample
 from milepost.queries import enforcement, traffic_flow
 from milepost.queries.catalog import sql_definitions
 from milepost.sources.tables import load_reports
-from tests.support import Report, database, reports_of, rows
+from tests.support import database, rows
 
 SQL = sql_definitions()
 
@@ -51,7 +51,7 @@ def test_travel_time_percentiles_are_within_one_percent_in_rank(spark, data_dir)
             assert sum(d <= estimate for d in durations) >= (q - 0.01) * n
 
 
-def test_frequent_speeders_are_exact_while_the_sketch_has_room(spark, data_dir):
+def test_frequent_speeders_are_exact(spark, data_dir):
     fines = dict(exact(data_dir, f"SELECT vid, count(*) FROM ({SQL['speed_fines']}) GROUP BY vid"))
     found = rows(enforcement.approx_frequent_speeders(spark, data_dir))
     assert [n for _, _, n, _ in found] == sorted(fines.values(), reverse=True)[:100]
@@ -59,13 +59,11 @@ def test_frequent_speeders_are_exact_while_the_sketch_has_room(spark, data_dir):
     assert found == sorted(found, key=lambda row: (-row[2], row[1]))
 
 
-def test_overflowing_sketch_keeps_the_heavy_speeders_and_fills_the_list(spark):
-    fines = {5000: 900, 5001: 400, **dict.fromkeys(range(3000), 1)}
-    reports = reports_of(spark, [Report(0, vid, 95) for vid, n in fines.items() for _ in range(n)])
-    found = rows(frequent_speeders(reports, places=40, tracked=40))
-    assert [vid for _, vid, _, _ in found[:2]] == [5000, 5001]
-    assert len({vid for _, vid, _, _ in found}) == 40
-    assert all(abs(n - fines[vid]) <= total / 16 for _, vid, n, total in found)
+def test_the_leaders_are_found_among_very_many_fined_vehicles(spark):
+    n_fines = "if(id % 6000 = 5999, 2 + id div 6000, 1)"
+    reports = spark.range(600_000).selectExpr("id vid", "95 spd", f"explode(sequence(1, {n_fines}))")
+    expected = [(100 - n, 6000 * n + 5999, 2 + n, 605_050) for n in reversed(range(100))]
+    assert rows(frequent_speeders(reports)) == expected
 
 
 def test_audit_sample_is_fair_and_repeatable(spark, data_dir):

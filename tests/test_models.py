@@ -87,6 +87,12 @@ class TestForecast:
         assert error < 0.9 * rmse(found.last_spd, found.actual_spd)
         assert error < 0.95 * found.actual_spd.std()
 
+    @pytest.mark.parametrize("n_cells", [1, 10])
+    def test_a_few_cells_are_enough_for_a_model(self, spark, n_cells):
+        reports = [Report(300 * w, spd=(80, 40)[w % 2]) for w in range(n_cells + 2)]
+        (found,) = forecast.forecast_speeds(reports_of(spark, reports), 1).collect()
+        assert found.predicted_spd == pytest.approx(40, abs=5)
+
     def test_forecasts_the_last_windows_from_earlier_reports_only(self, spark):
         rng = random.Random(0)
         speeds = {(w, seg): rng.randrange(30, 90) for w in range(40) for seg in range(-1, 9)}
@@ -196,6 +202,15 @@ class TestSmoothing:
         good = found[found.quality == "good"]
         assert rmse(good.est_pos, good.true_pos) < rmse(good.pos, good.true_pos)
 
+    @pytest.mark.parametrize("sliced", [False, True])
+    def test_a_long_freeze_is_repaired_throughout(self, spark, request, sliced):
+        if sliced:
+            request.getfixturevalue("as_if_large")
+        shown = [9 if 10 <= step < 70 else step for step in range(80)]
+        reports = [Report(30 * step, spd=60, pos=2640 * at) for step, at in enumerate(shown)]
+        found = self.smooth(spark, reports)
+        assert list(found.est_pos) == pytest.approx([2640 * step for step in range(80)])
+
     def test_real_stops_shared_ids_and_lone_reports_are_left_alone(self, spark):
         stop = [Report(time, 1, spd=0) for time in range(0, 300, 30)]
         shared = [Report(time, 2, pos=time * 7919 % 99_999) for time in range(0, 300, 10)]
