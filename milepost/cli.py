@@ -8,12 +8,14 @@ from pyspark.sql import SparkSession
 
 from milepost.jobs.loading import load_new_files
 from milepost.jobs.reports import write_reports
+from milepost.jobs.retention import purge
 from milepost.queries.catalog import all_queries
 from milepost.session import build_session
 from milepost.sources.sinks import write_table
-from milepost.streaming.catalog import LIVE_JOBS, REPORT_JOBS
+from milepost.streaming.catalog import LIVE_JOBS, report_jobs
 from milepost.streaming.feed import TableFeed, TextFeed
-from milepost.streaming.job import DEFAULT_WAIT_SECONDS, catch_up, finish
+from milepost.streaming.job import catch_up, finish, keep_running
+from milepost.streaming.monitoring import LateReports
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -34,21 +36,21 @@ def _parser() -> argparse.ArgumentParser:
     paths = argparse.ArgumentParser(add_help=False)
     paths.add_argument("input", help="raw feed files")
     paths.add_argument("output", help="folder for the results")
-    lenient = argparse.ArgumentParser(add_help=False)
-    lenient.add_argument("--skip-malformed", action="store_true", help="instead of failing")
-
-    reports = commands.add_parser("reports", parents=[paths, lenient], help=_reports.__doc__)
-    reports.add_argument("--parts", action="store_true", help="write folders, not single files")
-    reports.add_argument(
+    reading = argparse.ArgumentParser(add_help=False)
+    reading.add_argument("--skip-malformed", action="store_true", help="instead of failing")
+    reading.add_argument(
         "--line-order", action="store_true", help="take reports as they come, not in event time"
     )
+
+    reports = commands.add_parser("reports", parents=[paths, reading], help=_reports.__doc__)
+    reports.add_argument("--parts", action="store_true", help="write folders, not single files")
     reports.set_defaults(run=_reports)
 
-    watch = commands.add_parser("watch", parents=[paths, lenient], help=_watch.__doc__)
-    watch.add_argument("--jobs", nargs="+", choices=LIVE_JOBS, default=list(REPORT_JOBS))
+    watch = commands.add_parser("watch", parents=[paths, reading], help=_watch.__doc__)
+    watch.add_argument("--jobs", nargs="+", choices=LIVE_JOBS, help="instead of the three reports")
     watch.add_argument("--parquet", action="store_true", help="the files hold numbered reports")
     watch.add_argument(
-        "--wait", type=int, default=DEFAULT_WAIT_SECONDS, help="seconds to wait for late reports"
+        "--wait", type=int, help="seconds after which to stop waiting and set late reports aside"
     )
     watch.add_argument("--max-files", type=int, help="files per micro-batch")
     pace = watch.add_mutually_exclusive_group()
@@ -59,6 +61,11 @@ def _parser() -> argparse.ArgumentParser:
 
     commands.add_parser("load", parents=[paths], help=_load.__doc__).set_defaults(run=_load)
 
+    retention = commands.add_parser("purge", help=_purge.__doc__)
+    retention.add_argument("table", help="a report table partitioned by hour")
+    retention.add_argument("cutoff", type=int, help="the first second whose reports all stay")
+    retention.set_defaults(run=_purge)
+
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data", help="folder of input tables")
@@ -80,15 +87,20 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.parquet:
         feed = TableFeed(spark, args.input, args.max_files)
     else:
-        feed = TextFeed(spark, args.input, args.max_files, args.skip_malformed)
-    jobs = [LIVE_JOBS[name](feed, args.output, args.wait) for name in args.jobs]
+        feed = TextFeed(spark, args.input, args.output, args.max_files, args.skip_malformed)
+    if args.jobs:
+        jobs = [LIVE_JOBS[name](feed, args.output, args.wait) for name in args.jobs]
+    else:
+        jobs = report_jobs(feed, args.output, args.wait, args.line_order)
+    if args.wait is not None:
+        jobs.append(LateReports(feed, args.output, args.wait))
+
     if args.final:
         finish(*jobs)
     elif args.once:
         catch_up(*jobs)
     else:
-        for job in jobs:
-            job.start(args.every)
+        keep_running(*jobs, every=args.every)
         spark.streams.awaitAnyTermination()
 
 
@@ -97,6 +109,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     load_new_files(spark, args.input, args.output)
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Delete a stored table's old reports, except those that a fine or an alert rests on."""
+    purge(spark, args.table, args.cutoff)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one query on a folder of input tables."""
     query = all_queries()[args.name]

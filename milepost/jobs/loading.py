@@ -7,8 +7,8 @@ from milepost.functions.numbers import hour_no, wide
 from milepost.operators.joins import lookup_join
 from milepost.schema import REPORT_FIELDS
 from milepost.sources.files import FileSystem, child
-from milepost.sources.scratch import materialize
-from milepost.sources.sinks import write_table
+from milepost.sources.scratch import materialize, short_lived_scratch
+from milepost.sources.sinks import replace_partitions, write_table
 from milepost.sources.text import check_lines, malformed, parse_lines, scan_lines, well_formed
 
 REPORTS, QUARANTINE = "reports", "quarantine"
@@ -70,8 +70,12 @@ def load_new_files(spark: SparkSession, inbox: str, output_dir: str) -> None:
 
     def load(lines: DataFrame, load_no: int) -> None:
         checked = check_lines(lines).withColumn("load_no", F.lit(load_no))
-        _replace_partitions(well_formed(checked).select("*", hour_no()), table, "hour_no")
-        _replace_partitions(malformed(checked), quarantine)
+        if_malformed = F.when(F.isnull("time"), F.col("line"))
+        with short_lived_scratch(spark, output_dir):
+            checked = materialize(checked.withColumn("line", if_malformed))
+            reports = well_formed(checked).select("*", hour_no())
+            replace_partitions(reports, table, "hour_no", "load_no")
+            replace_partitions(malformed(checked), quarantine, "load_no")
 
     FileSystem(spark, table).make_folder(table)
     (
@@ -97,8 +101,3 @@ def hourly_summary(table: DataFrame) -> DataFrame:
         F.max("time").alias("last_time"),
         F.sum("spd").alias("spd_sum"),
     )
-
-
-def _replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*partition_by, "load_no").parquet(path)

@@ -6,6 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.slicing import draw_sample
 from milepost.plans.arrival import avg_speed_fines_by_arrival
 from milepost.plans.offences import ALERT, AVG_SPEED, SPEED
 from milepost.plans.radar import speed_fines
@@ -14,13 +15,6 @@ from milepost.plans.zones import avg_speed_fines
 from milepost.sources.sinks import write_csv, write_csv_file
 from milepost.sources.text import read_numbered_reports
 
-IN_EVENT_TIME = {SPEED: speed_fines, AVG_SPEED: avg_speed_fines, ALERT: accidents}
-IN_LINE_ORDER = {
-    SPEED: speed_fines,
-    AVG_SPEED: avg_speed_fines_by_arrival,
-    ALERT: accidents_by_arrival,
-}
-
 
 def write_reports(
     spark: SparkSession,
@@ -39,9 +33,14 @@ def write_reports(
     system that reads the files by name and waits for no stragglers.
     """
     reports = read_numbered_reports(spark, input_path, skip_malformed, in_order=line_order)
-    rules = IN_LINE_ORDER if line_order else IN_EVENT_TIME
+    if line_order:
+        fines, alerts = avg_speed_fines_by_arrival(reports), accidents_by_arrival(reports)
+    else:
+        sample = draw_sample(reports)
+        fines, alerts = avg_speed_fines(reports, sample=sample), accidents(reports, sample=sample)
+    results = {SPEED: speed_fines(reports), AVG_SPEED: fines, ALERT: alerts}
     write = write_csv_file if single_files else write_csv
-    return {name: write(rule(reports), output_dir, f"{name}.csv") for name, rule in rules.items()}
+    return {name: write(rows, output_dir, f"{name}.csv") for name, rows in results.items()}
 
 
 def in_one_table(reports: Mapping[str, DataFrame]) -> DataFrame:

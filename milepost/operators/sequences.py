@@ -48,10 +48,14 @@ def following(column: str, places: int = 1) -> Neighbour:
 
 
 def with_neighbours(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], **neighbours: Neighbour
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    sample: DataFrame | None = None,
+    **neighbours: Neighbour,
 ) -> DataFrame:
     """Add values from neighbouring rows of the same key, null beyond either end of the group."""
-    sliced = _slice_with_neighbours(rows, key, order, neighbours, reach=0)
+    sliced = _slice_with_neighbours(rows, key, order, neighbours, reach=0, sample=sample)
     return sliced.rows.where(sliced.is_own).select(*rows.columns, *neighbours)
 
 
@@ -144,10 +148,11 @@ def _slice_with_neighbours(
     order: Sequence[str],
     neighbours: Mapping[str, Neighbour],
     reach: int,
+    sample: DataFrame | None = None,
 ) -> Sliced:
     """Slice with margins for the neighbours, or ``reach`` rows if that is more, and add them."""
     offsets = [-reach, reach, *(neighbour.offset for neighbour in neighbours.values())]
-    sliced = slice_groups(rows, key, order, before=-min(offsets), after=max(offsets))
+    sliced = slice_groups(rows, key, order, before=-min(offsets), after=max(offsets), sample=sample)
     columns = [
         F.lead(column, offset).over(sliced.window).alias(name)
         for name, (column, offset) in neighbours.items()

@@ -67,8 +67,18 @@ class Sliced(NamedTuple):
         return self.rows.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
 
 
+def draw_sample(rows: DataFrame) -> DataFrame:
+    """A bounded sample held by the session, for several operators that slice the same rows."""
+    return rows.sparkSession.createDataFrame(_drawn(rows).toArrow(), rows.schema)
+
+
 def slice_groups(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], before: int = 0, after: int = 0
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    before: int = 0,
+    after: int = 0,
+    sample: DataFrame | None = None,
 ) -> Sliced:
     """Divide every hot key into slices of rows that are consecutive in ``order``.
 
@@ -79,11 +89,13 @@ def slice_groups(
 
     Rows that tie in ``order`` are told apart by a hash of all their columns, so even a flood of
     copies of one report, which differ only in their arrival numbers, is divided.
+
+    A ``sample`` of these very rows, from ``draw_sample``, saves the pass that draws one.
     """
     if others := {*key, *order} - _integer_columns(rows):
         raise TypeError(f"key and order must be integer columns, unlike {sorted(others)}")
     point = F.array(*key, *order, F.xxhash64(*rows.columns))
-    bounds = _slice_bounds(_sample(rows, point), len(key), before, after)
+    bounds = _slice_bounds(_sample(rows, point, sample), len(key), before, after)
     cuts = bounds[1::3]
     window = Window.partitionBy(*key, SLICE).orderBy(*order)
     if not cuts:
@@ -131,18 +143,22 @@ def _integer_columns(rows: DataFrame) -> set[str]:
     return {field.name for field in rows.schema if isinstance(field.dataType, IntegralType)}
 
 
-def _sample(rows: DataFrame, point: Column) -> list[Point]:
-    """A sorted, uniform sample of the rows' points, drawn in one pass without knowing their number.
+def _sample(rows: DataFrame, point: Column, sample: DataFrame | None = None) -> list[Point]:
+    """The sorted points of the sample, which is drawn now unless it is given."""
+    drawn = _drawn(rows, point) if sample is None else sample.select(point)
+    return sorted(tuple(values) for (values,) in drawn.collect() if None not in values)
+
+
+def _drawn(rows: DataFrame, columns: Column | str = "*") -> DataFrame:
+    """A uniform sample of the rows, drawn in one pass without knowing their number.
 
     Rows are dealt at random into urns, and a fixed number is drawn from each.
     """
     n_urns = min(shuffle_partitions(rows.sparkSession), MAX_URNS)
-    dealt = rows.sample(MAX_SAMPLED_SHARE, seed=1).select(
-        point.alias(_POINT), F.floor(F.rand(2) * n_urns).alias("urn"), F.rand(3).alias("ticket")
-    )
+    lots = {"_urn": F.floor(F.rand(2) * n_urns), "_ticket": F.rand(3)}
+    dealt = rows.sample(MAX_SAMPLED_SHARE, seed=1).select(columns).withColumns(lots)
     per_urn = SLICES_PER_PARTITION * POINTS_PER_SLICE
-    drawn = first_per_group(dealt, ["urn"], ["ticket"], per_urn, "draw").select(_POINT).collect()
-    return sorted(tuple(row[_POINT]) for row in drawn if None not in row[_POINT])
+    return first_per_group(dealt, ["_urn"], ["_ticket"], per_urn, "_draw").drop(*lots, "_draw")
 
 
 def _slice_bounds(sample: list[Point], key_size: int, before: int, after: int) -> list[Point]:

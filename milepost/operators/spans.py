@@ -10,13 +10,19 @@ from milepost.operators.measures import Measures, aggregated, combined
 from milepost.operators.slicing import SLICE, Sliced, slice_groups
 
 
-def sessions(rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measures) -> DataFrame:
+def sessions(
+    rows: DataFrame,
+    key: Sequence[str],
+    max_gap: int,
+    measures: Measures,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """One row per maximal run of a key's rows whose ``time`` is at most ``max_gap`` apart.
 
     Gives the key, ``start_time``, ``end_time`` and the measures. Unlike ``session_window``, this
     sessionizes the slices of a hot key in parallel and brings only their sessions together.
     """
-    sliced = slice_groups(rows, key, ["time"])
+    sliced = slice_groups(rows, key, ["time"], sample=sample)
     pieces = _pieces(sliced, max_gap, measures)
     return merge_spans(pieces, key, max_gap, measures) if sliced.cuts else pieces
 

@@ -1,23 +1,40 @@
 """The feed in order of arrival, where the newest time seen so far serves as the clock.
 
 An average-speed control that waits for no stragglers closes a pass as soon as the clock is more
-than one gap past its last report. A report that is a gap or more behind the clock is *expired*. It
-cannot start a pass, but still counts for its track's open pass unless it is more than a gap older
-than the report that opened it. All other expired reports are dropped.
+than one gap past its last report. A report joins its track's open pass if it lies within a gap of
+any report that is in the pass by then. Otherwise it starts a pass, unless it is *expired*, a gap or
+more behind the clock, in which case it is dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import difference
-from milepost.functions.road import in_zone
-from milepost.operators.measures import aggregated, combined, greatest, least
+from milepost.functions.road import has_heading, in_zone
+from milepost.operators.joins import lookup_join
+from milepost.operators.measures import (
+    Measures,
+    aggregated,
+    combined,
+    contributions,
+    greatest,
+    least,
+)
+from milepost.operators.ranking import first_per_group
 from milepost.operators.sequences import with_running
+from milepost.operators.spans import merge_spans
 from milepost.plans.zones import assess_passes, fines_for, pass_measures
 from milepost.rules import CONTROL_ZONE, Zone
 from milepost.schema import TRACK
+from milepost.sources.scratch import materialize
+
+# One task goes through this many of the reports that are older than their pass at a time.
+STRAGGLERS_PER_TURN = 1000
+
+_PASS = (*TRACK, "opened_by")
 
 
 def with_newest_time(reports: DataFrame, at_least: int | None = None) -> DataFrame:
@@ -53,40 +70,113 @@ def lateness_profile(
     )
 
 
-def passes_by_arrival(
-    clocked: DataFrame, zone: Zone = CONTROL_ZONE, open_passes: DataFrame | None = None
-) -> DataFrame:
-    """The passes that form from zone reports with their ``newest_time``, not yet assessed.
+def pass_pieces(clocked: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+    """Zone reports with their ``newest_time``, each in the form of a pass of its own."""
+    return clocked.select(*TRACK, *contributions(_measures(zone)))
 
-    A pass has the ``time``, ``newest_time`` and ``arrival_no`` of the report that opened it, so an
-    earlier result can be continued by handing it in as ``open_passes``. Reports are first combined
-    by time and clock, which bounds a hot track's rows by seconds rather than by reports.
+
+def passes_by_arrival(pieces: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+    """Join pieces into passes, which are continued if they are handed in again with later pieces.
+
+    Only reports that are not expired can open a pass or keep it open, so they alone fix the periods
+    of the passes. Every report then finds the pass that was open when it arrived.
     """
-    measures = {
+    pieces, gap = materialize(pieces), zone.max_gap_seconds
+    timeline = pieces.withColumn("is_piece", F.lit(1)).unionByName(
+        materialize(_openings(pieces, gap)), allowMissingColumns=True
+    )
+    placed = materialize(
+        with_running(timeline, TRACK, ("arrival_no", "is_piece"), {"last": greatest("opening")})
+        .where((F.col("is_piece") == 1) & (difference("newest_time", "last.end_time") <= gap))
+        .select(*pieces.columns, "last.opened_by", "last.earliest")
+    )
+    members = reduce(DataFrame.unionByName, _members(placed, gap))
+    return members.groupBy(*_PASS).agg(*combined(_measures(zone))).drop("opened_by")
+
+
+def fines_by_arrival(passes: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+    """The fines for such passes. One without a heading is timed by its first arrivals."""
+    timed = {
+        f"{end}_first": F.when(has_heading(), F.col(f"{end}_first")).otherwise(F.col(f"{end}.time"))
+        for end in ("west", "east")
+    }
+    return fines_for(assess_passes(passes.withColumns(timed), zone))
+
+
+def avg_speed_fines_by_arrival(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+    """The fines of a control that waits for no stragglers. Only zone reports move its clock."""
+    pieces = pass_pieces(with_newest_time(reports.where(in_zone(zone))), zone)
+    return fines_by_arrival(passes_by_arrival(pieces, zone), zone)
+
+
+def _measures(zone: Zone) -> Measures:
+    arrival = F.struct("arrival_no", "time")
+    return {
         "arrival_no": least("arrival_no"),
+        "newest_time": least("newest_time"),
+        "time": least("time"),
         "end_time": greatest("time"),
+        "west": least(F.when(F.col("seg") == zone.first_seg, arrival)),
+        "east": least(F.when(F.col("seg") == zone.last_seg, arrival)),
         **pass_measures(zone),
     }
-    pieces = clocked.groupBy(*TRACK, "time", "newest_time").agg(*aggregated(measures))
-    if open_passes is not None:
-        pieces = pieces.unionByName(open_passes)
-
-    arrived = Window.partitionBy(*TRACK).orderBy("arrival_no")
-    last_seen = F.max("end_time").over(arrived.rowsBetween(Window.unboundedPreceding, -1))
-    finds_pass = (difference("newest_time", last_seen) <= zone.max_gap_seconds).eqNullSafe(True)
-    opens = ~F.col("finds_pass") & ~is_expired(zone)
-    opener = F.last(F.when(opens, F.struct("time", "newest_time")), ignorenulls=True).over(arrived)
-    joins_late = F.col("finds_pass") & (difference("opener.time", "time") <= zone.max_gap_seconds)
-    return (
-        pieces.withColumn("finds_pass", finds_pass)
-        .withColumn("opener", opener)
-        .where(~is_expired(zone) | joins_late)
-        .groupBy(*TRACK, "opener.time", "opener.newest_time")
-        .agg(*combined(measures))
+
+
+def _openings(pieces: DataFrame, gap: int) -> DataFrame:
+    """The arrival that opens each pass. A track is first reduced to one row per clock second."""
+    opener = {"opener": least(F.struct("arrival_no", "time"))}
+    ticks = (
+        pieces.where(difference("newest_time", "end_time") < gap)
+        .groupBy(*TRACK, F.col("newest_time").alias("start_time"))
+        .agg(F.max("end_time").alias("end_time"), *aggregated(opener))
+    )
+    opening = F.expr("struct(opener.arrival_no AS opened_by, opener.time AS earliest, end_time)")
+    return merge_spans(ticks, TRACK, gap, opener).select(
+        *TRACK, "opener.arrival_no", F.lit(0).alias("is_piece"), opening.alias("opening")
     )
 
 
-def avg_speed_fines_by_arrival(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
-    """The fines of a control that waits for no stragglers. Only zone reports move its clock."""
-    clocked = with_newest_time(reports.where(in_zone(zone)))
-    return fines_for(assess_passes(passes_by_arrival(clocked, zone), zone))
+def _members(placed: DataFrame, gap: int) -> Iterator[DataFrame]:
+    """The placed pieces that count, given the ``earliest`` time of each one's pass so far.
+
+    All from that time on count. An older one counts if it is within a gap of it, and then brings
+    still older ones within reach. So these are folded in order of arrival, in turns of bounded size.
+    """
+    columns = ["arrival_no", *placed.drop("arrival_no", "earliest").columns]
+    is_older = F.col("time") < F.col("earliest")
+    start = F.array(F.expr("struct(opened_by AS arrival_no, earliest AS time)"))
+
+    def reach_back(steps: Column, piece: Column) -> Column:
+        lead = difference(F.element_at(steps, -1).time, piece.time)
+        step = F.struct(piece.arrival_no.alias("arrival_no"), piece.time.alias("time"))
+        return F.when(lead.between(1, gap), F.array_append(steps, step)).otherwise(steps)
+
+    def counts(piece: Column) -> Column:
+        return F.exists(
+            "steps",
+            lambda s: (s.arrival_no <= piece.arrival_no) & (difference(s.time, piece.time) <= gap),
+        )
+
+    while True:
+        yield placed.where(~is_older).select(columns)
+        older = placed.where(is_older)
+        in_reach = older.where(difference("earliest", "time") <= gap)
+        firsts = in_reach.groupBy(*_PASS).agg(F.min("arrival_no").alias("first"))
+        queue = lookup_join(older, firsts, _PASS).where("arrival_no >= first")
+        turns = materialize(
+            first_per_group(queue, _PASS, ["arrival_no"], STRAGGLERS_PER_TURN, "place")
+            .groupBy(*_PASS, "earliest")
+            .agg(F.sort_array(F.collect_list(F.struct(*columns))).alias("pieces"))
+            .withColumn("steps", F.aggregate("pieces", start, reach_back))
+        )
+        yield turns.select(F.inline(F.filter("pieces", counts)))
+
+        unfinished = turns.where(F.size("pieces") == STRAGGLERS_PER_TURN).select(
+            *_PASS,
+            F.element_at("pieces", -1).arrival_no.alias("done"),
+            F.element_at("steps", -1).time.alias("earliest"),
+        )
+        if unfinished.isEmpty():
+            return
+        rest = lookup_join(older.drop("earliest"), unfinished, _PASS).where("arrival_no > done")
+        placed = materialize(rest.drop("done"))

@@ -7,6 +7,7 @@ from milepost.functions.numbers import hour_no
 from milepost.functions.road import in_zone, is_speeding
 from milepost.operators.measures import count, total
 from milepost.operators.sequences import fold_runs, previous
+from milepost.operators.slicing import draw_sample
 from milepost.plans.stops import EVENT_ORDER, accidents, same_position
 from milepost.plans.zones import passes
 from milepost.rules import ALERT_REPORTS, CONTROL_ZONE
@@ -19,11 +20,13 @@ COUNT_NAMES = {SPEED: "n_speed_fines", AVG_SPEED: "n_avg_speed_fines", ALERT: "n
 
 def offences(reports: DataFrame) -> DataFrame:
     """Every fine and alert: its ``report``, its track and the ``time`` of its latest report."""
+    sample = draw_sample(reports)
+    fined = passes(reports, sample=sample).where("fined")
     return (
         reports.where(is_speeding())
         .select(F.lit(SPEED).alias("report"), *TRACK, "time")
-        .union(passes(reports).where("fined").select(F.lit(AVG_SPEED), *TRACK, "end_time"))
-        .union(accidents(reports).select(F.lit(ALERT), *TRACK, "time2"))
+        .union(fined.select(F.lit(AVG_SPEED), *TRACK, "end_time"))
+        .union(accidents(reports, sample=sample).select(F.lit(ALERT), *TRACK, "time2"))
     )
 
 

@@ -8,7 +8,7 @@ a whole run of such reports; one of n reports raises n - 3 alerts.
 from collections.abc import Mapping
 from functools import reduce
 from itertools import pairwise
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +21,7 @@ from milepost.operators.sequences import (
     at_end,
     at_start,
     fold_runs,
+    following,
     previous,
     with_neighbours,
 )
@@ -35,6 +36,7 @@ def with_frames(
     reports: DataFrame,
     size: int = ALERT_REPORTS,
     max_gap_seconds: int | None = None,
+    sample: DataFrame | None = None,
     **neighbours: Neighbour,
 ) -> DataFrame:
     """Add ``stationary``, ``time1``, ``time2`` and ``first_seg`` of each frame in event time.
@@ -47,7 +49,7 @@ def with_frames(
     if max_gap_seconds is not None:
         for later, earlier in pairwise(times):
             stationary &= difference(later, earlier) <= max_gap_seconds
-    return with_neighbours(reports, TRACK, EVENT_ORDER, **history, **neighbours).select(
+    return with_neighbours(reports, TRACK, EVENT_ORDER, sample, **history, **neighbours).select(
         *reports.columns,
         *neighbours,
         stationary.alias("stationary"),
@@ -87,10 +89,13 @@ def alerts_for(frames: DataFrame) -> DataFrame:
 
 
 def accidents(
-    reports: DataFrame, min_reports: int = ALERT_REPORTS, max_gap_seconds: int | None = None
+    reports: DataFrame,
+    min_reports: int = ALERT_REPORTS,
+    max_gap_seconds: int | None = None,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """One alert for every ``min_reports`` consecutive reports from one position, in event time."""
-    return alerts_for(with_frames(reports, min_reports, max_gap_seconds))
+    return alerts_for(with_frames(reports, min_reports, max_gap_seconds, sample))
 
 
 def accidents_by_arrival(reports: DataFrame, min_reports: int = ALERT_REPORTS) -> DataFrame:
@@ -114,6 +119,16 @@ def report_frames(reports: DataFrame, size: int = ALERT_REPORTS) -> DataFrame:
     )
 
 
+def with_in_stop(reports: DataFrame, size: int = ALERT_REPORTS) -> DataFrame:
+    """Add ``in_stop``: whether any of the frames that hold the report is stationary."""
+    history = _history(size, "pos")
+    future = {f"later_pos_{ahead}": following("pos", ahead) for ahead in range(1, size)}
+    same = [F.col("pos").eqNullSafe(F.col(name)) for name in (*reversed(history), *future)]
+    in_stop = reduce(or_, (reduce(and_, same[first : first + size - 1]) for first in range(size)))
+    around = with_neighbours(reports, TRACK, EVENT_ORDER, **history, **future)
+    return around.select(*reports.columns, in_stop.alias("in_stop"))
+
+
 def same_position(report: RowView, next_report: RowView) -> Column:
     """What links two consecutive reports into one stop."""
     return report("pos") == next_report("pos")

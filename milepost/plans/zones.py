@@ -56,10 +56,13 @@ def assess_passes(measured: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
     )
 
 
-def passes(reports: DataFrame, zone: Zone = CONTROL_ZONE, **extra: Measure) -> DataFrame:
+def passes(
+    reports: DataFrame, zone: Zone = CONTROL_ZONE, sample: DataFrame | None = None, **extra: Measure
+) -> DataFrame:
     """Every pass, assessed, with its ``start_time``, ``end_time`` and any extra measures."""
     measures = {**pass_measures(zone), **extra}
-    measured = sessions(reports.where(in_zone(zone)), TRACK, zone.max_gap_seconds, measures)
+    sample = sample and sample.where(in_zone(zone))
+    measured = sessions(reports.where(in_zone(zone)), TRACK, zone.max_gap_seconds, measures, sample)
     return assess_passes(measured, zone)
 
 
@@ -68,9 +71,11 @@ def fines_for(assessed: DataFrame) -> DataFrame:
     return assessed.where("fined").select(*FINE_COLUMNS)
 
 
-def avg_speed_fines(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:
+def avg_speed_fines(
+    reports: DataFrame, zone: Zone = CONTROL_ZONE, sample: DataFrame | None = None
+) -> DataFrame:
     """One fine for every complete pass that was too fast on average."""
-    return fines_for(passes(reports, zone))
+    return fines_for(passes(reports, zone, sample))
 
 
 def zone_passes(reports: DataFrame, zone: Zone = CONTROL_ZONE) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from milepost.jobs import archive, late_uploads, loading
+from milepost.jobs import archive, late_uploads, loading, retention
 from milepost.jobs.late_uploads import STORED_ALERTS, STORED_FINES
+from milepost.sources.files import child
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import load_reports, load_table, load_uploads
 from milepost.streaming.replay import record_files
@@ -76,3 +77,14 @@ def restate_accidents(
     old = STORED_ALERTS.store(reports, output_dir)
     new = STORED_ALERTS.restate(reports, load_uploads(spark, data_dir), output_dir)
     return STORED_ALERTS.compare(spark, output_dir, "n_alerts", n_before=old, n_after=new).fillna(0)
+
+
+def purge_old_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: int = 2_151_000
+) -> DataFrame:
+    """The stored report table after old reports that no fine or alert rests on were deleted."""
+    reports = load_table(spark, data_dir, "position_reports")
+    output_dir, name = output_dir or scratch_folder(spark), "retained_reports"
+    layout = retention.store_by_hour(reports, output_dir, name).schema
+    retention.purge(spark, child(output_dir, name), cutoff)
+    return spark.read.schema(layout).parquet(child(output_dir, name)).select(reports.columns)

@@ -6,9 +6,9 @@ from milepost.jobs.reports import in_one_table
 from milepost.sources.scratch import scratch_folder
 from milepost.sources.tables import load_table
 from milepost.streaming import accidents, fines, monitoring
-from milepost.streaming.catalog import REPORT_JOBS
+from milepost.streaming.catalog import REPORT_JOBS, report_jobs
 from milepost.streaming.job import LiveJob
-from milepost.streaming.replay import record_files, record_reports, replay
+from milepost.streaming.replay import record_files, record_lines, record_reports, replay
 
 
 def stream_all_reports(
@@ -16,8 +16,17 @@ def stream_all_reports(
 ) -> DataFrame:
     """The whole job as a stream of raw files: the rows of its three CSV outputs."""
     recording = record_files(load_table(spark, data_dir, "report_lines"))
-    results = replay(recording, REPORT_JOBS.values(), output_dir or scratch_folder(spark))
-    return in_one_table(dict(zip(REPORT_JOBS, results, strict=True)))
+    jobs = report_jobs(recording.feed, output_dir or scratch_folder(spark))
+    return in_one_table(dict(zip(REPORT_JOBS, replay(recording, *jobs), strict=True)))
+
+
+def stream_feed_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The whole job live on raw text, in the order of the lines and waiting for no stragglers."""
+    recording = record_lines(load_table(spark, data_dir, "report_lines"))
+    jobs = report_jobs(recording.feed, output_dir or scratch_folder(spark), line_order=True)
+    return in_one_table(dict(zip(REPORT_JOBS, replay(recording, *jobs), strict=True)))
 
 
 def stream_speed_fines(
@@ -126,4 +135,8 @@ def _replayed(
     wait_seconds: int | None = None,
 ) -> DataFrame:
     recording = record_reports(load_table(spark, data_dir, "position_reports"))
-    return replay(recording, [kind], output_dir or scratch_folder(spark), wait_seconds)[0]
+    if wait_seconds is None and kind.in_event_time:
+        # The result is that of waiting for ever, but the job emits and forgets as it goes.
+        wait_seconds = recording.lossless_wait()
+    job = kind(recording.feed, output_dir or scratch_folder(spark), wait_seconds)
+    return replay(recording, job)[0]

@@ -39,15 +39,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 @contextmanager
 def stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give streams started in the block one partition per core, if local and left unconfigured.
-
-    A stream's state partitions are never merged, and Spark's default of 200 swamps one machine.
-    """
-    if not is_local(spark) or spark.conf.get(SHUFFLE_PARTITIONS, None):
-        yield
-        return
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    """Give streams started in the block the library's settings, where the user has chosen none."""
+    # Without this, every row of a hot key is shuffled to the one task that holds its session.
+    defaults = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    if is_local(spark):
+        # State partitions are never merged, and Spark's default of 200 swamps one machine.
+        defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        for name in unset:
+            spark.conf.unset(name)

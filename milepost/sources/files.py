@@ -60,6 +60,12 @@ class FileSystem:
         finally:
             stream.close()
 
+    def replace_text(self, path: str, text: str) -> None:
+        """Write a small text file such that readers see either the old text or all of the new."""
+        with self.staging_folder(path.rpartition("/")[0]) as staging:
+            self.write_text(child(staging, "text"), text)
+            self.publish(child(staging, "text"), path)
+
     def read_text(self, path: str) -> str:
         """Read a small text file."""
         stream = self._fs.open(self._path(path))

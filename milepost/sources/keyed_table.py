@@ -7,8 +7,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import lookup_join
 from milepost.operators.ranking import first_per_group
 from milepost.sources.files import FileSystem, child
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import no_rows
 
 _WHOLE, _CHANGES = "whole", "changes"
@@ -64,6 +66,23 @@ class KeyedTable:
             rows = self._apply(rows, newest)
         return rows.select(empty.columns)
 
+    def before(self, version: int) -> DataFrame:
+        """The rows that a merge under that version finds, whether or not it has been made."""
+        parts = self._parts(version - 1)
+        return self.read(parts[-1].version) if parts else no_rows(self._spark, self._schema)
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """Of the rows ``before`` a version, those that match a row of some of the key columns.
+
+        The table is filtered as it is scanned, so a few wanted keys shuffle only their own rows.
+        """
+        empty, parts = no_rows(self._spark, self._schema), self._parts(before - 1)
+        if not parts:
+            return empty
+        found = lookup_join(self._load(parts), wanted.distinct(), wanted.columns, "semi")
+        newest = first_per_group(found, self._key, [F.desc("_version")], 1, "_place")
+        return materialize(newest.where("_deleted IS NOT TRUE").select(empty.columns))
+
     def replace(self, rows: DataFrame) -> int:
         """Store the rows as the whole table and return the new version's number."""
         return self._commit(rows, self._next_version(), _WHOLE)

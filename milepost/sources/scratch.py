@@ -1,6 +1,10 @@
 """Working space on storage that all executors share and that outlives any one of them."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,8 @@ from milepost.sources.files import FileSystem, child
 # Small row groups let the next step spread over many tasks, however few of them wrote the table.
 SPLITTABLE = {"parquet.block.size": str(8 * 2**20)}
 
+_short_lived: ContextVar[str | None] = ContextVar("short_lived_scratch", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -29,12 +35,23 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark, parent).session_folder(parent, "milepost")
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Let ``materialize`` write to a new folder in ``parent`` that is removed after the block."""
+    with FileSystem(spark, parent).staging_folder(parent) as folder:
+        token = _short_lived.set(folder)
+        try:
+            yield folder
+        finally:
+            _short_lived.reset(token)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and read them back from a scratch table.
 
     This cuts the lineage in a way that survives lost executors, and lets Spark plan later joins
     from the table's real size.
     """
-    path = child(scratch_folder(rows.sparkSession), "rows")
+    path = child(_short_lived.get() or scratch_folder(rows.sparkSession), uuid.uuid4().hex)
     rows.write.options(**SPLITTABLE).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -41,6 +41,12 @@ def in_even_files(rows: DataFrame, *partition_by: str) -> DataFrame:
     return rows.hint("rebalance", *partition_by)
 
 
+def replace_partitions(rows: DataFrame, table: str, *partition_by: str) -> None:
+    """Overwrite the partitions of a Parquet table that the rows fall into, and no others."""
+    writer = in_even_files(rows, *partition_by).write.partitionBy(*partition_by)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(table)
+
+
 def _replace(rows: DataFrame, path: str, layout: str, partition_by: Sequence[str]) -> DataFrame:
     writer = rows.write.format(layout).mode("overwrite").partitionBy(*partition_by)
     writer.option("partitionOverwriteMode", "static").save(path)

@@ -15,11 +15,14 @@ from milepost.sources.scratch import materialize
 # Look into subfolders, and never pass over a file for being old, as streams do after a week.
 ALL_FILES = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
+_BLOCK = ("file_path", "file_block_start")
+
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Every ``line`` of the text files at or below the path, with its ``file_name``.
 
     A feed file may also come in parts, as a folder ``file_name=<name>``; see ``write_feed_files``.
+    A byte-order mark at the start of a file belongs to the file's encoding, not to its first line.
     """
     files = with_partition_value(reader.options(**ALL_FILES).text(str(path)), "file_name")
     name = F.coalesce("file_name", _unescape(F.col("_metadata.file_name")))
@@ -56,29 +59,39 @@ def parse_lines(lines: DataFrame, skip_malformed: bool = False) -> DataFrame:
     return _with_fields(lines, F.raise_error(message)).drop("line")
 
 
-def read_numbered_reports(
-    spark: SparkSession, path: str, skip_malformed: bool = False, in_order: bool = True
+def scan_reports(
+    reader: DataFrameReader | DataStreamReader, path: str, skip_malformed: bool = False
 ) -> DataFrame:
-    """Parse the files once, into a scratch table, and give each report a unique ``arrival_no``.
+    """The reports of the text files, each with the file block that ``in_line_order`` needs."""
+    lines = scan_lines(reader, path).select("line", *(f"_metadata.{name}" for name in _BLOCK))
+    return parse_lines(lines, skip_malformed)
+
+
+def in_line_order(scanned: DataFrame, first: int = 0) -> DataFrame:
+    """Number scanned reports from ``first`` on, through the files in the order of their paths.
 
-    With ``in_order`` the numbers follow the lines through the files in the order of their paths.
-    Each task numbers the blocks that it reads, and these are then put into sequence.
+    The text is parsed once, into a scratch table. Each task numbers the blocks that it reads, and
+    these are then put into sequence.
     """
-    block = ["file_path", "file_block_start"]
-    lines = scan_lines(spark.read, path).select("line", *(f"_metadata.{name}" for name in block))
-    reports = parse_lines(lines, skip_malformed)
-    reports = reports.withColumn("arrival_no", F.monotonically_increasing_id())
-    if not in_order:
-        return materialize(reports.drop(*block))
-
-    reports = materialize(reports)
-    n_before = F.sum(F.count("*")).over(Window.orderBy(*block)) - F.count("*")
-    shifts = reports.groupBy(*block).agg((n_before - F.min("arrival_no")).alias("shift"))
-    return lookup_join(reports, materialize(shifts), block).select(
+    reports = materialize(scanned.withColumn("arrival_no", F.monotonically_increasing_id()))
+    n_before = first + F.sum(F.count("*")).over(Window.orderBy(*_BLOCK)) - F.count("*")
+    shifts = reports.groupBy(*_BLOCK).agg((n_before - F.min("arrival_no")).alias("shift"))
+    return lookup_join(reports, materialize(shifts), _BLOCK).select(
         (F.col("arrival_no") + F.col("shift")).alias("arrival_no"), *REPORT_FIELDS
     )
 
 
+def read_numbered_reports(
+    spark: SparkSession, path: str, skip_malformed: bool = False, in_order: bool = True
+) -> DataFrame:
+    """Parse the files once and give each report a unique ``arrival_no``, ``in_order`` or not."""
+    scanned = scan_reports(spark.read, path, skip_malformed)
+    if in_order:
+        return in_line_order(scanned)
+    numbered = scanned.withColumn("arrival_no", F.monotonically_increasing_id())
+    return materialize(numbered.drop(*_BLOCK))
+
+
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``status`` and its eight fields, which are null unless that is ``ok``."""
     status = F.when(F.isnotnull("time"), OK).otherwise(line_fault(F.col("line")))

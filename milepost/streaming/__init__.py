@@ -1,6 +1,6 @@
 """Live jobs over a folder into which reports keep arriving.
 
-Rules that Spark's own stateful operators can aggregate before the shuffle use those and a
-watermark. Rules that need a track's reports in order run the batch operators on each micro-batch
-and carry the unfinished rows over, since per-key state would put a hot track into one task.
+Spark's watermark and state store do all the waiting. Rules that need a track's reports in order run
+the batch operators on each micro-batch, since per-key state would put a hot track into one task.
+They keep the last reports of each track in a keyed table and touch only the tracks of the batch.
 """

@@ -1,73 +1,114 @@
 """Live accident reporting: alerts, the incident board and warnings to approaching traffic."""
 
+from abc import abstractmethod
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.numbers import wide
 from milepost.operators.measures import greatest, least, total
 from milepost.operators.sequences import at_end, at_start, fold_runs, following
 from milepost.plans.stops import alerts_for, same_position, with_arrival_frames, with_frames
 from milepost.plans.upstream import WARNING_SECONDS, first_warnings
 from milepost.rules import ALERT_REPORTS
-from milepost.schema import ACCIDENTS, NUMBERED_REPORTS, STOP, TRACK
+from milepost.schema import ACCIDENTS, REPORT_FIELDS, ROAD, STOP, TRACK
 from milepost.sources.keyed_table import KeyedTable
-from milepost.streaming.carry_over import Batch, CarryOverJob
-from milepost.streaming.feed import TableFeed
+from milepost.sources.scratch import materialize
+from milepost.streaming.job import END_OF_TIME
+from milepost.streaming.stepwise import StepJob
 
 # The later reports of its track with which a report can share a frame.
 _LATER_POSITIONS = {f"later_pos_{n}": following("pos", n) for n in range(1, ALERT_REPORTS)}
-_LATER_TIMES = {f"later_time_{n}": following("time", n) for n in range(1, ALERT_REPORTS)}
-
-
-class _FrameJob(CarryOverJob):
-    """Remembers the frames that are stationary, to emit them, and the reports that are ``kept``."""
-
-    def _with_kept(self, batch: Batch) -> DataFrame:
-        """The batch's reports, which are ``new``, and those kept from earlier batches."""
-        reports = batch.reports.withColumn("new", F.lit(True))
-        if "arrival_no" not in reports.columns:
-            # Any number that tells identical lines apart lets them be shared out among tasks.
-            reports = reports.withColumn("arrival_no", F.monotonically_increasing_id())
-        kept = self._recall(batch, f"{NUMBERED_REPORTS}, kept BOOLEAN").where("kept")
-        return kept.withColumn("new", F.lit(False)).drop("kept").unionByName(reports)
-
-    def _keep(self, batch: Batch, frames: DataFrame, kept: Column) -> DataFrame:
-        useful = frames.withColumn("kept", kept).where(F.col("kept") | F.col("stationary"))
-        return self._remember(batch, useful.drop(*_LATER_POSITIONS, *_LATER_TIMES))
+# The copies of a report are spelled out this many at a time.
+_COPIES_PER_ARRAY = 2**16
+
+_TRACK = "vid BIGINT, xway INT, dir INT"
+_TAIL_REPORT = "arrival_no BIGINT, time INT, spd INT, lane INT, seg INT, pos INT"
+_TAILS = f"{_TRACK}, last_time INT, tail ARRAY<STRUCT<{_TAIL_REPORT}>>"
+_SIGHTING = (*TRACK, "time", "pos")
+_SIGHTINGS = f"{_TRACK}, time INT, pos INT, start_time INT, weight BIGINT"
+
+
+class _FrameJob(StepJob):
+    """Continues each track from its *tail*, the one to three last reports that may yet alert."""
+
+    def tails(self) -> KeyedTable:
+        """The tail and ``last_time`` of every track that the job remembers."""
+        return self._table("tails", _TAILS, TRACK)
+
+    @abstractmethod
+    def _frames(self, reports: DataFrame) -> DataFrame:
+        """The reports with their frames and ``_LATER_POSITIONS``."""
+
+    def _alerts(self, reports: DataFrame, number: int, idle: Column | None = None) -> DataFrame:
+        """The alerts that the batch's reports raise. Tails that are ``idle`` are forgotten."""
+        table = self.tails()
+        known = table.lookup(reports.select(*TRACK), before=number)
+        earlier = known.select(*TRACK, F.inline("tail"), F.lit(False).alias("new"))
+        frames = self._frames(reports.withColumn("new", F.lit(True)).unionByName(earlier))
+        frames = frames.withColumn("kept", _may_yet_alert()).drop(*_LATER_POSITIONS)
+        frames = materialize(frames.where("kept OR stationary"))
+
+        report = F.struct("arrival_no", "time", "spd", "lane", "seg", "pos")
+        tails = (
+            frames.where("kept")
+            .groupBy(*TRACK)
+            .agg(F.max("time").alias("last_time"), F.collect_list(report).alias("tail"))
+        )
+        if idle is None:
+            table.merge(tails, version=number)
+        else:
+            table.merge(tails.where(~idle), table.before(number).where(idle), number)
+        return alerts_for(frames.where("new"))
 
 
 class AccidentsOnArrival(_FrameJob):
     """Alerts as soon as a track's fourth report from one position arrives.
 
-    No report is too late and no track is forgotten; each costs one to three carried rows.
+    No report is too late and no track is forgotten.
     """
 
     name = "accidents_on_arrival.csv"
     schema = ACCIDENTS
     in_event_time = False
-    reads = TableFeed
 
-    def _step(self, batch: Batch) -> None:
-        frames = with_arrival_frames(self._with_kept(batch), **_LATER_POSITIONS)
-        self._emit(batch, alerts_for(self._keep(batch, frames, _may_yet_alert()).where("new")))
+    def _frames(self, reports: DataFrame) -> DataFrame:
+        return with_arrival_frames(reports, **_LATER_POSITIONS)
+
+    def _step(self, rows: DataFrame, number: int) -> None:
+        self._emit(self._alerts(rows, number), number)
 
 
 class Accidents(_FrameJob):
-    """Alerts in event time, once no earlier report is awaited. No track is forgotten."""
+    """Alerts in event time. No track is forgotten.
+
+    A report waits in Spark's state store until it has *settled*, which is when the watermark shows
+    that no earlier one is awaited. The state is keyed by the whole report, so it has no hot key.
+    """
 
     name = "accidents.csv"
     schema = ACCIDENTS
     idle_seconds: int | None = None
 
-    def _step(self, batch: Batch) -> None:
-        later = {**_LATER_POSITIONS, **_LATER_TIMES}
-        frames = with_frames(self._with_kept(batch), max_gap_seconds=self.idle_seconds, **later)
-        kept = _may_yet_alert()
-        if self.idle_seconds is not None:
-            kept &= _is_framed_from(batch.until - self.idle_seconds)
-        self._emit(batch, alerts_for(self._keep(batch, frames, kept).where("new")))
+    def _source(self) -> DataFrame:
+        return self._watermarked(self.feed.stream()).groupBy("ts", *REPORT_FIELDS).count()
+
+    def _frames(self, reports: DataFrame) -> DataFrame:
+        return with_frames(reports, max_gap_seconds=self.idle_seconds, **_LATER_POSITIONS)
+
+    def _step(self, rows: DataFrame, number: int) -> None:
+        settled = materialize(rows.drop("ts"))
+        (until,) = settled.agg(wide(F.max("time")) + 1).first()
+        if until is not None:
+            self._emit(self._output(_with_copies(settled), number, until), number)
+
+    def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
+        """What to append for the newly settled reports, which complete the time before ``until``."""
+        if self.idle_seconds is None:
+            return self._alerts(reports, number)
+        return self._alerts(reports, number, F.col("last_time") < until - self.idle_seconds)
 
 
 class ExpiringAccidents(Accidents):
@@ -77,61 +118,87 @@ class ExpiringAccidents(Accidents):
     idle_seconds = 120
 
 
-class AccidentWarnings(_FrameJob):
+class AccidentWarnings(Accidents):
     """Warns each approaching track once per accident spot.
 
-    The frames of the last settled minute are kept too, since their alerts still warn.
+    The alerts of the last settled minute are kept, since they still warn. Of the earlier warnings,
+    a batch looks up only those for its own accident spots.
     """
 
     name = "accident_warnings"
-    schema = "vid BIGINT, xway INT, dir INT, accident_pos INT, warn_time INT"
+    schema = f"{_TRACK}, accident_pos INT, warn_time INT"
 
-    def _step(self, batch: Batch) -> None:
-        frames = with_frames(self._with_kept(batch), **_LATER_POSITIONS, **_LATER_TIMES)
-        kept = _may_yet_alert() | _is_framed_from(batch.until - WARNING_SECONDS)
-        warnings = first_warnings(batch.reports, alerts_for(self._keep(batch, frames, kept)))
+    def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
+        alert, warning = (*TRACK, "pos", "time2"), [*TRACK, "accident_pos"]
+        fresh = self._table("fresh_alerts", f"{_TRACK}, pos INT, time2 INT", alert)
+        earlier = fresh.before(number)
+        alerts = materialize(self._alerts(reports, number).select(*alert).union(earlier).distinct())
+        fresh.merge(alerts.where(F.col("time2") >= until - WARNING_SECONDS), earlier, number)
 
-        written = self.spark.read.schema(f"{self.schema}, batch BIGINT").parquet(self.path)
-        earlier = written.where(F.col("batch") < batch.number)
-        self._emit(batch, warnings.join(earlier, [*TRACK, "accident_pos"], "anti"))
+        warned = self._table("warned", self.schema, warning)
+        given = warned.lookup(alerts.select(*ROAD, F.col("pos").alias("accident_pos")), number)
+        warnings = materialize(first_warnings(reports, alerts).join(given, warning, "anti"))
+        warned.merge(warnings, version=number)
+        return warnings
 
 
-class IncidentBoard(CarryOverJob):
+class IncidentBoard(StepJob):
     """Keeps one entry per stop: opened at its fourth report, cleared by the track's next move.
 
     Entries reflect every report so far, without waiting, and are corrected or withdrawn when late
-    reports overturn them. To allow that, every batch looks at the waiting reports again. Of the
-    settled ones, each track needs only its last run, which is carried as a single weighted row.
+    reports overturn them. Spark counts the *sightings* of a track per second and position, and a
+    batch works out anew the stops of the tracks that it has sightings of. With a wait, a track's
+    sightings that nothing can precede any more shrink to one weighted row for their last run.
     """
 
     name = "incident_board"
     schema = (
-        "vid BIGINT, xway INT, dir INT, pos INT, start_time INT, end_time INT, n_reports BIGINT, "
-        "cleared_time INT, status STRING"
+        f"{_TRACK}, pos INT, start_time INT, end_time INT, n_reports BIGINT, cleared_time INT, "
+        "status STRING, is_final BOOLEAN"
     )
-    _RUNS = f"{schema}, n_settled BIGINT, settled_time INT, is_final BOOLEAN"
+    output_mode = "update"
 
     def result(self) -> DataFrame:
         """The board as it stands."""
-        return self._table().read()
-
-    def _step(self, batch: Batch) -> None:
-        earlier = self._recall(batch, self._RUNS).where(~F.col("is_final"))
-        last_settled = earlier.where(F.col("n_settled") > 0).select(
-            *STOP, F.col("settled_time").alias("time"), F.col("n_settled").alias("weight")
-        )
-        rows = (
-            batch.reports.union(batch.waiting)
-            .withColumns({"start_time": F.col("time"), "weight": F.lit(1)})
-            .unionByName(last_settled, allowMissingColumns=True)
+        return self._board().read().drop("is_final")
+
+    def _source(self) -> DataFrame:
+        counted = self._watermarked(self.feed.stream()).groupBy("ts", *_SIGHTING).count()
+        return counted.select(*_SIGHTING, F.expr("time AS start_time"), F.expr("count AS weight"))
+
+    def _step(self, rows: DataFrame, number: int) -> None:
+        changed = materialize(rows)
+        if changed.isEmpty():
+            return
+        history, tracks = self._table("sightings", _SIGHTINGS, _SIGHTING), changed.select(*TRACK)
+        known = history.lookup(tracks, before=number)
+        (newest,) = known.agg(F.coalesce(F.max("time"), F.lit(-END_OF_TIME))).first()
+        until = newest - self.wait_seconds
+
+        sightings = materialize(known.join(changed, list(_SIGHTING), "anti").union(changed))
+        runs = materialize(_runs(sightings, until))
+        last_settled = runs.where("n_settled > 0 AND NOT is_final").select(
+            *TRACK, "settled_time", "pos", "start_time", "n_settled"
         )
-        runs = self._remember(batch, _runs(rows, batch.until))
-        self._table().merge(_entries(runs), _entries(earlier), batch.number)
+        history.merge(sightings.where(F.col("time") >= until).union(last_settled), known, number)
+
+        standing = self._board().lookup(tracks, before=number).where("NOT is_final")
+        entries = runs.where(F.col("n_reports") >= ALERT_REPORTS).select(standing.columns)
+        self._board().merge(entries, standing, number)
 
-    def _table(self) -> KeyedTable:
+    def _board(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, self.schema, STOP)
 
 
+def _with_copies(counted: DataFrame) -> DataFrame:
+    """Each report ``count`` times. Numbering the copies lets them be shared out among tasks."""
+    first, n = F.col("first"), F.col("count")
+    copies = F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, n))
+    return counted.withColumn(
+        "first", F.explode(F.sequence(wide(F.lit(1)), n, wide(F.lit(_COPIES_PER_ARRAY))))
+    ).select(F.explode(copies).alias("arrival_no"), *REPORT_FIELDS)
+
+
 def _may_yet_alert() -> Column:
     """Whether a report is among its track's last three, and the track has not moved since."""
     *nearer, furthest = _LATER_POSITIONS
@@ -139,11 +206,6 @@ def _may_yet_alert() -> Column:
     return reduce(and_, stayed, F.isnull(furthest))
 
 
-def _is_framed_from(time: int) -> Column:
-    """Whether a report is part of a frame that ends at that time or later."""
-    return F.greatest("time", *_LATER_TIMES) >= time
-
-
 def _runs(rows: DataFrame, until: int) -> DataFrame:
     """The stops and each track's last settled run. A run that a settled report ended is final."""
     is_settled = F.col("time") < until
@@ -163,9 +225,3 @@ def _runs(rows: DataFrame, until: int) -> DataFrame:
     return fold_runs(
         rows, TRACK, ("time", "pos"), same_position, measures, neighbours=after, having=useful
     ).withColumns({"status": F.when(cleared, "cleared").otherwise("open"), "is_final": is_final})
-
-
-def _entries(runs: DataFrame) -> DataFrame:
-    return runs.where(F.col("n_reports") >= ALERT_REPORTS).select(
-        *STOP, "end_time", "n_reports", "cleared_time", "status"
-    )

@@ -2,9 +2,16 @@
 
 from milepost.plans.offences import ALERT, AVG_SPEED, SPEED
 from milepost.streaming import accidents, fines, monitoring
+from milepost.streaming.feed import Feed
+from milepost.streaming.job import LiveJob
 
-# The whole job as a stream: three queries that watch one folder.
+# The whole job as a stream: three queries that follow one feed.
 REPORT_JOBS = {SPEED: fines.SpeedFines, AVG_SPEED: fines.AvgSpeedFines, ALERT: accidents.Accidents}
+REPORT_JOBS_ON_ARRIVAL = {
+    SPEED: fines.SpeedFines,
+    AVG_SPEED: fines.AvgSpeedFinesOnArrival,
+    ALERT: accidents.AccidentsOnArrival,
+}
 
 LIVE_JOBS = {
     kind.name.removesuffix(".csv"): kind
@@ -23,3 +30,14 @@ LIVE_JOBS = {
         monitoring.OutOfOrderReports,
     )
 }
+
+
+def report_jobs(
+    feed: Feed, output_dir: str, wait_seconds: int | None = None, line_order: bool = False
+) -> list[LiveJob]:
+    """The jobs that append to ``speedfines.csv``, ``avgspeedfines.csv`` and ``accidents.csv``.
+
+    They work in event time, unless ``line_order`` has them take the reports as they come.
+    """
+    kinds = REPORT_JOBS_ON_ARRIVAL if line_order else REPORT_JOBS
+    return [kind(feed, output_dir, wait_seconds, f"{name}.csv") for name, kind in kinds.items()]

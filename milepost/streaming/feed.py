@@ -1,56 +1,108 @@
 """The folders that live jobs watch. Files must appear there whole, by a move or an upload."""
 
-from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from milepost.functions.numbers import wide
 from milepost.schema import NUMBERED_REPORTS
+from milepost.session import stream_defaults
+from milepost.sources.files import FileSystem, child
+from milepost.sources.scratch import SPLITTABLE, short_lived_scratch
 from milepost.sources.tables import complete
-from milepost.sources.text import ALL_FILES, parse_lines, scan_lines
+from milepost.sources.text import ALL_FILES, in_line_order, scan_reports
+
+
+def start_query(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
+) -> StreamingQuery:
+    """Look for new files ``every`` so often, or else work off those that are there and stop."""
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with stream_defaults(spark):
+        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 @dataclass(frozen=True)
-class Feed(ABC):
-    """A folder of report files. ``max_files_per_batch`` bounds the work of one micro-batch."""
+class TableFeed:
+    """Parquet files of reports with their ``arrival_no``, taken in the order of their file times.
+
+    ``max_files_per_batch`` bounds the work of one micro-batch.
+    """
 
     spark: SparkSession
     folder: str
     max_files_per_batch: int | None = None
 
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        """The queries that must run for reports to appear in the stream: none."""
+        return []
+
     def stream(self) -> DataFrame:
-        """The complete reports as a stream, files in the order of their modification times."""
-        reader = self.spark.readStream
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._reports(reader)
+        """The complete reports as a stream."""
+        return self._reports(_stream_reader(self.spark, self.max_files_per_batch))
 
     def newest_time(self) -> int | None:
         """The greatest time of any report in the folder."""
         return self._reports(self.spark.read).agg(F.max("time")).first()[0]
 
-    @abstractmethod
     def _reports(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """The complete reports, as the reader sees the folder."""
+        return complete(reader.schema(NUMBERED_REPORTS).options(**ALL_FILES).parquet(self.folder))
 
 
 @dataclass(frozen=True)
-class TableFeed(Feed):
-    """Parquet files of reports with their ``arrival_no``."""
+class TextFeed:
+    """Raw feed files, parsed once into a numbered table in ``work_dir`` that all jobs follow.
 
-    def _reports(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return complete(reader.schema(NUMBERED_REPORTS).options(**ALL_FILES).parquet(self.folder))
+    Reports are numbered line by line. Files that are found together count in the order of their
+    paths. A malformed line stops the parsing unless ``skip_malformed`` is set.
+    """
 
+    spark: SparkSession
+    folder: str
+    work_dir: str
+    max_files_per_batch: int | None = None
+    skip_malformed: bool = False
 
-@dataclass(frozen=True)
-class TextFeed(Feed):
-    """Raw feed files. A malformed line stops the job unless ``skip_malformed`` is set."""
+    def start(self, every: str | None = None) -> list[StreamingQuery]:
+        """Start the query that parses the files."""
+        reader = _stream_reader(self.spark, self.max_files_per_batch)
+        reports = scan_reports(reader, self.folder, self.skip_malformed)
+        writer = reports.writeStream.foreachBatch(self._append)
+        return [start_query(self.spark, writer, child(self.work_dir, "_feed", "query"), every)]
 
-    skip_malformed: bool = False
+    def stream(self) -> DataFrame:
+        """The parsed reports as a stream."""
+        return self._parsed().stream()
 
-    def _reports(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        lines = scan_lines(reader, self.folder).select("line")
-        return parse_lines(lines, self.skip_malformed).withColumn("vid", wide("vid"))
+    def newest_time(self) -> int | None:
+        """The greatest time of any parsed report."""
+        return self._parsed().newest_time()
+
+    def _parsed(self) -> TableFeed:
+        table = child(self.work_dir, "_feed", "reports")
+        FileSystem(self.spark, table).make_folder(table)
+        return TableFeed(self.spark, table)
+
+    def _append(self, reports: DataFrame, number: int) -> None:
+        """Move the batch in as one folder, whose name ends in the count of all reports so far."""
+        table, files = self._parsed().folder, FileSystem(self.spark, self.work_dir)
+        if files.find(child(table, f"batch-{number}-to-*")):
+            return
+        earlier = files.find(child(table, f"batch-{number - 1}-to-*"))
+        first = int(earlier[0].rpartition("-")[2]) if number else 0
+        with short_lived_scratch(self.spark, self.work_dir) as scratch:
+            staged = child(scratch, "batch")
+            numbered = in_line_order(reports, first).withColumn("vid", wide("vid"))
+            numbered.write.options(**SPLITTABLE).parquet(staged)
+            n_reports = self.spark.read.schema(NUMBERED_REPORTS).parquet(staged).count()
+            files.move(staged, child(table, f"batch-{number}-to-{first + n_reports}"))
+
+
+Feed = TableFeed | TextFeed
+
+
+def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader

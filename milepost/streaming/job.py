@@ -1,6 +1,7 @@
 """What all live jobs share: starting and resuming, event time and the end of the input."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame
@@ -8,11 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from milepost.functions.numbers import wide
-from milepost.session import stream_defaults
 from milepost.sources.files import FileSystem, child
-from milepost.streaming.feed import Feed
-
-DEFAULT_WAIT_SECONDS = 900
+from milepost.streaming.feed import Feed, start_query
 
 # Later than the end of any window that a 32-bit time can open.
 END_OF_TIME = 2**32
@@ -35,23 +33,25 @@ class LiveJob(ABC):
     """One streaming query from a feed to the output ``name`` in ``output_dir``.
 
     Its checkpoint lies in the same folder, so a job that is started there again resumes without
-    losing or repeating output. A job that works in event time waits for reports that are up to
-    ``wait_seconds`` behind the newest one it has seen, and may ignore later ones.
+    losing or repeating output.
+
+    No report is too late unless ``wait_seconds`` is given, so a job that works in event time holds
+    back, until the input ends, whatever a late report could change. With a wait it emits sooner,
+    and may ignore reports that are further than that behind the newest one it has seen.
     """
 
-    name: ClassVar[str]
+    name: str
     schema: ClassVar[str]
     # False for a job that takes reports as they arrive, and so never waits.
     in_event_time: ClassVar[bool] = True
-    # A job that goes by ``arrival_no`` narrows this to ``TableFeed``.
-    reads: ClassVar[type[Feed]] = Feed
 
-    def __init__(self, feed: Feed, output_dir: str, wait_seconds: int = DEFAULT_WAIT_SECONDS):
-        if not isinstance(feed, self.reads):
-            raise TypeError(f"{self.name} needs a {self.reads.__name__}")
+    def __init__(
+        self, feed: Feed, output_dir: str, wait_seconds: int | None = None, name: str | None = None
+    ):
         self.spark = feed.spark
         self.feed = feed
-        self.wait_seconds = wait_seconds
+        self.wait_seconds = END_OF_TIME if wait_seconds is None else wait_seconds
+        self.name = name or self.name
         self.path = child(output_dir, self.name)
         self._format = "csv" if self.name.endswith(".csv") else "parquet"
         self._files = FileSystem(self.spark, output_dir)
@@ -59,13 +59,10 @@ class LiveJob(ABC):
         self._end_folder = child(self._checkpoint, "end")
 
     def start(self, every: str | None = None) -> StreamingQuery:
-        """Look for new files ``every`` so often, or else work off those that are there and stop."""
+        """Start the job's own query. ``keep_running`` and ``catch_up`` also start its feed."""
         for folder in (self.path, self._end_folder):
             self._files.make_folder(folder)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer().option("checkpointLocation", child(self._checkpoint, "query"))
-        with stream_defaults(self.spark):
-            return writer.trigger(**trigger).start()
+        return start_query(self.spark, self._writer(), child(self._checkpoint, "query"), every)
 
     def mark_end(self) -> None:
         """Declare the input complete, for good. The next micro-batch emits what is still open."""
@@ -109,23 +106,36 @@ class LiveJob(ABC):
         return rows.writeStream.format(self._format).option("path", self.path)
 
 
+def keep_running(*jobs: LiveJob, every: str) -> list[StreamingQuery]:
+    """Start the jobs and their feeds, which then look for new files ``every`` so often."""
+    feeding = [query for feed in {job.feed for job in jobs} for query in feed.start(every)]
+    return feeding + [job.start(every) for job in jobs]
+
+
 def catch_up(*jobs: LiveJob) -> None:
     """Run the jobs side by side until each has worked off the files that are there."""
-    queries = []
-    try:
-        for job in jobs:
-            queries.append(job.start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
+    _await(query for feed in {job.feed for job in jobs} for query in feed.start())
+    _await(job.start() for job in jobs)
 
 
 def finish(*jobs: LiveJob) -> None:
     """Work off the remaining files and emit everything that is still open."""
+    _await(query for feed in {job.feed for job in jobs} for query in feed.start())
     # The end mark may share a micro-batch with the last files, but must not overtake any.
-    catch_up(*(job for job in jobs if job.feed.max_files_per_batch))
+    _await(job.start() for job in jobs if job.feed.max_files_per_batch)
     for job in jobs:
         job.mark_end()
-    catch_up(*jobs)
+    _await(job.start() for job in jobs)
+
+
+def _await(starting: Iterable[StreamingQuery]) -> None:
+    """Wait for all the queries, and leave none running if one fails."""
+    queries = []
+    try:
+        for query in starting:
+            queries.append(query)
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            query.stop()

@@ -4,26 +4,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from milepost.functions.numbers import difference
 from milepost.functions.road import in_zone, is_speeding
-from milepost.operators.copies import thin_copies
-from milepost.plans.arrival import is_expired, with_newest_time
+from milepost.plans.arrival import is_expired
 from milepost.rules import CONTROL_ZONE, EXIT_LANE
-from milepost.schema import REPORT_FIELDS, REPORTS, SEGMENT, TRACK
+from milepost.schema import NUMBERED_REPORTS, REPORT_FIELDS, REPORTS, SEGMENT, TRACK
 from milepost.sources.keyed_table import KeyedTable
-from milepost.streaming.carry_over import Batch, CarryOverJob
-from milepost.streaming.feed import TableFeed
 from milepost.streaming.job import LiveJob, feed_time
+from milepost.streaming.stepwise import ClockedJob, StepJob
 
 
-class CleanReports(LiveJob):
-    """Passes each distinct report on once, and forgets it when no copy is awaited any more."""
+class CleanReports(StepJob):
+    """Passes each distinct report on at once, and forgets it when no copy is awaited any more.
+
+    Unlike ``dropDuplicates``, an aggregation combines a flood of copies before the shuffle. A report
+    is new if all its copies bear the same batch's timestamp.
+    """
 
     name = "clean_reports"
     schema = REPORTS
+    output_mode = "update"
 
-    def _writer(self) -> DataStreamWriter:
-        reports = self._watermarked(thin_copies(self.feed.stream().select(*REPORT_FIELDS)))
-        return self._append(reports.dropDuplicates().drop("ts"))
+    def _source(self) -> DataFrame:
+        return (
+            self._watermarked(self.feed.stream())
+            .withColumn("seen", F.current_timestamp())
+            .groupBy("ts", *REPORT_FIELDS)
+            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
+        )
+
+    def _step(self, rows: DataFrame, number: int) -> None:
+        self._emit(rows.where("is_new").select(*REPORT_FIELDS), number)
 
 
 class LatestPositions(LiveJob):
@@ -38,7 +49,6 @@ class LatestPositions(LiveJob):
         "n_reports BIGINT"
     )
     in_event_time = False
-    reads = TableFeed
 
     def result(self) -> DataFrame:
         """The table as it stands."""
@@ -117,7 +127,7 @@ class SilentTracks(LiveJob):
         return self.feed.newest_time() or 0
 
 
-class OutOfOrderReports(CarryOverJob):
+class OutOfOrderReports(ClockedJob):
     """Logs zone reports that arrive behind a newer one.
 
     ``expired`` marks those too late to start a pass for a control that waits for no stragglers.
@@ -129,15 +139,25 @@ class OutOfOrderReports(CarryOverJob):
         "arrival_no BIGINT, vid BIGINT, xway INT, dir INT, time INT, newest_time INT, "
         "expired BOOLEAN"
     )
-    in_event_time = False
-    reads = TableFeed
     zone = CONTROL_ZONE
 
     def _arrivals(self) -> DataFrame:
         return self.feed.stream().where(in_zone(self.zone)).select("arrival_no", *TRACK, "time")
 
-    def _step(self, batch: Batch) -> None:
-        clocked = with_newest_time(batch.reports, batch.since)
+    def _advance(self, clocked: DataFrame, number: int, clock: int) -> None:
         late = clocked.where(F.col("time") < F.col("newest_time"))
         expired = is_expired(self.zone).alias("expired")
-        self._emit(batch, late.select("arrival_no", *TRACK, "time", "newest_time", expired))
+        self._emit(late.select("arrival_no", *TRACK, "time", "newest_time", expired), number)
+
+
+class LateReports(ClockedJob):
+    """Sets aside every report that is more than the wait behind one that arrived before it.
+
+    These include all that the other jobs, given the same wait, may have ignored.
+    """
+
+    name = "late_reports"
+    schema = f"{NUMBERED_REPORTS}, newest_time INT"
+
+    def _advance(self, clocked: DataFrame, number: int, clock: int) -> None:
+        self._emit(clocked.where(difference("newest_time", "time") > self.wait_seconds), number)

@@ -4,7 +4,7 @@ The recording is cut into deliveries in order of arrival. They are moved into an
 and the jobs are resumed from their checkpoints for each, as a scheduler would do.
 """
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -66,28 +66,31 @@ def record_files(lines: DataFrame, deliveries: int = DELIVERIES) -> Recording:
     schedule = files.select("file_name", _delivery(files, "begun", deliveries).alias("delivery"))
     numbered = lookup_join(lines, schedule, ["file_name"])
     write_feed_files(numbered, staged, "delivery")
-    feed = TextFeed(lines.sparkSession, inbox, skip_malformed=True)
-    return Recording(feed, staged, parse_lines(numbered, skip_malformed=True))
-
-
-def replay(
-    recording: Recording,
-    kinds: Collection[type[LiveJob]],
-    output_dir: str,
-    wait_seconds: int | None = None,
-) -> list[DataFrame]:
-    """Run a job of each kind over the recording to its end, and return their results.
-
-    Unless a wait is given, the jobs wait just long enough to lose no report.
-    """
-    if wait_seconds is None:
-        wait_seconds = recording.lossless_wait() if any(k.in_event_time for k in kinds) else 0
-    jobs = [kind(recording.feed, output_dir, wait_seconds) for kind in kinds]
+    return _text_recording(numbered, staged, inbox)
+
+
+def record_lines(lines: DataFrame, deliveries: int = DELIVERIES) -> Recording:
+    """Stage raw lines in the order of ``line_id``, cut into files whose names keep that order."""
+    staged, inbox = _folders(lines.sparkSession)
+    numbered = lines.withColumn("delivery", _delivery(lines, "line_id", deliveries))
+    in_order = numbered.orderBy("delivery", "line_id").select("delivery", "line")
+    in_order.write.partitionBy("delivery").text(staged)
+    return _text_recording(numbered, staged, inbox)
+
+
+def replay(recording: Recording, *jobs: LiveJob) -> list[DataFrame]:
+    """Run jobs that follow the recording's feed to its end, and return their results."""
     for is_last in recording.deliver():
         (finish if is_last else catch_up)(*jobs)
     return [job.result() for job in jobs]
 
 
+def _text_recording(lines: DataFrame, staged: str, inbox: str) -> Recording:
+    spark = lines.sparkSession
+    feed = TextFeed(spark, inbox, scratch_folder(spark), skip_malformed=True)
+    return Recording(feed, staged, parse_lines(lines, skip_malformed=True))
+
+
 def _folders(spark: SparkSession) -> tuple[str, str]:
     folder = scratch_folder(spark)
     return child(folder, "staged"), child(folder, "inbox")

@@ -3,13 +3,17 @@
 import re
 from collections import Counter
 from collections.abc import Iterable
+from pathlib import Path
 from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.schema import NUMBERED_REPORTS
+from milepost.streaming.feed import TableFeed
+from milepost.streaming.job import LiveJob
 from tests.awkward_data import TABLES
 
 
@@ -28,11 +32,12 @@ class Report(NamedTuple):
 
 
 def track(text: str, **shared: int) -> list[Report]:
-    """Reports written as ``time``, ``time:seg`` or either with a suffix such as ``{spd=59}``."""
+    """Reports written as ``time``, ``time:seg`` or either with a suffix like ``{spd=9,dir=1}``."""
     reports = []
     for token in text.split():
-        time, seg, name, value = re.fullmatch(r"(\d+)(?::(\d+))?(?:{(\w+)=(\d+)})?", token).groups()
-        own = {key: int(v) for key, v in (("time", time), ("seg", seg), (name, value)) if v}
+        time, seg, suffix = re.fullmatch(r"(\d+)(?::(\d+))?({.*}|)", token).groups()
+        fields = [("time", time), ("seg", seg), *re.findall(r"(\w+)=(\d+)", suffix)]
+        own = {name: int(value) for name, value in fields if value}
         reports.append(Report(**{**shared, **own}))
     return reports
 
@@ -56,6 +61,32 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is not None, value) for value in row])
 
 
+class Live:
+    """A job that is fed file by file, and stopped and resumed after each."""
+
+    def __init__(self, spark, folder: Path, kind: type[LiveJob], wait_seconds: int | None = None):
+        self.inbox = folder / "inbox"
+        self.inbox.mkdir()
+        self.job = kind(TableFeed(spark, str(self.inbox)), str(folder / "out"), wait_seconds)
+        self.n_sent = 0
+
+    def deliver(self, reports: list[Report]) -> None:
+        records = [{"arrival_no": no, **r._asdict()} for no, r in enumerate(reports, self.n_sent)]
+        self.n_sent += len(records)
+        hidden = self.inbox / ".incoming"
+        pq.write_table(pa.Table.from_pylist(records, pa.schema(TABLES["position_reports"])), hidden)
+        hidden.rename(self.inbox / f"{self.n_sent}.parquet")
+
+    def send(self, reports: list[Report], *columns: str) -> list[tuple]:
+        """Deliver the reports and return all output so far."""
+        self.deliver(reports)
+        query = self.job.start()
+        query.awaitTermination()
+        self.query = query
+        self.state_rows = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
+        return rows(self.job.result(), *columns)
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

@@ -1,14 +1,20 @@
 """Average-speed control without a wait, against a control that handles one report at a time."""
 
+import random
 from statistics import fmean
 
 import pytest
 
+from milepost.plans import arrival
 from milepost.plans.arrival import avg_speed_fines_by_arrival
+from milepost.plans.stops import accidents_by_arrival
 from milepost.queries import live
 from milepost.queries import reports as report_queries
-from milepost.sources.tables import load_reports
-from tests.support import Report, reports_of, rows, track
+from milepost.sources.tables import load_reports, load_table
+from milepost.sources.text import parse_lines
+from milepost.streaming.fines import AvgSpeedFinesOnArrival
+from milepost.streaming.job import finish
+from tests.support import Live, Report, reports_of, rows, track
 
 
 def one_by_one(reports: list[Report]) -> list[tuple]:
@@ -16,10 +22,10 @@ def one_by_one(reports: list[Report]) -> list[tuple]:
     for report in (report for report in reports if 52 <= report.seg <= 56):
         clock = max(clock, report.time)
         key = report.vid, report.xway, report.dir
-        current = latest_pass.get(key)
-        if current and clock - max(r.time for r in current) <= 31:
-            if report.time >= current[0].time - 31:
-                current.append(report)
+        current = latest_pass.get(key, [])
+        is_open = any(clock - r.time <= 31 for r in current)
+        if is_open and any(abs(report.time - r.time) <= 31 for r in current):
+            current.append(report)
         elif clock - report.time < 31:
             latest_pass[key] = [report]
             passes.append((key, latest_pass[key]))
@@ -28,12 +34,30 @@ def one_by_one(reports: list[Report]) -> list[tuple]:
     for (vid, xway, direction), seen in passes:
         mean = fmean(r.spd for r in seen)
         if len({r.seg for r in seen}) == 5 and mean >= 60:
-            west = (max if direction == 1 else min)(r.time for r in seen if r.seg == 52)
-            east = (max if direction == 0 else min)(r.time for r in seen if r.seg == 56)
-            fines.append((min(west, east), max(west, east), vid, xway, direction, mean))
+            west, east = ([r.time for r in seen if r.seg == seg] for seg in (52, 56))
+            headed = {0: (min(west), max(east)), 1: (max(west), min(east))}
+            times = headed.get(direction, (west[0], east[0]))
+            fines.append((*sorted(times), vid, xway, direction, mean))
     return sorted(fines)
 
 
+def disorderly_feed(rng: random.Random) -> list[Report]:
+    """Passes whose reports come about a gap late, in reverse, or again."""
+    arrivals = []
+    for vid in range(60):
+        time = rng.randrange(6000)
+        for _ in range(4):
+            backlog = rng.choice([0, 0, 3, 5])
+            for step, seg in enumerate([52, 52, 53, 54, 55, 56, 56]):
+                time += rng.choice([1, 29, 30, 31])
+                report = Report(time, vid, rng.randrange(50, 99), dir=vid % 3, seg=seg)
+                delay = rng.choice([0] * 12 + [29, 30, 31, 32, 33]) + 32 * max(backlog - step, 0)
+                for again in rng.choice([[0], [0], [0, 20], [0, 5, 60]]):
+                    arrivals.append((time + delay + again + rng.random(), report))
+            time += rng.choice([2, 40, 300])
+    return [report for _, report in sorted(arrivals)]
+
+
 @pytest.mark.parametrize(
     ("arrivals", "expected"),
     [
@@ -44,6 +68,8 @@ def one_by_one(reports: list[Report]) -> list[tuple]:
         ("30:53 60:54 90:55 120:56 0:52", [70.0]),
         ("30:53 60:54 90:55 120:56 152:52{vid=2} 0:52", []),
         ("100:52 130:53 160:54 0:52{spd=0} 190:55 220:56", [70.0]),
+        ("120:56 90:55 60:54 30:53 0:52", [70.0]),
+        ("120:56 60:54 90:55 30:53 0:52", []),
     ],
 )
 def test_which_stragglers_count(spark, arrivals, expected):
@@ -51,6 +77,58 @@ def test_which_stragglers_count(spark, arrivals, expected):
     assert [fine.avg_spd for fine in fines.collect()] == expected
 
 
+@pytest.mark.parametrize(
+    ("arrivals", "expected"),
+    [
+        (
+            "0:52 30:53 60:54 90:55 120:56 1000:52{vid=2} 969:52 999:52 1029:53 1059:54 1089:55"
+            " 1119:56",
+            [(0, 120), (999, 1119)],
+        ),
+        ("1000:52{vid=2} 960:52 990:53 960:52 1020:54 1050:55 1080:56", [(960, 1080)]),
+    ],
+    ids=["a dropped report reopens nothing", "a dropped report counts when it comes again"],
+)
+def test_dropped_reports_leave_no_trace(spark, arrivals, expected):
+    fines = avg_speed_fines_by_arrival(reports_of(spark, track(arrivals)))
+    assert rows(fines, "time1", "time2") == expected
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_disorderly_feeds_however_they_are_cut(spark, tmp_path, monkeypatch, seed):
+    rng = random.Random(seed)
+    feed = disorderly_feed(rng)
+    expected = one_by_one(feed)
+    assert len(expected) > 30
+
+    control = Live(spark, tmp_path, AvgSpeedFinesOnArrival)
+    first, second = sorted(rng.sample(range(1, len(feed)), 2))
+    control.send(feed[:first])
+    control.send(feed[first:second])
+    control.deliver(feed[second:])
+    finish(control.job)
+    assert rows(control.job.result()) == expected
+
+    monkeypatch.setattr(arrival, "STRAGGLERS_PER_TURN", 4)
+    assert rows(avg_speed_fines_by_arrival(reports_of(spark, feed))) == expected
+
+
+def test_live_reports_on_raw_text_follow_the_lines(spark, sample_data):
+    data_dir = str(sample_data / "sf0.01")
+    lines = load_table(spark, data_dir, "report_lines").select("line_id", "line")
+    parsed = parse_lines(lines.toDF("arrival_no", "line"), skip_malformed=True)
+    feed = [Report(*row[1:]) for row in rows(parsed)]
+    found = live.stream_feed_reports(spark, data_dir)
+
+    def written(report: str, columns: str) -> list[tuple]:
+        return rows(found.where(f"report = '{report}'"), *columns.split())
+
+    assert written("speedfines", "time1 vid spd") == sorted(r[:3] for r in feed if r.spd > 90)
+    assert written("avgspeedfines", "time1 time2 vid xway dir avg_spd") == one_by_one(feed)
+    alerts = accidents_by_arrival(parsed)
+    assert written("accidents", " ".join(alerts.columns)) == rows(alerts) != []
+
+
 @pytest.mark.parametrize(
     "query", [report_queries.avg_speed_fines_arrival_order, live.stream_avg_speed_fines_drop_late]
 )

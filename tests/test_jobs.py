@@ -77,13 +77,39 @@ class TestCommandLine:
             main(["watch", str(inbox), str(out), "--final", "--max-files", "1"])
             assert written_lines(out) == EXPECTED
 
+    @pytest.mark.parametrize("wait", [[], ["--wait", "900"]])
+    def test_watch_loses_no_late_report(self, spark, tmp_path, wait):
+        inbox, out, late = tmp_path / "inbox", tmp_path / "out", [PASS[2], STOP[0]]
+        write_feed(inbox / "1.csv", [r for r in STOP + PASS + track("2900:52") if r not in late])
+        main(["watch", str(inbox), str(out), "--once", *wait])
+        write_feed(inbox / "2.csv", late)
+        main(["watch", str(inbox), str(out), "--final", *wait])
+        if wait:
+            assert written_lines(out)["avgspeedfines.csv"] == []
+            assert rows(spark.read.parquet(str(out / "late_reports")), *REPORT_FIELDS) == late
+        else:
+            assert written_lines(out) == EXPECTED
+
+    def test_watch_in_line_order_gives_what_the_batch_job_does(self, tmp_path):
+        inbox, live, batch = (str(tmp_path / name) for name in ("inbox", "live", "batch"))
+        write_feed(tmp_path / "inbox" / "b.csv", STOP[:1] + PASS[:2])
+        write_feed(tmp_path / "inbox" / "a.csv", STOP[3:])
+        main(["watch", inbox, live, "--line-order", "--once"])
+        write_feed(tmp_path / "inbox" / "c.csv", STOP[1:3] + PASS[2:], "not a report")
+        with pytest.raises(PySparkException, match="not a report"):
+            main(["watch", inbox, live, "--line-order", "--final"])
+        main(["watch", inbox, live, "--line-order", "--final", "--skip-malformed"])
+        main(["reports", inbox, batch, "--line-order", "--skip-malformed"])
+        assert written_lines(Path(live)) == written_lines(Path(batch)) != EXPECTED
+        assert all(written_lines(Path(live)).values())
+
     def test_watch_runs_the_jobs_that_are_named(self, spark, tmp_path):
         inbox, out = tmp_path / "inbox", tmp_path / "out"
         write_feed(inbox / "1.csv", STOP * 2)
         jobs = ["clean_reports", "incident_board"]
         main(["watch", str(inbox), str(out), "--final", "--jobs", *jobs])
         assert rows(spark.read.parquet(str(out / "clean_reports"))) == STOP
-        board = IncidentBoard(TextFeed(spark, str(inbox)), str(out)).result()
+        board = IncidentBoard(TextFeed(spark, str(inbox), str(out)), str(out)).result()
         assert rows(board, "n_reports", "status") == [(10, "open")]
 
     def test_query_stores_its_result(self, spark, awkward_dir, tmp_path):

@@ -2,7 +2,9 @@
 
 import pytest
 
+from milepost.operators import slicing
 from milepost.plans import quality, radar, stops, tracks, zone_studies, zones
+from milepost.queries.catalog import all_queries
 from milepost.sources.tables import load_reports
 
 
@@ -57,3 +59,11 @@ def test_filters_reach_the_scan(spark, plan_of, analysis, pushed):
 def test_leading_rows_are_picked_before_the_shuffle(plan_of, analysis):
     limits = [line for line in plan_of(analysis).splitlines() if "WindowGroupLimit" in line]
     assert any(line.endswith("Partial") for line in limits)
+
+
+@pytest.mark.parametrize("name", ["all_reports", "offence_rollup"])
+def test_rules_over_the_same_reports_share_one_sample(spark, awkward_dir, monkeypatch, name):
+    draw, draws = slicing._drawn, []
+    monkeypatch.setattr(slicing, "_drawn", lambda *args: draws.append(args) or draw(*args))
+    all_queries()[name](spark, awkward_dir)
+    assert len(draws) == 1

@@ -1,8 +1,5 @@
 """When live jobs emit, what they forget, and how they recover."""
 
-from pathlib import Path
-
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,41 +7,16 @@ from milepost.queries.catalog import sql_definitions
 from milepost.queries.live import stream_watermark
 from milepost.sources.tables import load_reports, load_table
 from milepost.streaming import accidents, fines, monitoring
-from milepost.streaming.feed import TableFeed, TextFeed
-from milepost.streaming.job import LiveJob, catch_up, finish
+from milepost.streaming.feed import TextFeed
+from milepost.streaming.job import catch_up, finish, keep_running
 from milepost.streaming.replay import record_reports
-from tests.awkward_data import TABLES, write_tables
-from tests.support import Report, assert_matches_sql, rows, track
+from tests.awkward_data import write_tables
+from tests.support import Live, Report, assert_matches_sql, rows, track
 
 PASS = track("0:52 30:53 60:54 90:55 120:56")
 FINE = (0, 120, 1, 0, 0, 70.0)
 
 
-class Live:
-    """A job that is fed file by file, and stopped and resumed after each."""
-
-    def __init__(self, spark, folder: Path, kind: type[LiveJob], wait_seconds: int):
-        self.inbox = folder / "inbox"
-        self.inbox.mkdir()
-        self.job = kind(TableFeed(spark, str(self.inbox)), str(folder / "out"), wait_seconds)
-        self.n_sent = 0
-
-    def deliver(self, reports: list[Report]) -> None:
-        records = [{"arrival_no": no, **r._asdict()} for no, r in enumerate(reports, self.n_sent)]
-        self.n_sent += len(records)
-        hidden = self.inbox / ".incoming"
-        pq.write_table(pa.Table.from_pylist(records, pa.schema(TABLES["position_reports"])), hidden)
-        hidden.rename(self.inbox / f"{self.n_sent}.parquet")
-
-    def send(self, reports: list[Report], *columns: str) -> list[tuple]:
-        """Deliver the reports and return all output so far."""
-        self.deliver(reports)
-        query = self.job.start()
-        query.awaitTermination()
-        self.state_rows = sum(op["numRowsTotal"] for op in query.lastProgress["stateOperators"])
-        return rows(self.job.result(), *columns)
-
-
 @pytest.fixture
 def live(spark, tmp_path):
     return lambda kind, wait_seconds=0: Live(spark, tmp_path, kind, wait_seconds)
@@ -67,9 +39,27 @@ def test_running_job_picks_up_new_files(live):
         query.stop()
 
 
-def test_job_that_goes_by_arrival_refuses_a_feed_without_numbers(spark, tmp_path):
-    with pytest.raises(TypeError, match="TableFeed"):
-        accidents.AccidentsOnArrival(TextFeed(spark, str(tmp_path)), str(tmp_path))
+def test_running_job_picks_up_new_text_files(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    radar = fines.SpeedFines(TextFeed(spark, str(inbox), str(tmp_path)), str(tmp_path))
+    queries = keep_running(radar, every="100 milliseconds")
+    try:
+        (tmp_path / "feed").write_text(Report(7, spd=95).line())
+        (tmp_path / "feed").rename(inbox / "feed")
+        for query in queries:
+            query.processAllAvailable()
+        assert rows(radar.result(), "time") == [(7,)]
+    finally:
+        for query in queries:
+            query.stop()
+
+
+@pytest.mark.parametrize("kind", [fines.AvgSpeedFines, monitoring.SilentTracks])
+def test_sessions_are_merged_before_the_shuffle(live, kind, capsys):
+    running = live(kind)
+    running.send(PASS)
+    running.query.explain()
+    assert "MergingSessions" in capsys.readouterr().out.rpartition("Exchange")[2]
 
 
 def test_pass_closes_on_a_later_zone_report_and_is_forgotten(live):
@@ -116,24 +106,32 @@ def test_alert_comes_with_the_fourth_arrival_however_late(live):
     assert reporter.send(track("95000"), "time1", "time2") == [(30, 0), (60, 95000)]
 
 
-def test_silent_track_is_forgotten_only_once_that_is_certain(live, spark, tmp_path):
-    def remembered(batch: int) -> list[tuple]:
-        (state,) = tmp_path.glob(f"out/_checkpoints/*/carried/rows-{batch % 2}")
-        return rows(spark.read.parquet(str(state)).where("kept AND vid = 1"), "time")
+def test_a_batch_writes_only_the_tails_of_its_own_tracks(live, tmp_path):
+    reporter = live(accidents.AccidentsOnArrival)
+    reporter.send([Report(0, vid) for vid in range(100_000)] + track("30 60"))
+    before = set(tmp_path.glob("out/**/*.parquet"))
+    assert reporter.send(track("90"), "time1", "time2") == [(0, 90)]
+    written = set(tmp_path.glob("out/**/*.parquet")) - before
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 1
 
+
+def test_silent_track_is_forgotten_only_once_that_is_certain(live):
     reporter = live(accidents.ExpiringAccidents)
-    reporter.send(track("0 30 60") + tick(180))
-    assert remembered(0) == [(0,), (30,), (60,)]
-    assert reporter.send(track("180") + tick(301), "time1", "time2") == [(0, 180)]
-    assert remembered(1) == []
+    tails = reporter.job.tails()
+    reporter.send(track("0 30 60") + tick(179) + tick(180))
+    assert rows(tails.read().where("vid = 1"), "last_time") == [(60,)]
+    assert reporter.send(track("180") + tick(299) + tick(300), "time1", "time2") == [(0, 180)]
+    assert rows(tails.read().where("vid = 1"), "last_time") == [(180,)]
+    reporter.send(tick(301))
+    assert tails.read().where("vid = 1").isEmpty()
 
 
-def test_reports_wait_through_many_batches_in_bounded_storage(live, tmp_path):
+def test_reports_wait_through_many_batches_in_bounded_state(live):
     reporter = live(accidents.Accidents, 70)
     for time in (30, 0, 90, 60, 120, 150, 180, 210):
         alerts = reporter.send([Report(time)], "time1", "time2")
     assert alerts == [(0, 90), (30, 120)]
-    assert len(list(tmp_path.glob("out/_checkpoints/*/carried/waiting-*"))) == 4
+    assert reporter.state_rows == 3
     finish(reporter.job)
     assert rows(reporter.job.result(), "time1") == [(time,) for time in range(0, 121, 30)]
 
@@ -146,11 +144,16 @@ def test_alert_keeps_warning_across_batches(live):
     assert warner.send(behind + tick(999, xway=1), "vid", "warn_time") == [(2, 120), (3, 150)]
 
 
-def test_reports_beyond_the_wait_are_ignored_with_a_warning(live, caplog):
+def test_reports_beyond_a_chosen_wait_are_ignored(live):
     reporter = live(accidents.Accidents, 100)
     reporter.send(tick(1000))
     assert reporter.send(track("0 30 60 90") + tick(2000)) == []
-    assert "ignores 4 reports" in caplog.text
+
+
+def test_clean_reports_are_passed_on_at_once_and_only_once(live):
+    cleaner = live(monitoring.CleanReports, None)
+    assert cleaner.send(track("0 0 9000"), "time") == [(0,), (9000,)]
+    assert cleaner.send(track("0 30"), "time") == [(0,), (30,), (9000,)]
 
 
 def test_reports_after_the_end_are_ignored_with_a_warning(live, caplog):
