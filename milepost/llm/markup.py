@@ -33,6 +33,7 @@ _TAG = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # A class such as "has-sidebar" describes what is beside the element, not the element.
 _DESCRIPTIVE_CLASS = re.compile(r"(?:has|no|with|category|tag)[-_]\S*")
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -107,7 +108,7 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str, st
     while position < len(page):
         tag = _TAG.search(page, position)
         if (text := page[position : tag.start() if tag else None]) and not top.is_hidden:
-            pieces.append((top, "link" if top.in_link else "words", top.name, html.unescape(text)))
+            pieces.append((top, "link" if top.in_link else "words", top.name, _decoded(text)))
             top.n_chars += len(text.strip())
         position = tag.end() if tag else len(page)
         if not tag or not tag[2]:
@@ -133,6 +134,11 @@ def _parse(page: str) -> tuple[list[_Element], list[tuple[_Element, str, str, st
     return elements, pieces
 
 
+def _decoded(text: str) -> str:
+    """Numbers in references are first cut to size, since Python refuses thousands of digits."""
+    return html.unescape(_NUMERIC_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+
+
 def _kind(name: str) -> str:
     return "paragraph" if name in PARAGRAPHS else "layout" if name in LAYOUT else "inline"
 

@@ -76,6 +76,7 @@ def test_layouts_that_were_never_seen(model, layout):
         ("<article><p>a&nbsp; &amp;lt; &#x1F642;<b>b</b>c<br>d", "a &lt; 🙂bc\nd"),
         ("<title>t</title><script>'</p>x'</script><!-- <p>c --><STYLE>p{}</STYLE><P>seen", "seen"),
         ("<article><p>see <a href=x>this</a></p><p><a href=y>a link", "see this\na link"),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("<p>cut off <a href='", "cut off"),
         ("<p>before<script>never closed", "before"),
         (f"<nav>{LINKS}</nav><footer>{NOISE}</footer>", ""),
