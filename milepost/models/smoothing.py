@@ -139,7 +139,7 @@ def _with_anchors_of_other_slices(rows: DataFrame, is_hot: Column) -> DataFrame:
     after = along.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
 
     def shifted(anchor: Column, sign: int) -> Column:
-        """Convert between readings that start with the slice and those that start with the track."""
+        """Convert between readings from the start of the slice and from that of the track."""
         moved = ((anchor[name] + sign * F.col(name)).alias(name) for name in _READINGS)
         others = (anchor[name].alias(name) for name in ("pos", "scale", "course"))
         return F.when(anchor.isNotNull(), F.struct(*moved, *others))

@@ -55,7 +55,7 @@ def contract(edges: DataFrame) -> DataFrame:
 
 
 def least_connected(ends: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For edges that are in memory, as two rows of node numbers: the least node that each reaches."""
+    """For edges in memory, as two rows of node numbers: the least node that each reaches."""
     root = np.arange(n_nodes)
     while (ends := ends[:, ends[0] != ends[1]]).size:
         np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))

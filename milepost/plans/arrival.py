@@ -140,7 +140,7 @@ def _members(placed: DataFrame, gap: int) -> Iterator[DataFrame]:
     """The placed pieces that count, given the ``earliest`` time of each one's pass so far.
 
     All from that time on count. An older one counts if it is within a gap of it, and then brings
-    still older ones within reach. So these are folded in order of arrival, in turns of bounded size.
+    still older ones within reach. So these are folded in order of arrival, in bounded turns.
     """
     columns = ["arrival_no", *placed.drop("arrival_no", "earliest").columns]
     is_older = F.col("time") < F.col("earliest")

@@ -26,7 +26,7 @@ def top_speeders_per_highway(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_frequent_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred most-fined vehicles of the network, estimated in bounded memory."""
+    """The hundred most-fined vehicles of the network, counted in bounded memory."""
     return estimates.frequent_speeders(load_reports(spark, data_dir))
 
 

@@ -45,6 +45,11 @@ def stream_defaults(spark: SparkSession) -> Iterator[None]:
     if is_local(spark):
         # State partitions are never merged, and Spark's default of 200 swamps one machine.
         defaults[SHUFFLE_PARTITIONS] = str(spark.sparkContext.defaultParallelism)
+        # The default manager starts a shell process for every file that it renames on a local disk.
+        defaults["spark.sql.streaming.checkpointFileManagerClass"] = (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        )
     unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, defaults[name])

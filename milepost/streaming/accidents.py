@@ -105,7 +105,7 @@ class Accidents(_FrameJob):
             self._emit(self._output(_with_copies(settled), number, until), number)
 
     def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
-        """What to append for the newly settled reports, which complete the time before ``until``."""
+        """What to append for newly settled reports, which complete the time before ``until``."""
         if self.idle_seconds is None:
             return self._alerts(reports, number)
         return self._alerts(reports, number, F.col("last_time") < until - self.idle_seconds)

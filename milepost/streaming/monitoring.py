@@ -17,8 +17,8 @@ from milepost.streaming.stepwise import ClockedJob, StepJob
 class CleanReports(StepJob):
     """Passes each distinct report on at once, and forgets it when no copy is awaited any more.
 
-    Unlike ``dropDuplicates``, an aggregation combines a flood of copies before the shuffle. A report
-    is new if all its copies bear the same batch's timestamp.
+    Unlike ``dropDuplicates``, an aggregation combines a flood of copies before the shuffle. A
+    report is new if all its copies bear the same batch's timestamp.
     """
 
     name = "clean_reports"

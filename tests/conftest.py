@@ -8,6 +8,9 @@ from milepost.plans import racing
 from milepost.session import build_session
 from tests.awkward_data import write_awkward_tables, write_tables
 
+# The tests run many short queries, which the optimising compiler only slows down.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,6 +19,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.ui.showConsoleProgress": "false",
         },
     )

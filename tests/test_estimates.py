@@ -60,8 +60,8 @@ def test_frequent_speeders_are_exact(spark, data_dir):
 
 
 def test_the_leaders_are_found_among_very_many_fined_vehicles(spark):
-    n_fines = "if(id % 6000 = 5999, 2 + id div 6000, 1)"
-    reports = spark.range(600_000).selectExpr("id vid", "95 spd", f"explode(sequence(1, {n_fines}))")
+    fines = "explode(sequence(1, if(id % 6000 = 5999, 2 + id div 6000, 1)))"
+    reports = spark.range(600_000).selectExpr("id vid", "95 spd", fines)
     expected = [(100 - n, 6000 * n + 5999, 2 + n, 605_050) for n in reversed(range(100))]
     assert rows(frequent_speeders(reports)) == expected
 

@@ -7,7 +7,7 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from milepost.operators import joins
+from milepost.operators import graphs, joins
 from milepost.operators.copies import thin_copies
 from milepost.operators.graphs import connected_components, forest_roots
 from milepost.operators.joins import lookup_join, with_totals_in_period, with_totals_so_far
@@ -173,6 +173,13 @@ def test_connected_components(spark):
     assert labels == [(node, node // 1000 * 1000 or 1) for node in nodes]
 
 
+def test_contraction_keeps_components_and_degrees(spark):
+    clique = [(a, b) for a in range(10, 40) for b in range(10, a)]
+    edges = table_of(spark, [*clique, (3, 2), (1, 4), (4, 3)], "a INT, b INT").coalesce(1)
+    expected = [(1, 1, 1), (2, 1, 1), (3, 1, 2), (4, 1, 2), *((n, 10, 29) for n in range(10, 40))]
+    assert rows(graphs.contract(edges)) == expected
+
+
 @pytest.mark.parametrize("length", [1, 2, 8, 37])
 def test_forest_roots(spark, length):
     links = [(node + 1, node) for node in range(length)] + [(101, 100), (102, 100)]

@@ -110,6 +110,13 @@ class TestKeyedTable:
         written = spark.read.parquet(str(tmp_path / "slot-1"))
         assert rows(written, "key") == [(1,), (2,), (5,)]
 
+    def test_lookup_sees_the_table_as_a_repeated_merge_must(self, spark, table):
+        table.merge(table_of(spark, [(2, "B")], PAIRS), replacing=table.read().where("key <= 2"))
+        wanted = table_of(spark, [(1,), (2,), (2,), (9,)], "key INT")
+        found = [rows(table.lookup(wanted, before=version)) for version in range(3)]
+        assert found == [[], [(1, "a"), (2, "b")], [(2, "B")]]
+        assert [table.before(version).count() for version in range(3)] == [0, 4, 3]
+
     def test_long_history_keeps_reads_short_and_storage_bounded(self, spark, table, tmp_path):
         table.merge(table.read().limit(0), replacing=table.read().where("key = 1"))
         for version in range(2, 12):

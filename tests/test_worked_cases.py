@@ -95,7 +95,11 @@ ENFORCEMENT = {
         "time limit_mph change_id",
         [(100, 60, 2), (201, 90, 3)],
         tables={
-            "limit_changes": [(1, 100, 0, 0, 26, 80), (2, 100, 0, 0, 26, 60), (3, 200, 0, 0, 26, None)]
+            "limit_changes": [
+                (1, 100, 0, 0, 26, 80),
+                (2, 100, 0, 0, 26, 60),
+                (3, 200, 0, 0, 26, None),
+            ]
         },
     ),
     "top_speeders_per_highway": Case(
@@ -112,8 +116,8 @@ ENFORCEMENT = {
     "racing_groups": Case(
         [
             Report(60 * minute, vid, 91)
-            for vid, minutes in {1: range(5), 2: range(10), 3: range(5, 10), 4: range(6, 11)}.items()
-            for minute in minutes
+            for vid, first, last in [(1, 0, 4), (2, 0, 9), (3, 5, 9), (4, 6, 10)]
+            for minute in range(first, last + 1)
         ],
         "vid n_partners group_vid group_size",
         [(1, 1, 1, 3), (2, 2, 1, 3), (3, 1, 1, 3)],
@@ -196,7 +200,8 @@ SAFETY = {
         [(0, 270, [1, 2, 3])],
     ),
     "upstream_accident_warnings": Case(
-        stop(0, pos=26401) + track("90 91 92{pos=0} 93{pos=26402} 150{pos=26401} 151", vid=2, pos=1),
+        stop(0, pos=26401)
+        + track("90 91 92{pos=0} 93{pos=26402} 150{pos=26401} 151", vid=2, pos=1),
         "time distance",
         [(91, 26400), (150, 0)],
     ),
