@@ -16,7 +16,7 @@ from milepost.llm.neighbours import nearest_neighbours
 from milepost.llm.packing import pack
 from milepost.llm.piece_table import PieceModel
 from milepost.llm.quality import QualityModel, fit_quality, quality_score
-from milepost.llm.sentence_piece import decode, encode
+from milepost.llm.sentence_piece import encode
 from milepost.llm.simhash import near_duplicate_groups
 from milepost.llm.tokens import token_pieces
 from milepost.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
@@ -44,12 +44,8 @@ def piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = No
     """Every document's SentencePiece ids, and whether decoding them restores its text."""
     model = PieceModel(_tokenizer_file(tokenizer_dir, "piece_bpe_32k.model"))
     docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
-    return encode(docs, model).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_ids"),
-        (decode(F.col("ids"), model) == F.col("text")).alias("round_trip"),
-    )
+    n_ids = F.size("ids").cast("long").alias("n_ids")
+    return encode(docs, model, verify=True).select("doc_id", "ids", n_ids, "round_trip")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

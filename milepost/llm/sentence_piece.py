@@ -7,7 +7,7 @@ that grows with the corpus is broadcast.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 from sentencepiece import SentencePieceProcessor
 
 from milepost.llm.batches import list_array, portions, runs, text_or_empty, visit_blocks
@@ -27,22 +27,29 @@ from milepost.sources.scratch import materialize
 
 # About this many blocks share the answer for a word, which bounds the list of those that asked.
 BLOCKS_PER_REGION = 1024
+# The edges of a word take some hundred times its size, and are sorted in memory if they fit.
+LATTICE_TASKS_PER_BLOCK = 4
 SHARDS_PER_PARTITION = 64
 IDS_PER_PORTION = 2**21
 
 
-def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
+def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of every row's ``text``.
 
+    To ``verify`` them, the same task decodes them again and adds ``round_trip``, which tells
+    whether that restored the text. This takes far less memory than a ``decode`` afterwards.
+
     A null text is returned as the empty text, which has no ids. Texts and words of any length are
-    encoded in full. Every row is returned, repeated or not, with all its columns; one named ``ids``
-    is replaced. An empty table gives an empty result.
+    encoded in full. Every row is returned, repeated or not, with all its columns but those that
+    have the names of the new ones. An empty table gives an empty result.
     """
-    docs, block = _with_blocks(docs.drop("ids"))
+    added = {"ids": ArrayType(IntegerType())} | ({"round_trip": BooleanType()} if verify else {})
+    docs, block = _with_blocks(docs.drop(*added))
     texts = docs.select(block.alias("block"), text_or_empty().alias("text"))
     row = F.struct("*").withField("text", text_or_empty())
     rows = docs.select(block.alias("block"), row.alias("row"))
     serialized, may_cut, unknown_id = model.serialized, model.may_cut(), model.unknown_id
+    texts_of = _decoder(model)
 
     def words_of(processor: SentencePieceProcessor, strings: pa.Array) -> Words:
         marked = map(processor.normalize, strings.to_numpy(zero_copy_only=False))
@@ -63,13 +70,15 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
         for batch in _unwrap(parcels):
             words = words_of(processor, batch["row"].field("text"))
             known = answers["ids"].take(pc.index_in(words.vocabulary, answers["word"]).to_numpy())
-            yield batch.append_column("ids", _single_unknowns(words.substitute(known), unknown_id))
+            ids = _single_unknowns(words.substitute(known), unknown_id)
+            checks = [pc.equal(texts_of(ids), batch["row"].field("text"))] if verify else []
+            yield pa.record_batch([batch["row"], ids, *checks], ["row", *added])
 
     n_blocks = max(1, docs.rdd.getNumPartitions())
     answers = _answers(texts.mapInArrow(ask, "word binary, block long"), model, n_blocks)
     parcels = rows.mapInArrow(_wrap, "block long, parcel binary")
-    schema = rows.select("row").schema.add("ids", ArrayType(IntegerType()))
-    return visit_blocks(answers, parcels, spell, schema, n_blocks).select("row.*", "ids")
+    schema = StructType([rows.schema["row"], *map(StructField, added, added.values())])
+    return visit_blocks(answers, parcels, spell, schema, n_blocks).select("row.*", *added)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -78,11 +87,15 @@ def decode(ids: Column, model: PieceModel) -> Column:
     This undoes ``encode`` up to the model's normalisation and unknown characters. Control ids and
     ids that are null or outside the model spell nothing. Bytes that are not UTF-8 become U+FFFD.
     """
+    return F.arrow_udf(_decoder(model), "string")(ids.cast("array<int>"))
+
+
+def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
     processor = SentencePieceProcessor(model_proto=model.serialized)
     surfaces = pa.array([_surface(processor, id_) for id_ in range(len(processor))] + [b""])
     prefix = b" " if processor.normalize("a").startswith(SPACE_MARK) else b""
 
-    def spell(lists: pa.Array) -> pa.Array:
+    def texts_of(lists: pa.Array) -> pa.Array:
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
         texts = []
         for run in runs(ends // IDS_PER_PORTION):
@@ -93,7 +106,7 @@ def decode(ids: Column, model: PieceModel) -> Column:
             texts += [text.removeprefix(prefix).decode(errors="replace") for text in joined]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    return F.arrow_udf(spell, "string")(ids.cast("array<int>"))
+    return texts_of
 
 
 def _with_blocks(docs: DataFrame) -> tuple[DataFrame, Column]:
@@ -112,7 +125,7 @@ def _with_blocks(docs: DataFrame) -> tuple[DataFrame, Column]:
 
 def _answers(asked: DataFrame, model: PieceModel, n_blocks: int) -> DataFrame:
     """``block, word, ids`` for every distinct row of ``block, word``."""
-    n_partitions = max(n_blocks, shuffle_partitions(asked.sparkSession))
+    n_partitions = max(LATTICE_TASKS_PER_BLOCK * n_blocks, shuffle_partitions(asked.sparkSession))
     region = F.pmod("block", F.lit(math.ceil(n_blocks / BLOCKS_PER_REGION)))
     shard = F.pmod(F.xxhash64("word", region), F.lit(n_partitions * SHARDS_PER_PARTITION))
     words = (
