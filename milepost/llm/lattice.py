@@ -16,13 +16,12 @@ from milepost.llm.piece_table import PieceModel
 STRETCH = 512
 
 _START = "named_struct('score', 0F, 'length', 0, 'id', 0, 'back', 0, 'low', 0F, 'high', 0F)"
-_END = "named_struct('remaining', 1, 'id', int(NULL))"
 
 
-def segment(words: DataFrame, model: PieceModel, partitioned_by: Sequence[str] = ()) -> DataFrame:
+def segment(words: DataFrame, model: PieceModel, partitioned_by: Sequence[str]) -> DataFrame:
     """Add to each ``word``, a non-empty string of bytes, the ``ids`` of its pieces.
 
-    Naming the columns that the words are partitioned by keeps their edges from being shuffled.
+    The words must be hash-partitioned by the named columns, so that no edge is shuffled.
     """
     # A model has some hundred thousand pieces at most, whatever the size of the corpus.
     pieces = F.broadcast(words.sparkSession.createDataFrame(model.table()))
@@ -42,15 +41,21 @@ def segment(words: DataFrame, model: PieceModel, partitioned_by: Sequence[str] =
             F.sort_array(F.collect_list(F.struct("end", "edges")))["edges"].alias("points"),
         )
     )
-    forward = _unigram_step if model.is_unigram else _merge_step
+    best_edge = _likeliest_edge if model.is_unigram else _merged_edge
+
+    def forwards(best: Column, edges: Column) -> Column:
+        return F.array_append(best, best_edge(best, edges))
+
+    last = F.size("best")
+    at_end = F.struct(last.alias("start"), F.lit(0).alias("id"))
     return (
-        lattices.select("row", F.reverse(_scan("points", _START, forward)).alias("best"))
-        .select("row", F.reverse(_scan("best", _END, _backward_step)["id"]).alias("ids"))
-        .select("row.*", F.array_compact("ids").alias("ids"))
+        lattices.select("row", _fold("points", F.expr(_START), forwards).alias("best"))
+        .withColumn("ends", F.sequence(last, F.lit(1), F.lit(-1)))
+        .select("row.*", F.reverse(_fold("ends", at_end, _backwards)["id"]).alias("ids"))
     )
 
 
-def _unigram_step(best: Column, edges: Column) -> Column:
+def _likeliest_edge(best: Column, edges: Column) -> Column:
     """The edge that ends the path with the greatest sum of scores, with that sum as its score."""
 
     def extended(edge: Column) -> Column:
@@ -59,37 +64,37 @@ def _unigram_step(best: Column, edges: Column) -> Column:
     return F.array_max(F.transform(edges, extended))
 
 
-def _merge_step(best: Column, edges: Column) -> Column:
-    """The best of the edges that the order of the merges allows."""
+def _merged_edge(best: Column, edges: Column) -> Column:
+    """The best of the edges that the order of the merges allows. That is the first and longest."""
 
     def is_allowed(edge: Column) -> Column:
         return F.element_at(best, -edge["back"])["score"].between(edge["low"], edge["high"])
 
-    return F.array_max(F.filter(edges, is_allowed))
+    return F.filter(edges, is_allowed)[0]
 
 
-def _backward_step(walked: Column, edge: Column) -> Column:
-    """Take the point's best edge if the edge before has just run out, or else pass over it."""
-    remaining = F.element_at(walked, -1)["remaining"] - 1
-    taken = F.struct(edge["length"].alias("remaining"), edge["id"].alias("id"))
-    passed = F.struct(remaining.alias("remaining"), F.lit(None).cast("int").alias("id"))
-    return F.when(remaining == 0, taken).otherwise(passed)
+def _backwards(path: Column, end: Column) -> Column:
+    """Extend the path by the best edge into this point, if this is where the path has got to."""
+    edge = F.element_at("best", end)
+    step = F.struct((end - edge["length"]).alias("start"), edge["id"].alias("id"))
+    is_reached = F.element_at(path, -1)["start"] == end
+    return F.when(is_reached, F.array_append(path, step)).otherwise(path)
 
 
-def _scan(items: str, start: str, step: Callable[[Column, Column], Column]) -> Column:
-    """One state per item, each made by ``step`` from the array of recent states and the item."""
+def _fold(items: str, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """All that ``step`` appends, item by item, after ``start``. It sees only the recent part."""
 
-    def with_item(states: Column, item: Column) -> Column:
-        return F.concat(states, F.array(step(states, item)))
+    def appended(recent: Column, stretch: Column | str) -> Column:
+        return F.slice(F.aggregate(stretch, recent, step), F.size(recent) + 1, STRETCH)
 
-    def with_stretch(stretches: Column, first: Column) -> Column:
-        recent = F.element_at(stretches, -1)
-        states = F.aggregate(F.slice(items, first, STRETCH), recent, with_item)
-        return F.concat(stretches, F.array(F.slice(states, F.size(recent) + 1, STRETCH)))
+    def with_stretch(done: Column, first: Column) -> Column:
+        stretch = F.slice(items, first, STRETCH)
+        return F.array_append(done, appended(F.element_at(done, -1), stretch))
 
-    return F.aggregate(
+    in_stretches = F.aggregate(
         F.sequence(F.lit(1), F.size(items), F.lit(STRETCH)),
-        F.array(F.array(F.expr(start))),
+        F.array(F.array(start)),
         with_stretch,
-        lambda stretches: F.flatten(F.slice(stretches, 2, F.size(stretches))),
+        lambda done: F.flatten(F.slice(done, 2, F.size(done))),
     )
+    return F.when(F.size(items) <= STRETCH, appended(F.array(start), items)).otherwise(in_stretches)

@@ -80,7 +80,7 @@ class PieceModel:
         """One row for every ``ending`` of a piece, with the ``edges`` of the pieces that end it.
 
         ``extensions`` holds the bytes that can stand before it in a longer ending. So one row, that
-        of the longest ending found, gives all edges into a point of a word.
+        of the longest ending found, gives all edges into a point of a word, longest first.
         """
         extensions = defaultdict(set)
         for piece in self.edges:
