@@ -108,7 +108,7 @@ class TestCommandLine:
         write_feed(inbox / "1.csv", STOP * 2)
         jobs = ["clean_reports", "incident_board"]
         main(["watch", str(inbox), str(out), "--final", "--jobs", *jobs])
-        assert rows(spark.read.parquet(str(out / "clean_reports"))) == STOP
+        assert rows(spark.read.parquet(str(out / "clean_reports")), *REPORT_FIELDS) == STOP
         board = IncidentBoard(TextFeed(spark, str(inbox), str(out)), str(out)).result()
         assert rows(board, "n_reports", "status") == [(10, "open")]
 
