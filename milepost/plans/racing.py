@@ -13,7 +13,7 @@ quadratic in a crowd, so the search is an exact set-similarity join:
   convoy's number of partners and one link that keeps its group connected.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import minute_no
@@ -96,25 +96,35 @@ def _convoy_members(presence: DataFrame, min_minutes: int) -> DataFrame:
 def _listed_partners(presence: DataFrame, min_minutes: int) -> DataFrame:
     """The partners among the convoys that take their scenes along, rarest first."""
     scenes = F.sort_array(F.collect_list(F.struct("crowd", "scene", "minute_no")))
-    lists = (F.col(f"own.{name}").alias(name) for name in ("scene", "minute_no"))
+    place = F.col("place")
+    who = F.struct(
+        "convoy",
+        "convoy_size",
+        F.col("own.scene").alias("scenes"),
+        F.col("own.minute_no").alias("minutes"),
+        F.slice("own.scene", 1, place).alias("rarer"),
+        (F.size("own") - F.size(F.array_distinct("own.minute_no"))).alias("n_repeats"),
+    )
     prefixes = (
         presence.where("is_listed")
         .groupBy("convoy", "convoy_size")
         .agg(scenes.alias("own"))
-        .select(
-            F.inline(F.slice("own", 1, F.size("own") - (min_minutes - 1))),
-            F.struct("convoy", "convoy_size", *lists).alias("who"),
-        )
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.size("own") - min_minutes)))
+        .select(F.col("own")[place].alias("here"), who.alias("who"))
+        .select("here.*", "who")
     )
 
-    def are_partners(shared: Column) -> Column:
-        places = F.transform(shared, lambda scene: F.array_position("a.scene", scene).cast("int"))
-        minutes = F.transform(places, lambda place: F.element_at("a.minute_no", place))
-        return (shared[0] == F.col("scene")) & (F.size(F.array_distinct(minutes)) >= min_minutes)
-
-    is_decided_here = F.exists(F.array(F.array_intersect("a.scene", "b.scene")), are_partners)
-    met = _meetings(prefixes, prefixes)
-    return met.where((F.col("a.convoy") < F.col("b.convoy")) & is_decided_here).select(*_PAIR)
+    shared = F.array_intersect("a.scenes", "b.scenes")
+    minutes = F.filter("a.minutes", lambda _, i: F.array_contains("b.scenes", F.col("a.scenes")[i]))
+    # The minutes need counting only if several of the shared scenes may lie in one.
+    is_certain = F.size(shared) - F.least("a.n_repeats", "b.n_repeats") >= min_minutes
+    return (
+        _meetings(prefixes, prefixes)
+        .where((F.col("a.convoy") < F.col("b.convoy")) & ~F.arrays_overlap("a.rarer", "b.rarer"))
+        .where(F.size(shared) >= min_minutes)
+        .where(is_certain | (F.size(F.array_distinct(minutes)) >= min_minutes))
+        .select(*_PAIR)
+    )
 
 
 def _counted_partners(presence: DataFrame, min_minutes: int) -> DataFrame:
