@@ -39,18 +39,19 @@ EDGE_TYPE = pa.struct(
 class PieceModel:
     """A unigram or BPE model file. Pieces are UTF-8 bytes here, with a space for the space mark.
 
-    User-defined symbols get no special treatment.
+    If the model has no pieces for single bytes, their edges get ids from ``n_pieces`` on, so that
+    the ids of a path always spell its word. User-defined symbols get no special treatment.
     """
 
     def __init__(self, path: str):
         self.serialized = Path(path).read_bytes()
         processor = SentencePieceProcessor(model_proto=self.serialized)
         self.is_unigram = _is_unigram(processor)
-        self.unknown_id = processor.unk_id()
+        self.n_pieces, self.unknown_id = len(processor), processor.unk_id()
 
         special = (processor.is_unknown, processor.is_control, processor.is_unused)
-        scored, byte_ids = {}, [self.unknown_id] * 256
-        for id_ in range(len(processor)):
+        scored, byte_ids = {}, [self.n_pieces + byte for byte in range(256)]
+        for id_ in range(self.n_pieces):
             piece = processor.id_to_piece(id_)
             if processor.is_byte(id_):
                 byte_ids[int(piece[1:-1], 16)] = id_
@@ -76,6 +77,11 @@ class PieceModel:
             allowed[pair] = False
         return allowed
 
+    def spellings(self) -> pa.Array:
+        """The bytes of each edge, by its id."""
+        by_id = {edge.id: piece for piece, edge in self.edges.items()}
+        return pa.array([by_id.get(id_, b"") for id_ in range(max(by_id) + 1)])
+
     def table(self) -> pa.Table:
         """One row for every ``ending`` of a piece, with the ``edges`` of the pieces that end it.
 

@@ -27,8 +27,8 @@ from milepost.sources.scratch import materialize
 
 # About this many blocks share the answer for a word, which bounds the list of those that asked.
 BLOCKS_PER_REGION = 1024
-# The edges of a word take some hundred times its size, and are sorted in memory if they fit.
-LATTICE_TASKS_PER_BLOCK = 4
+# Keeps the edges of one task's words in memory, and makes it rare that blocks share a task.
+TASKS_PER_BLOCK = 4
 SHARDS_PER_PARTITION = 64
 IDS_PER_PORTION = 2**21
 
@@ -48,8 +48,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     texts = docs.select(block.alias("block"), text_or_empty().alias("text"))
     row = F.struct("*").withField("text", text_or_empty())
     rows = docs.select(block.alias("block"), row.alias("row"))
-    serialized, may_cut, unknown_id = model.serialized, model.may_cut(), model.unknown_id
-    texts_of = _decoder(model)
+    serialized, n_pieces, unknown_id = model.serialized, model.n_pieces, model.unknown_id
+    may_cut, spellings, texts_of = model.may_cut(), model.spellings(), _decoder(model)
 
     def words_of(processor: SentencePieceProcessor, strings: pa.Array) -> Words:
         marked = map(processor.normalize, strings.to_numpy(zero_copy_only=False))
@@ -67,10 +67,11 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
 
     def spell(answers: pa.RecordBatch, parcels: Iterable[pa.RecordBatch]):
         processor = SentencePieceProcessor(model_proto=serialized)
+        answered = _joined(answers["ids"], spellings)
         for batch in _unwrap(parcels):
             words = words_of(processor, batch["row"].field("text"))
-            known = answers["ids"].take(pc.index_in(words.vocabulary, answers["word"]).to_numpy())
-            ids = _single_unknowns(words.substitute(known), unknown_id)
+            known = answers["ids"].take(pc.index_in(words.vocabulary, answered).to_numpy())
+            ids = _with_unknowns(words.substitute(known), n_pieces, unknown_id)
             checks = [pc.equal(texts_of(ids), batch["row"].field("text"))] if verify else []
             yield pa.record_batch([batch["row"], ids, *checks], ["row", *added])
 
@@ -78,7 +79,8 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     answers = _answers(texts.mapInArrow(ask, "word binary, block long"), model, n_blocks)
     parcels = rows.mapInArrow(_wrap, "block long, parcel binary")
     schema = StructType([rows.schema["row"], *map(StructField, added, added.values())])
-    return visit_blocks(answers, parcels, spell, schema, n_blocks).select("row.*", *added)
+    encoded = visit_blocks(answers, parcels, spell, schema, TASKS_PER_BLOCK * n_blocks)
+    return encoded.select("row.*", *added)
 
 
 def decode(ids: Column, model: PieceModel) -> Column:
@@ -99,10 +101,7 @@ def _decoder(model: PieceModel) -> Callable[[pa.Array], pa.Array]:
         ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(), dtype=np.int64)
         texts = []
         for run in runs(ends // IDS_PER_PORTION):
-            part = pa.concat_arrays([lists[run]])
-            unsigned = part.values.fill_null(-1).to_numpy().view(np.uint32)
-            pieces = surfaces.take(np.minimum(unsigned, len(surfaces) - 1))
-            joined = pc.binary_join(pa.ListArray.from_arrays(part.offsets, pieces), b"").to_pylist()
+            joined = _joined(lists[run], surfaces).to_pylist()
             texts += [text.removeprefix(prefix).decode(errors="replace") for text in joined]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
@@ -124,8 +123,8 @@ def _with_blocks(docs: DataFrame) -> tuple[DataFrame, Column]:
 
 
 def _answers(asked: DataFrame, model: PieceModel, n_blocks: int) -> DataFrame:
-    """``block, word, ids`` for every distinct row of ``block, word``."""
-    n_partitions = max(LATTICE_TASKS_PER_BLOCK * n_blocks, shuffle_partitions(asked.sparkSession))
+    """``block, ids`` for every distinct row of ``block, word``. The ids spell the word."""
+    n_partitions = max(TASKS_PER_BLOCK * n_blocks, shuffle_partitions(asked.sparkSession))
     region = F.pmod("block", F.lit(math.ceil(n_blocks / BLOCKS_PER_REGION)))
     shard = F.pmod(F.xxhash64("word", region), F.lit(n_partitions * SHARDS_PER_PARTITION))
     words = (
@@ -134,7 +133,7 @@ def _answers(asked: DataFrame, model: PieceModel, n_blocks: int) -> DataFrame:
         .agg(F.collect_set("block").alias("blocks"))
     )
     segmented = segment(words, model, partitioned_by=["shard"])
-    return segmented.select(F.explode("blocks").alias("block"), "word", "ids")
+    return segmented.select(F.explode("blocks").alias("block"), "ids")
 
 
 def _by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Scalar, pa.RecordBatch]]:
@@ -161,14 +160,22 @@ def _unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from pa.ipc.open_stream(parcel.as_py())
 
 
-def _single_unknowns(ids: pa.ListArray, unknown_id: int) -> pa.ListArray:
-    """Without byte fallback, one id stands for a whole run of unknown characters."""
+def _joined(ids: pa.ListArray, spellings: pa.Array) -> pa.Array:
+    """The bytes that each list spells. An id that is null or out of range counts as the last."""
+    ids = pa.concat_arrays([ids])
+    unsigned = ids.values.fill_null(-1).to_numpy().view(np.uint32)
+    pieces = spellings.take(np.minimum(unsigned, len(spellings) - 1))
+    return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces), b"")
+
+
+def _with_unknowns(ids: pa.ListArray, n_pieces: int, unknown_id: int) -> pa.ListArray:
+    """Put one unknown id for each run of bytes that the model has no pieces for."""
     values = ids.values.to_numpy()
-    if not (is_unknown := values == unknown_id).any():
+    if not (is_unknown := values >= n_pieces).any():
         return ids
     owners = ids.value_parent_indices().to_numpy()
     kept = ~(is_unknown & np.roll(is_unknown, 1) & (np.diff(owners, prepend=-1) == 0))
-    return list_array(values[kept], owners[kept], len(ids))
+    return list_array(np.where(is_unknown, unknown_id, values)[kept], owners[kept], len(ids))
 
 
 def _surface(processor: SentencePieceProcessor, id_: int) -> bytes:
