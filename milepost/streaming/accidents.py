@@ -1,15 +1,13 @@
 """Live accident reporting: alerts, the incident board and warnings to approaching traffic."""
 
 from abc import abstractmethod
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import wide
 from milepost.operators.measures import greatest, least, total
-from milepost.operators.sequences import at_end, at_start, fold_runs, following
+from milepost.operators.sequences import at_end, at_start, fold_runs, following, previous
 from milepost.plans.stops import alerts_for, same_position, with_arrival_frames, with_frames
 from milepost.plans.upstream import WARNING_SECONDS, first_warnings
 from milepost.rules import ALERT_REPORTS
@@ -19,8 +17,9 @@ from milepost.sources.scratch import materialize
 from milepost.streaming.job import END_OF_TIME
 from milepost.streaming.stepwise import StepJob
 
-# The later reports of its track with which a report can share a frame.
-_LATER_POSITIONS = {f"later_pos_{n}": following("pos", n) for n in range(1, ALERT_REPORTS)}
+# The reports that share a frame with both a report and the next one of its track.
+_EARLIER = {f"report_{n}": previous("report", n) for n in range(1, ALERT_REPORTS - 1)}
+_AROUND = {**_EARLIER, "next_pos": following("pos")}
 # The copies of a report are spelled out this many at a time.
 _COPIES_PER_ARRAY = 2**16
 
@@ -40,23 +39,23 @@ class _FrameJob(StepJob):
 
     @abstractmethod
     def _frames(self, reports: DataFrame) -> DataFrame:
-        """The reports with their frames and ``_LATER_POSITIONS``."""
+        """The reports with their frames and the neighbours ``_AROUND`` them."""
 
     def _alerts(self, reports: DataFrame, number: int, idle: Column | None = None) -> DataFrame:
         """The alerts that the batch's reports raise. Tails that are ``idle`` are forgotten."""
         table = self.tails()
         known = table.lookup(reports.select(*TRACK), before=number)
         earlier = known.select(*TRACK, F.inline("tail"), F.lit(False).alias("new"))
-        frames = self._frames(reports.withColumn("new", F.lit(True)).unionByName(earlier))
-        frames = frames.withColumn("kept", _may_yet_alert()).drop(*_LATER_POSITIONS)
-        frames = materialize(frames.where("kept OR stationary"))
-
+        reports = reports.withColumn("new", F.lit(True)).unionByName(earlier)
         report = F.struct("arrival_no", "time", "spd", "lane", "seg", "pos")
-        tails = (
-            frames.where("kept")
-            .groupBy(*TRACK)
-            .agg(F.max("time").alias("last_time"), F.collect_list(report).alias("tail"))
+        frames = materialize(
+            self._frames(reports.withColumn("report", report))
+            .where("stationary OR next_pos IS NULL")
+            .withColumn("tail", F.when(F.isnull("next_pos"), _tail()))
+            .drop("report", *_AROUND)
         )
+
+        tails = frames.where("tail IS NOT NULL").select(*TRACK, F.expr("time AS last_time"), "tail")
         if idle is None:
             table.merge(tails, version=number)
         else:
@@ -75,7 +74,7 @@ class AccidentsOnArrival(_FrameJob):
     in_event_time = False
 
     def _frames(self, reports: DataFrame) -> DataFrame:
-        return with_arrival_frames(reports, **_LATER_POSITIONS)
+        return with_arrival_frames(reports, **_AROUND)
 
     def _step(self, rows: DataFrame, number: int) -> None:
         self._emit(self._alerts(rows, number), number)
@@ -96,7 +95,7 @@ class Accidents(_FrameJob):
         return self._watermarked(self.feed.stream()).groupBy("ts", *REPORT_FIELDS).count()
 
     def _frames(self, reports: DataFrame) -> DataFrame:
-        return with_frames(reports, max_gap_seconds=self.idle_seconds, **_LATER_POSITIONS)
+        return with_frames(reports, max_gap_seconds=self.idle_seconds, **_AROUND)
 
     def _step(self, rows: DataFrame, number: int) -> None:
         settled = materialize(rows.drop("ts"))
@@ -199,11 +198,13 @@ def _with_copies(counted: DataFrame) -> DataFrame:
     ).select(F.explode(copies).alias("arrival_no"), *REPORT_FIELDS)
 
 
-def _may_yet_alert() -> Column:
-    """Whether a report is among its track's last three, and the track has not moved since."""
-    *nearer, furthest = _LATER_POSITIONS
-    stayed = (F.coalesce(name, "pos") == F.col("pos") for name in nearer)
-    return reduce(and_, stayed, F.isnull(furthest))
+def _tail() -> Column:
+    """A report, and those just before it from which the track has not moved."""
+    stayed, reports = F.lit(True), [F.col("report")]
+    for name in _EARLIER:
+        stayed &= F.col(f"{name}.pos") == F.col("pos")
+        reports.append(F.when(stayed, F.col(name)))
+    return F.array_compact(F.array(*reports))
 
 
 def _runs(rows: DataFrame, until: int) -> DataFrame:
