@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 
 # Splitting and scoring a text takes some tens of times its size.
 PORTION_BYTES = 4 * 2**20
+# Work that gains nothing from seeing many texts at once takes smaller portions.
+SMALL_PORTION_BYTES = 2**20
 
 Host = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -35,7 +37,7 @@ def runs(*columns: np.ndarray) -> list[slice]:
 
 
 def text_function(
-    function: Callable[..., pa.Array], return_type: str, max_bytes: int = PORTION_BYTES
+    function: Callable[..., pa.Array], return_type: str, max_bytes: int = SMALL_PORTION_BYTES
 ) -> Callable[..., Column]:
     """A column function whose first argument, the texts, reaches ``function`` in portions."""
 
