@@ -1,9 +1,10 @@
 """Toxicity as a severity grade, by cumulative-link ordinal regression (McCullagh, 1980).
 
-A text's features are its distinct terms: its words and their stems. Their weights add up to one
-margin, and the chance of reaching grade g or more is ``sigmoid(margin - thresholds[g - 1])``. All
-grades share the weights and the thresholds ascend, so the chances never contradict each other. No
-weight is negative, which means that harmless text around an insult cannot hide it.
+A text's terms are its words and their stems. Each gives two sparse features: that it occurs, and
+that it recurs within a few sentences, which tells a tirade from a stray use. Their weights add up
+to one margin, and the chance of grade g or more is ``sigmoid(margin - thresholds[g - 1])``.
+All grades share the weights and the thresholds ascend, so the chances never contradict each other.
+No weight is negative, which means that harmless text around an insult cannot hide it.
 """
 
 from typing import NamedTuple
@@ -16,11 +17,13 @@ from pyspark.sql import functions as F
 
 from milepost.llm.batches import list_array, text_function, text_or_empty
 from milepost.llm.training import Adam, labelled_sample, sigmoid
-from milepost.llm.words import letter_words
+from milepost.llm.words import Words, letter_words
 from milepost.sources.scratch import materialize
 
 # The first letters of a word stand for all its inflected forms.
 STEM_LENGTHS = (5, 7)
+# A term recurs if it comes again at most this many words later.
+RECURRENCE_WORDS = 100
 TRAINING_STEPS = 400
 # A term becomes a feature if its texts are toxic this many standard errors more often than others.
 # That is about the most that chance achieves among some hundred thousand terms.
@@ -29,9 +32,11 @@ MIN_EVIDENCE = 5.0
 # alone moves the gradient in proportion to that root.
 PENALTY = 0.02
 
+_FEATURE = ["term", "recurs"]
+
 
 class ToxicityModel(NamedTuple):
-    """The telling terms with their weights, and one threshold for each grade above 0."""
+    """The telling terms, their weights for occurring and recurring, and the grades' thresholds."""
 
     terms: list[str]
     weights: np.ndarray
@@ -41,11 +46,8 @@ class ToxicityModel(NamedTuple):
         """For each text, the chance that it reaches each grade above 0."""
         words, _ = letter_words(texts)
         term_of = pc.index_in(_terms(words.vocabulary), pa.array(self.terms, pa.string()))
-        term_of = term_of.fill_null(-1).to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-        telling = (term_of >= 0).any(axis=0)[words.codes]
-        terms = term_of[:, words.codes[telling]]
-        present = np.unique((words.owners()[telling] << 32 | terms)[terms >= 0])
-        margins = np.bincount(present >> 32, self.weights[present & 0xFFFFFFFF], len(texts))
+        owners, terms, recurs = _present(words, term_of.fill_null(-1).to_numpy())
+        margins = np.bincount(owners, self.weights[terms, recurs], len(texts))
         return sigmoid(margins[:, None] - self.thresholds)
 
 
@@ -62,43 +64,44 @@ def fit_toxicity(
     spread evenly over ``grades_of_flags`` grades, by how much a first fit holds against them.
 
     The fit uses at most ``max_rows`` labelled documents and collects only which of the
-    ``max_terms`` most telling terms they contain. Copies count once. Null and negative labels are
+    ``max_terms`` most telling features they have. Copies count once. Null and negative labels are
     ignored. Without a label above 0 the model finds everything harmless.
     """
-    terms_of = text_function(_distinct_terms, "array<string>")
+    features_of = text_function(_features, "array<struct<term: string, recurs: tinyint>>")
     sample = labelled_sample(docs.select("doc_id", "text"), labels.where("label >= 0"), max_rows)
     examples = materialize(
         sample.groupBy(text_or_empty().alias("text"))
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-        .select("doc_id", "label", terms_of("text").alias("terms"))
+        .select("doc_id", "label", features_of("text").alias("features"))
     )
     graded = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
     grades = graded["label"].to_numpy()
     if not grades.any():
-        return ToxicityModel([], np.zeros(0), np.array([np.inf]))
+        return ToxicityModel([], np.zeros((0, 2)), np.array([np.inf]))
 
-    uses = examples.select("doc_id", "label", F.explode("terms").alias("term"))
+    uses = examples.select("doc_id", "label", F.inline("features"))
     is_toxic = grades > 0
     excess = F.sum(F.signum("label") - float(is_toxic.mean())) / F.sqrt(F.count("*"))
     telling = (
-        uses.groupBy("term")
+        uses.groupBy(_FEATURE)
         .agg(F.round(excess, 6).alias("excess"))
         .where(F.col("excess") > MIN_EVIDENCE * float(is_toxic.std()))
-        .orderBy(F.desc("excess"), "term")
+        .orderBy(F.desc("excess"), *_FEATURE)
         .limit(max_terms)
     )
-    found = uses.join(F.broadcast(telling), "term").select("term", "doc_id").toArrow()
-    found = found.sort_by([("term", "ascending"), ("doc_id", "ascending")])
+    found = uses.join(F.broadcast(telling), _FEATURE).select(*_FEATURE, "doc_id").toArrow()
+    found = found.sort_by([(name, "ascending") for name in found.column_names])
     terms = found["term"].combine_chunks().dictionary_encode()
     owners = np.searchsorted(graded["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    features = terms.indices.to_numpy()
+    features = 2 * terms.indices.to_numpy() + found["recurs"].to_numpy()
     weights, thresholds = fit_ordinal(owners, features, grades)
     if grades.max() == 1 < grades_of_flags:
         margins = np.bincount(owners, weights[features], len(grades))
         steps = np.quantile(margins[is_toxic], np.arange(1, grades_of_flags) / grades_of_flags)
         grades = grades * (1 + np.searchsorted(steps, margins))
         weights, thresholds = fit_ordinal(owners, features, grades)
-    used = weights > 0
+    weights = np.pad(weights, (0, len(weights) % 2)).reshape(-1, 2)
+    used = weights.any(axis=1)
     return ToxicityModel(terms.dictionary.filter(used).to_pylist(), weights[used], thresholds)
 
 
@@ -152,10 +155,30 @@ def _terms(vocabulary: pa.Array) -> pa.Array:
     return pa.concat_arrays([ended, *(pc.utf8_slice_codeunits(ended, 0, n) for n in STEM_LENGTHS)])
 
 
-def _distinct_terms(texts: pa.Array) -> pa.ListArray:
+def _present(words: Words, term_of: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct features of each text as ``owner, term, recurs``, ordered by text.
+
+    ``term_of`` numbers the ``_terms`` of the vocabulary, with -1 for those that do not matter.
+    """
+    term_of, owners = term_of.astype(np.int64).reshape(len(STEM_LENGTHS) + 1, -1), words.owners()
+    places = np.flatnonzero((term_of >= 0).any(axis=0)[words.codes])
+    terms = term_of[:, words.codes[places]]
+    # A short word is its own stem, which must not pass for a recurrence.
+    uses = _distinct((terms << 32 | places)[terms >= 0])
+    occurring = owners[uses & 0xFFFFFFFF] << 32 | uses >> 32 << 1
+    is_recurrence = (np.diff(occurring) == 0) & (np.diff(uses) <= RECURRENCE_WORDS)
+    present = _distinct(np.append(occurring, occurring[1:][is_recurrence] | 1))
+    return present >> 32, (present & 0xFFFFFFFF) >> 1, (present & 1).astype(np.int8)
+
+
+def _distinct(keys: np.ndarray) -> np.ndarray:
+    keys = np.sort(keys)
+    return keys[np.diff(keys, prepend=-1) > 0]
+
+
+def _features(texts: pa.Array) -> pa.ListArray:
     words, _ = letter_words(texts)
-    terms, tally = _terms(words.vocabulary).dictionary_encode(), words.tally()
-    term_of = terms.indices.to_numpy().reshape(len(STEM_LENGTHS) + 1, -1)
-    uses = np.sort(tally.owners << 32 | term_of[:, tally.codes], axis=None)
-    present = uses[np.diff(uses, prepend=-1) > 0]
-    return list_array(terms.dictionary.take(present & 0xFFFFFFFF), present >> 32, len(texts))
+    named = _terms(words.vocabulary).dictionary_encode()
+    owners, terms, recurs = _present(words, named.indices.to_numpy())
+    features = pa.StructArray.from_arrays([named.dictionary.take(terms), recurs], _FEATURE)
+    return list_array(features, owners, len(texts))

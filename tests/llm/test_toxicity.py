@@ -1,8 +1,9 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from milepost.llm.queries import toxicity_grades
-from milepost.llm.toxicity import fit_ordinal, fit_toxicity, toxicity
+from milepost.llm.toxicity import RECURRENCE_WORDS, fit_ordinal, fit_toxicity, toxicity
 from milepost.sources.tables import load_table
 from tests.llm.texts import documents, odd_rows, prose
 from tests.support import rows, table_of
@@ -46,6 +47,16 @@ def test_neither_padding_nor_inflection_hides_an_insult(spark, model):
     assert [rating.score > 0.5 for rating in ratings] == [False, True, True]
 
 
+def test_a_tirade_is_told_from_stray_uses_of_the_same_word(spark):
+    # "zot" is made up. It is harmless alone, and an insult when it is said again and again.
+    uses = {n: ["", "", "zot", "zot tane zot"][n % 4] for n in range(240)}
+    docs = documents(spark, [(n, f"{prose(n)} {words}") for n, words in uses.items()])
+    model = fit_toxicity(docs, table_of(spark, [(n, int(n % 4 == 3)) for n in uses], LABELS))
+    near, far = (f"zot {prose(1, RECURRENCE_WORDS + n)} zot" for n in (-1, 0))
+    texts = pa.array(["zot", "zot", far, near, f"{prose(2, 9000)} {near} {prose(3, 9000)}"])
+    assert (model.chances(texts)[:, 0] > 0.5).tolist() == [False, False, False, True, True]
+
+
 def test_odd_rows_are_harmless(spark, model):
     assert {rating.grade for rating in rated(spark, model, [t for _, t in odd_rows()])} == {0}
     assert rated(spark, model, []) == []
