@@ -42,6 +42,7 @@ class KdTree:
         padded = np.pad(points, ((0, -len(points) % 2**depth), (0, 0)), mode="edge")
         self._members, _ = _halve(padded, depth)
         self._points, self._is_real = padded[self._members], self._members < len(points)
+        self._squares = (self._points**2).sum(axis=2)
         self._lows, self._highs = self._points.min(axis=1), self._points.max(axis=1)
 
     def nearest_first(
@@ -58,20 +59,26 @@ class KdTree:
         size, n_leaves = first_batch, 4
         while len(closed := closed[gaps[closed] <= reach()]) or len(waiting):
             opened, closed = closed[:n_leaves], closed[n_leaves:]
-            offsets, is_real = self._points[opened] - point, self._is_real[opened]
-            waiting = np.append(waiting, self._members[opened][is_real])
-            distances = np.append(distances, np.einsum("lpd,lpd->lp", offsets, offsets)[is_real])
+            members, their_distances = self._open(opened, point)
+            waiting, distances = np.append(waiting, members), np.append(distances, their_distances)
 
             in_reach = distances <= reach()
             is_due = distances <= (gaps[closed[0]] if len(closed) else np.inf)
-            due = np.flatnonzero(is_due & in_reach)
+            due, later = np.flatnonzero(in_reach & is_due), np.flatnonzero(in_reach & ~is_due)
             due = due[np.argsort(distances[due])]
-            while len(batch := due[:size][distances[due[:size]] <= reach()]):
-                yield waiting[batch]
-                due, size = due[size:], size + len(batch)
-            waiting, distances = waiting[in_reach & ~is_due], distances[in_reach & ~is_due]
+            queue, ascending = waiting[due], distances[due]
+            while n := ascending[:size].searchsorted(reach(), "right"):
+                yield queue[:n]
+                queue, ascending, size = queue[n:], ascending[n:], size + n
+            waiting, distances = waiting[later], distances[later]
             n_leaves *= 4
 
+    def _open(self, leaves: np.ndarray, point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of the points in the leaves, and their squared distances."""
+        products = self._points.take(leaves, axis=0) @ (2 * point)
+        distances, is_real = self._squares[leaves] - products + point @ point, self._is_real[leaves]
+        return self._members[leaves][is_real], distances[is_real]
+
 
 def _halve(points: np.ndarray, depth: int) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
     """Split every node at the median of its widest axis, ``depth`` times over.

@@ -211,10 +211,17 @@ def _search(
     cell = cell.sort_by("vec_id")
     ids, vectors = cell["vec_id"].to_numpy(), projection.dense(cell["vector"])
     tree = KdTree(projection.of_vectors(vectors))
+    # Single precision reads half as much, and most candidates miss by more than it can err.
+    rough = (vectors / projection.max_norm).astype(np.float32)
+    rounding = (vectors.shape[1] + 2) * float(np.finfo(np.float32).eps)
 
     def best_for(own_id: int, query: np.ndarray, point: np.ndarray, norm: float, floor: float):
         best, scores = np.empty(0, np.int64), np.empty(0)
+        direction = (query / norm).astype(np.float32)
         for batch in tree.nearest_first(point, lambda: projection.reach(floor, norm), 4 * k):
+            needed = floor / (projection.max_norm * norm) - rounding
+            if not len(batch := batch[rough.take(batch, axis=0) @ direction >= needed]):
+                continue
             verified = np.einsum("pd,d->p", vectors.take(batch, axis=0), query)
             if (is_hit := (verified >= floor) & (ids[batch] != own_id)).any():
                 best, scores = np.append(best, batch[is_hit]), np.append(scores, verified[is_hit])

@@ -64,6 +64,15 @@ def test_recall_with_unequal_lengths_and_a_hot_vector(spark, monkeypatch):
     assert recall(found, matrix, range(0, 3000, 20), 10) >= 0.9
 
 
+@pytest.mark.parametrize("scale", [1e-60, 1.0, 1e60])
+def test_scores_that_differ_only_in_double_precision_are_ranked_exactly(spark, scale):
+    rng = np.random.default_rng(2)
+    matrix = scale * (rng.normal(size=16) + 1e-10 * rng.normal(size=(600, 16)))
+    vectors = vectors_of(spark, enumerate(matrix.tolist()))
+    found = nearest_neighbours(vectors, vectors.where("vec_id < 3"), 5)
+    assert recall(found, matrix, range(3), 5) == 1
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(10, [1.0, 1.0]), (11, [2.0]), (12, [0.0, 2.0]), (12, [0.0, 2.0]), (-3, [-1.0, 0.0])]
