@@ -7,6 +7,7 @@ All grades share the weights and the thresholds ascend, so the chances never con
 No weight is negative, which means that harmless text around an insult cannot hide it.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.batches import list_array, text_function, text_or_empty
+from milepost.llm.batches import (
+    SMALL_PORTION_BYTES,
+    list_array,
+    portions,
+    text_function,
+    text_or_empty,
+)
 from milepost.llm.training import Adam, labelled_sample, sigmoid
 from milepost.llm.words import Words, letter_words
 from milepost.sources.scratch import materialize
@@ -33,6 +40,7 @@ MIN_EVIDENCE = 5.0
 PENALTY = 0.02
 
 _FEATURE = ["term", "recurs"]
+_EXAMPLE = "doc_id long, label int, features array<struct<term: string, recurs: tinyint>>"
 
 
 class ToxicityModel(NamedTuple):
@@ -67,12 +75,12 @@ def fit_toxicity(
     ``max_terms`` most telling features they have. Copies count once. Null and negative labels are
     ignored. Without a label above 0 the model finds everything harmless.
     """
-    features_of = text_function(_features, "array<struct<term: string, recurs: tinyint>>")
     sample = labelled_sample(docs.select("doc_id", "text"), labels.where("label >= 0"), max_rows)
     examples = materialize(
         sample.groupBy(text_or_empty().alias("text"))
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
-        .select("doc_id", "label", features_of("text").alias("features"))
+        .select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text")
+        .mapInArrow(_examples, _EXAMPLE)
     )
     graded = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
     grades = graded["label"].to_numpy()
@@ -176,6 +184,14 @@ def _distinct(keys: np.ndarray) -> np.ndarray:
     return keys[np.diff(keys, prepend=-1) > 0]
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features take several times the room of their text, so each portion is passed on at once."""
+    for batch in batches:
+        for part in portions(batch["text"], SMALL_PORTION_BYTES):
+            rows = batch[part]
+            yield rows.drop_columns("text").append_column("features", _features(rows["text"]))
+
+
 def _features(texts: pa.Array) -> pa.ListArray:
     words, _ = letter_words(texts)
     named = _terms(words.vocabulary).dictionary_encode()
