@@ -19,6 +19,8 @@ from milepost.llm.words import cut_words
 ID_TYPE = np.dtype("<u4")
 MAX_REMEMBERED_WORDS = 1_000_000
 WORDS_PER_CALL = 256
+# Less than the usual portion, since the tokenizer and the remembered words take room too.
+BYTES_PER_ENCODING = 2 * 2**20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _ID_LISTS = pa.list_(pa.uint32())
@@ -42,7 +44,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         encoder = None
         for batch in batches:
             encoder = encoder or encoder_type(definition)
-            for part in portions(batch["text"]):
+            for part in portions(batch["text"], BYTES_PER_ENCODING):
+                # Arrow keeps what it has freed, where numpy and the tokenizer cannot use it.
+                pa.default_memory_pool().release_unused()
                 ids = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], ids, capacity, end_id)
 
