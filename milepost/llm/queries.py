@@ -108,7 +108,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near copies that it belongs to."""
     docs = load_table(spark, data_dir, "documents")
-    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = near_duplicate_groups(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).drop("kept")
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 

@@ -52,12 +52,15 @@ def fingerprint(text: Column, shingle_words: int = 3) -> Column:
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
-    """One row ``doc_id, fingerprint, component_id`` for each row of ``doc_id, text``.
+    """One row ``doc_id, fingerprint, component_id, kept`` for each row of ``doc_id, text``.
 
     Fingerprints are linked if they differ in at most ``max_distance`` bits, and the component is
-    the smallest id that a chain of links reaches. A null text is empty, and texts of any length
-    are read in full. Repeated rows are returned as often as they came, rows without an id are left
-    out, other columns are ignored, and an empty table gives an empty result.
+    the smallest id that a chain of links reaches. The row with that id is kept, and on a tie that
+    with the least fingerprint. Sharing an id links no texts.
+
+    A null text is empty, and texts of any length are read in full. Repeated rows are returned as
+    often as they came, rows without an id are left out, other columns are ignored, and an empty
+    table gives an empty result.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}")
@@ -67,17 +70,10 @@ def near_duplicate_groups(
             fingerprint(text_or_empty(), shingle_words).alias("fingerprint"),
         )
     )
-    distinct = materialize(
-        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("n"))
-    )
-    components = connected_components(_merged(hamming_links(distinct, max_distance)))
-    grouped = materialize(
-        distinct.join(components, "node", "left")
-        .where((F.col("n") > 1) | F.col("component").isNotNull())
-        .select("fingerprint", F.coalesce("component", "node").alias("component"))
-    )
-    return lookup_join(prints, grouped, ["fingerprint"], "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "doc_id").alias("component_id")
+    own = F.struct("doc_id", "fingerprint")
+    leader = F.coalesce("leader", own)
+    return lookup_join(prints, _leaders(prints, max_distance), ["fingerprint"], "left").select(
+        "doc_id", "fingerprint", leader.doc_id.alias("component_id"), (leader == own).alias("kept")
     )
 
 
@@ -126,6 +122,22 @@ def _fingerprint(words: list[bytes], shingle_words: int) -> bytes:
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 
+def _leaders(prints: DataFrame, max_distance: int) -> DataFrame:
+    """For each ``fingerprint`` in a group of several rows, the least of these as ``leader``."""
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n"))
+    ).withColumn("node", F.col("fingerprint"))
+    components = connected_components(_merged(hamming_links(distinct, max_distance)))
+    members = materialize(
+        distinct.join(components, "node", "left")
+        .where((F.col("n") > 1) | F.col("component").isNotNull())
+        .select("doc_id", "fingerprint", F.coalesce("component", "node").alias("component"))
+    )
+    least = F.min(F.struct("doc_id", "fingerprint"))
+    leaders = members.groupBy("component").agg(least.alias("leader"))
+    return materialize(lookup_join(members, leaders, ["component"]).select("fingerprint", "leader"))
+
+
 def _in_gray_order(distinct: DataFrame, n_bands: int, n_blocks: int) -> DataFrame:
     """``block, band, bits, rank, node``: every rotation of every fingerprint, cut into blocks."""
     bits = F.col("fingerprint")

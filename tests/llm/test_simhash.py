@@ -85,10 +85,21 @@ def test_odd_rows_copies_and_chains(spark, as_if_large, monkeypatch):
     groups = components(prints, close_pairs(prints, 2))
     found = rows(near_duplicate_groups(documents(spark, records)))
     expected = sorted((one, prints[one], groups[one]) for one, _ in records if one is not None)
-    assert [(doc_id, bits % 2**64, group) for doc_id, bits, group in found] == expected
+    assert [(doc_id, bits % 2**64, group) for doc_id, bits, group, _ in found] == expected
+    assert all(kept == (doc_id == group) for doc_id, _, group, kept in found)
     assert any((prints[one] ^ prints[group]).bit_count() > 2 for one, group in groups.items())
 
 
+def test_a_shared_id_links_no_texts(spark):
+    first, second = prose(4, 3000), prose(8, 3000)
+    records = [(3, f"{first} ta"), (5, first), (5, second), (7, f"{second} ta")]
+    prints = [plain_fingerprint(text) for _, text in records]
+    assert len(set(prints)) == 4
+    found = rows(near_duplicate_groups(documents(spark, records)))
+    verdicts = {bits % 2**64: (group, kept) for _, bits, group, kept in found}
+    assert [verdicts[bits] for bits in prints] == [(3, True), (3, False), (5, True), (5, False)]
+
+
 def test_an_empty_table(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
 

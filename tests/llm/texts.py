@@ -26,9 +26,9 @@ ODD_TEXTS = [
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "a b band bin bits block cell component component_id content digest edges end fault features"
-    " fingerprint floor group_size hits ids is_visitor island keep_id kept label members n no node"
-    " norm parcel piece place rank rating row salt score segments shard size slot start state terms"
-    " tie vector width winner word"
+    " fingerprint floor group_size hits ids is_visitor island keep_id kept label leader members n"
+    " no node norm parcel piece place rank rating row salt score segments shard size slot start"
+    " state terms tie vector width winner word"
 ).split()
 
 
