@@ -30,6 +30,11 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
+def text_digest() -> Column:
+    """The ``digest`` that ``duplicate_groups`` gives the ``text`` of a row by default."""
+    return sha256(ascii_lower(F.coalesce("text", F.lit(""))))
+
+
 def duplicate_groups(
     docs: DataFrame,
     normalise: Callable[[Column], Column] = ascii_lower,

@@ -1,27 +1,49 @@
 """Applying the verdicts of a deduplication to the documents."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup_join
 from milepost.sources.scratch import materialize
 
 
-def kept_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+def kept_documents(docs: DataFrame, verdicts: DataFrame, **marks: Column) -> DataFrame:
     """The kept documents with all their columns, given ``doc_id, kept`` for each of their rows.
 
     Most documents stay, so only the exceptions are looked up, and the texts are not shuffled while
-    those are few. Rows that repeat an id stay once, and rows without an id go.
+    those are few. Rows without an id go.
+
+    Rows that share an id are told apart by the ``marks``: columns of the verdicts, each with the
+    expression that computes it from a document. They are computed for those rows alone. Of kept
+    rows that agree in id and marks one stays, the same one in whatever order they come.
     """
+    key = ["doc_id", *marks]
+    verdicts = materialize(verdicts.select(*key, "kept"))
     exceptions = materialize(
         verdicts.groupBy("doc_id")
         .agg(F.max("kept").alias("kept"), F.count("*").alias("n_rows"))
         .where(~F.col("kept") | (F.col("n_rows") > 1))
         .drop("n_rows")
     )
-    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
+    row = F.struct("*").alias("row")
+    rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", row)
     judged = lookup_join(rows, exceptions, ["doc_id"], "left")
-    kept = judged.where(F.col("kept").isNull())
-    if not exceptions.where("kept").isEmpty():
-        kept = kept.union(judged.where("kept").dropDuplicates(["doc_id"]))
-    return kept.select("row.*")
+    kept = judged.where(F.col("kept").isNull()).select("row.*")
+    shared_ids = exceptions.where("kept").select("doc_id")
+    if shared_ids.isEmpty():
+        return kept
+
+    winners = lookup_join(verdicts.where("kept"), shared_ids, ["doc_id"]).select(key).distinct()
+    rivals = (
+        judged.where("kept")
+        .select("row.*")
+        .select("doc_id", *(mark.alias(name) for name, mark in marks.items()), row)
+        .groupBy(key)
+        .agg(one_by_content("row").alias("row"))
+    )
+    return kept.union(rivals.join(winners, key).select("row.*"))
+
+
+def one_by_content(struct: str) -> Column:
+    """One of a group's structs, drawn by a hash of its content, so a retry draws the same."""
+    return F.min_by(struct, F.xxhash64(F.to_json(struct)))

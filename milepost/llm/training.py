@@ -4,6 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.selection import one_by_content
+
 N_FOLDS = 4
 HELD_OUT_FOLD = 2
 
@@ -17,7 +19,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
     """At most ``max_rows`` of the documents, with their ``label``, drawn by a hash of the id.
 
     The draw is made among the labels ``(doc_id, label)``, so only the drawn texts are shuffled.
-    Null labels are ignored. A repeated id counts once, with its greatest label.
+    Null labels are ignored. A repeated id counts once, with its greatest label and with a row that
+    does not depend on the order of the rows.
     """
     drawn = (
         labels.dropna(subset=["doc_id", "label"])
@@ -26,7 +29,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFr
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(max_rows)
     )
-    return docs.drop("label").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
+    return (
+        docs.drop("label")
+        .select("doc_id", F.struct("*").alias("row"))
+        .join(F.broadcast(drawn), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(one_by_content("row").alias("row"))
+        .select("row.*", "label")
+    )
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
