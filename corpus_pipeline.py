@@ -5,13 +5,13 @@ it kept, and reads from the folder of tables only what its model is trained on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from milepost.llm import queries
-from milepost.llm.exact_dedup import duplicate_groups
+from milepost.llm.batches import text_or_empty
+from milepost.llm.exact_dedup import duplicate_groups, text_digest
 from milepost.llm.quality import quality_score
 from milepost.llm.selection import kept_documents
-from milepost.llm.simhash import near_duplicate_groups
+from milepost.llm.simhash import fingerprint, near_duplicate_groups
 from milepost.llm.toxicity import toxicity
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import load_table
@@ -29,13 +29,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the largest id, of texts that are equal. Null is the empty text."""
-    return kept_documents(docs, duplicate_groups(docs))
+    return kept_documents(docs, duplicate_groups(docs), digest=text_digest())
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, that of the smallest id, of each linked group. Texts without words are one."""
     groups = near_duplicate_groups(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
-    return kept_documents(docs, groups.withColumn("kept", F.col("doc_id") == F.col("component_id")))
+    bits = fingerprint(text_or_empty(), queries.SHINGLE_WORDS)
+    return kept_documents(docs, groups, fingerprint=bits)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the stored documents, writing each result before the next one reads it.
 
     Every stage reads whole texts and turns an empty table into an empty table, and all but the last
-    keep every column.
+    keep every column. Rows that share an id are each judged by their own text.
     """
     docs = load_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
