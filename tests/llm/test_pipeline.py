@@ -53,3 +53,20 @@ def test_each_stage_on_odd_rows_and_on_none(spark, corpus, name, stage):
         assert ids == expected[name]
     assert name == "packing" or result.dtypes == docs.dtypes
     assert stage(spark, materialize(docs.limit(0)), corpus).collect() == []
+
+
+def test_exact_copies_go_by_their_text_where_rows_share_an_id(spark):
+    records = [(1, "copied"), (1, "own"), (1, "OWN"), (1, None), (2, "Copied")]
+    orders = (stored_form(spark, order) for order in (records, records[::-1]))
+    kept = (corpus_pipeline.drop_exact_copies(spark, docs, "") for docs in orders)
+    found = [rows(docs, "doc_id", "text") for docs in kept]
+    assert found[0] == found[1]
+    lowered = [(doc_id, text and text.lower()) for doc_id, text in found[0]]
+    assert lowered == [(1, None), (1, "own"), (2, "copied")]
+
+
+def test_near_copies_go_by_their_text_where_rows_share_an_id(spark):
+    staying = [(1, CLEAN[5]), (2, CLEAN[6]), (2, CLEAN[7])]
+    docs = stored_form(spark, [*staying, (2, CLEAN[5]), (2, CLEAN[7]), (3, CLEAN[6])])
+    kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert rows(kept, "doc_id", "text") == sorted(staying)
