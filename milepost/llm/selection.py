@@ -39,11 +39,6 @@ def kept_documents(docs: DataFrame, verdicts: DataFrame, **marks: Column) -> Dat
         .select("row.*")
         .select("doc_id", *(mark.alias(name) for name, mark in marks.items()), row)
         .groupBy(key)
-        .agg(one_by_content("row").alias("row"))
+        .agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row"))
     )
     return kept.union(rivals.join(winners, key).select("row.*"))
-
-
-def one_by_content(struct: str) -> Column:
-    """One of a group's structs, drawn by a hash of its content, so a retry draws the same."""
-    return F.min_by(struct, F.xxhash64(F.to_json(struct)))
