@@ -1,5 +1,7 @@
 """Handing rows to Arrow and numpy in amounts that fit the memory of a task."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby, pairwise
 from operator import itemgetter
@@ -18,6 +20,7 @@ PORTION_BYTES = 4 * 2**20
 SMALL_PORTION_BYTES = 2**20
 
 Host = Callable[[pa.RecordBatch, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Transform = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -43,11 +46,23 @@ def text_function(
 
     def in_portions(*columns: pa.Array) -> pa.Array:
         parts = portions(columns[0], max_bytes)
-        return pa.concat_arrays([function(*(column[part] for column in columns)) for part in parts])
+        results = [function(*(column[part] for column in columns)) for part in parts]
+        _release_memory()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(in_portions, return_type)
 
 
+def releasing(transform: Transform) -> Transform:
+    """The transform of a partition, after which the memory that it has freed is given back."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from transform(batches)
+        _release_memory()
+
+    return run
+
+
 def list_array(values: pa.Array | np.ndarray, owners: np.ndarray, n_lists: int) -> pa.ListArray:
     """The values gathered into lists. ``owners`` gives each value's list, in ascending order."""
     offsets = np.searchsorted(owners, np.arange(n_lists + 1))
@@ -88,6 +103,13 @@ def visit_blocks(
     )
 
 
+def _release_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep what those have freed."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
+
+
 def _by_block_and_side(
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[tuple[tuple[int, int], pa.RecordBatch]]:

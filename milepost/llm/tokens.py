@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from milepost.llm.batches import portions, text_or_empty
+from milepost.llm.batches import portions, releasing, text_or_empty
 from milepost.llm.words import cut_words
 
 ID_TYPE = np.dtype("<u4")
@@ -51,7 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
                 yield _pieces(batch["doc_id"][part], ids, capacity, end_id)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, _PIECES)
+    return texts.mapInArrow(releasing(cut), _PIECES)
 
 
 class _TextEncoder:

@@ -20,6 +20,7 @@ from milepost.llm.batches import (
     SMALL_PORTION_BYTES,
     list_array,
     portions,
+    releasing,
     text_function,
     text_or_empty,
 )
@@ -80,7 +81,7 @@ def fit_toxicity(
         sample.groupBy(text_or_empty().alias("text"))
         .agg(F.min("doc_id").alias("doc_id"), F.max("label").alias("label"))
         .select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text")
-        .mapInArrow(_examples, _EXAMPLE)
+        .mapInArrow(releasing(_examples), _EXAMPLE)
     )
     graded = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
     grades = graded["label"].to_numpy()
