@@ -24,8 +24,10 @@ from milepost.llm.batches import (
     text_function,
     text_or_empty,
 )
+from milepost.llm.resemblance import N_HASHES, is_first_copy, sketches
 from milepost.llm.training import Adam, labelled_sample, sigmoid
 from milepost.llm.words import Words, letter_words
+from milepost.operators.joins import lookup_join
 from milepost.sources.scratch import materialize
 
 # The first letters of a word stand for all its inflected forms.
@@ -41,7 +43,10 @@ MIN_EVIDENCE = 5.0
 PENALTY = 0.02
 
 _FEATURE = ["term", "recurs"]
-_EXAMPLE = "doc_id long, label int, features array<struct<term: string, recurs: tinyint>>"
+_EXAMPLE = (
+    "doc_id long, label int, features array<struct<term: string, recurs: tinyint>>, "
+    "sketch array<int>"
+)
 
 
 class ToxicityModel(NamedTuple):
@@ -61,20 +66,17 @@ class ToxicityModel(NamedTuple):
 
 
 def fit_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    grades_of_flags: int = 1,
-    max_rows: int = 20_000,
-    max_terms: int = 4096,
+    docs: DataFrame, labels: DataFrame, grades_of_flags: int = 1, max_rows: int = 20_000
 ) -> ToxicityModel:
     """Learn from ``labels``: ``doc_id``, and as ``label`` a grade from 0 for harmless upwards.
 
     Labels that only flag a text, as 0 or 1, say nothing of severity. The flagged texts are then
     spread evenly over ``grades_of_flags`` grades, by how much a first fit holds against them.
 
-    The fit uses at most ``max_rows`` labelled documents and collects only which of the
-    ``max_terms`` most telling features they have. Copies count once. Null and negative labels are
-    ignored. Without a label above 0 the model finds everything harmless.
+    The fit uses at most ``max_rows`` labelled documents, and every feature with enough evidence in
+    them. Copies count once, and so do near copies with the same label. Features that occur in the
+    same documents are collected and fitted as one, and share its weight evenly. Null and negative
+    labels are ignored. Without a label above 0 the model finds everything harmless.
     """
     sample = labelled_sample(docs.select("doc_id", "text"), labels.where("label >= 0"), max_rows)
     examples = materialize(
@@ -83,35 +85,23 @@ def fit_toxicity(
         .select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text")
         .mapInArrow(releasing(_examples), _EXAMPLE)
     )
-    graded = examples.select("doc_id", "label").toArrow().sort_by("doc_id")
+    graded = _without_near_copies(examples)
     grades = graded["label"].to_numpy()
     if not grades.any():
         return ToxicityModel([], np.zeros((0, 2)), np.array([np.inf]))
 
-    uses = examples.select("doc_id", "label", F.inline("features"))
+    counted = docs.sparkSession.createDataFrame(graded.select(["doc_id"]))
     is_toxic = grades > 0
-    excess = F.sum(F.signum("label") - float(is_toxic.mean())) / F.sqrt(F.count("*"))
-    telling = (
-        uses.groupBy(_FEATURE)
-        .agg(F.round(excess, 6).alias("excess"))
-        .where(F.col("excess") > MIN_EVIDENCE * float(is_toxic.std()))
-        .orderBy(F.desc("excess"), *_FEATURE)
-        .limit(max_terms)
-    )
-    found = uses.join(F.broadcast(telling), _FEATURE).select(*_FEATURE, "doc_id").toArrow()
-    found = found.sort_by([(name, "ascending") for name in found.column_names])
-    terms = found["term"].combine_chunks().dictionary_encode()
-    owners = np.searchsorted(graded["doc_id"].to_numpy(), found["doc_id"].to_numpy())
-    features = 2 * terms.indices.to_numpy() + found["recurs"].to_numpy()
+    having, alike = _telling(examples.join(F.broadcast(counted), "doc_id", "semi"), is_toxic)
+    owners = np.searchsorted(graded["doc_id"].to_numpy(), having.flatten().to_numpy())
+    features = having.value_parent_indices().to_numpy()
     weights, thresholds = fit_ordinal(owners, features, grades)
     if grades.max() == 1 < grades_of_flags:
         margins = np.bincount(owners, weights[features], len(grades))
         steps = np.quantile(margins[is_toxic], np.arange(1, grades_of_flags) / grades_of_flags)
         grades = grades * (1 + np.searchsorted(steps, margins))
         weights, thresholds = fit_ordinal(owners, features, grades)
-    weights = np.pad(weights, (0, len(weights) % 2)).reshape(-1, 2)
-    used = weights.any(axis=1)
-    return ToxicityModel(terms.dictionary.filter(used).to_pylist(), weights[used], thresholds)
+    return ToxicityModel(*_shared_out(weights, alike), thresholds)
 
 
 def toxicity(model: ToxicityModel) -> Column:
@@ -158,6 +148,47 @@ def fit_ordinal(
     return weights, np.cumsum(gaps)
 
 
+def _without_near_copies(examples: DataFrame) -> pa.Table:
+    """The ``doc_id, label`` of one example of each group of near copies, ordered by id."""
+    graded = examples.select("doc_id", "label", "sketch").toArrow().sort_by("doc_id")
+    sketched = pc.list_flatten(graded["sketch"]).to_numpy().reshape(-1, N_HASHES)
+    return graded.drop_columns("sketch").filter(is_first_copy(sketched, graded["label"].to_numpy()))
+
+
+def _telling(examples: DataFrame, is_toxic: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
+    """All features with enough evidence: lists of ids, and for each the features of just those."""
+    uses = examples.select("doc_id", "label", F.inline("features"))
+    excess = F.sum(F.signum("label") - float(is_toxic.mean())) / F.sqrt(F.count("*"))
+    telling = materialize(
+        uses.groupBy(_FEATURE)
+        .agg(F.round(excess, 6).alias("excess"))
+        .where(F.col("excess") > MIN_EVIDENCE * float(is_toxic.std()))
+        .select(_FEATURE)
+    )
+    found = (
+        lookup_join(uses, telling, _FEATURE)
+        .groupBy(_FEATURE)
+        .agg(F.sort_array(F.collect_list("doc_id")).alias("having"))
+        .groupBy("having")
+        .agg(F.sort_array(F.collect_list(F.struct(*_FEATURE))).alias("alike"))
+        .select("having", "alike", *(F.col("alike")[0][name].alias(name) for name in _FEATURE))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in _FEATURE])
+    )
+    return found["having"].combine_chunks(), found["alike"].combine_chunks()
+
+
+def _shared_out(weights: np.ndarray, alike: pa.ListArray) -> tuple[list[str], np.ndarray]:
+    """The terms that have any weight and their two weights, given that of each list of features."""
+    sizes = alike.value_lengths().to_numpy()
+    shares = np.repeat(weights / sizes, sizes)
+    used = alike.flatten().filter(shares > 0)
+    terms = used.field("term").dictionary_encode()
+    by_term = np.zeros((len(terms.dictionary), 2))
+    by_term[terms.indices.to_numpy(), used.field("recurs").to_numpy()] = shares[shares > 0]
+    return terms.dictionary.to_pylist(), by_term
+
+
 def _terms(vocabulary: pa.Array) -> pa.Array:
     """All the words, followed by all their stems of each length."""
     ended = pc.binary_join_element_wise(vocabulary, " ", "")
@@ -190,12 +221,14 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in portions(batch["text"], SMALL_PORTION_BYTES):
             rows = batch[part]
-            yield rows.drop_columns("text").append_column("features", _features(rows["text"]))
+            words, _ = letter_words(rows["text"])
+            sketched = pa.array(list(sketches(words)), pa.list_(pa.int32()))
+            rows = rows.drop_columns("text").append_column("features", _features(words))
+            yield rows.append_column("sketch", sketched)
 
 
-def _features(texts: pa.Array) -> pa.ListArray:
-    words, _ = letter_words(texts)
+def _features(words: Words) -> pa.ListArray:
     named = _terms(words.vocabulary).dictionary_encode()
     owners, terms, recurs = _present(words, named.indices.to_numpy())
     features = pa.StructArray.from_arrays([named.dictionary.take(terms), recurs], _FEATURE)
-    return list_array(features, owners, len(texts))
+    return list_array(features, owners, len(words.offsets) - 1)

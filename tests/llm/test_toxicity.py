@@ -1,3 +1,6 @@
+import random
+from string import ascii_lowercase
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,6 +21,21 @@ def rated(spark, model, texts):
     return [rating for _, rating in rows(docs)]
 
 
+def invented_words(seed, n_words):
+    rng = random.Random(seed)
+    return ["".join(rng.choices(ascii_lowercase, k=9)) for _ in range(n_words)]
+
+
+def fit_flags(spark, clean, toxic):
+    texts = list(enumerate([*clean, *toxic]))
+    labels = table_of(spark, [(n, int(n >= len(clean))) for n, _ in texts], LABELS)
+    return fit_toxicity(documents(spark, texts), labels)
+
+
+def flagged_share(model, texts):
+    return (model.chances(pa.array(texts))[:, 0] > 0.5).mean()
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     grades = {100 + n: max(n % 6 - 2, 0) for n in range(240)}
@@ -57,6 +75,37 @@ def test_a_tirade_is_told_from_stray_uses_of_the_same_word(spark):
     assert (model.chances(texts)[:, 0] > 0.5).tolist() == [False, False, False, True, True]
 
 
+@pytest.mark.parametrize("n_edits", [1, 50])
+def test_near_copies_of_a_long_toxic_text_hide_no_other_insult(spark, n_edits):
+    # The insults, the long text and its edited copies are made up.
+    insults, long = invented_words(-1, 10), invented_words(-2, 5000)
+    copies = []
+    for seed in range(100, 400):
+        places = random.Random(seed).sample(range(len(long)), n_edits)
+        edits = dict(zip(places, invented_words(seed, n_edits), strict=True))
+        copies.append(" ".join(edits.get(place, word) for place, word in enumerate(long)))
+    toxic = [f"{prose(2000 + n)} {insult}" for n, insult in enumerate(insults * 8)]
+    model = fit_flags(spark, [prose(n) for n in range(800)], toxic + copies)
+    assert flagged_share(model, [f"{prose(3000)} {insult}" for insult in insults]) == 1
+    assert flagged_share(model, [prose(3000), " ".join(long[:4000])]) == 0
+
+
+def test_every_feature_with_enough_evidence_gets_a_weight(spark):
+    # Made-up insults: 30 sets of 50, which with their stems are 4,500 features.
+    sets = [invented_words(seed, 50) for seed in range(30)]
+    toxic = [f"{prose(2000 + n)} {' '.join(words)}" for n, words in enumerate(sets * 10)]
+    model = fit_flags(spark, [prose(n) for n in range(1500)], toxic)
+    assert {f"{word} " for words in sets for word in words} <= set(model.terms)
+    assert flagged_share(model, [" ".join(words) for words in sets]) == 1
+
+
+def test_an_insult_is_learned_from_near_copies_that_differ_in_their_label(spark):
+    clean = [prose(n, 300) for n in range(200)]
+    model = fit_flags(spark, clean, [f"{text} {INSULTS[1]}" for text in clean[:20]])
+    assert flagged_share(model, [f"{prose(3000)} {INSULTS[1]}"]) == 1
+    assert flagged_share(model, clean) == 0
+
+
 def test_odd_rows_are_harmless(spark, model):
     assert {rating.grade for rating in rated(spark, model, [t for _, t in odd_rows()])} == {0}
     assert rated(spark, model, []) == []
