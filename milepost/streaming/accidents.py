@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.numbers import wide
+from milepost.operators.joins import lookup_join
 from milepost.operators.measures import greatest, least, total
 from milepost.operators.sequences import at_end, at_start, fold_runs, following, previous
 from milepost.plans.stops import alerts_for, same_position, with_arrival_frames, with_frames
@@ -26,8 +27,9 @@ _COPIES_PER_ARRAY = 2**16
 _TRACK = "vid BIGINT, xway INT, dir INT"
 _TAIL_REPORT = "arrival_no BIGINT, time INT, spd INT, lane INT, seg INT, pos INT"
 _TAILS = f"{_TRACK}, last_time INT, tail ARRAY<STRUCT<{_TAIL_REPORT}>>"
+_FRESH_ALERTS = f"{_TRACK}, pos INT, time2 INT"
 _SIGHTING = (*TRACK, "time", "pos")
-_SIGHTINGS = f"{_TRACK}, time INT, pos INT, start_time INT, weight BIGINT"
+_SIGHTINGS = f"{_TRACK}, time INT, pos INT, start_time INT, weight BIGINT, is_run BOOLEAN"
 
 
 class _FrameJob(StepJob):
@@ -129,10 +131,9 @@ class AccidentWarnings(Accidents):
 
     def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
         alert, warning = (*TRACK, "pos", "time2"), [*TRACK, "accident_pos"]
-        fresh = self._table("fresh_alerts", f"{_TRACK}, pos INT, time2 INT", alert)
-        earlier = fresh.before(number)
+        earlier = self._saved("fresh_alerts", _FRESH_ALERTS, before=number, only_last=True)
         alerts = materialize(self._alerts(reports, number).select(*alert).union(earlier).distinct())
-        fresh.merge(alerts.where(F.col("time2") >= until - WARNING_SECONDS), earlier, number)
+        self._save("fresh_alerts", alerts.where(F.col("time2") >= until - WARNING_SECONDS), number)
 
         warned = self._table("warned", self.schema, warning)
         given = warned.lookup(alerts.select(*ROAD, F.col("pos").alias("accident_pos")), number)
@@ -147,7 +148,7 @@ class IncidentBoard(StepJob):
     Entries reflect every report so far, without waiting, and are corrected or withdrawn when late
     reports overturn them. Spark counts the *sightings* of a track per second and position, and a
     batch works out anew the stops of the tracks that it has sightings of. With a wait, a track's
-    sightings that nothing can precede any more shrink to one weighted row for their last run.
+    sightings that nothing can precede any more give way to one weighted row for their last run.
     """
 
     name = "incident_board"
@@ -169,22 +170,38 @@ class IncidentBoard(StepJob):
         changed = materialize(rows)
         if changed.isEmpty():
             return
-        history, tracks = self._table("sightings", _SIGHTINGS, _SIGHTING), changed.select(*TRACK)
-        known = history.lookup(tracks, before=number)
+        tracks = changed.select(*TRACK)
+        known = self._known(tracks, number)
         (newest,) = known.agg(F.coalesce(F.max("time"), F.lit(-END_OF_TIME))).first()
         until = newest - self.wait_seconds
 
         sightings = materialize(known.join(changed, list(_SIGHTING), "anti").union(changed))
         runs = materialize(_runs(sightings, until))
         last_settled = runs.where("n_settled > 0 AND NOT is_final").select(
-            *TRACK, "settled_time", "pos", "start_time", "n_settled"
+            *TRACK, "settled_time", "pos", "start_time", "n_settled", F.lit(True)
         )
-        history.merge(sightings.where(F.col("time") >= until).union(last_settled), known, number)
+        unsettled = changed.where(F.col("time") >= until).withColumn("is_run", F.lit(False))
+        self._save("sightings", unsettled.union(last_settled), number)
 
         standing = self._board().lookup(tracks, before=number).where("NOT is_final")
         entries = runs.where(F.col("n_reports") >= ALERT_REPORTS).select(standing.columns)
         self._board().merge(entries, standing, number)
 
+    def _known(self, tracks: DataFrame, number: int) -> DataFrame:
+        """Each track's last settled run and its sightings after that, as of the batch before.
+
+        A sighting that is saved again has only gained reports, so its greatest weight holds.
+        """
+        saved = self._saved("sightings", _SIGHTINGS, before=number)
+        own, place = lookup_join(saved, tracks.distinct(), TRACK, "semi"), F.struct("time", "pos")
+        settled = materialize(own.where("is_run").groupBy(*TRACK).agg(F.max(place).alias("up_to")))
+        return materialize(
+            lookup_join(own, settled, TRACK, "left")
+            .where(F.isnull("up_to") | (place >= F.col("up_to")))
+            .groupBy(*_SIGHTING)
+            .agg(F.min("start_time").alias("start_time"), F.max("weight").alias("weight"))
+        )
+
     def _board(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, self.schema, STOP)
 

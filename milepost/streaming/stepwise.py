@@ -13,6 +13,7 @@ from milepost.plans.arrival import with_newest_time
 from milepost.sources.files import child
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import short_lived_scratch
+from milepost.sources.tables import no_rows
 from milepost.streaming.job import END_OF_TIME, LiveJob
 
 log = logging.getLogger(__name__)
@@ -22,8 +23,9 @@ class StepJob(LiveJob):
     """Hands each micro-batch of a stream to ``_step``.
 
     A step reads its tables as they were before its batch, merges into them under the batch's number
-    and overwrites its own output. So a batch that is run again after a failure changes nothing. A
-    step takes a few Spark jobs, so these jobs suit triggers of some seconds or more.
+    and overwrites its own output and saved rows. So a batch that is run again after a failure
+    changes nothing. A step takes a few Spark jobs, so these jobs suit triggers of some seconds or
+    more.
     """
 
     output_mode: ClassVar[str] = "append"
@@ -40,6 +42,19 @@ class StepJob(LiveJob):
         """A table that the job keeps for itself, beside its checkpoint."""
         return KeyedTable(self.spark, child(self._checkpoint, name), schema, key)
 
+    def _save(self, name: str, rows: DataFrame, number: int) -> None:
+        """Leave rows for later batches, as plain Parquet beside the checkpoint."""
+        rows.write.mode("overwrite").parquet(child(self._checkpoint, name, f"batch={number}"))
+
+    def _saved(self, name: str, schema: str, before: int, only_last: bool = False) -> DataFrame:
+        """What earlier batches saved. Spark starts a batch only once those before it are done."""
+        folder = child(self._checkpoint, name)
+        numbers = sorted(int(entry.removeprefix("batch=")) for entry in self._files.sizes(folder))
+        paths = [child(folder, f"batch={number}") for number in numbers if number < before]
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(paths[-1:] if only_last else paths))
+
     def _emit(self, rows: DataFrame, number: int) -> None:
         """Append the batch's output."""
         rows.write.format(self._format).mode("overwrite").save(child(self.path, f"batch={number}"))

@@ -174,6 +174,29 @@ def test_board_entry_opens_grows_is_overturned_and_clears(live):
     assert board.send(track("9000", pos=9), *columns) == [(60, 4, 9000, "cleared")]
 
 
+def test_board_counts_copies_that_come_in_later_batches(live):
+    board = live(accidents.IncidentBoard, 10)
+    board.send(track("0", pos=9) + track("0 30 60"))
+    assert board.send(track("60"), "start_time", "n_reports") == [(0, 4)]
+    assert board.send(track("90"), "start_time", "n_reports") == [(0, 5)]
+
+
+@pytest.mark.parametrize(
+    ("kind", "name", "n_rows"),
+    [
+        (accidents.AccidentWarnings, "fresh_alerts", 1),
+        (accidents.IncidentBoard, "sightings", 5),
+        (fines.AvgSpeedFinesOnArrival, "open_passes", 2),
+    ],
+)
+def test_rows_for_later_batches_are_plain_parquet(live, tmp_path, kind, name, n_rows):
+    live(kind).send([Report(time, seg=52) for time in (0, 30, 60, 90)] + tick(91))
+    (folder,) = tmp_path.glob(f"out/_checkpoints/*/{name}")
+    saved = pq.read_table(folder)
+    assert "batch" in saved.column_names and "_version" not in saved.column_names
+    assert saved.num_rows == n_rows
+
+
 def test_silence_is_noticed_without_the_vehicle(live):
     watch = live(monitoring.SilentTracks)
     assert watch.send(track("0") + track("0", vid=2, lane=4) + tick(120)) == []
