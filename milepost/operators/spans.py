@@ -28,10 +28,14 @@ def sessions(
 
 
 def session_pieces(
-    rows: DataFrame, key: Sequence[str], max_gap: int, measures: Measures
+    rows: DataFrame,
+    key: Sequence[str],
+    max_gap: int,
+    measures: Measures,
+    partitions: int | None = None,
 ) -> DataFrame:
     """As ``sessions``, but those of a hot key may come in pieces, for callers that merge anyway."""
-    return _pieces(slice_groups(rows, key, ["time"]), max_gap, measures)
+    return _pieces(slice_groups(rows, key, ["time"], partitions=partitions), max_gap, measures)
 
 
 def merge_spans(

@@ -106,7 +106,7 @@ def placement_ranking(reports: DataFrame, limit_mph: float = CONTROL_ZONE.limit_
     stretches = F.sequence(F.greatest(seg - length + 1, F.lit(0)), F.least(seg, F.lit(last_start)))
     seen = {"segs": bits(seg - F.col("first_seg"))}
     visits = (
-        segment_visits(reports.where(seg.between(0, SEGMENTS - 1)))
+        segment_visits(reports.where(seg.between(0, SEGMENTS - 1)), copies=length)
         .withColumn("first_seg", F.explode(stretches))
         .select("*", *contributions(seen))
     )
