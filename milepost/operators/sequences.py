@@ -78,13 +78,16 @@ def fold_runs(
     min_rows: int = 1,
     neighbours: Mapping[str, Neighbour] | None = None,
     having: Column | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows in which ``linked(row, next_row)`` holds.
 
     Gives the key, ``n_rows`` and the measures of every run that has at least ``min_rows`` rows and
     whose measures satisfy ``having``. The measures may use the ``neighbours`` columns.
     """
-    sliced = _slice_with_neighbours(rows, key, order, neighbours or {}, reach=1)
+    sliced = _slice_with_neighbours(
+        rows, key, order, neighbours or {}, reach=1, partitions=partitions
+    )
     window = sliced.window
     joins_previous = linked(lambda name: F.lag(name).over(window), F.col)
     joins_next = linked(F.col, lambda name: F.lead(name).over(window))
@@ -149,10 +152,11 @@ def _slice_with_neighbours(
     neighbours: Mapping[str, Neighbour],
     reach: int,
     sample: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> Sliced:
     """Slice with margins for the neighbours, or ``reach`` rows if that is more, and add them."""
     offsets = [-reach, reach, *(neighbour.offset for neighbour in neighbours.values())]
-    sliced = slice_groups(rows, key, order, before=-min(offsets), after=max(offsets), sample=sample)
+    sliced = slice_groups(rows, key, order, -min(offsets), max(offsets), sample, partitions)
     columns = [
         F.lead(column, offset).over(sliced.window).alias(name)
         for name, (column, offset) in neighbours.items()

@@ -9,6 +9,7 @@ from milepost.functions.numbers import wide
 from milepost.operators.joins import lookup_join
 from milepost.operators.measures import greatest, least, total
 from milepost.operators.sequences import at_end, at_start, fold_runs, following, previous
+from milepost.operators.sizing import partitions_for
 from milepost.plans.stops import alerts_for, same_position, with_arrival_frames, with_frames
 from milepost.plans.upstream import WARNING_SECONDS, first_warnings
 from milepost.rules import ALERT_REPORTS
@@ -16,7 +17,7 @@ from milepost.schema import ACCIDENTS, REPORT_FIELDS, ROAD, STOP, TRACK
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import materialize
 from milepost.streaming.job import END_OF_TIME
-from milepost.streaming.stepwise import StepJob
+from milepost.streaming.stepwise import Seconds, StepJob, WatermarkedJob
 
 # The reports that share a frame with both a report and the next one of its track.
 _EARLIER = {f"report_{n}": previous("report", n) for n in range(1, ALERT_REPORTS - 1)}
@@ -142,11 +143,11 @@ class AccidentWarnings(Accidents):
         return warnings
 
 
-class IncidentBoard(StepJob):
+class IncidentBoard(WatermarkedJob):
     """Keeps one entry per stop: opened at its fourth report, cleared by the track's next move.
 
     Entries reflect every report so far, without waiting, and are corrected or withdrawn when late
-    reports overturn them. Spark counts the *sightings* of a track per second and position, and a
+    reports overturn them. The *sightings* of a track are counted per second and position, and a
     batch works out anew the stops of the tracks that it has sightings of. With a wait, a track's
     sightings that nothing can precede any more give way to one weighted row for their last run.
     """
@@ -162,24 +163,24 @@ class IncidentBoard(StepJob):
         """The board as it stands."""
         return self._board().read().drop("is_final")
 
-    def _source(self) -> DataFrame:
-        counted = self._watermarked(self.feed.stream()).groupBy("ts", *_SIGHTING).count()
-        return counted.select(*_SIGHTING, F.expr("time AS start_time"), F.expr("count AS weight"))
-
     def _step(self, rows: DataFrame, number: int) -> None:
-        changed = materialize(rows)
-        if changed.isEmpty():
+        batch = materialize(rows.select(*_SIGHTING, "count"))
+        seconds = Seconds.of(batch)
+        if not seconds.n_reports:
             return
-        tracks = changed.select(*TRACK)
+        reports = seconds.reports_in(batch)
+        tracks = reports.select(*TRACK)
         known = self._known(tracks, number)
-        (newest,) = known.agg(F.coalesce(F.max("time"), F.lit(-END_OF_TIME))).first()
-        until = newest - self.wait_seconds
+        newest = F.coalesce(F.max("time"), F.lit(-END_OF_TIME))
+        until, n_known = known.agg(newest - self.wait_seconds, F.count("*")).first()
 
-        sightings = materialize(known.join(changed, list(_SIGHTING), "anti").union(changed))
-        runs = materialize(_runs(sightings, until))
+        partitions = partitions_for(self.spark, n_known + seconds.n_reports)
+        sightings = materialize(_counted(known, reports, partitions))
+        runs = materialize(_runs(sightings, until, partitions))
         last_settled = runs.where("n_settled > 0 AND NOT is_final").select(
             *TRACK, "settled_time", "pos", "start_time", "n_settled", F.lit(True)
         )
+        changed = sightings.where("changed").drop("changed")
         unsettled = changed.where(F.col("time") >= until).withColumn("is_run", F.lit(False))
         self._save("sightings", unsettled.union(last_settled), number)
 
@@ -188,19 +189,15 @@ class IncidentBoard(StepJob):
         self._board().merge(entries, standing, number)
 
     def _known(self, tracks: DataFrame, number: int) -> DataFrame:
-        """Each track's last settled run and its sightings after that, as of the batch before.
-
-        A sighting that is saved again has only gained reports, so its greatest weight holds.
-        """
+        """Each track's last settled run and its sightings after that, as of the batch before."""
         saved = self._saved("sightings", _SIGHTINGS, before=number)
-        own, place = lookup_join(saved, tracks.distinct(), TRACK, "semi"), F.struct("time", "pos")
-        settled = materialize(own.where("is_run").groupBy(*TRACK).agg(F.max(place).alias("up_to")))
-        return materialize(
-            lookup_join(own, settled, TRACK, "left")
-            .where(F.isnull("up_to") | (place >= F.col("up_to")))
-            .groupBy(*_SIGHTING)
-            .agg(F.min("start_time").alias("start_time"), F.max("weight").alias("weight"))
-        )
+        n_saved, place = saved.count(), F.struct("time", "pos")
+        if not n_saved:
+            return saved
+        settled = saved.where("is_run").groupBy(*TRACK).agg(F.max(place).alias("up_to"))
+        wanted = materialize(settled.join(tracks.distinct(), list(TRACK), "right"))
+        own = lookup_join(saved, wanted, TRACK, partitions=partitions_for(self.spark, n_saved))
+        return materialize(own.where(F.isnull("up_to") | (place >= F.col("up_to"))).drop("up_to"))
 
     def _board(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, self.schema, STOP)
@@ -224,7 +221,25 @@ def _tail() -> Column:
     return F.array_compact(F.array(*reports))
 
 
-def _runs(rows: DataFrame, until: int) -> DataFrame:
+def _counted(known: DataFrame, reports: DataFrame, partitions: int) -> DataFrame:
+    """The known sightings with the new reports counted in, and whether that ``changed`` them.
+
+    A sighting that was saved again had only gained reports, so its greatest weight holds.
+    """
+    n_new = F.count_if(F.isnull("weight"))
+    return (
+        known.unionByName(reports, allowMissingColumns=True)
+        .repartition(partitions, *_SIGHTING)
+        .groupBy(*_SIGHTING)
+        .agg(
+            F.coalesce(F.min("start_time"), "time").alias("start_time"),
+            (F.coalesce(F.max("weight"), F.lit(0)) + n_new).alias("weight"),
+            (n_new > 0).alias("changed"),
+        )
+    )
+
+
+def _runs(rows: DataFrame, until: int, partitions: int) -> DataFrame:
     """The stops and each track's last settled run. A run that a settled report ended is final."""
     is_settled = F.col("time") < until
     measures = {
@@ -241,5 +256,12 @@ def _runs(rows: DataFrame, until: int) -> DataFrame:
     is_final = cleared & (F.col("cleared_time") < until)
     useful = (F.col("n_reports") >= ALERT_REPORTS) | ((F.col("n_settled") > 0) & ~is_final)
     return fold_runs(
-        rows, TRACK, ("time", "pos"), same_position, measures, neighbours=after, having=useful
+        rows,
+        TRACK,
+        ("time", "pos"),
+        same_position,
+        measures,
+        neighbours=after,
+        having=useful,
+        partitions=partitions,
     ).withColumns({"status": F.when(cleared, "cleared").otherwise("open"), "is_final": is_final})

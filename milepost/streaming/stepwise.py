@@ -3,7 +3,7 @@
 import logging
 from abc import abstractmethod
 from collections.abc import Sequence
-from typing import ClassVar
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.plans.arrival import with_newest_time
 from milepost.sources.files import child
 from milepost.sources.keyed_table import KeyedTable
-from milepost.sources.scratch import short_lived_scratch
+from milepost.sources.scratch import SPLITTABLE, short_lived_scratch
 from milepost.sources.tables import no_rows
 from milepost.streaming.job import END_OF_TIME, LiveJob
 
@@ -44,7 +44,8 @@ class StepJob(LiveJob):
 
     def _save(self, name: str, rows: DataFrame, number: int) -> None:
         """Leave rows for later batches, as plain Parquet beside the checkpoint."""
-        rows.write.mode("overwrite").parquet(child(self._checkpoint, name, f"batch={number}"))
+        path = child(self._checkpoint, name, f"batch={number}")
+        rows.write.mode("overwrite").options(**SPLITTABLE).parquet(path)
 
     def _saved(self, name: str, schema: str, before: int, only_last: bool = False) -> DataFrame:
         """What earlier batches saved. Spark starts a batch only once those before it are done."""
@@ -67,6 +68,38 @@ class StepJob(LiveJob):
         return self._source().writeStream.outputMode(self.output_mode).foreachBatch(process)
 
 
+class Seconds(NamedTuple):
+    """The seconds that Spark let through in one batch of a ``WatermarkedJob``."""
+
+    first: int | None
+    last: int | None
+    n_reports: int | None
+
+    @classmethod
+    def of(cls, batch: DataFrame) -> "Seconds":
+        """Their range and the reports counted in them; all None if there are no such seconds."""
+        counted = batch.where(F.isnotnull("count"))
+        return cls(*counted.agg(F.min("time"), F.max("time"), F.sum("count")).first())
+
+    def reports_in(self, batches: DataFrame) -> DataFrame:
+        """The reports of these seconds. Any that came too late lie before the first."""
+        is_due = F.col("time").between(self.first, self.last)
+        return batches.where(F.isnull("count") & is_due).drop("count")
+
+
+class WatermarkedJob(StepJob):
+    """Lets Spark's watermark judge seconds, so the state store does not grow with the traffic.
+
+    A batch holds the reports as they arrived and, in rows with a ``count``, some seconds. In update
+    mode these are the seconds that gained a report in time; in append mode, those that settled.
+    """
+
+    def _source(self) -> DataFrame:
+        reports = self.feed.stream()
+        seconds = self._watermarked(reports).groupBy("ts", "time").count().drop("ts")
+        return reports.unionByName(seconds, allowMissingColumns=True)
+
+
 class ClockedJob(StepJob):
     """Judges each report by the newest time among all that arrived before it.
 

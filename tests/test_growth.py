@@ -4,7 +4,8 @@ import pytest
 
 from milepost.operators import sizing
 from milepost.plans import zone_studies
-from tests.support import Report, reports_of, rows
+from milepost.streaming import accidents
+from tests.support import Live, Report, reports_of, rows, track
 
 ROWS_PER_TASK = 100
 
@@ -44,3 +45,13 @@ def test_ranking_makes_room_for_every_stretch(spark, small_tasks, job_group, n_v
     ranking = zone_studies.placement_ranking(reports_of(spark, reports))
     assert rows(ranking.where("n_complete > 0")) == [(52, n_vehicles, n_vehicles, 1)]
     assert most_tasks(spark, job_group) >= 5 * len(reports) / ROWS_PER_TASK
+
+
+def test_board_holds_seconds_in_state_and_spreads_its_reports(spark, small_tasks, tmp_path):
+    board, reports = Live(spark, tmp_path, accidents.IncidentBoard), convoy(400)
+    assert board.send(reports + track("0 30 60 90"), "vid", "n_reports") == [(1, 4)]
+    assert board.state_rows == 5
+    assert most_tasks(spark, str(board.query.runId)) >= len(reports) / ROWS_PER_TASK
+    # Reports and their seconds come from one listing of the inbox, so they share a batch.
+    sources = [source["description"] for source in board.query.lastProgress["sources"]]
+    assert sum(str(board.inbox) in source for source in sources) == 1
