@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from milepost.functions.numbers import HOUR, difference, wide
 from milepost.functions.road import heading, on_travel_lane
 from milepost.operators.joins import lookup_join
+from milepost.operators.sizing import partitions_for
 from milepost.operators.slicing import SLICE, slice_groups
 from milepost.plans.quality import deduplicate, in_range
 from milepost.rules import FEET_PER_MILE
@@ -36,6 +37,9 @@ STEADY_SHARE = 0.8
 
 _READINGS = ("no", "leg", "odometer")
 _SIDES = ("earlier", "later")
+_ORDER = ("time", "pos", "arrival_no")
+_REPORTED = ("arrival_no", *TRACK, "time", "pos", "spd")
+_ASSESSED = ("mph", "scale", "good", "shared", "frozen", "anchor")
 
 
 def smooth_tracks(reports: DataFrame) -> DataFrame:
@@ -46,15 +50,40 @@ def smooth_tracks(reports: DataFrame) -> DataFrame:
     id is ``shared`` by several devices, and is ``unverified`` if no unbroken chain of reports leads
     to a good one.
     """
+    spark, n_reports = reports.sparkSession, reports.count()
+    partitions = partitions_for(spark, n_reports)
+    sliced = slice_groups(reports, TRACK, _ORDER, partitions=partitions)
+    if not sliced.cuts:
+        return _smoothed_whole(reports, partitions)
+    is_hot = sliced.is_hot().eqNullSafe(True)
+    others = _smoothed_whole(reports.where(~is_hot), partitions)
+    return others.unionByName(_smoothed_in_slices(reports.where(is_hot)))
+
+
+def _smoothed_whole(reports: DataFrame, partitions: int) -> DataFrame:
+    """For tracks that fit a task, one shuffle serves both to drop repeats and to smooth."""
+    track = Window.partitionBy(*TRACK).orderBy(*_ORDER)
+    distinct = deduplicate(reports.repartition(partitions, *TRACK))
+    return _estimated(_with_anchors(_with_calibration(_with_steps(distinct, track), track), track))
+
+
+def _smoothed_in_slices(reports: DataFrame) -> DataFrame:
+    """Hot tracks go through scratch tables, because their slices must exchange anchors."""
     distinct = materialize(deduplicate(reports))
+    partitions = partitions_for(reports.sparkSession, distinct.count())
     margin = CALIBRATION_STEPS + 2
-    sliced = slice_groups(distinct, TRACK, ("time", "pos", "arrival_no"), margin, margin)
+    sliced = slice_groups(distinct, TRACK, _ORDER, margin, margin, partitions=partitions)
     rows = _with_calibration(_with_steps(sliced.rows, sliced.window), sliced.window)
     rows = _with_anchors(rows.where(sliced.is_own), sliced.window)
     if sliced.cuts:
-        rows = _with_anchors_of_other_slices(materialize(rows), sliced.is_hot())
-    reckoned = rows.withColumns({side: _reckoned_from(F.col(side)) for side in _SIDES})
-    return reckoned.select("arrival_no", *TRACK, "time", "pos", "spd", *_estimates())
+        rows = materialize(rows.select(*_REPORTED, *_ASSESSED, *_READINGS, *_SIDES, SLICE))
+        rows = _with_anchors_of_other_slices(rows, sliced.is_hot())
+    return _estimated(rows)
+
+
+def _estimated(anchored: DataFrame) -> DataFrame:
+    reckoned = anchored.withColumns({side: _reckoned_from(F.col(side)) for side in _SIDES})
+    return reckoned.select(*_REPORTED, *_estimates())
 
 
 def _with_steps(rows: DataFrame, track: WindowSpec) -> DataFrame:

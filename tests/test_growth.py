@@ -2,8 +2,10 @@
 
 import pytest
 
+from milepost.models import smoothing
 from milepost.operators import sizing
 from milepost.plans import zone_studies
+from milepost.sources.scratch import materialize
 from milepost.streaming import accidents
 from tests.support import Live, Report, reports_of, rows, track
 
@@ -55,3 +57,16 @@ def test_board_holds_seconds_in_state_and_spreads_its_reports(spark, small_tasks
     # Reports and their seconds come from one listing of the inbox, so they share a batch.
     sources = [source["description"] for source in board.query.lastProgress["sources"]]
     assert sum(str(board.inbox) in source for source in sources) == 1
+
+
+def test_smoothing_stores_only_hot_tracks(spark, as_if_large, monkeypatch):
+    stored = set()
+
+    def noting(table):
+        stored.update(rows(table := materialize(table), "vid"))
+        return table
+
+    monkeypatch.setattr(smoothing, "materialize", noting)
+    reports = convoy(20) + [Report(30 * step, 0, 60, pos=2640 * step) for step in range(100)]
+    assert smoothing.smooth_tracks(reports_of(spark, reports)).count() == len(reports)
+    assert stored == {(0,)}
