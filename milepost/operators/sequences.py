@@ -52,10 +52,13 @@ def with_neighbours(
     key: Sequence[str],
     order: Sequence[str],
     sample: DataFrame | None = None,
+    partitions: int | None = None,
     **neighbours: Neighbour,
 ) -> DataFrame:
     """Add values from neighbouring rows of the same key, null beyond either end of the group."""
-    sliced = _slice_with_neighbours(rows, key, order, neighbours, reach=0, sample=sample)
+    sliced = _slice_with_neighbours(
+        rows, key, order, neighbours, reach=0, sample=sample, partitions=partitions
+    )
     return sliced.rows.where(sliced.is_own).select(*rows.columns, *neighbours)
 
 

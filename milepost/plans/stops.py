@@ -37,6 +37,7 @@ def with_frames(
     size: int = ALERT_REPORTS,
     max_gap_seconds: int | None = None,
     sample: DataFrame | None = None,
+    partitions: int | None = None,
     **neighbours: Neighbour,
 ) -> DataFrame:
     """Add ``stationary``, ``time1``, ``time2`` and ``first_seg`` of each frame in event time.
@@ -49,7 +50,8 @@ def with_frames(
     if max_gap_seconds is not None:
         for later, earlier in pairwise(times):
             stationary &= difference(later, earlier) <= max_gap_seconds
-    return with_neighbours(reports, TRACK, EVENT_ORDER, sample, **history, **neighbours).select(
+    around = {**history, **neighbours}
+    return with_neighbours(reports, TRACK, EVENT_ORDER, sample, partitions, **around).select(
         *reports.columns,
         *neighbours,
         stationary.alias("stationary"),

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import bucket, difference, wide
 from milepost.functions.road import has_heading, progress
+from milepost.operators.joins import lookup_join
+from milepost.operators.measures import aggregated, bits
 from milepost.operators.sequences import following
+from milepost.operators.sizing import partitions_for
 from milepost.operators.slicing import SLICE, salt_hot_keys
 from milepost.plans.stops import with_frames
 from milepost.rules import FEET_PER_MILE
 from milepost.schema import ROAD, TRACK
+from milepost.sources.scratch import materialize
 
 WARNING_SECONDS = 60
 WARNING_FEET = 5 * FEET_PER_MILE
@@ -60,38 +64,67 @@ def first_warnings(reports: DataFrame, alerts: DataFrame) -> DataFrame:
     """When each track is first warned of each ``accident_pos`` by the given alerts.
 
     Both sides are reduced before they meet, so the join yields a bounded number of rows for each
-    warning. Of the alerts at one spot in one second, only the extreme ids matter. Of a track's
-    reports in one second and five-mile stretch, only the foremost and the rearmost do.
+    warning. Of the alerts at one spot in one second, only the extreme ids matter. A minute is
+    covered by a stop's last alert before it and its first alert in it. Of a track's reports in one
+    second and five-mile stretch, only the foremost and the rearmost matter, and only where an alert
+    is in force. The reports are read more than once.
     """
     x, alert_time = progress("accident_pos"), wide("alert_time")
     stretch = bucket(x, WARNING_FEET)
     periods = F.sequence(
         bucket(alert_time + 1, WARNING_SECONDS), bucket(alert_time, WARNING_SECONDS) + 1
     )
-    spots = (
+    is_earlier = bucket(alert_time, WARNING_SECONDS) < F.col("period")
+    spots = materialize(
         alerts.where(has_heading())
         .groupBy(*ROAD, F.col("pos").alias("accident_pos"), F.col("time2").alias("alert_time"))
         .agg(F.min("vid").alias("low_vid"), F.max("vid").alias("high_vid"))
+        .withColumn("own_vid", F.when(F.col("low_vid") == F.col("high_vid"), F.col("low_vid")))
         .withColumn("period", F.explode(periods))
-        .withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+        .groupBy(*ROAD, "accident_pos", "own_vid", "period")
+        .agg(
+            F.max(F.when(is_earlier, alert_time + WARNING_SECONDS)).alias("fresh_until"),
+            F.min(F.when(~is_earlier, alert_time + 1)).alias("fresh_from"),
+        )
+    ).withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
+    cell = [*ROAD, "period", "stretch"]
+    partitions = partitions_for(reports.sparkSession, reports.count())
+    placed = reports.where(has_heading()).select(
+        *TRACK,
+        "time",
+        "pos",
+        bucket("time", WARNING_SECONDS).alias("period"),
+        bucket(progress(), WARNING_FEET).alias("stretch"),
     )
     traffic = (
-        reports.where(has_heading())
-        .groupBy(*TRACK, "time", bucket(progress(), WARNING_FEET).alias("stretch"))
+        _in_cells_of(placed, spots, partitions)
+        .repartition(partitions, *cell)
+        .groupBy(*cell, "vid", "time")
         .agg(F.min(progress()).alias("rear"), F.max(progress()).alias("front"))
-        .withColumn("period", bucket("time", WARNING_SECONDS))
     )
     rear, front = (difference(x, end).between(0, WARNING_FEET) for end in ("rear", "front"))
-    is_fresh = difference("time", alert_time).between(1, WARNING_SECONDS)
-    is_other = (F.col("low_vid") != F.col("vid")) | (F.col("high_vid") != F.col("vid"))
+    is_fresh = (F.col("time") <= F.col("fresh_until")) | (F.col("time") >= F.col("fresh_from"))
+    is_other = ~F.col("own_vid").eqNullSafe(F.col("vid"))
     return (
-        traffic.join(spots, [*ROAD, "period", "stretch"])
+        traffic.join(spots.repartition(partitions, *cell), cell)
         .where((rear | front) & is_fresh & is_other)
         .groupBy(*TRACK, "accident_pos")
         .agg(F.min("time").alias("warn_time"))
     )
 
 
+def _in_cells_of(rows: DataFrame, spots: DataFrame, partitions: int) -> DataFrame:
+    """The rows that share their road, ``stretch`` and ``period`` with one of the spots.
+
+    With one bit per period, the cells of a large network are still few enough rows to broadcast.
+    """
+    key = [*ROAD, "stretch", "block"]
+    block, bit = bucket("period", 64).alias("block"), F.pmod("period", F.lit(64)).cast("int")
+    in_force = spots.select("*", block).groupBy(*key).agg(*aggregated({"periods": bits(bit)}))
+    joined = lookup_join(rows.select("*", block), materialize(in_force), key, partitions=partitions)
+    return joined.where(F.bit_get("periods", bit) == 1).select(rows.columns)
+
+
 def _alerts_by_second(reports: DataFrame) -> DataFrame:
     """Each alert once for every ``time`` at which it warns, until its stop's next alert does."""
     frames = with_frames(reports, next_time=following("time"), next_pos=following("pos"))

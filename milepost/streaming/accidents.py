@@ -5,7 +5,6 @@ from abc import abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import wide
 from milepost.operators.joins import lookup_join
 from milepost.operators.measures import greatest, least, total
 from milepost.operators.sequences import at_end, at_start, fold_runs, following, previous
@@ -13,22 +12,21 @@ from milepost.operators.sizing import partitions_for
 from milepost.plans.stops import alerts_for, same_position, with_arrival_frames, with_frames
 from milepost.plans.upstream import WARNING_SECONDS, first_warnings
 from milepost.rules import ALERT_REPORTS
-from milepost.schema import ACCIDENTS, REPORT_FIELDS, ROAD, STOP, TRACK
+from milepost.schema import ACCIDENTS, ROAD, STOP, TRACK
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import materialize
 from milepost.streaming.job import END_OF_TIME
-from milepost.streaming.stepwise import Seconds, StepJob, WatermarkedJob
+from milepost.streaming.stepwise import Seconds, SettlingJob, StepJob, WatermarkedJob
 
 # The reports that share a frame with both a report and the next one of its track.
 _EARLIER = {f"report_{n}": previous("report", n) for n in range(1, ALERT_REPORTS - 1)}
 _AROUND = {**_EARLIER, "next_pos": following("pos")}
-# The copies of a report are spelled out this many at a time.
-_COPIES_PER_ARRAY = 2**16
 
 _TRACK = "vid BIGINT, xway INT, dir INT"
 _TAIL_REPORT = "arrival_no BIGINT, time INT, spd INT, lane INT, seg INT, pos INT"
 _TAILS = f"{_TRACK}, last_time INT, tail ARRAY<STRUCT<{_TAIL_REPORT}>>"
 _FRESH_ALERTS = f"{_TRACK}, pos INT, time2 INT"
+_WARNING = (*TRACK, "accident_pos")
 _SIGHTING = (*TRACK, "time", "pos")
 _SIGHTINGS = f"{_TRACK}, time INT, pos INT, start_time INT, weight BIGINT, is_run BOOLEAN"
 
@@ -83,28 +81,21 @@ class AccidentsOnArrival(_FrameJob):
         self._emit(self._alerts(rows, number), number)
 
 
-class Accidents(_FrameJob):
-    """Alerts in event time. No track is forgotten.
-
-    A report waits in Spark's state store until it has *settled*, which is when the watermark shows
-    that no earlier one is awaited. The state is keyed by the whole report, so it has no hot key.
-    """
+class Accidents(_FrameJob, SettlingJob):
+    """Alerts in event time, as the reports settle. No track is forgotten."""
 
     name = "accidents.csv"
     schema = ACCIDENTS
     idle_seconds: int | None = None
 
-    def _source(self) -> DataFrame:
-        return self._watermarked(self.feed.stream()).groupBy("ts", *REPORT_FIELDS).count()
-
     def _frames(self, reports: DataFrame) -> DataFrame:
-        return with_frames(reports, max_gap_seconds=self.idle_seconds, **_AROUND)
+        partitions = partitions_for(self.spark, reports.count())
+        return with_frames(
+            reports, max_gap_seconds=self.idle_seconds, partitions=partitions, **_AROUND
+        )
 
-    def _step(self, rows: DataFrame, number: int) -> None:
-        settled = materialize(rows.drop("ts"))
-        (until,) = settled.agg(wide(F.max("time")) + 1).first()
-        if until is not None:
-            self._emit(self._output(_with_copies(settled), number, until), number)
+    def _settle(self, reports: DataFrame, number: int, until: int) -> None:
+        self._emit(self._output(reports, number, until), number)
 
     def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
         """What to append for newly settled reports, which complete the time before ``until``."""
@@ -130,17 +121,22 @@ class AccidentWarnings(Accidents):
     name = "accident_warnings"
     schema = f"{_TRACK}, accident_pos INT, warn_time INT"
 
+    def _settle(self, reports: DataFrame, number: int, until: int) -> None:
+        super()._settle(reports, number, until)
+        self._warned().merge(self._emitted(number), version=number)
+
+    def _warned(self) -> KeyedTable:
+        return self._table("warned", self.schema, _WARNING)
+
     def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
-        alert, warning = (*TRACK, "pos", "time2"), [*TRACK, "accident_pos"]
+        alert = (*TRACK, "pos", "time2")
         earlier = self._saved("fresh_alerts", _FRESH_ALERTS, before=number, only_last=True)
         alerts = materialize(self._alerts(reports, number).select(*alert).union(earlier).distinct())
         self._save("fresh_alerts", alerts.where(F.col("time2") >= until - WARNING_SECONDS), number)
 
-        warned = self._table("warned", self.schema, warning)
-        given = warned.lookup(alerts.select(*ROAD, F.col("pos").alias("accident_pos")), number)
-        warnings = materialize(first_warnings(reports, alerts).join(given, warning, "anti"))
-        warned.merge(warnings, version=number)
-        return warnings
+        spots = alerts.select(*ROAD, F.col("pos").alias("accident_pos"))
+        given = self._warned().lookup(spots, number)
+        return first_warnings(reports, alerts).join(given, list(_WARNING), "anti")
 
 
 class IncidentBoard(WatermarkedJob):
@@ -203,15 +199,6 @@ class IncidentBoard(WatermarkedJob):
         return KeyedTable(self.spark, self.path, self.schema, STOP)
 
 
-def _with_copies(counted: DataFrame) -> DataFrame:
-    """Each report ``count`` times. Numbering the copies lets them be shared out among tasks."""
-    first, n = F.col("first"), F.col("count")
-    copies = F.sequence(first, F.least(first + _COPIES_PER_ARRAY - 1, n))
-    return counted.withColumn(
-        "first", F.explode(F.sequence(wide(F.lit(1)), n, wide(F.lit(_COPIES_PER_ARRAY))))
-    ).select(F.explode(copies).alias("arrival_no"), *REPORT_FIELDS)
-
-
 def _tail() -> Column:
     """A report, and those just before it from which the track has not moved."""
     stayed, reports = F.lit(True), [F.col("report")]

@@ -1,8 +1,10 @@
 """Live jobs that run the batch operators on each micro-batch."""
 
+import json
 import logging
 from abc import abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import cached_property
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.plans.arrival import with_newest_time
+from milepost.schema import NUMBERED_REPORTS
 from milepost.sources.files import child
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import SPLITTABLE, short_lived_scratch
@@ -44,14 +47,16 @@ class StepJob(LiveJob):
 
     def _save(self, name: str, rows: DataFrame, number: int) -> None:
         """Leave rows for later batches, as plain Parquet beside the checkpoint."""
-        path = child(self._checkpoint, name, f"batch={number}")
-        rows.write.mode("overwrite").options(**SPLITTABLE).parquet(path)
+        rows.write.mode("overwrite").options(**SPLITTABLE).parquet(self._folder(name, number))
+
+    def _folder(self, name: str, number: int) -> str:
+        return child(self._checkpoint, name, f"batch={number}")
 
     def _saved(self, name: str, schema: str, before: int, only_last: bool = False) -> DataFrame:
         """What earlier batches saved. Spark starts a batch only once those before it are done."""
         folder = child(self._checkpoint, name)
         numbers = sorted(int(entry.removeprefix("batch=")) for entry in self._files.sizes(folder))
-        paths = [child(folder, f"batch={number}") for number in numbers if number < before]
+        paths = [self._folder(name, number) for number in numbers if number < before]
         if not paths:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*(paths[-1:] if only_last else paths))
@@ -60,6 +65,11 @@ class StepJob(LiveJob):
         """Append the batch's output."""
         rows.write.format(self._format).mode("overwrite").save(child(self.path, f"batch={number}"))
 
+    def _emitted(self, number: int) -> DataFrame:
+        """The batch's output, read back."""
+        reader = self.spark.read.format(self._format).schema(self.schema)
+        return reader.load(child(self.path, f"batch={number}"))
+
     def _writer(self) -> DataStreamWriter:
         def process(rows: DataFrame, number: int) -> None:
             with short_lived_scratch(self.spark, self._checkpoint):
@@ -100,6 +110,50 @@ class WatermarkedJob(StepJob):
         return reports.unionByName(seconds, allowMissingColumns=True)
 
 
+class SettlingJob(WatermarkedJob):
+    """Holds each report back until it has *settled*: the watermark awaits no earlier one.
+
+    Reports wait as plain Parquet, written once by the batch that brought them. A small file hands
+    on which batches still hold any, and only those are read. The job removes the settled batches
+    that it has written since it was created; those of an earlier run stay, unread.
+    """
+
+    @abstractmethod
+    def _settle(self, reports: DataFrame, number: int, until: int) -> None:
+        """Process newly settled reports, which complete the time before ``until``."""
+
+    def _step(self, rows: DataFrame, number: int) -> None:
+        newest = dict(json.loads(self._files.read_text(self._index(number - 1)))) if number else {}
+        for done in self._written - newest.keys():
+            self._files.discard(self._folder("waiting", done))
+            self._written.remove(done)
+
+        self._save("waiting", rows, number)
+        self._written.add(number)
+        batch = self._waiting([number])
+        (latest,) = batch.agg(F.max("time")).first()
+        if latest is not None:
+            newest[number] = latest
+
+        settled = Seconds.of(batch)
+        if settled.n_reports:
+            self._settle(settled.reports_in(self._waiting(newest)), number, settled.last + 1)
+            newest = {no: time for no, time in newest.items() if time > settled.last}
+        self._files.write_text(self._index(number), json.dumps(list(newest.items())))
+
+    @cached_property
+    def _written(self) -> set[int]:
+        return set()
+
+    def _waiting(self, numbers: Iterable[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{NUMBERED_REPORTS}, count BIGINT")
+        return reader.parquet(*(self._folder("waiting", number) for number in numbers))
+
+    def _index(self, number: int) -> str:
+        """The file that gives the newest time of each batch still waiting after that one."""
+        return child(self._checkpoint, f"waiting-{number % 2}")
+
+
 class ClockedJob(StepJob):
     """Judges each report by the newest time among all that arrived before it.
 

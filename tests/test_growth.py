@@ -1,13 +1,14 @@
 """More traffic must make more tasks, not larger tasks, more state or more scratch files."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.models import smoothing
 from milepost.operators import sizing
-from milepost.plans import zone_studies
+from milepost.plans import upstream, zone_studies
 from milepost.sources.scratch import materialize
 from milepost.streaming import accidents
-from tests.support import Live, Report, reports_of, rows, track
+from tests.support import Live, Report, reports_of, rows, table_of, track
 
 ROWS_PER_TASK = 100
 
@@ -70,3 +71,27 @@ def test_smoothing_stores_only_hot_tracks(spark, as_if_large, monkeypatch):
     reports = convoy(20) + [Report(30 * step, 0, 60, pos=2640 * step) for step in range(100)]
     assert smoothing.smooth_tracks(reports_of(spark, reports)).count() == len(reports)
     assert stored == {(0,)}
+
+
+def test_waiting_traffic_stays_out_of_the_state_store(spark, tmp_path):
+    warner = Live(spark, tmp_path, accidents.AccidentWarnings, 500)
+    assert warner.send(convoy(50) + track("0 30 60 90", pos=5280 * 57)) == []
+    assert warner.state_rows == 5
+    assert warner.send(track("1000"), "vid", "warn_time") == [(v, 120) for v in range(100, 150)]
+
+
+def test_settled_reports_leave_the_checkpoint(spark, tmp_path):
+    reporter = Live(spark, tmp_path, accidents.Accidents, 100)
+    for times in ("0 30 60 90", "1000", "1001"):
+        alerts = reporter.send(track(times), "time1", "time2")
+    assert alerts == [(0, 90)]
+    (folder,) = tmp_path.glob("out/_checkpoints/*/waiting")
+    assert set(pq.read_table(folder)["time"].to_pylist()) == {1000, 1001}
+
+
+def test_only_traffic_near_an_alert_is_kept(spark):
+    schema = "xway INT, dir INT, stretch BIGINT, period BIGINT"
+    cells = [(0, 0, stretch, period) for stretch in (-1, 0) for period in range(-130, 130)]
+    alerted = [(0, 0, -1, period) for period in (-65, -64, -1, 0, 63, 64)]
+    kept = upstream._in_cells_of(*(table_of(spark, side, schema) for side in (cells, alerted)), 4)
+    assert rows(kept) == alerted
