@@ -5,7 +5,7 @@ import pytest
 
 from milepost.models import smoothing
 from milepost.operators import sizing
-from milepost.plans import upstream, zone_studies
+from milepost.plans import upstream, zone_studies, zones
 from milepost.sources.scratch import materialize
 from milepost.streaming import accidents
 from tests.support import Live, Report, reports_of, rows, table_of, track
@@ -95,3 +95,12 @@ def test_only_traffic_near_an_alert_is_kept(spark):
     alerted = [(0, 0, -1, period) for period in (-65, -64, -1, 0, 63, 64)]
     kept = upstream._in_cells_of(*(table_of(spark, side, schema) for side in (cells, alerted)), 4)
     assert rows(kept) == alerted
+
+
+@pytest.mark.parametrize("n_zones", [6, 12])
+def test_fines_make_room_for_overlapping_zones(spark, small_tasks, job_group, n_zones):
+    schema = "zone_id BIGINT, first_seg INT, last_seg INT, limit_mph INT"
+    controls = table_of(spark, [(no, 52, 56, 60) for no in range(n_zones)], schema)
+    reports = convoy(60)
+    assert len(rows(zones.multi_zone_fines(reports_of(spark, reports), controls))) == 60 * n_zones
+    assert most_tasks(spark, job_group) >= n_zones * len(reports) / ROWS_PER_TASK
