@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.numbers import minute_no
 from milepost.functions.road import is_speeding, on_travel_lane
+from milepost.operators.sizing import partitions_for
 from milepost.plans.tracks import follows_on, with_predecessor
 from milepost.schema import SEGMENT
 
@@ -15,16 +16,24 @@ LANE_NAMES = ("entry", "lane1", "lane2", "lane3", "exit")
 
 
 def segment_minutes(reports: DataFrame, trailing_minutes: int = 5) -> DataFrame:
-    """Volume, speed and speeding per segment and minute, with a trailing mean speed."""
+    """Volume, speed and speeding per segment and minute, with a trailing mean speed.
+
+    A vehicle reports about once per segment and minute, so counting ahead of the shuffle would hold
+    nearly a whole input split in memory. The reports are shuffled first and counted in one go.
+    """
+    partitions = partitions_for(reports.sparkSession, reports.count())
     recent = Window.partitionBy(*SEGMENT).orderBy("minute_no").rangeBetween(1 - trailing_minutes, 0)
     return (
-        reports.groupBy(*SEGMENT, minute_no())
+        reports.select(*SEGMENT, minute_no(), "vid", "spd")
+        .repartition(partitions, *SEGMENT, "minute_no")
+        .groupBy(*SEGMENT, "minute_no")
         .agg(
             F.count("*").alias("n_reports"),
             F.count_distinct("vid").alias("n_vehicles"),
             F.count_if(is_speeding()).alias("n_speeding"),
             F.sum("spd").alias("spd_sum"),
         )
+        .repartition(partitions, *SEGMENT)
         .withColumns(
             {
                 "mean_spd": F.col("spd_sum") / F.col("n_reports"),

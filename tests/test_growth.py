@@ -5,7 +5,7 @@ import pytest
 
 from milepost.models import smoothing
 from milepost.operators import sizing
-from milepost.plans import upstream, zone_studies, zones
+from milepost.plans import traffic, upstream, zone_studies, zones
 from milepost.sources.scratch import materialize
 from milepost.streaming import accidents
 from tests.support import Live, Report, reports_of, rows, table_of, track
@@ -104,3 +104,11 @@ def test_fines_make_room_for_overlapping_zones(spark, small_tasks, job_group, n_
     reports = convoy(60)
     assert len(rows(zones.multi_zone_fines(reports_of(spark, reports), controls))) == 60 * n_zones
     assert most_tasks(spark, job_group) >= n_zones * len(reports) / ROWS_PER_TASK
+
+
+@pytest.mark.parametrize("n_vehicles", [300, 600])
+def test_segment_figures_spread_with_the_traffic(spark, small_tasks, job_group, n_vehicles):
+    reports = convoy(n_vehicles)
+    figures = traffic.segment_minutes(reports_of(spark, reports))
+    assert rows(figures, "n_vehicles", "trailing_spd") == [(n_vehicles, 70.0)] * 5
+    assert most_tasks(spark, job_group) >= len(reports) / ROWS_PER_TASK
