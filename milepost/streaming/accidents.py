@@ -43,9 +43,16 @@ class _FrameJob(StepJob):
         """The reports with their frames and the neighbours ``_AROUND`` them."""
 
     def _alerts(self, reports: DataFrame, number: int, idle: Column | None = None) -> DataFrame:
-        """The alerts that the batch's reports raise. Tails that are ``idle`` are forgotten."""
+        """The alerts that the batch's reports raise. Tails that are ``idle`` are forgotten.
+
+        Forgetting must read all tails, and leaves only those of the traffic on the road. It takes
+        less to carry these along than to list the tracks of the batch.
+        """
         table = self.tails()
-        known = table.lookup(reports.select(*TRACK), before=number)
+        if idle is None:
+            known = table.lookup(reports.select(*TRACK), before=number)
+        else:
+            known = materialize(table.before(number))
         earlier = known.select(*TRACK, F.inline("tail"), F.lit(False).alias("new"))
         reports = reports.withColumn("new", F.lit(True)).unionByName(earlier)
         report = F.struct("arrival_no", "time", "spd", "lane", "seg", "pos")
@@ -60,7 +67,7 @@ class _FrameJob(StepJob):
         if idle is None:
             table.merge(tails, version=number)
         else:
-            table.merge(tails.where(~idle), table.before(number).where(idle), number)
+            table.merge(tails.where(~idle), known, number)
         return alerts_for(frames.where("new"))
 
 

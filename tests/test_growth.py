@@ -6,6 +6,7 @@ import pytest
 from milepost.models import smoothing
 from milepost.operators import sizing
 from milepost.plans import traffic, upstream, zone_studies, zones
+from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import materialize
 from milepost.streaming import accidents
 from tests.support import Live, Report, reports_of, rows, table_of, track
@@ -112,3 +113,13 @@ def test_segment_figures_spread_with_the_traffic(spark, small_tasks, job_group,
     figures = traffic.segment_minutes(reports_of(spark, reports))
     assert rows(figures, "n_vehicles", "trailing_spd") == [(n_vehicles, 70.0)] * 5
     assert most_tasks(spark, job_group) >= len(reports) / ROWS_PER_TASK
+
+
+def test_expiring_reporter_continues_tracks_without_listing_them(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr(KeyedTable, "lookup")
+    reporter = Live(spark, tmp_path, accidents.ExpiringAccidents, 0)
+    assert reporter.send(convoy(50) + track("30 60 90")) == []
+    assert reporter.state_rows == 1
+    later = track("150") + track("250 251", vid=2)
+    assert reporter.send(later, "vid", "time1", "time2") == [(1, 30, 150)]
+    assert rows(reporter.job.tails().read(), "vid") == [(1,), (2,)]
