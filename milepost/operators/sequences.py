stream_stop_episodes: count and save each sighting once

Symptom: The incident board read 14 rows for every report of the feed.
Evidence: Each batch listed its tracks three times, scanned saved rows only to count them, recounted old sightings, copied the new ones from scratch to the checkpoint and aggregated every lone sighting as a run.
Fix: Save a batch's own counts straight to the checkpoint and let the runs add them up, list the tracks once, take sizes from the writes, and drop useless lone sightings before the runs are aggregated. Checkpoints of the old layout are refused with an error.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2367 -> 1866 s, shuffle 6.04 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 9.27 -> 7.27 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 403 -> 168 MB; at 6 GB of input CPU 8979 -> 7257 s, shuffle 38.61 -> 30.53 GB, spill 11.05 -> 3.08 GB, read 58.36 -> 44.65 GB, longest task 22 -> 21 s, peak JVM execution memory of a task 1208 -> 1208 MB; with hot keys, at 1 GB of input CPU 2300 -> 1922 s, shuffle 6.10 -> 4.48 GB, spill 0.00 -> 0.00 GB, read 9.31 -> 7.21 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -82,11 +82,15 @@ def fold_runs(
     neighbours: Mapping[str, Neighbour] | None = None,
     having: Column | None = None,
     partitions: int | None = None,
+    alone: Column | None = None,
 ) -> DataFrame:
     """One row per maximal run of consecutive rows in which ``linked(row, next_row)`` holds.
 
     Gives the key, ``n_rows`` and the measures of every run that has at least ``min_rows`` rows and
     whose measures satisfy ``having``. The measures may use the ``neighbours`` columns.
+
+    With ``alone``, a row that is a run by itself counts only if it satisfies that condition. The
+    others are dropped before the aggregation, which saves much where most runs are of one row.
     """
     sliced = _slice_with_neighbours(
         rows, key, order, neighbours or {}, reach=1, partitions=partitions
@@ -100,6 +104,8 @@ def fold_runs(
     is_whole = F.col(_STARTS) & F.col(_ENDS)
     if min_rows > 1:
         marked = marked.where(~is_whole)
+    elif alone is not None:
+        marked = marked.where(~is_whole | alone)
 
     measures = {"n_rows": count(), **measures}
     wanted = F.col("n_rows") >= min_rows

@@ -1,8 +1,9 @@
 """Live accident reporting: alerts, the incident board and warnings to approaching traffic."""
 
 from abc import abstractmethod
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import lookup_join
@@ -13,6 +14,7 @@ from milepost.plans.stops import alerts_for, same_position, with_arrival_frames,
 from milepost.plans.upstream import WARNING_SECONDS, first_warnings
 from milepost.rules import ALERT_REPORTS
 from milepost.schema import ACCIDENTS, ROAD, STOP, TRACK
+from milepost.sources.files import child
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import materialize
 from milepost.streaming.job import END_OF_TIME
@@ -28,7 +30,8 @@ _TAILS = f"{_TRACK}, last_time INT, tail ARRAY<STRUCT<{_TAIL_REPORT}>>"
 _FRESH_ALERTS = f"{_TRACK}, pos INT, time2 INT"
 _WARNING = (*TRACK, "accident_pos")
 _SIGHTING = (*TRACK, "time", "pos")
-_SIGHTINGS = f"{_TRACK}, time INT, pos INT, start_time INT, weight BIGINT, is_run BOOLEAN"
+_SIGHTINGS = f"{_TRACK}, time INT, pos INT, weight BIGINT"
+_SETTLED_RUNS = f"{_SIGHTINGS}, start_time INT"
 
 
 class _FrameJob(StepJob):
@@ -146,13 +149,22 @@ class AccidentWarnings(Accidents):
         return first_warnings(reports, alerts).join(given, list(_WARNING), "anti")
 
 
+class _Known(NamedTuple):
+    """The tracks of a batch, and the rows that earlier batches left of them."""
+
+    tracks: DataFrame
+    rows: DataFrame
+    n_rows: int
+    newest: int
+
+
 class IncidentBoard(WatermarkedJob):
     """Keeps one entry per stop: opened at its fourth report, cleared by the track's next move.
 
     Entries reflect every report so far, without waiting, and are corrected or withdrawn when late
-    reports overturn them. The *sightings* of a track are counted per second and position, and a
-    batch works out anew the stops of the tracks that it has sightings of. With a wait, a track's
-    sightings that nothing can precede any more give way to one weighted row for their last run.
+    reports overturn them. A batch saves its *sightings*, its own reports counted per track, second
+    and position, and works out anew the stops of these tracks. With a wait, a track's sightings
+    that nothing can precede any more give way to one weighted row for their last run.
     """
 
     name = "incident_board"
@@ -171,36 +183,60 @@ class IncidentBoard(WatermarkedJob):
         seconds = Seconds.of(batch)
         if not seconds.n_reports:
             return
-        reports = seconds.reports_in(batch)
-        tracks = reports.select(*TRACK)
-        known = self._known(tracks, number)
-        newest = F.coalesce(F.max("time"), F.lit(-END_OF_TIME))
-        until, n_known = known.agg(newest - self.wait_seconds, F.count("*")).first()
+        n_earlier = self._n_reports_before(number)
+        new = self._add_sightings(seconds.reports_in(batch), seconds.n_reports, number)
+        tracks, known, n_known, newest = self._known(new.select(*TRACK), n_earlier, number)
 
+        sightings = known.unionByName(new, allowMissingColumns=True)
         partitions = partitions_for(self.spark, n_known + seconds.n_reports)
-        sightings = materialize(_counted(known, reports, partitions))
-        runs = materialize(_runs(sightings, until, partitions))
-        last_settled = runs.where("n_settled > 0 AND NOT is_final").select(
-            *TRACK, "settled_time", "pos", "start_time", "n_settled", F.lit(True)
+        runs = materialize(_runs(sightings, newest - self.wait_seconds, partitions))
+        last_settled = runs.where("n_settled > 0 AND NOT is_final").selectExpr(
+            *TRACK, "settled_time AS time", "pos", "n_settled AS weight", "start_time"
         )
-        changed = sightings.where("changed").drop("changed")
-        unsettled = changed.where(F.col("time") >= until).withColumn("is_run", F.lit(False))
-        self._save("sightings", unsettled.union(last_settled), number)
+        self._save("settled_runs", last_settled, number)
 
         standing = self._board().lookup(tracks, before=number).where("NOT is_final")
         entries = runs.where(F.col("n_reports") >= ALERT_REPORTS).select(standing.columns)
         self._board().merge(entries, standing, number)
 
-    def _known(self, tracks: DataFrame, number: int) -> DataFrame:
+    def _add_sightings(self, reports: DataFrame, n_reports: int, number: int) -> DataFrame:
+        """Save the batch's sightings, marked with its number of reports, and read them back."""
+        self._save("sightings", _counted(reports, partitions_for(self.spark, n_reports)), number)
+        folder = self._folder("sightings", number)
+        self._files.write_text(child(folder, f"_reports-{number}-{n_reports}"), "")
+        return self.spark.read.schema(_SIGHTINGS).parquet(folder)
+
+    def _n_reports_before(self, number: int) -> int:
+        """How many reports the sightings of earlier batches stand for, going by their marks."""
+        names = self._files.find(child(self._checkpoint, "sightings", "*", "_reports-*"))
+        marks = (name.split("-") for name in names)
+        return sum(int(n_reports) for _, batch, n_reports in marks if int(batch) < number)
+
+    def _known(self, tracks: DataFrame, n_earlier: int, number: int) -> _Known:
         """Each track's last settled run and its sightings after that, as of the batch before."""
         saved = self._saved("sightings", _SIGHTINGS, before=number)
-        n_saved, place = saved.count(), F.struct("time", "pos")
-        if not n_saved:
-            return saved
-        settled = saved.where("is_run").groupBy(*TRACK).agg(F.max(place).alias("up_to"))
+        runs = self._saved("settled_runs", _SETTLED_RUNS, before=number)
+        if not n_earlier:
+            if saved.inputFiles():
+                raise RuntimeError(f"{self._checkpoint} has an older layout; use a new folder")
+            return _Known(tracks, runs, 0, -END_OF_TIME)
+
+        run = F.struct("time", "pos", "weight", "start_time")
+        settled = runs.groupBy(*TRACK).agg(F.max(run).alias("run"))
         wanted = materialize(settled.join(tracks.distinct(), list(TRACK), "right"))
-        own = lookup_join(saved, wanted, TRACK, partitions=partitions_for(self.spark, n_saved))
-        return materialize(own.where(F.isnull("up_to") | (place >= F.col("up_to"))).drop("up_to"))
+        up_to = wanted.select(*TRACK, F.col("run.time").alias("up_to"))
+        own = lookup_join(saved, up_to, TRACK, partitions=partitions_for(self.spark, n_earlier))
+        unsettled = own.where("up_to IS NULL OR time > up_to").drop("up_to")
+        last_runs = wanted.where(F.isnotnull("run")).select(*TRACK, "run.*")
+
+        figures = Observation()
+        known = last_runs.unionByName(unsettled, allowMissingColumns=True).observe(
+            figures,
+            F.count("*").alias("n_rows"),
+            F.coalesce(F.max("time"), F.lit(-END_OF_TIME)).alias("newest"),
+        )
+        stored = materialize(known)
+        return _Known(wanted.select(*TRACK), stored, **figures.get)
 
     def _board(self) -> KeyedTable:
         return KeyedTable(self.spark, self.path, self.schema, STOP)
@@ -215,22 +251,10 @@ def _tail() -> Column:
     return F.array_compact(F.array(*reports))
 
 
-def _counted(known: DataFrame, reports: DataFrame, partitions: int) -> DataFrame:
-    """The known sightings with the new reports counted in, and whether that ``changed`` them.
-
-    A sighting that was saved again had only gained reports, so its greatest weight holds.
-    """
-    n_new = F.count_if(F.isnull("weight"))
-    return (
-        known.unionByName(reports, allowMissingColumns=True)
-        .repartition(partitions, *_SIGHTING)
-        .groupBy(*_SIGHTING)
-        .agg(
-            F.coalesce(F.min("start_time"), "time").alias("start_time"),
-            (F.coalesce(F.max("weight"), F.lit(0)) + n_new).alias("weight"),
-            (n_new > 0).alias("changed"),
-        )
-    )
+def _counted(reports: DataFrame, partitions: int) -> DataFrame:
+    """The reports as sightings. Where batches share a sighting, its run adds up their weights."""
+    groups = reports.repartition(partitions, *_SIGHTING).groupBy(*_SIGHTING)
+    return groups.agg(F.count("*").alias("weight"))
 
 
 def _runs(rows: DataFrame, until: int, partitions: int) -> DataFrame:
@@ -238,7 +262,7 @@ def _runs(rows: DataFrame, until: int, partitions: int) -> DataFrame:
     is_settled = F.col("time") < until
     measures = {
         "pos": at_start("pos"),
-        "start_time": least("start_time"),
+        "start_time": least(F.coalesce("start_time", "time")),
         "end_time": at_end("time"),
         "n_reports": total("weight"),
         "cleared_time": at_end("next_time"),
@@ -249,6 +273,7 @@ def _runs(rows: DataFrame, until: int, partitions: int) -> DataFrame:
     cleared = F.isnotnull("cleared_time")
     is_final = cleared & (F.col("cleared_time") < until)
     useful = (F.col("n_reports") >= ALERT_REPORTS) | ((F.col("n_settled") > 0) & ~is_final)
+    is_last_settled = is_settled & (F.isnull("next_time") | (F.col("next_time") >= until))
     return fold_runs(
         rows,
         TRACK,
@@ -258,4 +283,5 @@ def _runs(rows: DataFrame, until: int, partitions: int) -> DataFrame:
         neighbours=after,
         having=useful,
         partitions=partitions,
+        alone=(F.col("weight") >= ALERT_REPORTS) | is_last_settled,
     ).withColumns({"status": F.when(cleared, "cleared").otherwise("open"), "is_final": is_final})

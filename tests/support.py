@@ -87,6 +87,15 @@ class Live:
         return rows(self.job.result(), *columns)
 
 
+def rows_read(spark: SparkSession, job_group: str) -> int:
+    """How many rows the group's jobs read from files. A stream's group is its ``runId``."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(job_group))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with the folder's tables as views."""
     connection = duckdb.connect()

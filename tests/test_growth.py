@@ -9,7 +9,7 @@ from milepost.plans import traffic, upstream, zone_studies, zones
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import materialize
 from milepost.streaming import accidents
-from tests.support import Live, Report, reports_of, rows, table_of, track
+from tests.support import Live, Report, reports_of, rows, rows_read, table_of, track
 
 ROWS_PER_TASK = 100
 
@@ -61,6 +61,13 @@ def test_board_holds_seconds_in_state_and_spreads_its_reports(spark, small_tasks
     assert sum(str(board.inbox) in source for source in sources) == 1
 
 
+def test_board_reads_a_batch_six_times_and_earlier_sightings_once(spark, tmp_path):
+    board = Live(spark, tmp_path, accidents.IncidentBoard, 0)
+    board.send([Report(time, vid=1, pos=time) for time in range(2000)])
+    board.send([Report(2000 + no // 100, vid=2, pos=no) for no in range(2000)])
+    assert 2000 < rows_read(spark, str(board.query.runId)) < 7.1 * 2000
+
+
 def test_smoothing_stores_only_hot_tracks(spark, as_if_large, monkeypatch):
     stored = set()
 

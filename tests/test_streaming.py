@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from milepost.queries.catalog import sql_definitions
 from milepost.queries.live import stream_watermark
@@ -181,6 +182,34 @@ def test_board_counts_copies_that_come_in_later_batches(live):
     assert board.send(track("90"), "start_time", "n_reports") == [(0, 5)]
 
 
+def test_board_counts_settled_copies_once_and_ignores_nulls_and_stragglers(live):
+    board = live(accidents.IncidentBoard, 100)
+    columns = ("start_time", "end_time", "n_reports", "cleared_time")
+    incomplete = [Report(60)._replace(**{field: None}) for field in Report._fields]
+    assert board.send(track("0 30 60") + incomplete) == []
+    assert board.send(track("30 60 200"), *columns) == [(0, 200, 6, None)]
+    for n_reports in (7, 8):
+        assert board.send(track("200 45{pos=9}"), *columns) == [(0, 200, n_reports, None)]
+    assert board.send(incomplete, *columns) == [(0, 200, 8, None)]
+    assert board.send(track("230", pos=9), *columns) == [(0, 200, 8, 230)]
+
+
+def test_board_keeps_lone_sightings_that_are_or_may_begin_a_stop(live):
+    board = live(accidents.IncidentBoard, 100)
+    board.send(track("0") + track("0 0 0 0 30{pos=9}", vid=2) + tick(500))
+    board.send(track("500", pos=9) + tick(500))
+    found = board.send(track("410 440 470"), "vid", "start_time", "n_reports", "cleared_time")
+    assert found == [(1, 0, 4, 500), (2, 0, 4, 30)]
+
+
+def test_board_refuses_sightings_of_an_older_layout(live, tmp_path):
+    board = live(accidents.IncidentBoard)
+    board.send(track("0"))
+    next(tmp_path.glob("out/_checkpoints/*/sightings/*/_reports-*")).unlink()
+    with pytest.raises(StreamingQueryException, match="older layout"):
+        board.send(track("30"))
+
+
 @pytest.mark.parametrize(
     ("kind", "name", "n_rows"),
     [
