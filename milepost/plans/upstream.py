@@ -60,14 +60,16 @@ def nearest_accident_ahead(reports: DataFrame) -> DataFrame:
     )
 
 
-def first_warnings(reports: DataFrame, alerts: DataFrame) -> DataFrame:
+def first_warnings(
+    reports: DataFrame, alerts: DataFrame, n_reports: int | None = None
+) -> DataFrame:
     """When each track is first warned of each ``accident_pos`` by the given alerts.
 
     Both sides are reduced before they meet, so the join yields a bounded number of rows for each
     warning. Of the alerts at one spot in one second, only the extreme ids matter. A minute is
     covered by a stop's last alert before it and its first alert in it. Of a track's reports in one
     second and five-mile stretch, only the foremost and the rearmost matter, and only where an alert
-    is in force. The reports are read more than once.
+    is in force. The reports are read once, and counted first unless ``n_reports`` is given.
     """
     x, alert_time = progress("accident_pos"), wide("alert_time")
     stretch = bucket(x, WARNING_FEET)
@@ -88,7 +90,7 @@ def first_warnings(reports: DataFrame, alerts: DataFrame) -> DataFrame:
         )
     ).withColumn("stretch", F.explode(F.array(stretch - 1, stretch)))
     cell = [*ROAD, "period", "stretch"]
-    partitions = partitions_for(reports.sparkSession, reports.count())
+    partitions = partitions_for(reports.sparkSession, n_reports or reports.count())
     placed = reports.where(has_heading()).select(
         *TRACK,
         "time",

@@ -75,11 +75,13 @@ class KeyedTable:
         """Of the rows ``before`` a version, those that match a row of some of the key columns.
 
         The table is filtered as it is scanned, so a few wanted keys shuffle only their own rows.
+        ``wanted`` is read once.
         """
         empty, parts = no_rows(self._spark, self._schema), self._parts(before - 1)
         if not parts:
             return empty
-        found = lookup_join(self._load(parts), wanted.distinct(), wanted.columns, "semi")
+        keys = materialize(wanted.distinct())
+        found = lookup_join(self._load(parts), keys, keys.columns, "semi")
         newest = first_per_group(found, self._key, [F.desc("_version")], 1, "_place")
         return materialize(newest.where("_deleted IS NOT TRUE").select(empty.columns))
 

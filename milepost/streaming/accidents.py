@@ -42,10 +42,15 @@ class _FrameJob(StepJob):
         return self._table("tails", _TAILS, TRACK)
 
     @abstractmethod
-    def _frames(self, reports: DataFrame) -> DataFrame:
-        """The reports with their frames and the neighbours ``_AROUND`` them."""
+    def _frames(self, reports: DataFrame, n_new: int | None) -> DataFrame:
+        """The reports with their frames and the neighbours ``_AROUND`` them.
 
-    def _alerts(self, reports: DataFrame, number: int, idle: Column | None = None) -> DataFrame:
+        ``n_new`` says how many of them are ``new``, if the job has counted these.
+        """
+
+    def _alerts(
+        self, reports: DataFrame, number: int, n_new: int | None = None, idle: Column | None = None
+    ) -> DataFrame:
         """The alerts that the batch's reports raise. Tails that are ``idle`` are forgotten.
 
         Forgetting must read all tails, and leaves only those of the traffic on the road. It takes
@@ -60,7 +65,7 @@ class _FrameJob(StepJob):
         reports = reports.withColumn("new", F.lit(True)).unionByName(earlier)
         report = F.struct("arrival_no", "time", "spd", "lane", "seg", "pos")
         frames = materialize(
-            self._frames(reports.withColumn("report", report))
+            self._frames(reports.withColumn("report", report), n_new)
             .where("stationary OR next_pos IS NULL")
             .withColumn("tail", F.when(F.isnull("next_pos"), _tail()))
             .drop("report", *_AROUND)
@@ -84,7 +89,7 @@ class AccidentsOnArrival(_FrameJob):
     schema = ACCIDENTS
     in_event_time = False
 
-    def _frames(self, reports: DataFrame) -> DataFrame:
+    def _frames(self, reports: DataFrame, n_new: int | None) -> DataFrame:
         return with_arrival_frames(reports, **_AROUND)
 
     def _step(self, rows: DataFrame, number: int) -> None:
@@ -98,20 +103,21 @@ class Accidents(_FrameJob, SettlingJob):
     schema = ACCIDENTS
     idle_seconds: int | None = None
 
-    def _frames(self, reports: DataFrame) -> DataFrame:
-        partitions = partitions_for(self.spark, reports.count())
+    def _frames(self, reports: DataFrame, n_new: int) -> DataFrame:
+        partitions = partitions_for(self.spark, n_new + reports.where("NOT new").count())
         return with_frames(
             reports, max_gap_seconds=self.idle_seconds, partitions=partitions, **_AROUND
         )
 
-    def _settle(self, reports: DataFrame, number: int, until: int) -> None:
-        self._emit(self._output(reports, number, until), number)
+    def _settle(self, reports: DataFrame, n_reports: int, number: int, until: int) -> None:
+        self._emit(self._output(reports, n_reports, number, until), number)
 
-    def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
+    def _output(self, reports: DataFrame, n_reports: int, number: int, until: int) -> DataFrame:
         """What to append for newly settled reports, which complete the time before ``until``."""
         if self.idle_seconds is None:
-            return self._alerts(reports, number)
-        return self._alerts(reports, number, F.col("last_time") < until - self.idle_seconds)
+            return self._alerts(reports, number, n_reports)
+        idle = F.col("last_time") < until - self.idle_seconds
+        return self._alerts(reports, number, n_reports, idle)
 
 
 class ExpiringAccidents(Accidents):
@@ -131,22 +137,23 @@ class AccidentWarnings(Accidents):
     name = "accident_warnings"
     schema = f"{_TRACK}, accident_pos INT, warn_time INT"
 
-    def _settle(self, reports: DataFrame, number: int, until: int) -> None:
-        super()._settle(reports, number, until)
+    def _settle(self, reports: DataFrame, n_reports: int, number: int, until: int) -> None:
+        super()._settle(reports, n_reports, number, until)
         self._warned().merge(self._emitted(number), version=number)
 
     def _warned(self) -> KeyedTable:
         return self._table("warned", self.schema, _WARNING)
 
-    def _output(self, reports: DataFrame, number: int, until: int) -> DataFrame:
+    def _output(self, reports: DataFrame, n_reports: int, number: int, until: int) -> DataFrame:
         alert = (*TRACK, "pos", "time2")
         earlier = self._saved("fresh_alerts", _FRESH_ALERTS, before=number, only_last=True)
-        alerts = materialize(self._alerts(reports, number).select(*alert).union(earlier).distinct())
+        raised = self._alerts(reports, number, n_reports).select(*alert)
+        alerts = materialize(raised.union(earlier).distinct())
         self._save("fresh_alerts", alerts.where(F.col("time2") >= until - WARNING_SECONDS), number)
 
         spots = alerts.select(*ROAD, F.col("pos").alias("accident_pos"))
         given = self._warned().lookup(spots, number)
-        return first_warnings(reports, alerts).join(given, list(_WARNING), "anti")
+        return first_warnings(reports, alerts, n_reports).join(given, list(_WARNING), "anti")
 
 
 class _Known(NamedTuple):
@@ -179,8 +186,9 @@ class IncidentBoard(WatermarkedJob):
         return self._board().read().drop("is_final")
 
     def _step(self, rows: DataFrame, number: int) -> None:
-        batch = materialize(rows.select(*_SIGHTING, "count"))
-        seconds = Seconds.of(batch)
+        figures = Observation()
+        batch = materialize(rows.select(*_SIGHTING, "count").observe(figures, *Seconds.figures()))
+        seconds = Seconds.of(figures)
         if not seconds.n_reports:
             return
         n_earlier = self._n_reports_before(number)

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from functools import cached_property
 from typing import ClassVar, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -85,11 +85,18 @@ class Seconds(NamedTuple):
     last: int | None
     n_reports: int | None
 
+    @staticmethod
+    def figures() -> list[Column]:
+        """What to observe of a batch while it is stored, which saves reading it again."""
+        second = F.when(F.isnotnull("count"), F.col("time"))
+        n_reports = F.sum("count").alias("n_reports")
+        return [F.min(second).alias("first"), F.max(second).alias("last"), n_reports]
+
     @classmethod
-    def of(cls, batch: DataFrame) -> "Seconds":
+    def of(cls, batch: Observation) -> "Seconds":
         """Their range and the reports counted in them; all None if there are no such seconds."""
-        counted = batch.where(F.isnotnull("count"))
-        return cls(*counted.agg(F.min("time"), F.max("time"), F.sum("count")).first())
+        figures = batch.get
+        return cls(*(figures[name] for name in cls._fields))
 
     def reports_in(self, batches: DataFrame) -> DataFrame:
         """The reports of these seconds. Any that came too late lie before the first."""
@@ -119,7 +126,7 @@ class SettlingJob(WatermarkedJob):
     """
 
     @abstractmethod
-    def _settle(self, reports: DataFrame, number: int, until: int) -> None:
+    def _settle(self, reports: DataFrame, n_reports: int, number: int, until: int) -> None:
         """Process newly settled reports, which complete the time before ``until``."""
 
     def _step(self, rows: DataFrame, number: int) -> None:
@@ -128,16 +135,16 @@ class SettlingJob(WatermarkedJob):
             self._files.discard(self._folder("waiting", done))
             self._written.remove(done)
 
-        self._save("waiting", rows, number)
+        batch, latest = Observation(), F.max("time").alias("latest")
+        self._save("waiting", rows.observe(batch, latest, *Seconds.figures()), number)
         self._written.add(number)
-        batch = self._waiting([number])
-        (latest,) = batch.agg(F.max("time")).first()
-        if latest is not None:
-            newest[number] = latest
+        if batch.get["latest"] is not None:
+            newest[number] = batch.get["latest"]
 
         settled = Seconds.of(batch)
         if settled.n_reports:
-            self._settle(settled.reports_in(self._waiting(newest)), number, settled.last + 1)
+            reports = settled.reports_in(self._waiting(newest))
+            self._settle(reports, settled.n_reports, number, settled.last + 1)
             newest = {no: time for no, time in newest.items() if time > settled.last}
         self._files.write_text(self._index(number), json.dumps(list(newest.items())))
 

@@ -88,6 +88,14 @@ def test_waiting_traffic_stays_out_of_the_state_store(spark, tmp_path):
     assert warner.send(track("1000"), "vid", "warn_time") == [(v, 120) for v in range(100, 150)]
 
 
+def test_warnings_read_a_batch_six_times(spark, tmp_path):
+    warner = Live(spark, tmp_path, accidents.AccidentWarnings, 0)
+    warner.send(track("0 30 60 90", pos=5000))
+    approaching = [Report(100 + no // 400, vid=2, pos=no) for no in range(4000)]
+    assert warner.send(approaching + track("999"), "vid", "warn_time") == [(2, 100)]
+    assert 4000 < rows_read(spark, str(warner.query.runId)) < 6.1 * 4000
+
+
 def test_settled_reports_leave_the_checkpoint(spark, tmp_path):
     reporter = Live(spark, tmp_path, accidents.Accidents, 100)
     for times in ("0 30 60 90", "1000", "1001"):

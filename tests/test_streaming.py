@@ -145,6 +145,14 @@ def test_alert_keeps_warning_across_batches(live):
     assert warner.send(behind + tick(999, xway=1), "vid", "warn_time") == [(2, 120), (3, 150)]
 
 
+def test_warnings_count_copies_and_pass_over_a_batch_of_incomplete_reports(live):
+    warner = live(accidents.AccidentWarnings)
+    near = Report(70, vid=3, pos=139_000)
+    assert warner.send([near._replace(**{field: None}) for field in Report._fields]) == []
+    reports = track("0 30 60 60") + track("61 61", vid=2, pos=139_000) + tick(999, xway=1)
+    assert warner.send(reports, "vid", "warn_time") == [(2, 61)]
+
+
 def test_reports_beyond_a_chosen_wait_are_ignored(live):
     reporter = live(accidents.Accidents, 100)
     reporter.send(tick(1000))
