@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.numbers import difference
 from milepost.functions.road import in_zone, is_speeding
+from milepost.operators.copies import thin_copies
 from milepost.plans.arrival import is_expired
 from milepost.rules import CONTROL_ZONE, EXIT_LANE
 from milepost.schema import NUMBERED_REPORTS, REPORT_FIELDS, REPORTS, SEGMENT, TRACK
@@ -17,24 +18,21 @@ from milepost.streaming.stepwise import ClockedJob, StepJob
 class CleanReports(StepJob):
     """Passes each distinct report on at once, and forgets it when no copy is awaited any more.
 
-    Unlike ``dropDuplicates``, an aggregation combines a flood of copies before the shuffle. A
-    report is new if all its copies bear the same batch's timestamp.
+    Reports flow past the state store one by one, so no task gathers its share of a batch in a hash
+    table or a sort. A flood of copies is thinned out before the shuffle.
     """
 
     name = "clean_reports"
     schema = REPORTS
-    output_mode = "update"
 
     def _source(self) -> DataFrame:
-        return (
-            self._watermarked(self.feed.stream())
-            .withColumn("seen", F.current_timestamp())
-            .groupBy("ts", *REPORT_FIELDS)
-            .agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        )
+        reports = thin_copies(self.feed.stream().select(*REPORT_FIELDS))
+        # The event time stands in for the time in the shuffle and in the state.
+        distinct = self._watermarked(reports).drop("time").dropDuplicates()
+        return distinct.withColumn("time", feed_time("ts").cast("int"))
 
     def _step(self, rows: DataFrame, number: int) -> None:
-        self._emit(rows.where("is_new").select(*REPORT_FIELDS), number)
+        self._emit(rows.select(*REPORT_FIELDS), number)
 
 
 class LatestPositions(LiveJob):

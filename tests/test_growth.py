@@ -8,7 +8,7 @@ from milepost.operators import sizing
 from milepost.plans import traffic, upstream, zone_studies, zones
 from milepost.sources.keyed_table import KeyedTable
 from milepost.sources.scratch import materialize
-from milepost.streaming import accidents
+from milepost.streaming import accidents, monitoring
 from tests.support import Live, Report, reports_of, rows, rows_read, table_of, track
 
 ROWS_PER_TASK = 100
@@ -105,6 +105,17 @@ def test_settled_reports_leave_the_checkpoint(spark, tmp_path):
     assert set(pq.read_table(folder)["time"].to_pylist()) == {1000, 1001}
 
 
+def test_clean_reports_are_not_gathered_and_a_flood_is_thinned(spark, tmp_path, capsys):
+    cleaner = Live(spark, tmp_path, monitoring.CleanReports, 0)
+    assert cleaner.send(track("0 30") * 2500, "time") == [(0,), (30,)]
+    assert cleaner.state_rows == 1
+    cleaner.query.explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and "Aggregate" not in plan and "Sort" not in plan
+    (state,) = cleaner.query.recentProgress[0]["stateOperators"]
+    assert state["customMetrics"]["numDroppedDuplicateRows"] == 0
+
+
 def test_only_traffic_near_an_alert_is_kept(spark):
     schema = "xway INT, dir INT, stretch BIGINT, period BIGINT"
     cells = [(0, 0, stretch, period) for stretch in (-1, 0) for period in range(-130, 130)]

@@ -165,6 +165,14 @@ def test_clean_reports_are_passed_on_at_once_and_only_once(live):
     assert cleaner.send(track("0 30"), "time") == [(0,), (30,), (9000,)]
 
 
+def test_clean_reports_differ_in_any_field_and_lack_none(live):
+    cleaner, report = live(monitoring.CleanReports, None), Report(0)
+    distinct = [report._replace(**{f: v}) for f in Report._fields for v in (-(2**31), 2**31 - 1)]
+    assert cleaner.send([report._replace(**{field: None}) for field in Report._fields]) == []
+    assert cleaner.send(distinct * 2) == sorted(distinct)
+    assert cleaner.send([report, *distinct]) == sorted([report, *distinct])
+
+
 def test_reports_after_the_end_are_ignored_with_a_warning(live, caplog):
     control = live(fines.AvgSpeedFinesOnArrival)
     control.deliver(PASS)
